@@ -1,0 +1,45 @@
+"""Spark session settings."""
+
+from __future__ import annotations
+
+from collections.abc import Mapping
+
+from pyspark.sql import SparkSession
+
+# What the jobs count on to spread hot join keys. Without it Spark leaves a skewed join alone
+# whenever the next step would reuse its partitioning.
+REQUIRED_SETTINGS = {
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+}
+
+# What makes the jobs faster without affecting any result.
+PREFERRED_SETTINGS = {
+    # Hash instead of sort a join side whose partitions were all measured to be this small.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
+}
+
+
+def build_session(
+    app_name: str = "recoup",
+    master: str | None = None,
+    settings: Mapping[str, str] | None = None,
+) -> SparkSession:
+    """Start a session tuned for the jobs. Leave ``master`` unset under ``spark-submit``."""
+    builder = SparkSession.builder.appName(app_name)
+    if master:
+        builder = builder.master(master)
+    merged = {**REQUIRED_SETTINGS, **PREFERRED_SETTINGS, **(settings or {})}
+    return builder.config(map=merged).getOrCreate()
+
+
+def prepare(spark: SparkSession) -> SparkSession:
+    """Fill in the required settings on a caller's session, keeping any it has set itself."""
+    for key, value in REQUIRED_SETTINGS.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
+    return spark

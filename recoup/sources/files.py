@@ -1,0 +1,47 @@
+"""Listing and small text files on any file system that Spark can reach."""
+
+from __future__ import annotations
+
+import uuid
+
+from pyspark.sql import SparkSession
+
+
+class Folder:
+    """A folder on the cluster's file system. It need not exist yet."""
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self._locate = spark._jvm.org.apache.hadoop.fs.Path
+        self._path = self._locate(path)
+        self._system = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
+
+    def names(self, pattern: str = "*") -> list[str]:
+        """Sorted names of the entries that match a glob pattern relative to the folder."""
+        found = self._system.globStatus(self._locate(self._path, pattern))
+        return sorted(status.getPath().getName() for status in found or [])
+
+    def read_text(self, name: str) -> str:
+        stream = self._system.open(self._locate(self._path, name))
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+
+    def publish_text(self, name: str, text: str) -> None:
+        """Create a file that readers see whole or not at all; refuse to replace one."""
+        target = self._locate(self._path, name)
+        draft = self._locate(target.getParent(), f"_draft-{uuid.uuid4().hex}")
+        stream = self._system.create(draft, False)
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
+        if self._system.exists(target) or not self._system.rename(draft, target):
+            raise FileExistsError(f"{target} was published by another writer")
+
+    def create_until_exit(self) -> None:
+        """Create the folder, which must be new, and have it removed when the application ends."""
+        if self._system.exists(self._path):
+            raise FileExistsError(str(self._path))
+        self._system.mkdirs(self._path)
+        self._system.deleteOnExit(self._path)

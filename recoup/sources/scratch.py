@@ -1,0 +1,67 @@
+"""Intermediate results in the cluster's shared folder, where they outlive any executor."""
+
+from __future__ import annotations
+
+import re
+import tempfile
+import uuid
+from weakref import WeakKeyDictionary
+
+from pyspark import SparkContext
+from pyspark.sql import DataFrame, SparkSession
+
+from recoup.sources.files import Folder
+
+SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+
+_intermediate_folders: WeakKeyDictionary[SparkContext, str] = WeakKeyDictionary()
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder that the cluster names for checkpoints.
+
+    Only a local session may go without one, and then gets a temporary folder.
+    """
+    context = spark.sparkContext
+    named = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
+    if named:
+        return named.rstrip("/")
+    if not re.fullmatch(r"local(\[.*\])?", context.master):
+        raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="recoup-"))
+    return context.getCheckpointDir()
+
+
+def new_folder(spark: SparkSession, purpose: str) -> str:
+    """A path in the shared folder that nothing has used before."""
+    return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+
+
+def checkpoint(rows: DataFrame) -> DataFrame:
+    """Save ``rows`` in the shared folder, keeping their partitions and their order."""
+    context = rows.sparkSession.sparkContext
+    folder = shared_folder(rows.sparkSession)
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(folder)
+    return rows.checkpoint()
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` once into a scratch table and return that table.
+
+    Unlike a cache, the table survives lost executors, cuts the lineage, lets each reader prune
+    columns and tells the optimizer its true size. It is removed when the application ends.
+    """
+    spark = rows.sparkSession
+    path = f"{_intermediate_folder(spark)}/{uuid.uuid4().hex}"
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+def _intermediate_folder(spark: SparkSession) -> str:
+    context = spark.sparkContext
+    if context not in _intermediate_folders:
+        path = new_folder(spark, "intermediate")
+        Folder(spark, path).create_until_exit()
+        _intermediate_folders[context] = path
+    return _intermediate_folders[context]
