@@ -1,0 +1,64 @@
+"""Compare Spark results with DuckDB's and with each other."""
+
+from __future__ import annotations
+
+import math
+from collections import Counter
+from pathlib import Path
+
+import duckdb
+from pyspark.sql import DataFrame
+
+from recoup.sources.schemas import TABLES
+
+_DUCKDB_TYPES = {
+    "string": "VARCHAR",
+    "int": "INTEGER",
+    "timestamp_ntz": "TIMESTAMP",
+    "array<string>": "VARCHAR[]",
+}
+
+
+def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
+    """An in-process DuckDB with the source tables of ``data_dir`` as views."""
+    connection = duckdb.connect()
+    for name in TABLES:
+        path = Path(data_dir, f"{name}.parquet")
+        files = path / "*.parquet" if path.is_dir() else path
+        connection.read_parquet(str(files)).create_view(name)
+    return connection
+
+
+def bag(rows: DataFrame, *columns: str) -> Counter:
+    """The rows, or some of their columns, as a multiset of tuples."""
+    return Counter(tuple(row) for row in (rows.select(*columns) if columns else rows).collect())
+
+
+def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> int:
+    """Assert equal column names, types and rows, in any order; return the number of rows."""
+    with duck(data_dir) as connection:
+        stated = connection.sql(sql)
+        stated_types = [(name, str(kind)) for name, kind in zip(stated.columns, stated.types)]
+        expected = stated.fetchall()
+    types = [(name, _DUCKDB_TYPES.get(kind, kind.upper())) for name, kind in result.dtypes]
+    assert types == stated_types, f"{types} != {stated_types}"
+    assert_same_rows(result.collect(), expected)
+    return len(expected)
+
+
+def assert_same_rows(found: list, expected: list) -> None:
+    """Doubles may differ in their last digits; everything else must be identical."""
+    assert len(found) == len(expected), f"{len(found)} rows instead of {len(expected)}"
+    for one, other in zip(sorted(found, key=_sort_key), sorted(expected, key=_sort_key)):
+        assert all(map(_same_value, one, other)), f"{tuple(one)} != {tuple(other)}"
+
+
+def _sort_key(row: tuple) -> tuple:
+    exact = [repr(value) for value in row if not isinstance(value, float)]
+    return exact, [f"{value + 0.0:.8e}" for value in row if isinstance(value, float)]
+
+
+def _same_value(one: object, other: object) -> bool:
+    if isinstance(one, float) and isinstance(other, float):
+        return repr(one) == repr(other) or math.isclose(one, other, rel_tol=1e-10, abs_tol=1e-10)
+    return one == other
