@@ -1,0 +1,22 @@
+"""Settings under which a few thousand rows take the plans that billions would on a cluster."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+from recoup.operators.skew import MAX_GROUP_ROWS_SETTING
+
+AS_IF_LARGE = {
+    MAX_GROUP_ROWS_SETTING: "4",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8k",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "8k",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+}
+
+
+def executed_plan(rows: DataFrame) -> str:
+    """Run the query and return the physical plan that it ended up with."""
+    rows.collect()
+    return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
