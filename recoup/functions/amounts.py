@@ -14,6 +14,11 @@ def money_total(amount: str, where: Column | None = None) -> Column:
     return F.coalesce(F.sum(counted), F.lit(0)).cast(MONEY_TOTAL)
 
 
+def dollar_total(amount: str) -> Column:
+    """Aggregate: the unrounded sum of converted amounts; 0 with nothing to sum."""
+    return F.coalesce(F.sum(amount), F.lit(0.0))
+
+
 def share(part: str, whole: str) -> Column:
     """``part / whole`` as a double, null unless the whole is positive."""
     return F.col(part).cast("double") / F.when(F.col(whole) > 0, F.col(whole).cast("double"))

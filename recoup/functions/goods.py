@@ -12,6 +12,9 @@ SERIAL_PREFIX = "s"
 STOCK_SERIAL_LENGTH = 30
 MEXICO_SUFFIX = "-MX"
 
+# Parcels leave the country this many days after dispatch.
+DAYS_TO_BORDER = 1
+
 
 def shipped_serial(serialnumber: ColumnOrName) -> Column:
     """The bare serial of a shipped or claimed unit: every lower-case 's' removed."""
@@ -45,5 +48,4 @@ def is_mexican_order(masterfponum: ColumnOrName) -> Column:
 
 
 def export_date(dispatched: ColumnOrName) -> Column:
-    """Parcels leave the country on the day after dispatch."""
-    return F.date_add(F.to_date(dispatched), 1)
+    return F.date_add(F.to_date(dispatched), DAYS_TO_BORDER)

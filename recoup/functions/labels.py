@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import re
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column
@@ -10,28 +11,42 @@ from pyspark.sql import functions as F
 
 from recoup.functions.text import NON_WORD_CHARACTER, folded, yes_no
 
+CardTest = Callable[[Column], Column]
+
 
 class CardRule(NamedTuple):
-    """A pattern searched in the folded card type, and the labels that a match gives."""
+    """A test of the folded card type, and the labels that passing it gives."""
 
-    pattern: str
+    test: CardTest
     payment: str
     gateway: str
 
 
-_WORD_START = f"(?:^|{NON_WORD_CHARACTER})"
+def starts_with(prefix: str) -> CardTest:
+    return lambda card: card.startswith(prefix)
+
+
+def a_word_starts_with(prefix: str, unless: Sequence[str] = ()) -> CardTest:
+    """The plain search comes first, which spares most cards the regular expression."""
+    pattern = f"(?:^|{NON_WORD_CHARACTER}){re.escape(prefix)}"
+    return lambda card: card.contains(prefix) & card.rlike(pattern) & ~card.isin(*unless)
+
+
+def one_of(*spellings: str) -> CardTest:
+    return lambda card: card.isin(*spellings)
+
 
 # Card types and their labels. The first rule that matches decides.
 CARD_RULES = (
-    CardRule("^m", "Master Card", "Authorize"),
-    CardRule("^v", "Visa", "Authorize"),
-    CardRule(rf"(?!^(?:amazon|amzn)\z){_WORD_START}am", "Amex", "Authorize"),
-    CardRule("^dis", "Discover", "Discover"),
-    CardRule("^pay", "PayPal", "PayPal"),
-    CardRule(f"{_WORD_START}alipay", "Alipay", "Alipay"),
-    CardRule("^afterpay", "Afterpay", "Afterpay"),
-    CardRule("^klarna", "Klarna", "Klarna"),
-    CardRule(r"^(?:unknown)?\z", "Unknown", "Unknown"),
+    CardRule(starts_with("m"), "Master Card", "Authorize"),
+    CardRule(starts_with("v"), "Visa", "Authorize"),
+    CardRule(a_word_starts_with("am", unless=("amazon", "amzn")), "Amex", "Authorize"),
+    CardRule(starts_with("dis"), "Discover", "Discover"),
+    CardRule(starts_with("pay"), "PayPal", "PayPal"),
+    CardRule(a_word_starts_with("alipay"), "Alipay", "Alipay"),
+    CardRule(starts_with("afterpay"), "Afterpay", "Afterpay"),
+    CardRule(starts_with("klarna"), "Klarna", "Klarna"),
+    CardRule(one_of("", "unknown"), "Unknown", "Unknown"),
 )
 OTHER_CARDS = "Others"
 
@@ -56,7 +71,7 @@ def payment_method(
     card = folded(card_type)
     label = F.when((card == WALLET) | (folded(token_service) == WALLET), WALLET_LABEL)
     for rule in rules:
-        label = label.when(card.rlike(rule.pattern), rule.payment)
+        label = label.when(rule.test(card), rule.payment)
     return label.otherwise(OTHER_CARDS)
 
 
@@ -65,7 +80,7 @@ def payment_gateway(
 ) -> Column:
     card = folded(card_type)
     by_type = [F.when(F.col(gateway_type) == kind, name) for kind, name in GATEWAY_TYPES.items()]
-    by_card = [F.when(card.rlike(rule.pattern), rule.gateway) for rule in rules]
+    by_card = [F.when(rule.test(card), rule.gateway) for rule in rules]
     return F.coalesce(*by_type, *by_card, F.lit(OTHER_CARDS))
 
 

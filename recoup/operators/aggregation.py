@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from recoup.operators import Keys, key_list
+from recoup.operators.skew import crowded_keys
 
 
 def rollup_with_total(rows: DataFrame, keys: Keys, measures: Mapping[str, Column]) -> DataFrame:
@@ -40,13 +41,15 @@ def ordered_distinct_list(
 ) -> DataFrame:
     """Per key, join the distinct non-null values, each at the place of its least ``order``.
 
-    The list is null when all values are. Repeats are reduced on the way, in a grouping spread
-    over key and value, so the last step handles only what ends up in the list. The columns in
-    ``greatest_of`` come along as their maximum per key.
+    The list is null when all values are. If any key is crowded, repeats are first reduced in a
+    grouping spread over key and value, so that no task gets more of it than ends up in its list.
+    The columns in ``greatest_of`` come along as their maximum per key.
     """
     keys = key_list(keys)
     maxima = [F.max(column).alias(column) for column in greatest_of]
-    values = rows.groupBy(*keys, value).agg(F.min(order).alias(order), *maxima)
+    if crowded_keys(rows, keys) is not None:
+        rows = rows.groupBy(*keys, value).agg(F.min(order).alias(order), *maxima)
     present = F.when(F.col(value).isNotNull(), F.struct(order, value))
-    listed = F.array_join(F.sort_array(F.collect_list(present))[value], separator)
-    return values.groupBy(*keys).agg(F.when(F.count(value) > 0, listed).alias(name), *maxima)
+    in_order = F.array_distinct(F.sort_array(F.collect_list(present))[value])
+    listed = F.when(F.count(value) > 0, F.array_join(in_order, separator))
+    return rows.groupBy(*keys).agg(listed.alias(name), *maxima)

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from recoup.operators.joins import attach, drop_members
-from recoup.sources.scratch import materialize
+from recoup.runtime.scratch import materialize
 
 
 def connected_components(links: DataFrame) -> DataFrame:

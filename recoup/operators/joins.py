@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from recoup.operators import Keys, key_list
 from recoup.operators.skew import crowded_keys, split_crowded
-from recoup.sources.scratch import materialize
+from recoup.runtime.scratch import materialize
 
 
 def attach(rows: DataFrame, facts: DataFrame, on: Keys, how: str = "left") -> DataFrame:
@@ -36,7 +36,7 @@ def left_join_many(
     known to match, so they go through an inner join, where it splits both. With ``distinct``,
     identical partners count once.
     """
-    crowded = crowded_keys(partners.dropna(subset=key_list(on)), on)
+    crowded = crowded_keys(partners, on, skip_nulls=True)
     if distinct:
         partners = partners.distinct()
     if crowded is None:

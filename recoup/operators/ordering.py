@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from recoup.operators import Keys, key_list
 from recoup.operators.picking import Order
 from recoup.operators.skew import crowded_keys, split_crowded
-from recoup.sources.scratch import checkpoint
+from recoup.runtime.scratch import checkpoint
 
 _BLOCK = "_block"
 _INDEX = "_index"

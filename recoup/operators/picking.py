@@ -35,12 +35,6 @@ def greatest_per_key(rows: DataFrame, keys: Keys, order: Order) -> DataFrame:
     return _pick(F.max_by, rows, key_list(keys), order)
 
 
-def repeated_keys(rows: DataFrame, keys: Keys) -> DataFrame:
-    """The keys that are on more than one row."""
-    keys = key_list(keys)
-    return rows.groupBy(*keys).count().where(F.col("count") > 1).select(*keys)
-
-
 def _pick(
     choose: Callable[[Column, Column], Column], rows: DataFrame, keys: list[str], order: Order
 ) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from recoup.operators import Keys, key_list
-from recoup.sources.scratch import materialize
+from recoup.runtime.scratch import materialize
 
 MAX_GROUP_ROWS_SETTING = "spark.recoup.maxGroupRows"
 DEFAULT_MAX_GROUP_ROWS = 500_000
@@ -18,7 +18,7 @@ _EXPECTED_HITS = 100
 _CROWDED_KEY = "_crowded_key"
 
 
-def crowded_keys(rows: DataFrame, keys: Keys) -> DataFrame | None:
+def crowded_keys(rows: DataFrame, keys: Keys, *, skip_nulls: bool = False) -> DataFrame | None:
     """The keys with more than about ``spark.recoup.maxGroupRows`` rows, or None without any.
 
     The estimate reads only the key columns and shuffles a thin sample of them. It decides which
@@ -27,7 +27,8 @@ def crowded_keys(rows: DataFrame, keys: Keys) -> DataFrame | None:
     keys = key_list(keys)
     limit = int(rows.sparkSession.conf.get(MAX_GROUP_ROWS_SETTING, str(DEFAULT_MAX_GROUP_ROWS)))
     fraction = min(1.0, _EXPECTED_HITS / limit)
-    hits = rows.select(*keys).sample(fraction, seed=0).groupBy(*keys).count()
+    drawn = rows.select(*keys).sample(fraction, seed=0)
+    hits = (drawn.dropna() if skip_nulls else drawn).groupBy(*keys).count()
     crowded = hits.where(F.col("count") > limit * fraction).select(*keys)
     return None if crowded.isEmpty() else materialize(crowded)
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 from datetime import date, datetime, timedelta
 from zoneinfo import ZoneInfo
@@ -43,6 +44,12 @@ class Period:
         """The calendar quarter that holds ``day``."""
         return cls.quarter(day.year, (day.month + 2) // 3)
 
+    @classmethod
+    def spanning(cls, periods: Iterable[Period]) -> Period:
+        """The shortest period that holds all of ``periods``."""
+        borders = [day for period in periods for day in (period.start, period.end)]
+        return cls(min(borders), max(borders))
+
     @classmethod
     def parse(cls, text: str) -> Period:
         """Read ``2023Q4`` or ``2023-10-01..2024-01-01``."""

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,8 +11,9 @@ from pyspark.sql import functions as F
 from recoup.functions.dates import first_of_month
 from recoup.operators import union_all
 from recoup.periods import business_today
-from recoup.plans.disputes.details import describe_chargebacks
+from recoup.plans.disputes.details import DETAIL_TABLES, describe_chargebacks
 from recoup.plans.orders.acceptance import acceptance_by_outcome, order_volume
+from recoup.runtime.parallel import concurrently
 from recoup.sources.catalog import Sources
 from recoup.sources.stored import Warehouse
 
@@ -54,12 +56,17 @@ def run_calibration(sources: Sources, warehouse: Warehouse, as_of: date | None =
     once, so after a stop simply run it again.
     """
     as_of = as_of or business_today()
+    sources.require(*DETAIL_TABLES)
     tables = {
-        "acceptance_rate": acceptance_by_outcome(sources),
-        "monthly_chargeback_rate": cost_beside_volume(sources, as_of),
-        "chargeback_details": describe_chargebacks(sources, as_of),
+        "acceptance_rate": partial(acceptance_by_outcome, sources),
+        "monthly_chargeback_rate": partial(cost_beside_volume, sources, as_of),
+        "chargeback_details": partial(describe_chargebacks, sources, as_of),
     }
-    return union_all(_summary(name, warehouse.rebuild(name, rows)) for name, rows in tables.items())
+
+    def rebuild(name: str) -> DataFrame:
+        return _summary(name, warehouse.rebuild(name, tables[name]()))
+
+    return union_all(concurrently(sources.spark, *[partial(rebuild, name) for name in tables]))
 
 
 def _summary(name: str, stored: DataFrame) -> DataFrame:

@@ -10,15 +10,15 @@ from pyspark.sql import functions as F
 from recoup.functions.dates import unless_placeholder
 from recoup.functions.labels import streets_match, typed_region
 from recoup.functions.text import folded
-from recoup.operators.joins import attach, left_join_many
-from recoup.plans.disputes.exposure import EXPOSURE_COLUMNS, disputed_orders
+from recoup.operators.joins import attach, keep_members, left_join_many
+from recoup.plans.disputes.exposure import EXPOSURE_COLUMNS, EXPOSURE_TABLES, disputed_orders
+from recoup.plans.disputes.notices import NOT_CHARGED_BACK, UNSETTLED
 from recoup.plans.orders.facts import order_scores, payment_labels
 from recoup.plans.orders.staff import order_verifiers, with_display_name
+from recoup.runtime.scratch import materialize
 from recoup.sources.catalog import Sources
 
-# What the dispute system stores for a date that is not set.
-UNSETTLED = date(1970, 1, 1)
-NOT_CHARGED_BACK = date(1971, 1, 1)
+DETAIL_TABLES = (*EXPOSURE_TABLES, "order_reviews", "shipments")
 
 
 def describe_chargebacks(
@@ -32,6 +32,7 @@ def describe_chargebacks(
     ``aliases`` and ``reasons`` are tables of ``code`` and ``label``, by default those in the
     lookups. A chargeback repeats for every order, review and site row that its invoice leads to.
     """
+    sources.require(*DETAIL_TABLES)
     aliases = sources.lookup("alias") if aliases is None else aliases
     reasons = sources.lookup("reason") if reasons is None else reasons
     reviews = sources["order_reviews"].select(
@@ -39,9 +40,15 @@ def describe_chargebacks(
     )
     codes = reasons.groupBy(F.col("code").alias("reasoncode"))
 
-    cases = left_join_many(disputed_orders(sources, as_of), reviews, "sale")
-    cases = attach(cases, order_scores(sources["order_log"]), "transactionid")
-    cases = attach(cases, order_verifiers(sources["shipments"], aliases), "transactionid")
+    # Few orders are disputed, and only their scores and staff names are worked out.
+    disputed = materialize(disputed_orders(sources, as_of))
+    parcels = keep_members(sources["shipments"], disputed, "transactionid")
+    objects = disputed.select(F.col("transactionid").alias("objectid"))
+    log = keep_members(sources["order_log"], objects, "objectid")
+
+    cases = left_join_many(disputed, reviews, "sale")
+    cases = attach(cases, order_scores(log), "transactionid")
+    cases = attach(cases, order_verifiers(parcels, aliases), "transactionid")
     cases = attach(cases, sources.lookup("site", "ordertype"), "ordertype")
     cases = attach(cases, codes.agg(F.min("label").alias("reason_label")), "reasoncode")
     return with_display_name(cases, "entryby", aliases).select(

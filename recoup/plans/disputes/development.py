@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from recoup.functions.amounts import share
 from recoup.functions.dates import month_start, months_between
-from recoup.operators.picking import least_per_key, nulls_last
+from recoup.operators.picking import greatest_per_key, least_per_key, nulls_last
 from recoup.periods import Period
 from recoup.plans.disputes.notices import by_sale
 from recoup.plans.orders.outcomes import is_shipped
@@ -53,17 +53,19 @@ def chain_ladder(curve: DataFrame) -> DataFrame:
     younger month is expected to grow by the factors of all the ages still ahead of it.
     """
     before = F.sum("disputes") - F.sum("new_disputes")
-    ages = curve.groupBy("age").agg(
-        F.coalesce(F.try_divide(F.sum("disputes"), before), F.lit(1.0)).alias("growth"),
-        F.max(F.struct("order_month", "orders", "disputes")).alias("youngest"),
+    growth = F.coalesce(F.try_divide(F.sum("disputes"), before), F.lit(1.0)).alias("growth")
+    younger_ages = F.explode(F.sequence(F.lit(0), F.col("age") - 1))
+    outlook = (
+        curve.where(F.col("age") > 0)
+        .groupBy("age")
+        .agg(growth)
+        .select(younger_ages.alias("age"), "growth")
+        .groupBy("age")
+        .agg(F.product("growth").alias("factor"))
     )
-    # Every month stops at another age, where it is the youngest of all that got that far.
-    ahead = Window.orderBy(F.desc("age")).rowsBetween(Window.unboundedPreceding, -1)
-    outlook = ages.select(
-        "youngest.*", "age", F.coalesce(F.product("growth").over(ahead), F.lit(1.0)).alias("factor")
-    )
-    months = least_per_key(outlook, "order_month", [-F.col("age")])
-    return months.withColumn("ultimate", F.col("disputes") * F.col("factor")).select(
+    months = greatest_per_key(curve, "order_month", ["age"]).join(outlook, "age", "left")
+    ultimate = F.col("disputes") * F.coalesce("factor", F.lit(1.0))
+    return months.withColumn("ultimate", ultimate).select(
         "order_month",
         "age",
         "orders",

@@ -4,20 +4,23 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from recoup.functions.amounts import dollar_total
 from recoup.functions.dates import month_start
 from recoup.functions.labels import is_fraud_reason
 from recoup.functions.text import folded, yes_no
 from recoup.operators.joins import flag_members, left_join_many
-from recoup.plans.disputes.notices import current_chargebacks
+from recoup.plans.disputes.notices import LOST, WON, current_chargebacks
 from recoup.plans.orders.facts import address_labels, payment_labels
 from recoup.sources.catalog import Sources
 
 # The logged action with which the fraud guarantor takes on an order's risk.
 GUARANTEE_ACTION = "Riskified Approved"
 
+EXPOSURE_TABLES = ("chargebacks", "order_headers", "order_log", "lookups")
+
 EXPOSURE_COLUMNS = (
     "cb_received",
     "amount_dropped",
@@ -33,28 +36,33 @@ def disputed_orders(
 ) -> DataFrame:
     """Every current chargeback beside each order of its invoice, with ``EXPOSURE_COLUMNS``.
 
-    The guarantor pays for fraud disputes on orders it approved, so those carry no risk; nor do
-    disputes that are already dropped or lost. A chargeback without an order stays, unapproved.
+    The guarantor pays for fraud disputes on orders it approved. Those are ``insured`` and carry
+    no risk, whether or not the notice is ``marked_covered``; nor do disputes that are already won
+    or lost. A chargeback without an order stays, unapproved.
     """
+    sources.require(*EXPOSURE_TABLES)
     chargebacks = current_chargebacks(sources, as_of).withColumnRenamed("amount", "cb_received")
     approvals = sources["order_log"].where(
         (F.col("feed") == "action") & (F.col("action_name") == guarantee_action)
     )
     sale = folded("invoice").alias("sale")
-    cases = flag_members(chargebacks.select("*", sale), approvals.select(sale), "sale", "guaranteed")
+    cases = flag_members(chargebacks.select("*", sale), approvals.select(sale), "sale", "approved")
     orders = sources["order_headers"].withColumn("sale", folded("invoicenum"))
 
     received = F.col("cb_received")
-    dropped, lost = F.col("status") == "Dropped", F.col("status") == "Charged back"
-    approved = F.col("guaranteed") & F.col("transactionid").isNotNull()
+    dropped, lost = F.col("status") == WON, F.col("status") == LOST
+    approved = F.col("approved") & F.col("transactionid").isNotNull()
     insured = approved & is_fraud_reason("reasoncode")
+    marked = F.col("cbcovered").eqNullSafe("Yes")
     settled = received.isNotNull() & (dropped | lost)
     return left_join_many(cases, orders, "sale").withColumns(
         {
             "amount_dropped": F.when(dropped, received),
             "amount_chargedback": F.when(lost, received),
             "approved": yes_no(approved),
-            "cbcovered": yes_no(insured | (F.col("cbcovered") == "Yes")),
+            "insured": insured.eqNullSafe(True),
+            "marked_covered": marked,
+            "cbcovered": yes_no(insured | marked),
             "cb_at_risk": F.when(insured | settled, 0.0).otherwise(received),
         }
     )
@@ -67,19 +75,14 @@ def monthly_exposure(disputed: DataFrame) -> DataFrame:
     invoice, so those rows are identical.
     """
     keys = ["received_month", "gateway", "region"]
-    labelled = disputed.select(
-        "*", month_start("receivedate").alias("received_month"), *payment_labels(), *address_labels()
-    )
+    month = month_start("receivedate").alias("received_month")
+    labelled = disputed.select("*", month, *payment_labels(), *address_labels())
     cases = labelled.select(*keys, "id", *EXPOSURE_COLUMNS).distinct()
     return cases.groupBy(*keys).agg(
         F.count("*").alias("cases"),
         F.count_if(F.col("cbcovered") == "Yes").alias("covered_cases"),
-        _total("cb_received").alias("received"),
-        _total("amount_dropped").alias("dropped"),
-        _total("amount_chargedback").alias("chargedback"),
-        _total("cb_at_risk").alias("at_risk"),
+        dollar_total("cb_received").alias("received"),
+        dollar_total("amount_dropped").alias("dropped"),
+        dollar_total("amount_chargedback").alias("chargedback"),
+        dollar_total("cb_at_risk").alias("at_risk"),
     )
-
-
-def _total(amount: str) -> Column:
-    return F.coalesce(F.sum(amount), F.lit(0.0))

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from recoup.functions.text import folded, is_blank
-from recoup.operators.joins import drop_members, keep_members
+from recoup.operators.joins import keep_members
 from recoup.operators.picking import Order, greatest_per_key, nulls_last
 from recoup.plans.disputes.currency import converted_on_the_day
 from recoup.sources.catalog import Sources
@@ -17,6 +17,13 @@ from recoup.sources.stored import Warehouse
 # The first day of the chargeback reports.
 FIRST_NOTICE_DATE = date(2017, 1, 1)
 
+# The two ends of a dispute: the bank gave it up, or took the money back.
+WON, LOST = "Dropped", "Charged back"
+
+# What the dispute system stores for a date that is not set.
+UNSETTLED = date(1970, 1, 1)
+NOT_CHARGED_BACK = date(1971, 1, 1)
+
 _REGISTERED = ("id", "status", "amount", "currency", "receivedate", "reasoncode")
 
 
@@ -53,8 +60,9 @@ def current_chargebacks(
 class ChargebackRegister:
     """A stored table of each invoice's current notice, kept up to date batch by batch.
 
-    A second table logs every notice once. An invoice's row is always worked out from that log and
-    never incremented, so batches may overlap, repeat, come in any order or stop half-way.
+    A second table logs the notices as they are delivered. An invoice's row is always worked out
+    from that log and never incremented, so batches may overlap, repeat, come in any order or be
+    merged again after a stop.
     """
 
     def __init__(self, warehouse: Warehouse) -> None:
@@ -68,10 +76,9 @@ class ChargebackRegister:
     def merge(self, batch: DataFrame) -> None:
         """Insert the batch's new invoices and update its known ones; others are not rewritten."""
         notices = invoiced_notices(batch).select("invoice", *_REGISTERED)
-        self._log.create(notices.schema)
-        self._log.append(drop_members(notices, self._log.read(), "id").dropDuplicates(["id"]))
-        touched = keep_members(self._log.read(), notices, "invoice").groupBy("invoice")
-        changed = touched.agg(
+        self._log.append(notices)
+        touched = keep_members(self._log.read(), notices, "invoice").distinct()
+        changed = touched.groupBy("invoice").agg(
             F.max_by(F.struct(*_REGISTERED), F.struct(*notice_rank())).alias("notice"),
             F.count("*").alias("versions"),
         )

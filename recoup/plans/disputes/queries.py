@@ -15,12 +15,14 @@ from recoup.operators import union_all
 from recoup.operators.joins import not_in
 from recoup.periods import Period
 from recoup.plans.disputes import (
+    accounting,
     calibration,
     currency,
     details,
     development,
     exposure,
     notices,
+    recoveries,
     targets,
 )
 from recoup.sources.catalog import Sources
@@ -78,6 +80,34 @@ def exposure_by_gateway_month(
     return exposure.monthly_exposure(exposure.disputed_orders(Sources(spark, data_dir), as_of))
 
 
+def guarantee_recoveries(spark: SparkSession, data_dir: str, *, as_of: date = AS_OF) -> DataFrame:
+    """List the chargebacks that the fraud guarantor owes for but that nobody marked as covered."""
+    return recoveries.unclaimed_guarantees(exposure.disputed_orders(Sources(spark, data_dir), as_of))
+
+
+def refunded_chargebacks(spark: SparkSession, data_dir: str, *, as_of: date = AS_OF) -> DataFrame:
+    """Find the disputed orders that were also refunded, and so are or may be paid back twice."""
+    sources = Sources(spark, data_dir)
+    disputed = exposure.disputed_orders(sources, as_of)
+    return recoveries.refunded_disputes(disputed, sources["shipments"])
+
+
+def dispute_reserve(spark: SparkSession, data_dir: str, *, as_of: date = AS_OF) -> DataFrame:
+    """Estimate per gateway and kind of dispute how much of the open amount will be lost."""
+    return accounting.loss_reserve(exposure.disputed_orders(Sources(spark, data_dir), as_of))
+
+
+def booked_cost_reconciliation(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    as_of: date = AS_OF,
+    first_month: date = calibration.FIRST_COST_MONTH,
+) -> DataFrame:
+    """Set each month's booked chargeback cost against the disputes lost in it, per site."""
+    return accounting.reconcile_costs(Sources(spark, data_dir), as_of, first_month)
+
+
 def chargeback_fx_asof(spark: SparkSession, data_dir: str) -> DataFrame:
     """Value every notice in dollars at the last exchange rate known when it came in."""
     sources = Sources(spark, data_dir)

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from recoup.functions.amounts import money_total, share
 from recoup.operators.picking import greatest_per_key
 from recoup.plans.disputes.currency import valued_at_last_rate
-from recoup.plans.disputes.notices import by_sale, notice_rank
+from recoup.plans.disputes.notices import WON, by_sale, notice_rank
 from recoup.plans.orders.acceptance import FRAUD_CANCELLATIONS, segment, segment_targets
 from recoup.plans.orders.outcomes import decided_orders, is_shipped
 from recoup.sources.catalog import Sources
@@ -137,7 +137,7 @@ def _losses(sources: Sources, as_of: date, economics: Economics) -> DataFrame:
     known = by_sale(sources["chargebacks"].where(F.col("receivedate") <= as_of))
     known = known.select("sale", "id", "status", "amount", "currency", "receivedate", "cbcovered")
     cases = valued_at_last_rate(greatest_per_key(known, "sale", notice_rank()), sources.lookup("fx"))
-    spared = (F.col("status") == "Dropped") | (F.col("cbcovered") == "Yes")
+    spared = (F.col("status") == WON) | (F.col("cbcovered") == "Yes")
     dollars = F.greatest(F.coalesce("amount_usd", F.col("amount").cast("double")), F.lit(0.0))
     loss = economics.dispute_fee + F.when(spared, 0.0).otherwise(dollars)
     return cases.select("sale", loss.alias("loss"))

@@ -12,6 +12,7 @@ from recoup.functions.dates import SHIPPING_PLACEHOLDER, quarter_start
 from recoup.functions.text import folded, is_blank
 from recoup.operators.joins import attach, flag_members
 from recoup.operators.sampling import stratified_sample
+from recoup.plans.disputes.notices import LOST, by_sale
 
 # Duty can be reclaimed for this long after the import.
 CLAIM_LIMIT_YEARS = 5
@@ -72,30 +73,37 @@ def reconcile(ledger: DataFrame, filed: DataFrame) -> DataFrame:
 def double_filings(filed: DataFrame) -> DataFrame:
     """The serials filed more than once, with their quarters and import entries.
 
-    Both sets are merged from partial ones, so a serial's rows never meet in one task; what does
-    is its distinct quarters and the distinct entries that its output row lists.
+    A plain count finds them, so sets are built for those few only. The sets are merged from
+    partial ones: what meets in one task is the distinct values that the output row reports.
     """
-    serials = filed.groupBy("serialnumber").agg(
-        F.count("*").alias("filings"),
-        F.size(F.collect_set(quarter_start("exportdate"))).cast("bigint").alias("quarter_count"),
-        F.min("exportdate").alias("first_exportdate"),
-        F.max("exportdate").alias("last_exportdate"),
-        F.sort_array(F.collect_set("entry_no")).alias("entries"),
+    repeated = filed.groupBy("serialnumber").count().where(F.col("count") > 1)
+    return (
+        attach(filed, repeated, "serialnumber", "left_semi")
+        .groupBy("serialnumber")
+        .agg(
+            F.count("*").alias("filings"),
+            F.size(F.collect_set(quarter_start("exportdate"))).cast("long").alias("quarter_count"),
+            F.min("exportdate").alias("first_exportdate"),
+            F.max("exportdate").alias("last_exportdate"),
+            F.sort_array(F.collect_set("entry_no")).alias("entries"),
+        )
     )
-    return serials.where(F.col("filings") > 1)
+
+
+def entry_dates(import_lines: DataFrame) -> DataFrame:
+    """Per ``entry_no``: its earliest ``import_date`` and the ``deadline`` for drawing on it."""
+    entries = import_lines.groupBy("entry_no").agg(F.min("import_date").alias("import_date"))
+    return entries.withColumn("deadline", F.add_months("import_date", 12 * CLAIM_LIMIT_YEARS))
 
 
 def entry_findings(filed: DataFrame, import_lines: DataFrame) -> DataFrame:
     """Filed claims whose import entry is unknown, undated, after the export or too old."""
-    entries = import_lines.groupBy("entry_no").agg(
-        F.min("import_date").alias("import_date"), F.lit(True).alias("known")
-    )
-    deadline = F.add_months("import_date", 12 * CLAIM_LIMIT_YEARS)
+    entries = entry_dates(import_lines).withColumn("known", F.lit(True))
     finding = (
         F.when(F.isnull("known"), "unknown_entry")
         .when(F.isnull("import_date"), "undated_entry")
         .when(F.col("exportdate") < F.col("import_date"), "export_before_import")
-        .when(F.col("exportdate") > deadline, "over_five_years")
+        .when(F.col("exportdate") > F.col("deadline"), "over_five_years")
     )
     checked = attach(filed, entries, "entry_no").select(
         "serialnumber", "exportdate", "entry_no", "import_date", finding.alias("finding")
@@ -110,10 +118,9 @@ def reversed_claims(filed: DataFrame, shipments: DataFrame, chargebacks: DataFra
         .groupBy("trackingnumber")
         .agg(F.max("returndate").alias("returndate"))
     )
-    lost_sales = chargebacks.where((F.col("status") == "Charged back") & ~is_blank("invoice"))
-    sale = folded("invoice").alias("sale")
-    claims = attach(filed.select("*", sale), returns, "trackingnumber")
-    claims = flag_members(claims, lost_sales.select(sale), "sale", "charged_back")
+    lost_sales = by_sale(chargebacks.where(F.col("status") == LOST))
+    claims = attach(filed.withColumn("sale", folded("invoice")), returns, "trackingnumber")
+    claims = flag_members(claims, lost_sales, "sale", "charged_back")
     undone = claims.where(F.col("returndate").isNotNull() | F.col("charged_back"))
     return undone.select(
         "serialnumber", "exportdate", "invoice", "trackingnumber", "returndate", "charged_back"

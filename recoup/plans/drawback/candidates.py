@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from recoup.functions.amounts import money_total
 from recoup.operators.joins import attach, drop_members, flag_members
-from recoup.plans.drawback.eligibility import find_eligible_exports
+from recoup.plans.drawback.eligibility import EXPORT_TABLES, find_eligible_exports
 from recoup.plans.drawback.parameters import Pull
 from recoup.plans.drawback.tariffs import (
     allowed_lines,
@@ -16,9 +16,11 @@ from recoup.plans.drawback.tariffs import (
     styled_lines,
     substitute_lines,
 )
+from recoup.runtime.scratch import materialize
 from recoup.sources.catalog import Sources
 from recoup.sources.schemas import CLAIM
-from recoup.sources.scratch import materialize
+
+CANDIDATE_TABLES = (*EXPORT_TABLES, "import_lines")
 
 # What every claim states: one piece, sent by air, under a single tracking number.
 CLAIM_CONSTANTS = {"carrier": "Air", "tracking2": "", "qty": 1, "unitofmeasure": "PCS"}
@@ -35,6 +37,7 @@ _DIRECT_KEY = ("stylecode", "masterfponum")
 def pull_candidates(sources: Sources, pull: Pull, eligible: DataFrame | None = None) -> DataFrame:
     """The candidate claims of one pull, from ``eligible`` exports if they are already at hand."""
     if eligible is None:
+        sources.require(*CANDIDATE_TABLES)
         eligible = find_eligible_exports(sources, pull.quarter, keep_untraced=False)
     exports = eligible.where(pull.quarter.contains("exportdate"))
     return match_claims(exports.withColumn("pull_date", F.lit(pull.pull_date)), sources)

@@ -4,18 +4,16 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
 
 from recoup.functions.dates import quarter_start
-from recoup.operators.joins import flag_members
+from recoup.operators.joins import attach
 from recoup.operators.ordering import number_lines
-from recoup.operators.picking import nulls_last, repeated_keys
 from recoup.periods import Period
+from recoup.plans.drawback.books import ClaimBook
 from recoup.plans.drawback.parameters import Destinations
-from recoup.sources.schemas import CLAIM, DATE
-from recoup.sources.stored import Warehouse
+from recoup.sources.schemas import CLAIM
 
 FILING_ORDER = ("exportdate", "invoice", "serialnumber")
 
@@ -42,21 +40,29 @@ def offered_claims(
     return claims if pull_date is None else claims.where(F.col("pull_date") == pull_date)
 
 
+def claim_defect() -> Column:
+    """What a claim lacks to prove a sale abroad, or null."""
+    unpriced = F.isnull("exportprice") | (F.col("exportprice") <= 0)
+    untracked = F.isnull("trackingnumber") | (F.col("trackingnumber") == "")
+    return F.when(unpriced, "no_price").when(untracked, "no_tracking")
+
+
 def screen(offered: DataFrame, filed: DataFrame) -> DataFrame:
     """Add ``reject_reason`` to the offered claims; it is null for those that may be filed.
 
     A serial offered twice is ambiguous, so it loses all its claims, not all but one.
     """
-    repeated = repeated_keys(offered, "serialnumber")
-    flagged = flag_members(offered, repeated, "serialnumber", "repeated")
-    flagged = flag_members(flagged, filed, "serialnumber", "filed")
-    reason = (
-        F.when(F.col("repeated"), "repeated_serial")
-        .when(F.col("filed"), "already_filed")
-        .when(F.isnull("exportprice") | (F.col("exportprice") <= 0), "no_price")
-        .when(F.isnull("trackingnumber") | (F.col("trackingnumber") == ""), "no_tracking")
+    mentions = offered.select("serialnumber", F.lit(False).alias("filed")).union(
+        filed.select("serialnumber", F.lit(True))
     )
-    return flagged.select(*offered.columns, reason.alias("reject_reason"))
+    serials = mentions.groupBy("serialnumber").agg(
+        F.count_if(~F.col("filed")).alias("offers"), F.bool_or("filed").alias("filed")
+    )
+    # Few serials are barred, so the claims themselves can usually stay where they are.
+    repeated, refiled = F.col("offers") > 1, F.col("filed") & (F.col("offers") > 0)
+    reason = F.when(repeated, "repeated_serial").when(refiled, "already_filed")
+    judged = attach(offered, serials.where(repeated | refiled), "serialnumber")
+    return judged.select(*offered.columns, reason.otherwise(claim_defect()).alias("reject_reason"))
 
 
 def rejected_claims(offered: DataFrame, filed: DataFrame) -> DataFrame:
@@ -71,53 +77,42 @@ def in_filing_order(claims: DataFrame) -> DataFrame:
     return number_lines(claims, order, "line_no")
 
 
-class ClaimFile:
-    """The table ``claim_file`` of a warehouse, stored by export quarter.
+class ClaimFile(ClaimBook):
+    """The book of the claims handed to the broker, stored by export quarter."""
 
-    A file that is not stored yet starts from ``history``, or empty without one.
-    """
+    table_name = "claim_file"
+    slice_by = _SLICE
 
-    def __init__(self, warehouse: Warehouse, history: DataFrame | None = None) -> None:
-        self._table = warehouse.table("claim_file", slice_by=_SLICE)
-        if history is None:
-            self._table.create(StructType([*CLAIM.fields, StructField(_SLICE, DATE)]))
-        elif not self._table.exists():
-            self._table.replace(_sliced(history))
-
-    def claims(self, period: Period | None = None) -> DataFrame:
-        """The filed claims, or those exported in ``period``, reading only its quarters."""
-        rows = self._table.read()
-        if period is not None:
-            slices = Period(Period.quarter_of(period.start).start, period.end)
-            rows = rows.where(slices.contains(_SLICE) & period.contains("exportdate"))
-        return rows.drop(_SLICE)
+    def claims_in(self, period: Period) -> DataFrame:
+        """The claims exported in ``period``, reading only its quarters."""
+        slices = Period(Period.quarter_of(period.start).start, period.end)
+        return self._rows().where(slices.contains(_SLICE) & period.contains("exportdate")).to(CLAIM)
 
     def claims_before(self, day: date) -> DataFrame:
-        rows = self._table.read().where((F.col(_SLICE) < day) & (F.col("exportdate") < day))
-        return rows.drop(_SLICE)
+        return self._rows().where((F.col(_SLICE) < day) & (F.col("exportdate") < day)).to(CLAIM)
 
     def replace_period(self, period: Period, offered: DataFrame) -> None:
         """Clear the period, then file the clean offered claims that no earlier period holds."""
+        self.open()
         quarters = period.quarters()
         rows = _accepted(offered, self.claims_before(period.start))
         rewritten = Period(quarters[0].start, quarters[-1].end)
         if rewritten != period:
-            rows = rows.union(self.claims(rewritten).where(~period.contains("exportdate")))
-        self._table.replace_slices([quarter.start for quarter in quarters], _sorted(rows))
+            rows = rows.union(self.claims_in(rewritten).where(~period.contains("exportdate")))
+        self._table.replace_slices([quarter.start for quarter in quarters], self._sorted(rows))
 
     def append(self, offered: DataFrame) -> None:
         """File the clean offered claims whose serial is nowhere in the file yet."""
-        self._table.append(_sorted(_accepted(offered, self.claims())))
+        self.open()
+        self._table.append(self._sorted(_accepted(offered, self.claims())))
 
+    def _as_stored(self, claims: DataFrame) -> DataFrame:
+        return claims.withColumn(_SLICE, quarter_start("exportdate"))
 
-def _accepted(offered: DataFrame, filed: DataFrame) -> DataFrame:
-    return screen(offered, filed).where(F.col("reject_reason").isNull()).select(*CLAIM.names)
-
+    def _sorted(self, claims: DataFrame) -> DataFrame:
+        """Leading with the slice keeps the writer from sorting the rows again in its own way."""
+        return self._as_stored(claims).orderBy(_SLICE, *map(F.asc_nulls_last, FILING_ORDER))
 
-def _sliced(claims: DataFrame) -> DataFrame:
-    return claims.select(*CLAIM.names, quarter_start("exportdate").alias(_SLICE))
 
-
-def _sorted(claims: DataFrame) -> DataFrame:
-    """Leading with the slice keeps the writer from sorting the rows again in its own way."""
-    return _sliced(claims).orderBy(_SLICE, *nulls_last(*FILING_ORDER))
+def _accepted(offered: DataFrame, filed: DataFrame) -> DataFrame:
+    return screen(offered, filed).where(F.col("reject_reason").isNull()).to(CLAIM)

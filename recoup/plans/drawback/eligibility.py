@@ -12,7 +12,13 @@ from recoup.functions.amounts import money_total
 from recoup.functions.dates import days_between, quarter_start
 from recoup.operators.joins import join_many, keep_members, left_join_many
 from recoup.periods import Period
-from recoup.plans.drawback.history import dispatched_units, serial_history
+from recoup.plans.drawback.history import (
+    HISTORY_TABLES,
+    dispatched_units,
+    exported_in,
+    outlined_outside,
+    serial_history,
+)
 from recoup.plans.drawback.origin import (
     ORIGIN_COLUMNS,
     latest_receipts,
@@ -22,15 +28,7 @@ from recoup.plans.drawback.origin import (
 from recoup.plans.drawback.parameters import MAX_DAYS_TO_EXPORT
 from recoup.sources.catalog import Sources
 
-EXPORT_TABLES = (
-    "shipped_units",
-    "shipments",
-    "order_headers",
-    "products",
-    "inventory_items",
-    "po_lines",
-    "lookups",
-)
+EXPORT_TABLES = (*HISTORY_TABLES, "inventory_items", "po_lines")
 
 
 def find_eligible_exports(
@@ -46,22 +44,18 @@ def find_eligible_exports(
     ``max_days`` of its receipt. Without ``keep_untraced``, units that lead to no purchase line
     are left out; they have no style and so can never be claimed.
     """
-    units = dispatched_units(sources["shipped_units"])
-    units = keep_members(units, serials_exported_in(window, sources), "serial")
-    history = serial_history(units, sources)
+    sources.require(*EXPORT_TABLES)
+    units = outlined_outside(dispatched_units(sources["shipped_units"]), window)
+    concerned = keep_members(units, exported_units(sources, window), "serial")
+    history = serial_history(concerned, sources)
     return qualify(history, window.contains("exportdate"), sources, max_days, keep_untraced)
 
 
-def serials_exported_in(window: Period, sources: Sources) -> DataFrame:
-    """Serials with any shipment abroad in ``window``: all that can be eligible, and a few more.
-
-    The date range reaches the scan, and the histories of all other serials need not be built.
-    """
-    units = dispatched_units(sources["shipped_units"]).where(
-        window.shifted(days=-1).contains("rdate") & _has_shipped()
-    )
+def exported_units(sources: Sources, window: Period) -> DataFrame:
+    """The units shipped abroad in ``window``. Only their serials' histories need to be built."""
+    units = dispatched_units(sources["shipped_units"]).where(exported_in(window) & _has_shipped())
     abroad = sources.lookup("country", "shippingcountry").where(_is_abroad())
-    return units.join(abroad, "shippingcountry", "left_semi").select("serial")
+    return units.join(abroad, "shippingcountry", "left_semi")
 
 
 def qualify(
@@ -80,6 +74,7 @@ def qualify(
 
 def funnel(sources: Sources, window: Period, max_days: int = MAX_DAYS_TO_EXPORT) -> DataFrame:
     """Serials and sales value per export quarter, by the first eligibility test they fail."""
+    sources.require(*HISTORY_TABLES, "inventory_items")
     history = serial_history(dispatched_units(sources["shipped_units"]), sources)
     # The latest receipt gives the shortest wait, so it passes whenever any receipt does.
     serials = history.join(latest_receipts(sources["inventory_items"]), "serial", "left")

@@ -4,17 +4,20 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from recoup.functions.dates import SHIPPING_PLACEHOLDER, days_between
-from recoup.functions.goods import export_date, serial_label, shipped_serial
+from recoup.functions.goods import DAYS_TO_BORDER, export_date, serial_label, shipped_serial
 from recoup.functions.text import code_key
 from recoup.operators.joins import attach
 from recoup.operators.ordering import sequence_within
 from recoup.operators.picking import greatest_per_key, nulls_last
+from recoup.periods import Period
 from recoup.sources.catalog import Sources
 
+HISTORY_TABLES = ("shipped_units", "shipments", "order_headers", "products", "lookups")
+
 HISTORY_COLUMNS = (
     "serialnumber",
     "invoice",
@@ -61,6 +64,22 @@ def dispatched_units(shipped_units: DataFrame) -> DataFrame:
     )
 
 
+def exported_in(window: Period) -> Column:
+    """Whether a dispatched unit's export date is in ``window``, as a test that reaches the scan."""
+    return window.shifted(days=-DAYS_TO_BORDER).contains("rdate")
+
+
+def outlined_outside(units: DataFrame, window: Period) -> DataFrame:
+    """All dispatched ``units``, fit for building the histories that end in ``window``.
+
+    Of a trip outside the window such a history needs only when, where and in which parcel it
+    went. The rest of its row is neither read nor shuffled, and is null here.
+    """
+    inside = exported_in(window)
+    outlines = units.where(~inside).select("serial", "rdate", "shipmentid", "shippingcountry")
+    return units.where(inside).unionByName(outlines, allowMissingColumns=True)
+
+
 def serial_history(units: DataFrame, sources: Sources, per: Sequence[str] = ()) -> DataFrame:
     """One row per serial of the dispatched ``units``: its latest shipment and its first ones.
 
@@ -71,32 +90,32 @@ def serial_history(units: DataFrame, sources: Sources, per: Sequence[str] = ())
     reduced before the shuffle. Lookup rows listed twice are reduced to their greatest up front,
     which picks the same row as joining them all, and lets products be joined last.
     """
-    parcels = sources["shipments"].join(sources["order_headers"], "transactionid")
     sites = sources.lookup("site", "ordertype").groupBy("ordertype")
-    trips = units.withColumnsRenamed({"invoicenum": "invoice", "shippingcountry": "customercountry"})
-    trips = trips.join(parcels.select("shipmentid", *_PARCEL), "shipmentid")
-    trips = attach(trips, sites.agg(F.max("sitename").alias("sitename")), "ordertype")
-    trips = attach(trips, _countries(sources), "customercountry")
-
+    trips = attach(_traced(units, sources), sites.agg(F.max("sitename").alias("sitename")), "ordertype")
     earliest = F.min(F.struct("rdate", "shipmentid", *nulls_last("least_us")))
-    abroad = ~F.col("surely_us").eqNullSafe(True)
     serials = trips.groupBy(*per, "serial").agg(
-        F.max(F.struct(*_RECENCY, *_PARCEL, "country")).alias("latest"),
+        F.max(F.struct(*_RECENCY, "customercountrycode", "us")).alias("latest"),
+        # Apart from ``latest``, so that reports which don't show the parcel don't read it.
+        F.max_by(F.struct(*_PARCEL), F.struct("rdate", "shipmentid")).alias("parcel"),
         earliest["least_us"].alias("firstshipmentcountry_us"),
-        F.min(F.when(abroad, F.col("rdate"))).alias("firstintlshipmentdate"),
+        F.min(F.when(_may_be_abroad(), F.col("rdate"))).alias("firstintlshipmentdate"),
     )
-    described = attach(serials.select("*", "latest.*"), _catalogue(sources), "productcode")
+    described = attach(serials.select("*", "latest.*", "parcel.*"), _catalogue(sources), "productcode")
     return described.withColumns(
         {
             "serialnumber": serial_label("serial"),
-            "customercountrycode": F.col("country.countrycode"),
-            "us": F.col("country.us"),
             "dispatchdate": F.to_date("rdate"),
             "exportdate": export_date("rdate"),
         }
     ).select(*per, "serial", *HISTORY_COLUMNS)
 
 
+def first_trips_abroad(units: DataFrame, sources: Sources) -> DataFrame:
+    """The ``firstintlshipmentdate`` of each serial that has one, without the rest of its history."""
+    abroad = _traced(units, sources).where(_may_be_abroad())
+    return abroad.groupBy("serial").agg(F.min("rdate").alias("firstintlshipmentdate"))
+
+
 def reshipments(units: DataFrame) -> DataFrame:
     """Every distinct trip of the dispatched ``units``, numbered within its serial."""
     trips = sequence_within(
@@ -118,15 +137,30 @@ def reshipments(units: DataFrame) -> DataFrame:
     )
 
 
+def _traced(units: DataFrame, sources: Sources) -> DataFrame:
+    """The units whose parcel and order are known, with that parcel and their country's facts."""
+    parcels = sources["shipments"].join(sources["order_headers"], "transactionid")
+    trips = units.withColumnsRenamed({"invoicenum": "invoice", "shippingcountry": "customercountry"})
+    placed = attach(trips, _countries(sources), "customercountry")
+    return placed.join(parcels.select("shipmentid", *_PARCEL), "shipmentid")
+
+
 def _countries(sources: Sources) -> DataFrame:
+    greatest = F.max(F.struct("countrycode", "us"))
     spellings = sources.lookup("country", "customercountry").groupBy("customercountry")
     return spellings.agg(
-        F.max(F.struct("countrycode", "us")).alias("country"),
+        greatest["countrycode"].alias("customercountrycode"),
+        greatest["us"].alias("us"),
         F.min("us").alias("least_us"),
         F.bool_and(F.col("us").eqNullSafe(1)).alias("surely_us"),
     )
 
 
+def _may_be_abroad() -> Column:
+    """A country that the lookups don't know counts as abroad."""
+    return ~F.col("surely_us").eqNullSafe(True)
+
+
 def _catalogue(sources: Sources) -> DataFrame:
     products = sources["products"].select(
         code_key("code").alias("productcode"), F.col("name").alias("productname"), "isportfolio"

@@ -7,32 +7,22 @@ from pyspark.sql import functions as F
 
 from recoup.functions.dates import quarter_start
 from recoup.operators.joins import drop_members
+from recoup.plans.drawback.books import ClaimBook
 from recoup.plans.drawback.parameters import SPECIAL_DESTINATIONS, Destinations, Pull
-from recoup.sources.schemas import CLAIM
-from recoup.sources.stored import Warehouse
 
 
-class Ledger:
-    """The table ``claims_ledger`` of a warehouse.
+class Ledger(ClaimBook):
+    """The book of all claims that any pull has loaded, clean or not."""
 
-    A ledger that is not stored yet starts from ``history``, or empty without one.
-    """
-
-    def __init__(self, warehouse: Warehouse, history: DataFrame | None = None) -> None:
-        self._table = warehouse.table("claims_ledger", slice_by="pull_date")
-        if history is None:
-            self._table.create(CLAIM)
-        elif not self._table.exists():
-            self._table.replace(history.select(*CLAIM.names))
-
-    def claims(self) -> DataFrame:
-        return self._table.read()
+    table_name = "claims_ledger"
+    slice_by = "pull_date"
 
     def load(self, candidates: DataFrame, pull: Pull) -> None:
         """Replace the pull's claims, refusing serials already claimed for an earlier quarter.
 
         An earlier attempt of the same day disappears even if there is nothing to load.
         """
+        self.open()
         is_own = F.col("pull_date") == pull.pull_date
         offered = candidates.where(
             is_own & pull.quarter.contains("exportdate") & pull.destinations.admit()

@@ -32,8 +32,16 @@ class Destinations:
     def excluding(cls, *codes: str) -> Destinations:
         return cls(codes, excluded=True)
 
+    @classmethod
+    def parse(cls, text: str) -> Destinations:
+        """Read ``only:CA,MX`` or ``except:CA,MX``."""
+        kind, _, codes = text.partition(":")
+        if kind not in ("only", "except"):
+            raise ValueError(f"destinations begin with 'only:' or 'except:', unlike {text!r}")
+        return cls(tuple(filter(None, codes.split(","))), excluded=kind == "except")
+
     def __str__(self) -> str:
-        return f"{'all but' if self.excluded else 'only'} {','.join(sorted(self.codes))}"
+        return f"{'except' if self.excluded else 'only'}:{','.join(sorted(self.codes))}"
 
     def admit(self, column: str = "destination") -> Column:
         listed = F.col(column).isin(*self.codes)
@@ -54,6 +62,16 @@ class Pull:
     pull_date: date = field(default_factory=business_today)
     destinations: Destinations = GENERAL_DESTINATIONS
 
+    @classmethod
+    def parse(cls, text: str) -> Pull:
+        """Read ``2023Q4``, ``2023Q4@2024-05-01`` or ``2023Q4@2024-05-01@except:CA,MX``."""
+        parts = text.split("@", 2)
+        readers = (Period.parse, date.fromisoformat, Destinations.parse)
+        return cls(*[read(part) for read, part in zip(readers, parts)])
+
+    def __str__(self) -> str:
+        return f"{self.quarter}@{self.pull_date}@{self.destinations}"
+
     @property
     def export_window(self) -> Period:
         """The exports that the run lists as eligible, of which it claims the quarter's."""

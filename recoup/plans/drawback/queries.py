@@ -1,7 +1,8 @@
 """The drawback jobs and reports over a folder of source tables.
 
 Defaults describe the claim for the last quarter of 2023. Jobs that store tables do so in the
-folder ``warehouse``, or in a new one under the cluster's shared folder.
+folder ``warehouse``, or in a new one under the cluster's shared folder. The ledger and the claim
+file are those stored there; until they are, they are the books in ``claim_history``.
 """
 
 from __future__ import annotations
@@ -10,11 +11,11 @@ from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from recoup.periods import Period
 from recoup.plans.drawback import (
     audits,
+    balances,
     candidates,
     eligibility,
     history,
@@ -38,9 +39,9 @@ from recoup.plans.drawback.parameters import (
     Destinations,
     Pull,
 )
+from recoup.runtime.scratch import new_folder
 from recoup.sources.catalog import Sources
 from recoup.sources.delimited import write_delimited
-from recoup.sources.scratch import new_folder
 from recoup.sources.stored import Warehouse
 
 PULL = Pull(Period.quarter(2023, 4), date(2024, 5, 1))
@@ -93,9 +94,8 @@ def claims_load(
 ) -> DataFrame:
     """Load a pull's candidates into the ledger and return the whole ledger."""
     sources = Sources(spark, data_dir)
-    claims = candidates.pull_candidates(sources, pull)
-    ledger = Ledger(Warehouse(spark, warehouse), sources.claim_book("ledger"))
-    ledger.load(claims, pull)
+    ledger = _ledger(sources, warehouse)
+    runs.load_pull(sources, ledger, pull)
     return ledger.claims()
 
 
@@ -113,10 +113,14 @@ def claims_backfill(
 
 
 def claims_audit(
-    spark: SparkSession, data_dir: str, *, destinations: Destinations = SPECIAL_DESTINATIONS
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    destinations: Destinations = SPECIAL_DESTINATIONS,
+    warehouse: str | None = None,
 ) -> DataFrame:
     """Count the ledger's claims, serials and pulls per quarter for the special destinations."""
-    return audit(Sources(spark, data_dir).claim_book("ledger"), destinations)
+    return audit(_ledger(Sources(spark, data_dir), warehouse).claims(), destinations)
 
 
 def claim_file_general(
@@ -124,8 +128,8 @@ def claim_file_general(
 ) -> DataFrame:
     """Replace a quarter of the claim file by the pull's clean claims; return the whole file."""
     sources = Sources(spark, data_dir)
-    claim_file = ClaimFile(Warehouse(spark, warehouse), sources.claim_book("filed"))
-    claim_file.replace_period(pull.quarter, _offered_by(pull, sources))
+    claim_file = _claim_file(sources, warehouse)
+    claim_file.replace_period(pull.quarter, _offered_by(pull, _ledger(sources, warehouse)))
     return claim_file.claims()
 
 
@@ -139,8 +143,8 @@ def claim_file_special(
 ) -> DataFrame:
     """Add a quarter's unfiled claims for the special destinations; return the whole file."""
     sources = Sources(spark, data_dir)
-    claim_file = ClaimFile(Warehouse(spark, warehouse), sources.claim_book("filed"))
-    claim_file.append(offered_claims(sources.claim_book("ledger"), quarter, destinations))
+    claim_file = _claim_file(sources, warehouse)
+    claim_file.append(offered_claims(_ledger(sources, warehouse).claims(), quarter, destinations))
     return claim_file.claims()
 
 
@@ -149,17 +153,21 @@ def claim_file_rejects(
 ) -> DataFrame:
     """Quarantine the pull's claims that stay out of the general file, each with its reason."""
     sources = Sources(spark, data_dir)
-    earlier = sources.claim_book("filed").where(F.col("exportdate") < pull.quarter.start)
-    rejects = rejected_claims(_offered_by(pull, sources), earlier)
+    earlier = _claim_file(sources, warehouse).claims_before(pull.quarter.start)
+    rejects = rejected_claims(_offered_by(pull, _ledger(sources, warehouse)), earlier)
     return Warehouse(spark, warehouse).rebuild("claim_file_rejects", rejects)
 
 
 def claim_file_readout(
-    spark: SparkSession, data_dir: str, *, quarter: Period = PULL.quarter, folder: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    quarter: Period = PULL.quarter,
+    folder: str | None = None,
+    warehouse: str | None = None,
 ) -> DataFrame:
-    """Write a filed quarter, in filing order, as text files for the broker to a new ``folder``."""
-    filed = Sources(spark, data_dir).claim_book("filed")
-    lines = in_filing_order(filed.where(quarter.contains("exportdate")))
+    """Write a filed quarter, in filing order, as text files for the broker to a new folder."""
+    lines = in_filing_order(_claim_file(Sources(spark, data_dir), warehouse).claims_in(quarter))
     write_delimited(lines, folder or new_folder(spark, "claim-lines"))
     return lines
 
@@ -172,12 +180,13 @@ def repeat_claims_check(spark: SparkSession, data_dir: str, *, pull: Pull = PULL
 def serial_shipment_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each serial its latest shipment, its first country and its first day abroad."""
     sources = Sources(spark, data_dir)
-    return _whole_history(sources).select(*history.HISTORY_COLUMNS)
+    sources.require(*history.HISTORY_TABLES)
+    return history.serial_history(_dispatched(sources), sources).drop("serial")
 
 
 def serial_reshipments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number each serial's trips, with the days and the country since the one before."""
-    return history.reshipments(history.dispatched_units(Sources(spark, data_dir)["shipped_units"]))
+    return history.reshipments(_dispatched(Sources(spark, data_dir)))
 
 
 def serial_origin(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -220,64 +229,96 @@ def unmatched_exports(
     return candidates.unmatched_styles(eligibility.find_eligible_exports(sources, quarter), sources)
 
 
+def unfiled_claims(
+    spark: SparkSession, data_dir: str, *, pull: Pull = PULL, warehouse: str | None = None
+) -> DataFrame:
+    """List the claimable serials that were never filed, with their deadline and any obstacle."""
+    sources = Sources(spark, data_dir)
+    ledger, filed = _ledger(sources, warehouse).claims(), _filed(sources, warehouse)
+    return balances.unfiled_serials(sources, ledger, filed, pull)
+
+
+def import_entry_balance(
+    spark: SparkSession, data_dir: str, *, warehouse: str | None = None
+) -> DataFrame:
+    """Find the import entries against which more units were claimed than came in."""
+    sources = Sources(spark, data_dir)
+    return balances.entry_balances(sources, _filed(sources, warehouse))
+
+
 def claims_pull_diff(
     spark: SparkSession,
     data_dir: str,
     *,
     old: date = PREVIOUS_PULL_DATE,
     new: date = PULL.pull_date,
+    warehouse: str | None = None,
 ) -> DataFrame:
     """Tell for each serial what changed between two pulls of the ledger."""
-    return audits.compare_pulls(Sources(spark, data_dir).claim_book("ledger"), old, new)
+    return audits.compare_pulls(_ledger(Sources(spark, data_dir), warehouse).claims(), old, new)
 
 
-def ledger_file_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+def ledger_file_reconciliation(
+    spark: SparkSession, data_dir: str, *, warehouse: str | None = None
+) -> DataFrame:
     """Set the ledger against the claim file by quarter and destination."""
     sources = Sources(spark, data_dir)
-    return audits.reconcile(sources.claim_book("ledger"), sources.claim_book("filed"))
+    return audits.reconcile(_ledger(sources, warehouse).claims(), _filed(sources, warehouse))
 
 
-def double_filed_serials(spark: SparkSession, data_dir: str) -> DataFrame:
+def double_filed_serials(
+    spark: SparkSession, data_dir: str, *, warehouse: str | None = None
+) -> DataFrame:
     """List the serials that the claim file holds more than once."""
-    return audits.double_filings(Sources(spark, data_dir).claim_book("filed"))
+    return audits.double_filings(_filed(Sources(spark, data_dir), warehouse))
 
 
-def claim_entry_checks(spark: SparkSession, data_dir: str) -> DataFrame:
+def claim_entry_checks(
+    spark: SparkSession, data_dir: str, *, warehouse: str | None = None
+) -> DataFrame:
     """Flag filed claims whose import entry is unknown, undated, too late or too old."""
     sources = Sources(spark, data_dir)
-    return audits.entry_findings(sources.claim_book("filed"), sources["import_lines"])
+    return audits.entry_findings(_filed(sources, warehouse), sources["import_lines"])
 
 
-def filed_claims_reversed(spark: SparkSession, data_dir: str) -> DataFrame:
+def filed_claims_reversed(
+    spark: SparkSession, data_dir: str, *, warehouse: str | None = None
+) -> DataFrame:
     """Find filed claims whose parcel was returned or whose sale was charged back."""
     sources = Sources(spark, data_dir)
-    filed = sources.claim_book("filed")
+    filed = _filed(sources, warehouse)
     return audits.reversed_claims(filed, sources["shipments"], sources["chargebacks"])
 
 
-def claim_audit_sample(spark: SparkSession, data_dir: str, *, seed: int = 0) -> DataFrame:
-    """Draw a repeatable 5% of the filed serials of every quarter and kind of match."""
-    return audits.audit_sample(Sources(spark, data_dir).claim_book("filed"), seed)
+def claim_audit_sample(
+    spark: SparkSession, data_dir: str, *, seed: int = 0, warehouse: str | None = None
+) -> DataFrame:
+    """Draw a repeatable twentieth of the filed serials of every quarter and kind of match."""
+    return audits.audit_sample(_filed(Sources(spark, data_dir), warehouse), seed)
 
 
-def duty_refund_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
+def duty_refund_estimate(
+    spark: SparkSession, data_dir: str, *, warehouse: str | None = None
+) -> DataFrame:
     """Estimate the duty that filed claims bring back, per quarter and import entry."""
     sources = Sources(spark, data_dir)
-    filed = sources.claim_book("filed")
+    filed = _filed(sources, warehouse)
     return refunds.refund_estimate(filed, sources["import_lines"], sources["inventory_items"])
 
 
-def claims_summary_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+def claims_summary_rollup(
+    spark: SparkSession, data_dir: str, *, warehouse: str | None = None
+) -> DataFrame:
     """Total filed claims by quarter, destination and tariff code, with subtotals."""
-    return refunds.claims_summary(Sources(spark, data_dir).claim_book("filed"))
+    return refunds.claims_summary(_filed(Sources(spark, data_dir), warehouse))
 
 
 def shipped_serials_approx(
     spark: SparkSession, data_dir: str, *, warehouse: str | None = None
 ) -> DataFrame:
     """Estimate distinct shipped serials per quarter and country from stored, mergeable sketches."""
-    units = history.dispatched_units(Sources(spark, data_dir)["shipped_units"])
-    stored = Warehouse(spark, warehouse).rebuild("serial_sketches", volumes.serial_sketches(units))
+    sketches = volumes.serial_sketches(_dispatched(Sources(spark, data_dir)))
+    stored = Warehouse(spark, warehouse).rebuild("serial_sketches", sketches)
     return volumes.estimate_serials(stored)
 
 
@@ -289,14 +330,25 @@ def frequent_shipped_products(spark: SparkSession, data_dir: str) -> DataFrame:
 def days_to_export_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure per year how long stock waits for its first trip abroad."""
     sources = Sources(spark, data_dir)
-    receipts = origin.latest_receipts(sources["inventory_items"])
-    return volumes.export_waits(_whole_history(sources), receipts)
+    first_trips = history.first_trips_abroad(_dispatched(sources), sources)
+    return volumes.export_waits(first_trips, origin.latest_receipts(sources["inventory_items"]))
+
+
+def _dispatched(sources: Sources) -> DataFrame:
+    return history.dispatched_units(sources["shipped_units"])
+
+
+def _ledger(sources: Sources, warehouse: str | None) -> Ledger:
+    return Ledger(Warehouse(sources.spark, warehouse), sources.claim_book("ledger"))
+
+
+def _claim_file(sources: Sources, warehouse: str | None) -> ClaimFile:
+    return ClaimFile(Warehouse(sources.spark, warehouse), sources.claim_book("filed"))
 
 
-def _whole_history(sources: Sources) -> DataFrame:
-    return history.serial_history(history.dispatched_units(sources["shipped_units"]), sources)
+def _filed(sources: Sources, warehouse: str | None) -> DataFrame:
+    return _claim_file(sources, warehouse).claims()
 
 
-def _offered_by(pull: Pull, sources: Sources) -> DataFrame:
-    ledger = sources.claim_book("ledger")
-    return offered_claims(ledger, pull.quarter, pull.destinations, pull.pull_date)
+def _offered_by(pull: Pull, ledger: Ledger) -> DataFrame:
+    return offered_claims(ledger.claims(), pull.quarter, pull.destinations, pull.pull_date)

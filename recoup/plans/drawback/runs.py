@@ -10,17 +10,13 @@ from operator import or_
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from recoup.operators import union_all
+from recoup.functions.goods import export_date
 from recoup.operators.joins import attach
-from recoup.plans.drawback.candidates import match_claims, pull_candidates
+from recoup.periods import Period
+from recoup.plans.drawback.candidates import CANDIDATE_TABLES, match_claims, pull_candidates
 from recoup.plans.drawback.claim_file import ClaimFile, in_filing_order, offered_claims
-from recoup.plans.drawback.eligibility import (
-    EXPORT_TABLES,
-    find_eligible_exports,
-    qualify,
-    serials_exported_in,
-)
-from recoup.plans.drawback.history import dispatched_units, serial_history
+from recoup.plans.drawback.eligibility import exported_units, find_eligible_exports, qualify
+from recoup.plans.drawback.history import dispatched_units, outlined_outside, serial_history
 from recoup.plans.drawback.ledger import Ledger, audit
 from recoup.plans.drawback.parameters import (
     GENERAL_DESTINATIONS,
@@ -29,8 +25,9 @@ from recoup.plans.drawback.parameters import (
     Destinations,
     Pull,
 )
+from recoup.runtime.parallel import concurrently
+from recoup.runtime.scratch import materialize
 from recoup.sources.catalog import Sources
-from recoup.sources.scratch import materialize
 from recoup.sources.stored import Warehouse
 
 
@@ -55,21 +52,35 @@ def run_quarter(
     The ``general`` destinations are filed from this pull, then the ``special`` ones from any
     pull. Every step replaces what it wrote before, so after a stop simply run it again.
     """
-    sources.require(*EXPORT_TABLES, "import_lines", "claim_history")
-    eligible = find_eligible_exports(sources, pull.export_window, max_days)
-    eligible = warehouse.rebuild("eligible_exports", eligible)
-    candidates = warehouse.rebuild("claim_candidates", pull_candidates(sources, pull, eligible))
-
+    sources.require(*CANDIDATE_TABLES, "claim_history")
     ledger = Ledger(warehouse, sources.claim_book("ledger"))
+    claim_file = ClaimFile(warehouse, sources.claim_book("filed"))
+    quarter = pull.quarter
+
+    def rebuild_candidates() -> DataFrame:
+        eligible = find_eligible_exports(sources, pull.export_window, max_days)
+        eligible = warehouse.rebuild("eligible_exports", eligible)
+        return warehouse.rebuild("claim_candidates", pull_candidates(sources, pull, eligible))
+
+    def file_quarter() -> DataFrame:
+        claim_file.replace_period(quarter, offered_claims(loaded, quarter, general, pull.pull_date))
+        claim_file.append(offered_claims(loaded, quarter, special))
+        return in_filing_order(claim_file.claims_in(quarter))
+
+    def audit_ledger() -> DataFrame:
+        return warehouse.rebuild("claims_audit", audit(loaded, special)).orderBy("quarter")
+
+    candidates, *_ = concurrently(sources.spark, rebuild_candidates, ledger.open, claim_file.open)
     ledger.load(candidates, pull)
     loaded = ledger.claims()
-    ledger_audit = warehouse.rebuild("claims_audit", audit(loaded, special)).orderBy("quarter")
+    return QuarterResult(*concurrently(sources.spark, file_quarter, audit_ledger))
 
-    claim_file = ClaimFile(warehouse, sources.claim_book("filed"))
-    quarter = pull.quarter
-    claim_file.replace_period(quarter, offered_claims(loaded, quarter, general, pull.pull_date))
-    claim_file.append(offered_claims(loaded, quarter, special))
-    return QuarterResult(in_filing_order(claim_file.claims(quarter)), ledger_audit)
+
+def load_pull(sources: Sources, ledger: Ledger, pull: Pull) -> None:
+    """Find a pull's candidates and load them, leaving the working tables and the file alone."""
+    sources.require(*CANDIDATE_TABLES)
+    candidates, _ = concurrently(sources.spark, lambda: pull_candidates(sources, pull), ledger.open)
+    ledger.load(candidates, pull)
 
 
 def backfill(
@@ -91,21 +102,25 @@ def backfill(
 
 
 def _replayed_candidates(sources: Sources, pulls: Sequence[Pull], max_days: int) -> DataFrame:
-    """The candidates of all ``pulls``. They don't depend on the ledger, so one pass finds them."""
-    concerned = union_all(
-        serials_exported_in(pull.quarter, sources).withColumn("pull_date", F.lit(pull.pull_date))
+    """The candidates of all ``pulls``. They don't depend on the ledger, so one pass finds them.
+
+    A serial gets a history of its own for each pull in whose quarter it was exported.
+    """
+    sources.require(*CANDIDATE_TABLES)
+    span = Period.spanning(pull.quarter for pull in pulls)
+    own_quarters = [
+        (F.col("pull_date") == pull.pull_date) & pull.quarter.contains("exportdate")
         for pull in pulls
+    ]
+    in_own_quarter = reduce(or_, own_quarters)
+    exports = exported_units(sources, span).select(
+        "serial",
+        export_date("rdate").alias("exportdate"),
+        F.explode(F.lit([pull.pull_date for pull in pulls])).alias("pull_date"),
     )
-    units = dispatched_units(sources["shipped_units"])
-    units = attach(units, concerned.distinct(), "serial", "inner")
-    seen = units.where(F.col("rdate") < F.col("pull_date"))
+    concerned = exports.where(in_own_quarter).select("serial", "pull_date").distinct()
+    units = outlined_outside(dispatched_units(sources["shipped_units"]), span)
+    seen = attach(units, concerned, "serial", "inner").where(F.col("rdate") < F.col("pull_date"))
     history = serial_history(seen, sources, per=["pull_date"])
-    in_own_quarter = reduce(
-        or_,
-        [
-            (F.col("pull_date") == pull.pull_date) & pull.quarter.contains("exportdate")
-            for pull in pulls
-        ],
-    )
-    exports = qualify(history, in_own_quarter, sources, max_days, keep_untraced=False)
-    return match_claims(exports, sources)
+    eligible = qualify(history, in_own_quarter, sources, max_days, keep_untraced=False)
+    return match_claims(eligible, sources)

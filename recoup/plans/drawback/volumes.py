@@ -18,6 +18,8 @@ FREQUENT_ONE_IN = 1000
 
 WAIT_PERCENTILES = (50, 90, 99)
 
+_MERGE_LOTS = 256
+
 
 def serial_sketches(units: DataFrame) -> DataFrame:
     """Per quarter and country: the number of dispatched ``units`` and a sketch of their serials."""
@@ -42,26 +44,34 @@ def frequent_products(shipped_units: DataFrame, one_in: int = FREQUENT_ONE_IN) -
     """The products with at least one in ``one_in`` of a quarter's units, in a single pass.
 
     Each task keeps a frequent-items sketch of fixed size per quarter, and only sketches are
-    shuffled. Counts are never too low, and too high by less than half the threshold.
+    shuffled. They are merged in two steps, so that no task merges all of a peak quarter's.
+    Counts are never too low, and too high by less than half the threshold.
     """
     units = shipped_units.where((F.col("rdate") >= SHIPPING_PLACEHOLDER) & ~is_blank("productcode"))
     reported, tracked = F.lit(2 * one_in), F.lit(10 * one_in)
-    quarters = units.groupBy(quarter_start("rdate").alias("quarter")).agg(
-        F.call_function("approx_top_k", code_key("productcode"), reported, tracked).alias("top"),
-        F.count("*").alias("total_units"),
+    sketch = F.call_function("approx_top_k_accumulate", code_key("productcode"), tracked)
+    lots = (
+        units.withColumn("lot", F.spark_partition_id() % _MERGE_LOTS)
+        .groupBy(quarter_start("rdate").alias("quarter"), "lot")
+        .agg(sketch.alias("sketch"), F.count("*").alias("units"))
+    )
+    merged = F.call_function("approx_top_k_combine", F.col("sketch"), tracked)
+    quarters = lots.groupBy("quarter").agg(
+        F.call_function("approx_top_k_estimate", merged, reported).alias("top"),
+        F.sum("units").alias("total_units"),
     )
-    products = quarters.select("quarter", F.inline("top").alias("productcode", "units"), "total_units")
+    top = F.inline("top").alias("productcode", "units")
+    products = quarters.select("quarter", top, "total_units")
     return products.where(F.col("units") * one_in >= F.col("total_units"))
 
 
-def export_waits(history: DataFrame, receipts: DataFrame) -> DataFrame:
+def export_waits(first_trips: DataFrame, receipts: DataFrame) -> DataFrame:
     """Per year: percentiles of the days from a serial's receipt to its first trip abroad.
 
     Waits are whole days, so their histogram is as small as a sketch and the percentiles exact.
     """
     waits = (
-        history.where(F.col("firstintlshipmentdate").isNotNull())
-        .join(receipts, "serial")
+        first_trips.join(receipts, "serial")
         .groupBy(
             F.year("firstintlshipmentdate").alias("export_year"),
             days_between("receivedate", "firstintlshipmentdate").alias("wait"),

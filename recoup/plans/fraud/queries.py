@@ -10,11 +10,11 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from recoup.plans.fraud import reasons, risk_model, scores, signals, streets
+from recoup.plans.fraud import drift, reasons, risk_model, scores, signals, streets, velocity
 from recoup.plans.fraud.outcomes import orders_with_fraud
 from recoup.sources.catalog import Sources
 from recoup.sources.models import save_model
-from recoup.sources.scratch import materialize
+from recoup.runtime.scratch import materialize
 from recoup.sources.stored import Warehouse
 
 
@@ -33,6 +33,11 @@ def score_isotonic_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
     return scores.isotonic_calibration(scores.scored_orders(Sources(spark, data_dir)))
 
 
+def score_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flag the months in which fraud scores were spread differently from the year before."""
+    return drift.monthly_drift(Sources(spark, data_dir)["order_log"])
+
+
 def fraud_signal_lift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how address edits, street mismatch, checks, region and payment shift fraud."""
     return signals.signal_lift(Sources(spark, data_dir))
@@ -46,7 +51,7 @@ def reviewer_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
 def street_order_velocity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count for each order the recent orders to its street, and those on other cards."""
     sources = Sources(spark, data_dir)
-    return streets.order_velocity(sources["order_headers"], sources["shipments"])
+    return velocity.order_velocity(sources["order_headers"], sources["shipments"])
 
 
 def address_rings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -51,8 +51,7 @@ class ReasonModel:
         cases = _with_text(training).groupBy("text", F.col("label").cast("string").alias("label"))
         phrases = warehouse.rebuild(_PHRASES, cases.agg(F.count("*").alias("cases")))
         words = fit_word_model(phrases)
-        if words is not None:
-            save_model(warehouse, _WORDS, words)
+        save_model(warehouse, _WORDS, words)
         return cls(phrases, words)
 
     @classmethod
@@ -60,12 +59,14 @@ class ReasonModel:
         return cls(warehouse.table(_PHRASES).read(), load_model(warehouse, _WORDS))
 
     def classify(self, notices: DataFrame) -> DataFrame:
-        """Add ``predicted``, 1 for fraud and else 0, from nothing but each notice's ``reason``."""
+        """Add ``predicted``, 1 for fraud and else 0, judging each distinct ``reason`` once."""
         lead = F.sum(F.when(F.col("label") == "1", F.col("cases")).otherwise(-F.col("cases")))
         usual = self.phrases.groupBy("text").agg((lead > 0).cast("int").alias("usual"))
-        guessed = predict(self.words, attach(_with_text(notices), usual, "text"))
+        worded = _with_text(notices)
+        texts = predict(self.words, worded.select("text").distinct().join(usual, "text", "left"))
         verdict = F.coalesce("usual", F.col("predicted").cast("int"), F.lit(0))
-        return guessed.select(*notices.columns, verdict.alias("predicted"))
+        verdicts = texts.select("text", verdict.alias("predicted"))
+        return attach(worded, verdicts, "text").select(*notices.columns, "predicted")
 
 
 def _with_text(notices: DataFrame) -> DataFrame:

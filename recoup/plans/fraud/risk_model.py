@@ -15,7 +15,7 @@ from recoup.plans.fraud.outcomes import flag_disputed
 from recoup.plans.orders.facts import edited_orders, order_scores
 from recoup.plans.orders.outcomes import is_shipped
 from recoup.sources.catalog import Sources
-from recoup.sources.scratch import materialize
+from recoup.runtime.scratch import materialize
 
 # Orders from this day on are held out to test the model.
 FIRST_TEST_DAY = date(2023, 10, 1)

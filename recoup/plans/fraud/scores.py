@@ -12,7 +12,7 @@ from recoup.plans.fraud.outcomes import orders_with_fraud
 from recoup.plans.orders.facts import order_scores
 from recoup.sources.catalog import Sources
 from recoup.sources.schemas import MONEY_TOTAL
-from recoup.sources.scratch import materialize
+from recoup.runtime.scratch import materialize
 
 
 def scored_orders(sources: Sources) -> DataFrame:

@@ -14,7 +14,7 @@ from recoup.plans.orders.facts import address_labels, moved_orders, payment_labe
 from recoup.plans.orders.outcomes import is_shipped
 from recoup.plans.orders.staff import order_verifiers
 from recoup.sources.catalog import Sources
-from recoup.sources.scratch import materialize
+from recoup.runtime.scratch import materialize
 
 SIGNALS = ("address_changed", "billingshippingmatch", "region", "payment", "avs")
 

@@ -1,29 +1,34 @@
-"""What the streets on orders give away: rings, nearness to fraud, bursts and mismatches.
+"""What the streets on orders give away: rings, nearness to fraud and mismatches.
 
 An order links the street it ships to with the street of the card that pays for it.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from recoup.functions.dates import SHIPPING_PLACEHOLDER
 from recoup.functions.streets import address_words, differ_by_a_slip
 from recoup.functions.text import empty_to_null
 from recoup.operators.graph import connected_components, nearest_sources
 from recoup.operators.joins import attach
-from recoup.sources.scratch import materialize
-
-RECENT_DAYS = 30
+from recoup.runtime.scratch import materialize
 
 # The verdicts of ``compare_streets`` that mean one address.
 SAME_ADDRESS = ("identical", "same_words", "typing_slip")
 
 
+def street_keys() -> tuple[Column, Column]:
+    """``ship_to`` and ``paid_from``: an order's streets, folded, and null where blank."""
+    return (
+        F.lower(empty_to_null(F.trim("shippingstreet"))).alias("ship_to"),
+        F.lower(empty_to_null(F.trim("ccstreet"))).alias("paid_from"),
+    )
+
+
 def rings(order_headers: DataFrame) -> DataFrame:
     """Every street with its ring, named by its least street, and the ring's streets and orders."""
-    links = order_headers.select(*_streets())
+    links = order_headers.select(*street_keys())
     # An order is credited to one of its streets, so that its ring counts it once.
     mentions = F.stack(F.lit(2), "ship_to", F.lit(True), "paid_from", F.isnull("ship_to"))
     streets = (
@@ -47,36 +52,12 @@ def rings(order_headers: DataFrame) -> DataFrame:
 
 def distance_to_fraud(order_headers: DataFrame, fraud_orders: DataFrame) -> DataFrame:
     """For each street linked to one that received a fraud order: the nearest such, and how far."""
-    ship_to, paid_from = _streets()
-    reached = nearest_sources(order_headers.select(ship_to, paid_from), fraud_orders.select(ship_to))
+    ship_to, paid_from = street_keys()
+    links = order_headers.select(ship_to, paid_from)
+    reached = nearest_sources(links, fraud_orders.select(ship_to))
     return reached.toDF("street", "hops", "nearest_source")
 
 
-def order_velocity(order_headers: DataFrame, shipments: DataFrame) -> DataFrame:
-    """Per order: the other orders to its street in 30 days, and those paid from another street.
-
-    Orders are counted per day, once by street and once by street and card, and the windows slide
-    over those counts. Orders from other cards are the difference of the two, so a parcel
-    forwarder's street costs one row per day, not one per pair of orders.
-    """
-    dated = shipments.where(F.col("orderdate") >= SHIPPING_PLACEHOLDER).groupBy("transactionid")
-    orders = materialize(
-        order_headers.select("transactionid", *_streets())
-        .where(F.col("ship_to").isNotNull())
-        .join(dated.agg(F.min("orderdate").alias("orderdate")), "transactionid")
-    )
-    to_street = _recent_counts(orders, ["ship_to"], any_card="*", known_card="paid_from")
-    same_card = _recent_counts(orders.dropna(), ["ship_to", "paid_from"], own_card="*")
-    counted = attach(orders, to_street, ["ship_to", "orderdate"])
-    counted = attach(counted, same_card, ["ship_to", "paid_from", "orderdate"])
-    return counted.select(
-        "transactionid",
-        "orderdate",
-        (F.col("any_card") - 1).alias("recent_orders"),
-        F.coalesce(F.col("known_card") - F.col("own_card"), F.lit(0)).alias("other_card_orders"),
-    )
-
-
 def compare_streets(order_headers: DataFrame) -> DataFrame:
     """Per order: a ``verdict`` on its two streets, and whether they are the ``same_address``.
 
@@ -85,7 +66,7 @@ def compare_streets(order_headers: DataFrame) -> DataFrame:
     streets that differ as typed are taken apart.
     """
     differ = F.col("ship_to") != F.col("paid_from")
-    orders = order_headers.select("*", *_streets()).withColumns(
+    orders = order_headers.select("*", *street_keys()).withColumns(
         {
             "ship_words": F.when(differ, address_words("ship_to")),
             "card_words": F.when(differ, address_words("paid_from")),
@@ -101,19 +82,3 @@ def compare_streets(order_headers: DataFrame) -> DataFrame:
     )
     judged = orders.select("transactionid", "shippingstreet", "ccstreet", verdict.alias("verdict"))
     return judged.withColumn("same_address", F.col("verdict").isin(*SAME_ADDRESS))
-
-
-def _streets() -> tuple[Column, Column]:
-    return (
-        F.lower(empty_to_null(F.trim("shippingstreet"))).alias("ship_to"),
-        F.lower(empty_to_null(F.trim("ccstreet"))).alias("paid_from"),
-    )
-
-
-def _recent_counts(orders: DataFrame, keys: list[str], **counted: str) -> DataFrame:
-    """Per key and order day: each ``name=column`` counted over that day and the 29 before."""
-    by_day = Window.partitionBy(*keys).orderBy(F.unix_date("orderdate"))
-    recent = by_day.rangeBetween(1 - RECENT_DAYS, 0)
-    daily = [F.count(column).alias(name) for name, column in counted.items()]
-    days = orders.groupBy(*keys, "orderdate").agg(*daily)
-    return days.withColumns({name: F.sum(name).over(recent) for name in counted})

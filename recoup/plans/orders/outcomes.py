@@ -45,25 +45,19 @@ def label_outcomes(sources: Sources, since: date = FIRST_ORDER_DATE) -> DataFram
     A tracked shipment after an edit of the address counts as 'Fraud Shipped', the usual pattern
     of a taken-over account; one without an edit as 'Customer Shipped'.
     """
+    sources.require("order_reviews", "shipments", "order_log")
     orders = decided_orders(sources["order_reviews"], since)
-    returned = F.col("returndate") > SHIPPING_PLACEHOLDER
-    refunded = F.col("refunddate") > SHIPPING_PLACEHOLDER
+    returned, refunded = F.col("came_back"), F.col("paid_back")
     tracked = is_shipped() & F.col("has_tracking")
-    moved = F.col("moved").eqNullSafe(True)
-    fraud_kind = (
-        F.when(F.col("extrastatus").ilike("fraud%"), "Fraud")
-        .when(F.col("extrastatus").ilike("ato fraud%"), "ATO Fraud")
-        .otherwise("Others")
-    )
     return attach(orders, _parcel_facts(sources, since), "transactionid").select(
         *orders.columns,
-        fraud_kind.alias("extrastatus"),
+        F.coalesce("fraud_kind", F.lit("Others")).alias("extrastatus"),
         _outcome("Shipped", is_shipped()),
         _outcome("Returned", returned),
         _outcome("Refunded", refunded),
         _outcome("Recalled", is_shipped() & (returned | refunded)),
-        _outcome("Customer Shipped", tracked & ~moved),
-        _outcome("Fraud Shipped", tracked & moved),
+        _outcome("Customer Shipped", tracked & ~F.col("moved")),
+        _outcome("Fraud Shipped", tracked & F.col("moved")),
         F.col("has_tracking").eqNullSafe(False).cast("int").alias("canceledbeforeshipment"),
     )
 
@@ -73,14 +67,18 @@ def _parcel_facts(sources: Sources, since: date) -> DataFrame:
 
     ``has_tracking`` is false if the only tracking number is the empty one, and null without any.
     """
+    status = F.max("extrastatus")
+    fraud_kind = F.when(status.ilike("fraud%"), "Fraud").when(status.ilike("ato fraud%"), "ATO Fraud")
     parcels = sources["shipments"].groupBy("transactionid")
     facts = parcels.agg(
-        *[F.max(name).alias(name) for name in ("extrastatus", "returndate", "refunddate")],
+        fraud_kind.alias("fraud_kind"),
+        F.bool_or(F.col("returndate") > SHIPPING_PLACEHOLDER).alias("came_back"),
+        F.bool_or(F.col("refunddate") > SHIPPING_PLACEHOLDER).alias("paid_back"),
         F.bool_or(F.col("trackingnumber") != "").alias("has_tracking"),
         F.bool_or(F.col("orderdate") >= since).alias("recent"),
     )
     edits = edited_orders(sources["order_log"]).withColumn("edited", F.lit(True))
-    moved = F.col("edited") & F.col("recent")
+    moved = (F.col("edited") & F.col("recent")).eqNullSafe(True)
     return facts.join(edits, "transactionid", "left").withColumn("moved", moved)
 
 

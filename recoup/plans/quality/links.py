@@ -2,75 +2,56 @@
 
 from __future__ import annotations
 
-from collections import defaultdict
-from typing import NamedTuple
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from recoup.functions.goods import shipped_serial, stock_serial
 from recoup.functions.text import code_key, folded
 from recoup.operators import union_all
+from recoup.plans.drawback.history import HISTORY_TABLES
 from recoup.sources.catalog import Sources
 
 
-class Link(NamedTuple):
-    """A join that the jobs rely on: each side's table and key."""
-
-    name: str
-    left: str
-    left_key: Column
-    right: str
-    right_key: Column
-
-
-def source_links() -> list[Link]:
-    shipment, order = F.col("shipmentid"), F.col("transactionid")
-    country = F.when(F.col("kind") == "country", F.col("code"))
-    shipped, stocked = shipped_serial("serialnumber"), stock_serial("serialnumber")
-    invoice = folded("invoice")
-    return [
-        Link("unit_shipment", "shipped_units", shipment, "shipments", shipment),
-        Link("shipment_order", "shipments", order, "order_headers", order),
-        Link("unit_product", "shipped_units", F.col("productcode"), "products", code_key("code")),
-        Link("unit_country", "shipped_units", F.col("shippingcountry"), "lookups", country),
-        Link("unit_stock", "shipped_units", shipped, "inventory_items", stocked),
-        Link("chargeback_order", "chargebacks", invoice, "order_headers", folded("invoicenum")),
-        Link("chargeback_review", "chargebacks", invoice, "order_reviews", invoice),
-    ]
-
-
-def check_links(sources: Sources, links: list[Link]) -> DataFrame:
-    """One row per link, counting its left rows by their number of partners.
-
-    Nothing is joined. Every table is read once, and one aggregate counts both sides of all links
-    per key, so a key that would multiply into billions of rows costs two counters.
+def check_sources(sources: Sources) -> DataFrame:
+    """One row for each of the joins that the drawback and calibration runs rely on."""
+    sources.require(*HISTORY_TABLES, "inventory_items", "chargebacks", "order_reviews")
+    units, parcels, orders = sources["shipped_units"], sources["shipments"], sources["order_headers"]
+    stock = sources["inventory_items"].select(stock_serial("serialnumber"))
+    disputed = sources["chargebacks"].select(folded("invoice"))
+    links = {
+        "unit_shipment": (units.select("shipmentid"), parcels.select("shipmentid")),
+        "shipment_order": (parcels.select("transactionid"), orders.select("transactionid")),
+        "unit_product": (units.select("productcode"), sources["products"].select(code_key("code"))),
+        "unit_country": (units.select("shippingcountry"), sources.lookup("country").select("code")),
+        "unit_stock": (units.select(shipped_serial("serialnumber")), stock),
+        "chargeback_order": (disputed, orders.select(folded("invoicenum"))),
+        "chargeback_review": (disputed, sources["order_reviews"].select(folded("invoice"))),
+    }
+    return union_all(check_link(name, left, right) for name, (left, right) in links.items())
+
+
+def check_link(name: str, left: DataFrame, right: DataFrame) -> DataFrame:
+    """Count the ``left`` keys by their number of equal ``right`` keys; each has one column.
+
+    Nothing is joined. One aggregate counts both sides per key, so a key that would multiply into
+    billions of rows costs two counters.
     """
-    roles = defaultdict(list)
-    for number, link in enumerate(links):
-        roles[link.left] += [F.lit(number), link.left_key.cast("string"), F.lit(True)]
-        roles[link.right] += [F.lit(number), link.right_key.cast("string"), F.lit(False)]
-    keys = union_all(
-        sources[table].select(F.stack(F.lit(len(cells) // 3), *cells).alias("number", "key", "left"))
-        for table, cells in roles.items()
-    )
-    counts = keys.groupBy("number", "key").agg(
+    sides = left.toDF("key").withColumn("left", F.lit(True)).union(right.select("*", F.lit(False)))
+    counts = sides.groupBy("key").agg(
         F.count_if("left").alias("rows"), F.count_if(~F.col("left")).alias("partners")
     )
-    every_link = sources.spark.range(0, len(links), 1, 1).select(F.col("id").cast("int").alias("number"))
 
     def rows_where(test: Column) -> Column:
         return F.coalesce(F.sum(F.when(test, F.col("rows"))), F.lit(0))
 
-    has_key, partners = F.coalesce("key", F.lit("")) != "", F.col("partners")
-    return (
-        counts.unionByName(every_link, allowMissingColumns=True)
-        .groupBy(F.lit([link.name for link in links])[F.col("number")].alias("link"))
-        .agg(
-            rows_where(F.lit(True)).alias("total_rows"),
-            rows_where(~has_key).alias("no_key"),
-            rows_where(has_key & (partners == 0)).alias("unmatched"),
-            rows_where(has_key & (partners == 1)).alias("matched_once"),
-            rows_where(has_key & (partners > 1)).alias("matched_many"),
-        )
+    is_text = counts.dtypes[0][1] == "string"
+    has_key = F.col("key").isNotNull() & (F.col("key") != "" if is_text else True)
+    partners = F.col("partners")
+    return counts.agg(
+        F.lit(name).alias("link"),
+        rows_where(F.lit(True)).alias("total_rows"),
+        rows_where(~has_key).alias("no_key"),
+        rows_where(has_key & (partners == 0)).alias("unmatched"),
+        rows_where(has_key & (partners == 1)).alias("matched_once"),
+        rows_where(has_key & (partners > 1)).alias("matched_many"),
     )

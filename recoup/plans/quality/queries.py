@@ -15,7 +15,7 @@ from recoup.sources.stored import Warehouse
 
 def source_link_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, ahead of a run, the rows that each join between sources would lose or multiply."""
-    return links.check_links(Sources(spark, data_dir), links.source_links())
+    return links.check_sources(Sources(spark, data_dir))
 
 
 def style_near_matches(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,6 +45,5 @@ def tariff_code_suggestion(
     """Learn tariff codes from earlier descriptions, save the model, and suggest one for each."""
     lines = Sources(spark, data_dir)["import_lines"]
     model = tariff_codes.fit_tariff_model(lines, first_test_day)
-    if model is not None:
-        save_model(Warehouse(spark, warehouse), "tariff_code_model", model)
+    save_model(Warehouse(spark, warehouse), "tariff_code_model", model)
     return tariff_codes.suggest_codes(model, lines)

@@ -11,7 +11,7 @@ from recoup.operators.graph import connected_components
 from recoup.operators.joins import attach
 from recoup.operators.near_match import within_one_edit
 from recoup.plans.drawback.tariffs import styled_lines
-from recoup.sources.scratch import materialize
+from recoup.runtime.scratch import materialize
 
 
 def near_matches(stocked_styles: DataFrame, import_lines: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from recoup.functions.text import folded, is_blank
 from recoup.operators.text_model import fit_word_model, predict
-from recoup.sources.scratch import materialize
+from recoup.runtime.scratch import materialize
 
 # Lines imported from this day on are held out to test the model.
 FIRST_TEST_DAY = date(2023, 7, 1)

@@ -5,17 +5,15 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
-from weakref import WeakKeyDictionary
+from collections.abc import Iterator
+from contextlib import contextmanager
 
-from pyspark import SparkContext
 from pyspark.sql import DataFrame, SparkSession
 
-from recoup.sources.files import Folder
+from recoup.runtime.files import Folder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
-_intermediate_folders: WeakKeyDictionary[SparkContext, str] = WeakKeyDictionary()
-
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the cluster names for checkpoints.
@@ -33,7 +31,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
-    """A path in the shared folder that nothing has used before."""
+    """A path in the shared folder that nothing has used before. What is put there stays."""
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
@@ -52,16 +50,20 @@ def materialize(rows: DataFrame) -> DataFrame:
     Unlike a cache, the table survives lost executors, cuts the lineage, lets each reader prune
     columns and tells the optimizer its true size. It is removed when the application ends.
     """
-    spark = rows.sparkSession
-    path = f"{_intermediate_folder(spark)}/{uuid.uuid4().hex}"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _stored_in(_shared(rows.sparkSession).subfolder_until_exit("scratch"), rows)
 
 
-def _intermediate_folder(spark: SparkSession) -> str:
-    context = spark.sparkContext
-    if context not in _intermediate_folders:
-        path = new_folder(spark, "intermediate")
-        Folder(spark, path).create_until_exit()
-        _intermediate_folders[context] = path
-    return _intermediate_folders[context]
+@contextmanager
+def materialized(rows: DataFrame) -> Iterator[DataFrame]:
+    """``materialize`` for jobs that never end: the table is removed when the block does."""
+    with _shared(rows.sparkSession).temporary_subfolder("scratch") as folder:
+        yield _stored_in(folder, rows)
+
+
+def _shared(spark: SparkSession) -> Folder:
+    return Folder(spark, shared_folder(spark))
+
+
+def _stored_in(folder: str, rows: DataFrame) -> DataFrame:
+    rows.write.parquet(folder, mode="append")
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)

@@ -1 +1 @@
-"""Where rows come from and go to: declared inputs, stored results, text files and scratch space."""
+"""Where rows come from and go to: declared inputs, stored tables, saved models and text files."""

@@ -3,35 +3,20 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from recoup.session import prepare
-from recoup.sources.schemas import LOOKUP_COLUMNS, TABLES
+from recoup.runtime.parallel import concurrently
+from recoup.runtime.session import prepare
+from recoup.sources.schemas import LOOKUP_COLUMNS, TABLES, check_schema
 
 
-class SchemaError(ValueError):
-    """A table lacks a declared column or holds it with another type."""
-
-
-def check_schema(name: str, found: StructType, declared: StructType) -> None:
-    """Raise ``SchemaError`` naming every declared column that is missing or mistyped.
-
-    Spark would read a missing Parquet column as nulls, which here means claims silently lost.
-    Extra columns are allowed.
-    """
-    types = {field.name.lower(): field.dataType.simpleString() for field in found}
-    problems = []
-    for field in declared:
-        wanted = field.dataType.simpleString()
-        if field.name not in types:
-            problems.append(f"{field.name} is missing")
-        elif types[field.name] != wanted:
-            problems.append(f"{field.name} is {types[field.name]}, not {wanted}")
-    if problems:
-        raise SchemaError(f"table {name}: {'; '.join(problems)}")
+def read_table(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """Read Parquet files as source table ``name``, failing on a missing or mistyped column."""
+    check_schema(name, spark.read.parquet(path).schema, TABLES[name])
+    return spark.read.schema(TABLES[name]).parquet(path).selectExpr(*TABLES[name].names)
 
 
 class Sources:
@@ -54,13 +39,14 @@ class Sources:
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._opened:
-            self._opened[name] = self._open(name, TABLES[name])
+            self._opened[name] = self._open(name)
         return self._opened[name]
 
     def require(self, *names: str) -> None:
-        """Check these tables now, so that a job fails before it has stored anything."""
-        for name in names:
-            self[name]
+        """Check these tables now and all at once, so that a job fails before it does any work."""
+        unopened = [name for name in dict.fromkeys(names) if name not in self._opened]
+        tables = concurrently(self.spark, *[partial(self._open, name) for name in unopened])
+        self._opened.update(zip(unopened, tables))
 
     def lookup(self, kind: str, code_as: str = "code") -> DataFrame:
         """One of the small tables in ``lookups``, with its code named ``code_as``."""
@@ -71,12 +57,10 @@ class Sources:
         """The claims that earlier pulls left in the ``ledger`` or ``filed`` book."""
         return self["claim_history"].where(F.col("book") == book).drop("book")
 
-    def _open(self, name: str, declared: StructType) -> DataFrame:
+    def _open(self, name: str) -> DataFrame:
         if name in self._given:
-            check_schema(name, self._given[name].schema, declared)
-            return self._given[name].select(*declared.names)
+            check_schema(name, self._given[name].schema, TABLES[name])
+            return self._given[name].selectExpr(*TABLES[name].names)
         if self._data_dir is None:
             raise KeyError(f"table {name} was not given and there is no data folder")
-        path = f"{self._data_dir}/{name}.parquet"
-        check_schema(name, self.spark.read.parquet(path).schema, declared)
-        return self.spark.read.schema(declared).parquet(path).select(*declared.names)
+        return read_table(self.spark, f"{self._data_dir}/{name}.parquet", name)

@@ -6,30 +6,33 @@ import uuid
 
 from pyspark.ml import PipelineModel
 
-from recoup.sources.files import Folder
+from recoup.runtime.files import Journal
 from recoup.sources.stored import Warehouse
 
-_RELEASES = "_releases"
 
+def save_model(warehouse: Warehouse, name: str, model: PipelineModel | None) -> None:
+    """Write the model to a folder of its own, then release it as the latest of that name.
 
-def save_model(warehouse: Warehouse, name: str, model: PipelineModel) -> None:
-    """Write the model to a folder of its own, then publish it as the latest of that name."""
-    fit = f"fit-{uuid.uuid4().hex}"
-    model.save(f"{warehouse.location(name)}/{fit}")
-    folder = Folder(warehouse.spark, warehouse.location(name))
-    number = max((int(release[:-4]) for release in _releases(folder)), default=0) + 1
-    folder.publish_text(f"{_RELEASES}/{number:010d}.txt", fit)
+    None records that there was nothing to learn from.
+    """
+    folder = None
+    if model is not None:
+        folder = f"fit-{uuid.uuid4().hex}"
+        model.save(warehouse.location(f"{name}/{folder}"))
+    releases = _releases(warehouse, name)
+    number, _ = releases.latest()
+    releases.publish(number, {"folder": folder})
 
 
-def load_model(warehouse: Warehouse, name: str) -> PipelineModel:
-    """The latest completely saved model of that name."""
-    folder = Folder(warehouse.spark, warehouse.location(name))
-    releases = _releases(folder)
-    if not releases:
+def load_model(warehouse: Warehouse, name: str) -> PipelineModel | None:
+    """What was last saved, completely, under that name."""
+    number, release = _releases(warehouse, name).latest()
+    if not number:
         raise FileNotFoundError(f"no model is saved at {warehouse.location(name)}")
-    fit = folder.read_text(f"{_RELEASES}/{releases[-1]}")
-    return PipelineModel.load(f"{warehouse.location(name)}/{fit}")
+    if release["folder"] is None:
+        return None
+    return PipelineModel.load(warehouse.location(f"{name}/{release['folder']}"))
 
 
-def _releases(folder: Folder) -> list[str]:
-    return folder.names(f"{_RELEASES}/*.txt")
+def _releases(warehouse: Warehouse, name: str) -> Journal:
+    return Journal(warehouse.spark, warehouse.location(f"{name}/_releases"))

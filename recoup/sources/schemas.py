@@ -15,11 +15,38 @@ MONEY_TOTAL = T.DecimalType(28, 2)
 RATE = T.DecimalType(18, 6)
 
 
+class SchemaError(ValueError):
+    """A table lacks a declared column or holds it with another type."""
+
+
+def check_schema(name: str, found: T.StructType, declared: T.StructType) -> None:
+    """Raise ``SchemaError`` naming every declared column that is missing or mistyped.
+
+    Spark would read a missing Parquet column as nulls, which here means claims silently lost.
+    Extra columns are allowed.
+    """
+    types = {field.name.lower(): field.dataType.simpleString() for field in found}
+    problems = []
+    for field in declared:
+        wanted = field.dataType.simpleString()
+        if field.name not in types:
+            problems.append(f"{field.name} is missing")
+        elif types[field.name] != wanted:
+            problems.append(f"{field.name} is {types[field.name]}, not {wanted}")
+    if problems:
+        raise SchemaError(f"table {name}: {'; '.join(problems)}")
+
+
 def record(**columns: T.DataType) -> T.StructType:
     """A struct of nullable fields, in the order given."""
     return T.StructType([T.StructField(name, kind) for name, kind in columns.items()])
 
 
+def extended(schema: T.StructType, **columns: T.DataType) -> T.StructType:
+    """A copy of ``schema`` with more columns at its end."""
+    return T.StructType([*schema, *record(**columns)])
+
+
 # One exported unit paired with one import line; the layout of the ledger and the claim file.
 CLAIM = record(
     pull_date=DATE,

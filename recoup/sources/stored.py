@@ -1,7 +1,7 @@
 """Result tables in Parquet that change all at once or not at all.
 
 Spark's own overwrite deletes before it writes, and its dynamic form keeps the old rows when the
-new slice is empty. Here every change is written to a new ``version=N`` folder and takes effect
+new slice is empty. Here every change is written to a new ``version=...`` folder and takes effect
 when a small manifest listing the live folders is published. A job that stops half-way leaves the
 table as it was, a job may read the table it is changing, and nothing is ever deleted. A table
 has one writer at a time.
@@ -9,8 +9,11 @@ has one writer at a time.
 
 from __future__ import annotations
 
-import json
-from collections.abc import Callable, Iterable, Mapping, Sequence
+import uuid
+from collections import Counter
+from collections.abc import Iterable, Mapping, Sequence
+from dataclasses import dataclass, field
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,143 +21,178 @@ from pyspark.sql.types import StructType
 
 from recoup.operators.joins import keep_members
 from recoup.operators.picking import greatest_per_key
-from recoup.sources.catalog import check_schema
-from recoup.sources.files import Folder
-from recoup.sources.scratch import new_folder
+from recoup.runtime.files import Folder, Journal
+from recoup.runtime.scratch import new_folder
+from recoup.sources.schemas import TEXT, check_schema, extended
 
-VERSION = "version"
-MANIFESTS = "_manifests"
+# Rows that are spread over this many folders are rewritten into one before more are added.
+MAX_FOLDERS = 24
 
 # Progress notes published together with a change, such as the last batch that a stream stored.
 Marks = Mapping[str, int | str]
 
+_VERSION = "version"
+
+
+def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    """An empty DataFrame that the optimizer knows to be empty."""
+    blanks = [F.lit(None).cast(column.dataType).alias(column.name) for column in schema]
+    return spark.range(0).select(*blanks).limit(0)
+
+
+@dataclass(frozen=True)
+class _Manifest:
+    """One state of a table. Number 0 is the state before it exists."""
+
+    number: int
+    schema: dict = field(default_factory=dict)
+    folders: Sequence[str] = ()
+    marks: Marks = field(default_factory=dict)
+
 
 class StoredTable:
-    """A table that can be rebuilt, appended to, or have slices of one column replaced."""
+    """A table that can be rebuilt, appended to, or have slices of one date column replaced."""
 
-    def __init__(self, spark: SparkSession, path: str, slice_by: str | None = None) -> None:
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        slice_by: str | None = None,
+        max_folders: int = MAX_FOLDERS,
+    ) -> None:
         self.spark = spark
         self.path = path
         self.slice_by = slice_by
+        self.max_folders = max_folders
         self._folder = Folder(spark, path)
+        self._manifests = Journal(spark, f"{path}/_manifests")
 
     def exists(self) -> bool:
-        return self._manifest()["number"] > 0
+        return self._manifest().number > 0
 
     def marks(self) -> Marks:
-        return self._manifest()["marks"]
+        return self._manifest().marks
 
     def read(self) -> DataFrame:
         """The table as it is now; later changes don't affect the DataFrame."""
-        return self._scan(self._manifest()).drop(VERSION)
+        manifest = self._manifest()
+        return self._visible(self._scan(manifest, manifest.folders), manifest.folders)
 
     def create(self, schema: StructType) -> None:
         """Make the table, without rows, unless it exists."""
         manifest = self._manifest()
-        if not manifest["number"]:
+        if not manifest.number:
             self._publish(manifest, schema, [], None)
 
     def replace(self, rows: DataFrame, marks: Marks | None = None) -> None:
         """Make ``rows`` the whole table."""
-        self._publish(self._manifest(), rows.schema, self._write(rows), marks)
+        manifest = self._manifest()
+        self._publish(manifest, rows.schema, self._write(manifest, rows), marks)
 
     def append(self, rows: DataFrame, marks: Marks | None = None) -> None:
-        self._add(rows, lambda folder: True, marks)
+        self._gather_scattered_slices()
+        manifest = self._manifest()
+        self._add(manifest, manifest.folders, rows, marks)
 
     def replace_slices(
-        self, values: Iterable[object], rows: DataFrame, marks: Marks | None = None
+        self, days: Iterable[date], rows: DataFrame, marks: Marks | None = None
     ) -> None:
-        """Drop the rows with these slice values and add ``rows``, even if there are none."""
+        """Drop the slices of these days and add ``rows``, even if there are none."""
         if self.slice_by is None:
             raise ValueError(f"{self.path} is not sliced")
-        dropped = tuple(f"/{self.slice_by}={value}" for value in values)
-        self._add(rows, lambda folder: not folder.endswith(dropped), marks)
+        dropped = {f"{self.slice_by}={day}" for day in days}
+        manifest = self._manifest()
+        kept = [folder for folder in manifest.folders if _slice_of(folder) not in dropped]
+        self._add(manifest, kept, rows, marks)
 
     def superseded(self) -> list[str]:
         """Version folders that the table no longer reads, for a retention policy to expire."""
-        live = {folder.split("/")[0] for folder in self._manifest()["folders"]}
-        versions = self._folder.names(f"{VERSION}=*")
-        return [f"{self.path}/{name}" for name in versions if name not in live]
-
-    def _manifest(self) -> dict:
-        published = self._folder.names(f"{MANIFESTS}/*.json")
-        if not published:
-            return {"number": 0, "schema": None, "folders": [], "marks": {}}
-        return json.loads(self._folder.read_text(f"{MANIFESTS}/{published[-1]}"))
-
-    def _scan(self, manifest: dict) -> DataFrame:
-        if not manifest["number"]:
+        manifest = self._manifest()
+        live = {folder.partition("/")[0] for folder in manifest.folders}
+        return [
+            f"{self.path}/{name}"
+            for name in self._folder.names(f"{_VERSION}=*")
+            if name not in live and name < _next_version(manifest)
+        ]
+
+    def _visible(self, scanned: DataFrame, folders: Sequence[str]) -> DataFrame:
+        """What readers see of the rows scanned from ``folders``."""
+        return scanned.drop(_VERSION)
+
+    def _manifest(self) -> _Manifest:
+        number, entry = self._manifests.latest()
+        return _Manifest(number, **entry)
+
+    def _scan(self, manifest: _Manifest, folders: Sequence[str]) -> DataFrame:
+        if not manifest.number:
             raise FileNotFoundError(f"no table is stored at {self.path}")
-        schema = StructType.fromJson(manifest["schema"]).add(VERSION, "integer")
-        if not manifest["folders"]:
-            blanks = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
-            return self.spark.range(0).select(*blanks).limit(0)
+        schema = extended(StructType.fromJson(manifest.schema), **{_VERSION: TEXT})
+        if not folders:
+            return no_rows(self.spark, schema)
         reader = self.spark.read.schema(schema).option("basePath", self.path)
-        folders = [f"{self.path}/{folder}" for folder in manifest["folders"]]
-        return reader.parquet(*folders).select(*schema.names)
+        return reader.parquet(*[f"{self.path}/{folder}" for folder in folders]).to(schema)
 
-    def _add(self, rows: DataFrame, keeps: Callable[[str], bool], marks: Marks | None) -> None:
+    def _gather_scattered_slices(self) -> None:
         manifest = self._manifest()
-        if manifest["number"]:
-            stored = StructType.fromJson(manifest["schema"])
-            check_schema(self.path, rows.schema, stored)
-            rows = rows.select(*stored.names)
-        kept = [folder for folder in manifest["folders"] if keeps(folder)]
-        self._publish(manifest, rows.schema, kept + self._write(rows), marks)
-
-    def _write(self, rows: DataFrame) -> list[str]:
-        taken = [int(name.split("=")[1]) for name in self._folder.names(f"{VERSION}=*")]
-        version = f"{VERSION}={max(taken, default=0) + 1}"
+        spread = Counter(map(_slice_of, manifest.folders))
+        kept = [name for name in manifest.folders if spread[_slice_of(name)] < self.max_folders]
+        if scattered := sorted(set(manifest.folders) - set(kept)):
+            rows = self._visible(self._scan(manifest, scattered), scattered)
+            self._add(manifest, kept, rows, None)
+
+    def _add(
+        self, manifest: _Manifest, kept: Sequence[str], rows: DataFrame, marks: Marks | None
+    ) -> None:
+        schema = StructType.fromJson(manifest.schema) if manifest.number else rows.schema
+        check_schema(self.path, rows.schema, schema)
+        self._publish(manifest, schema, [*kept, *self._write(manifest, rows.to(schema))], marks)
+
+    def _write(self, manifest: _Manifest, rows: DataFrame) -> list[str]:
+        """Write to a folder that no earlier attempt has used; return the folders with rows."""
+        version = f"{_next_version(manifest)}-{uuid.uuid4().hex[:12]}"
         rows.write.parquet(f"{self.path}/{version}", partitionBy=self.slice_by)
         if self.slice_by is None:
             return [version]
         return [f"{version}/{name}" for name in self._folder.names(f"{version}/{self.slice_by}=*")]
 
     def _publish(
-        self, previous: dict, schema: StructType, folders: list[str], marks: Marks | None
+        self, previous: _Manifest, schema: StructType, folders: list[str], marks: Marks | None
     ) -> None:
-        number = previous["number"] + 1
-        manifest = {
-            "number": number,
-            "schema": schema.jsonValue(),
+        entry = {
+            "schema": schema.toNullable().jsonValue(),
             "folders": folders,
-            "marks": {**previous["marks"], **(marks or {})},
+            "marks": {**previous.marks, **(marks or {})},
         }
-        self._folder.publish_text(f"{MANIFESTS}/{number:010d}.json", json.dumps(manifest))
+        self._manifests.publish(previous.number, entry)
 
 
 class KeyedTable(StoredTable):
     """A stored table with one row per key, changed by upserts.
 
-    An upsert writes only the changed rows and readers take each key's newest. After
-    ``max_versions`` upserts the table is folded into one version, which bounds both the cost of
-    reading and the rows that any key can have.
+    An upsert writes only the changed rows and readers take each key's newest. A key has at most
+    one row per folder, and the older ones fall away whenever the folders are gathered into one.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, keys: Sequence[str], max_versions: int = 16
+        self, spark: SparkSession, path: str, keys: Sequence[str], max_folders: int = MAX_FOLDERS
     ) -> None:
-        super().__init__(spark, path)
+        super().__init__(spark, path, max_folders=max_folders)
         self.keys = list(keys)
-        self.max_versions = max_versions
-
-    def read(self, only: DataFrame | None = None) -> DataFrame:
-        """The current row of every key, or of the keys that occur in ``only``."""
-        manifest = self._manifest()
-        rows = self._scan(manifest)
-        columns = [name for name in rows.columns if name != VERSION]
-        if only is not None:
-            rows = keep_members(rows, only, self.keys)
-        if len(manifest["folders"]) > 1:
-            rows = greatest_per_key(rows, self.keys, [VERSION])
-        return rows.select(*columns)
 
     def upsert(self, changed: DataFrame, marks: Marks | None = None) -> None:
         """Insert or replace rows; ``changed`` holds each key at most once."""
-        if len(self._manifest()["folders"]) >= self.max_versions:
-            self.replace(self.read())
         self.append(changed, marks)
 
+    def look_up(self, wanted: DataFrame) -> DataFrame:
+        """The current rows of the non-null keys that occur in ``wanted``."""
+        manifest = self._manifest()
+        found = keep_members(self._scan(manifest, manifest.folders), wanted, self.keys)
+        return self._visible(found, manifest.folders)
+
+    def _visible(self, scanned: DataFrame, folders: Sequence[str]) -> DataFrame:
+        newest = greatest_per_key(scanned, self.keys, [_VERSION]) if len(folders) > 1 else scanned
+        return newest.select(*[name for name in scanned.columns if name != _VERSION])
+
 
 class Warehouse:
     """A folder of stored tables. Without a path it is a new one in the shared folder."""
@@ -177,3 +215,12 @@ class Warehouse:
         table = self.table(name)
         table.replace(rows)
         return table.read()
+
+
+def _next_version(manifest: _Manifest) -> str:
+    return f"{_VERSION}={manifest.number + 1:010d}"
+
+
+def _slice_of(folder: str) -> str:
+    """``column=value`` for a folder of a sliced table, and empty for any other."""
+    return folder.partition("/")[2]

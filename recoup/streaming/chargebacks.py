@@ -10,7 +10,7 @@ from recoup.operators import union_all
 from recoup.operators.picking import greatest_per_key
 from recoup.plans.disputes.notices import invoiced_notices, notice_rank
 from recoup.sources.schemas import BIGINT, MONEY, MONEY_TOTAL, TEXT, TIMESTAMP, record
-from recoup.sources.scratch import materialize
+from recoup.runtime.scratch import materialized
 from recoup.sources.stored import Warehouse
 from recoup.streaming.job import StreamJob, batch_mark, holds_batch
 
@@ -42,21 +42,26 @@ class StatusTotals(StreamJob):
     def store(self, batch: DataFrame, batch_id: int) -> None:
         if holds_batch(self._notices, batch_id):
             return
-        former = materialize(self._notices.read(only=batch))
-        present = greatest_per_key(former.unionByName(batch), "invoice", notice_rank())
-        # Totals go first: until the notices are stored, a repeat of the batch sees the same change.
-        if not holds_batch(self._totals, batch_id):
-            entries = union_all([self._totals.read(), _entries(former, -1), _entries(present, 1)])
-            totals = entries.groupBy("status", "currency").agg(
-                F.sum("invoices").alias("invoices"), money_total("amount").alias("amount")
-            )
-            self._totals.replace(totals.where(F.col("invoices") > 0), batch_mark(batch_id))
-        self._notices.upsert(present, batch_mark(batch_id))
+        with materialized(self._notices.look_up(batch)) as former:
+            present = greatest_per_key(former.unionByName(batch), "invoice", notice_rank())
+            # Totals go first: until the notices are stored, a repeat sees the same change.
+            if not holds_batch(self._totals, batch_id):
+                totals = _revised(self._totals.read(), former, present)
+                self._totals.replace(totals, batch_mark(batch_id))
+            self._notices.upsert(present, batch_mark(batch_id))
 
     def result(self) -> DataFrame:
         return self._totals.read()
 
 
+def _revised(totals: DataFrame, former: DataFrame, present: DataFrame) -> DataFrame:
+    entries = union_all([totals, _entries(former, -1), _entries(present, 1)])
+    revised = entries.groupBy("status", "currency").agg(
+        F.sum("invoices").alias("invoices"), money_total("amount").alias("amount")
+    )
+    return revised.where(F.col("invoices") > 0)
+
+
 def _entries(notices: DataFrame, sign: int) -> DataFrame:
     signed = {"invoices": F.lit(sign), "amount": F.col("amount") * sign}
     return notices.withColumns(signed).select(*TOTAL.names)

@@ -7,11 +7,11 @@ from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import StructType
 
 from recoup.functions.dates import quarter_start
 from recoup.periods import Period
-from recoup.sources.schemas import DATE
+from recoup.sources.schemas import DATE, extended
 from recoup.sources.stored import Warehouse
 from recoup.streaming.job import batch_mark, holds_batch
 
@@ -34,7 +34,7 @@ class DatedLog:
     def __init__(self, warehouse: Warehouse, name: str, schema: StructType, day: str) -> None:
         self._day = day
         self._table = warehouse.table(name, slice_by=_SLICE)
-        self._table.create(StructType([*schema.fields, StructField(_SLICE, DATE)]))
+        self._table.create(extended(schema, **{_SLICE: DATE}))
 
     def read(self, days: Collection[date] | None = None) -> DataFrame:
         """All rows, or those of ``days``."""

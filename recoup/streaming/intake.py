@@ -4,12 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from recoup.functions.text import is_blank
 from recoup.sources.delimited import reader_options
-from recoup.sources.schemas import BIGINT, TABLES, TEXT, record
-from recoup.sources.scratch import materialize
+from recoup.sources.schemas import BIGINT, TABLES, TEXT, extended
+from recoup.runtime.scratch import materialized
 from recoup.sources.stored import Warehouse
 from recoup.streaming.job import FILES_PER_BATCH, StreamJob, batch_mark, holds_batch
 
@@ -17,8 +16,8 @@ from recoup.streaming.job import FILES_PER_BATCH, StreamJob, batch_mark, holds_b
 TARIFF_CODE_PATTERN = r"\A[0-9]{4}\.[0-9]{2}\.[0-9]{4}\z"
 
 _LINE = TABLES["import_lines"]
-_ACCEPTED = StructType([*_LINE, *record(copies=BIGINT)])
-_QUARANTINED = StructType([*_ACCEPTED, *record(problem=TEXT, unreadable_text=TEXT)])
+_ACCEPTED = extended(_LINE, copies=BIGINT)
+_QUARANTINED = extended(_ACCEPTED, problem=TEXT, unreadable_text=TEXT)
 
 
 def arriving_lines(
@@ -28,7 +27,7 @@ def arriving_lines(
 
     A line that doesn't fit the declared schema keeps its original form in ``unreadable_text``.
     """
-    reader = spark.readStream.schema(StructType([*_LINE, *record(unreadable_text=TEXT)]))
+    reader = spark.readStream.schema(extended(_LINE, unreadable_text=TEXT))
     return reader.options(
         **reader_options(),
         mode="PERMISSIVE",
@@ -65,11 +64,12 @@ class ImportIntake(StreamJob):
         return rows.withColumn("problem", line_problem())
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        lines = materialize(batch.groupBy(*batch.columns).agg(F.count("*").alias("copies")))
+        counted = batch.groupBy(*batch.columns).agg(F.count("*").alias("copies"))
         is_sound = F.isnull("problem")
-        for table, belongs in ((self.accepted, is_sound), (self.quarantine, ~is_sound)):
-            if not holds_batch(table, batch_id):
-                table.append(lines.where(belongs), batch_mark(batch_id))
+        with materialized(counted) as lines:
+            for table, belongs in ((self.accepted, is_sound), (self.quarantine, ~is_sound)):
+                if not holds_batch(table, batch_id):
+                    table.append(lines.where(belongs), batch_mark(batch_id))
 
     def result(self) -> DataFrame:
         """Each distinct line taken in so far, with its ``copies`` and its ``problem``, if any."""

@@ -7,7 +7,7 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from recoup.session import prepare
+from recoup.runtime.session import prepare
 from recoup.sources.schemas import TABLES
 from recoup.sources.stored import Marks, StoredTable, Warehouse
 

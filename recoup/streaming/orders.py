@@ -12,7 +12,7 @@ from recoup.operators.joins import join_many
 from recoup.plans.orders.facts import is_address_edit, is_score
 from recoup.plans.orders.outcomes import decided_orders, is_shipped
 from recoup.sources.schemas import BIGINT, DATE, DOUBLE, TEXT, TIMESTAMP, record
-from recoup.sources.scratch import materialize
+from recoup.runtime.scratch import materialized
 from recoup.sources.stored import Warehouse
 from recoup.streaming.dated_log import DatedLog, days_of
 from recoup.streaming.job import AggregateJob, StreamJob, batch_mark, holds_batch
@@ -87,37 +87,32 @@ class AddressChangeAlerts(StreamJob):
         if self._events.holds(batch_id):
             return
         known = self._events.read(days_of(batch, F.col("day"), margin=ALERT_DELAY.days))
-        fresh = materialize(batch.distinct().join(known, "log_id", "left_anti"))
-        # Alerts go first: until the events are stored, a repeat of the batch finds the same ones.
-        if not holds_batch(self._alerts, batch_id):
-            events = known.withColumn("fresh", F.lit(False)).unionByName(
-                fresh.withColumn("fresh", F.lit(True))
-            )
-            self._alerts.append(_new_alerts(events), batch_mark(batch_id))
-        self._events.append(fresh, batch_id)
+        with materialized(batch.distinct().join(known, "log_id", "left_anti")) as fresh:
+            # Alerts go first: until the events are stored, a repeat finds the same ones.
+            if not holds_batch(self._alerts, batch_id):
+                alerts = _alerts(fresh, known.unionByName(fresh)).union(_alerts(known, fresh))
+                self._alerts.append(alerts, batch_mark(batch_id))
+            self._events.append(fresh, batch_id)
 
     def result(self) -> DataFrame:
         return self._alerts.read()
 
 
-def _new_alerts(events: DataFrame) -> DataFrame:
-    """The pairs with a ``fresh`` side. The day is part of the join key, to spread a busy order."""
-    scores = events.where(is_score()).select(
+def _alerts(scores_among: DataFrame, edits_among: DataFrame) -> DataFrame:
+    """Pair scores with the edits soon after. The day is in the join key, to spread a busy order."""
+    scores = scores_among.where(is_score()).select(
         "transactionid",
         F.explode(F.sequence("day", F.date_add("day", ALERT_DELAY.days))).alias("day"),
         F.col("log_id").alias("score_id"),
         F.col("logged_at").alias("scored_at"),
-        F.col("fresh").alias("fresh_score"),
         "pfraud",
     )
-    edits = events.where(is_address_edit()).select(
+    edits = edits_among.where(is_address_edit()).select(
         "transactionid",
         "day",
         F.col("log_id").alias("change_id"),
         F.col("logged_at").alias("changed_at"),
-        F.col("fresh").alias("fresh_edit"),
         "fieldname",
     )
     soon_after = F.col("changed_at").between(F.col("scored_at"), F.col("scored_at") + ALERT_DELAY)
-    pairs = join_many(scores, edits, ["transactionid", "day"]).where(soon_after)
-    return pairs.where(F.col("fresh_score") | F.col("fresh_edit")).select(*ALERT.names)
+    return join_many(scores, edits, ["transactionid", "day"]).where(soon_after).to(ALERT)

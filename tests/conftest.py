@@ -7,7 +7,7 @@ from itertools import count
 import pytest
 from pyspark.sql import SparkSession
 
-from recoup.session import build_session
+from recoup.runtime.session import build_session
 from recoup.sources.stored import Warehouse
 from tests.tables import awkward_tables, write_tables
 
