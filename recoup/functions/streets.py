@@ -57,7 +57,8 @@ _SILENT_MARKS = "'’" + "".join(map(chr, range(0x300, 0x370)))
 def address_words(street: ColumnOrName) -> Column:
     """The street's words: lower-cased, spelt out, and without accents or delivery notes."""
     bare = F.regexp_replace(F.lower(street), _NOTES, " ")
-    plain = F.translate(bare, "".join(_PLAIN_LETTERS) + _SILENT_MARKS, "".join(_PLAIN_LETTERS.values()))
+    accented, unaccented = "".join(_PLAIN_LETTERS), "".join(_PLAIN_LETTERS.values())
+    plain = F.translate(bare, accented + _SILENT_MARKS, unaccented)
     words = F.regexp_extract_all(plain, F.lit(f"{WORD_CHARACTER}+|#"), 0)
     spelt_out = {short: word for word, shorts in ABBREVIATIONS.items() for short in shorts}
     spellings = F.map_from_arrays(F.lit(list(spelt_out)), F.lit(list(spelt_out.values())))

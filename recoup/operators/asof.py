@@ -35,9 +35,10 @@ def asof_join(
 
     # The last entry stays in force for ever, so later days are looked up at its own day.
     day = F.when(F.col(row_day) > F.col("_last_day"), F.col("_last_day")).otherwise(F.col(row_day))
-    placed = attach(attach(rows, last_days, key).withColumn("_span", _span(day)), spans, [key, "_span"])
+    placed = attach(rows, last_days, key).withColumn("_span", _span(day))
+    offered = attach(placed, spans, [key, "_span"])
     started = F.filter("_entries", lambda entry: entry[series_day] <= F.col(row_day))
-    in_force = placed.withColumn("_entry", F.try_element_at(started, F.lit(-1)))
+    in_force = offered.withColumn("_entry", F.try_element_at(started, F.lit(-1)))
     return in_force.select(*rows.columns, *[f"_entry.{name}" for name in values])
 
 

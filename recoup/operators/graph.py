@@ -80,7 +80,7 @@ def _simple_edges(links: DataFrame) -> DataFrame:
     """Each link between two different nodes once, as ``a < b``."""
     one, other = links.columns
     proper = links.where(F.col(one) != F.col(other))
-    return proper.select(F.least(one, other).alias("a"), F.greatest(one, other).alias("b")).distinct()
+    return proper.select(F.least(one, other), F.greatest(one, other)).toDF("a", "b").distinct()
 
 
 def _both_ways(edges: DataFrame, *carried: str) -> DataFrame:

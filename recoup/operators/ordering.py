@@ -1,4 +1,4 @@
-"""Row numbers and running totals over sequences too long for one task.
+"""Sorting, row numbers and running totals over sequences too long for one task.
 
 A sequence is range-sorted into consecutive *blocks*. Each block is numbered or summed on its
 own, and is then shifted by what the blocks before it hold: one small summary row per block.
@@ -24,6 +24,16 @@ _INDEX = "_index"
 _INDEX_MASK = (1 << 33) - 1
 
 
+def sort_rows(rows: DataFrame, order: Order) -> DataFrame:
+    """``orderBy`` for an order in which a large share of the rows may tie.
+
+    Spark gives all rows that tie to one task. Here their input partition breaks the tie, which
+    unlike a random number is the same when a lost task is run again.
+    """
+    marked = rows.withColumn("_origin", F.spark_partition_id())
+    return marked.orderBy(*order, "_origin").drop("_origin")
+
+
 def number_lines(rows: DataFrame, order: Order, name: str) -> DataFrame:
     """Sort all rows and number them from 1 in a new first column; partitions stay in order."""
     blocks = _sorted_blocks(rows, order)
@@ -116,11 +126,9 @@ def _sequence_in_blocks(
 def _sorted_blocks(rows: DataFrame, order: Order) -> DataFrame:
     """Range-sort the rows and record each one's block and its index in that block.
 
-    The input partition breaks ties, so that even a mass of identical rows is cut into blocks.
     Range borders come from a sample and would move on recomputation, hence the checkpoint.
     """
-    ordered = rows.withColumn("_origin", F.spark_partition_id()).orderBy(*order, "_origin")
-    placed = ordered.drop("_origin").withColumns(
+    placed = sort_rows(rows, order).withColumns(
         {
             _BLOCK: F.spark_partition_id(),
             _INDEX: F.monotonically_increasing_id().bitwiseAND(_INDEX_MASK),

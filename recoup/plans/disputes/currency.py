@@ -25,8 +25,8 @@ def converted_on_the_day(chargebacks: DataFrame, fx: DataFrame) -> DataFrame:
     Without a usable rate, which includes any notice with a time of day, the amount stays as it
     is and the new column ``converted`` is false.
     """
-    rates = daily_rates(fx).where(F.col("rate") != 0)
-    rates = rates.select("currency", F.col("rate_date").cast(TIMESTAMP).alias("receivedate"), "rate")
+    midnight = F.col("rate_date").cast(TIMESTAMP).alias("receivedate")
+    rates = daily_rates(fx).where(F.col("rate") != 0).select("currency", midnight, "rate")
     dollars = F.col("amount").cast("double") / F.coalesce(F.col("rate").cast("double"), F.lit(1.0))
     return (
         attach(chargebacks, rates, ["currency", "receivedate"])

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from recoup.operators import union_all
 from recoup.operators.joins import not_in
+from recoup.operators.ordering import sort_rows
 from recoup.periods import Period
 from recoup.plans.disputes import (
     accounting,
@@ -59,7 +60,7 @@ def chargeback_details(
 ) -> DataFrame:
     """Rebuild the table of chargebacks with order, score, staff and exposure; read it by id."""
     table = details.describe_chargebacks(Sources(spark, data_dir), as_of)
-    return Warehouse(spark, warehouse).rebuild("chargeback_details", table).orderBy("id")
+    return sort_rows(Warehouse(spark, warehouse).rebuild("chargeback_details", table), ["id"])
 
 
 def latest_chargebacks(spark: SparkSession, data_dir: str, *, as_of: date = AS_OF) -> DataFrame:
@@ -82,7 +83,8 @@ def exposure_by_gateway_month(
 
 def guarantee_recoveries(spark: SparkSession, data_dir: str, *, as_of: date = AS_OF) -> DataFrame:
     """List the chargebacks that the fraud guarantor owes for but that nobody marked as covered."""
-    return recoveries.unclaimed_guarantees(exposure.disputed_orders(Sources(spark, data_dir), as_of))
+    disputed = exposure.disputed_orders(Sources(spark, data_dir), as_of)
+    return recoveries.unclaimed_guarantees(disputed)
 
 
 def refunded_chargebacks(spark: SparkSession, data_dir: str, *, as_of: date = AS_OF) -> DataFrame:

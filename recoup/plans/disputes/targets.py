@@ -55,7 +55,8 @@ def tune_targets(sources: Sources, as_of: date, economics: Economics = Economics
 
     ``best_acceptance`` is the peak of the profit curve. ``new_target`` moves the current target
     towards it by at most one step, and ``expected_gain`` is the modelled profit of that move on
-    the observed order value. Cells without shipped value keep their target.
+    the observed order value. A cell without a target starts from its observed acceptance, and
+    one without shipped value stays where it starts.
     """
     cells = _observed_cells(sources, as_of, economics)
     acceptance, ceiling = F.col("acceptance"), F.col("ceiling")
@@ -98,8 +99,8 @@ def tune_targets(sources: Sources, as_of: date, economics: Economics = Economics
 def _observed_cells(sources: Sources, as_of: date, economics: Economics) -> DataFrame:
     """Per targeted cell with orders: its acceptance, the most it could be, and its loss rate."""
     matured = F.col("orderdate") < as_of - timedelta(days=economics.maturity_days)
-    reviews = by_sale(decided_orders(sources["order_reviews"]).where(matured & (F.col("amount") > 0)))
-    reviews = reviews.select(
+    reviews = decided_orders(sources["order_reviews"]).where(matured & (F.col("amount") > 0))
+    reviews = by_sale(reviews).select(
         "sale",
         is_shipped().alias("shipped"),
         F.col("cancelcategory").isin(*FRAUD_CANCELLATIONS).alias("suspected"),
@@ -136,7 +137,8 @@ def _losses(sources: Sources, as_of: date, economics: Economics) -> DataFrame:
     """Per disputed sale: the fee, plus its dollars unless it was dropped or is covered."""
     known = by_sale(sources["chargebacks"].where(F.col("receivedate") <= as_of))
     known = known.select("sale", "id", "status", "amount", "currency", "receivedate", "cbcovered")
-    cases = valued_at_last_rate(greatest_per_key(known, "sale", notice_rank()), sources.lookup("fx"))
+    current = greatest_per_key(known, "sale", notice_rank())
+    cases = valued_at_last_rate(current, sources.lookup("fx"))
     spared = (F.col("status") == WON) | (F.col("cbcovered") == "Yes")
     dollars = F.greatest(F.coalesce("amount_usd", F.col("amount").cast("double")), F.lit(0.0))
     loss = economics.dispute_fee + F.when(spared, 0.0).otherwise(dollars)

@@ -52,21 +52,22 @@ def match_claims(exports: DataFrame, sources: Sources) -> DataFrame:
     lines = allowed_lines(sources)
     named = exports.withColumnsRenamed(_EXPORT_NAMES)
     claimed = named.select(*[name for name in CLAIM.names if name in named.columns], "masterfponum")
-    paired = materialize(attach(claimed, _import_side(newest_lines(lines), *_DIRECT_KEY), _DIRECT_KEY))
+    newest = _import_side(newest_lines(lines), *_DIRECT_KEY)
+    paired = materialize(attach(claimed, newest, _DIRECT_KEY))
 
     # An allowed line always has a tariff code.
     direct = paired.where(F.col("hs_code").isNotNull())
     unpaired = paired.where(F.col("hs_code").isNull()).drop(*_IMPORT_COLUMNS)
     unclaimed = drop_members(unpaired, direct, ["pull_date", "serialnumber"])
     substitutes = _import_side(substitute_lines(lines), "stylecode")
-    substituted = attach(unclaimed, substitutes, "stylecode", "inner")
-    return _as_claims(direct, substituted=0).union(_as_claims(substituted, substituted=1).distinct())
+    by_style = attach(unclaimed, substitutes, "stylecode", "inner")
+    return _as_claims(direct, substituted=0).union(_as_claims(by_style, substituted=1).distinct())
 
 
 def repeat_counts(claims: DataFrame) -> DataFrame:
     """Claims per serial, tariff code and pull, largest first. Repeats never reach the file."""
-    groups = claims.groupBy("serialnumber", "hs_code", "pull_date")
-    return groups.agg(F.count("*").alias("claims")).orderBy(F.desc("claims"))
+    keys = ("serialnumber", "hs_code", "pull_date")
+    return claims.groupBy(*keys).agg(F.count("*").alias("claims")).orderBy(F.desc("claims"), *keys)
 
 
 def unmatched_styles(exports: DataFrame, sources: Sources) -> DataFrame:

@@ -90,8 +90,7 @@ def serial_history(units: DataFrame, sources: Sources, per: Sequence[str] = ())
     reduced before the shuffle. Lookup rows listed twice are reduced to their greatest up front,
     which picks the same row as joining them all, and lets products be joined last.
     """
-    sites = sources.lookup("site", "ordertype").groupBy("ordertype")
-    trips = attach(_traced(units, sources), sites.agg(F.max("sitename").alias("sitename")), "ordertype")
+    trips = attach(_traced(units, sources), _sites(sources), "ordertype")
     earliest = F.min(F.struct("rdate", "shipmentid", *nulls_last("least_us")))
     serials = trips.groupBy(*per, "serial").agg(
         F.max(F.struct(*_RECENCY, "customercountrycode", "us")).alias("latest"),
@@ -100,7 +99,8 @@ def serial_history(units: DataFrame, sources: Sources, per: Sequence[str] = ())
         earliest["least_us"].alias("firstshipmentcountry_us"),
         F.min(F.when(_may_be_abroad(), F.col("rdate"))).alias("firstintlshipmentdate"),
     )
-    described = attach(serials.select("*", "latest.*", "parcel.*"), _catalogue(sources), "productcode")
+    unpacked = serials.select("*", "latest.*", "parcel.*")
+    described = attach(unpacked, _catalogue(sources), "productcode")
     return described.withColumns(
         {
             "serialnumber": serial_label("serial"),
@@ -111,7 +111,7 @@ def serial_history(units: DataFrame, sources: Sources, per: Sequence[str] = ())
 
 
 def first_trips_abroad(units: DataFrame, sources: Sources) -> DataFrame:
-    """The ``firstintlshipmentdate`` of each serial that has one, without the rest of its history."""
+    """Each serial that has a ``firstintlshipmentdate``, without the rest of its history."""
     abroad = _traced(units, sources).where(_may_be_abroad())
     return abroad.groupBy("serial").agg(F.min("rdate").alias("firstintlshipmentdate"))
 
@@ -140,11 +140,16 @@ def reshipments(units: DataFrame) -> DataFrame:
 def _traced(units: DataFrame, sources: Sources) -> DataFrame:
     """The units whose parcel and order are known, with that parcel and their country's facts."""
     parcels = sources["shipments"].join(sources["order_headers"], "transactionid")
-    trips = units.withColumnsRenamed({"invoicenum": "invoice", "shippingcountry": "customercountry"})
-    placed = attach(trips, _countries(sources), "customercountry")
+    names = {"invoicenum": "invoice", "shippingcountry": "customercountry"}
+    placed = attach(units.withColumnsRenamed(names), _countries(sources), "customercountry")
     return placed.join(parcels.select("shipmentid", *_PARCEL), "shipmentid")
 
 
+def _sites(sources: Sources) -> DataFrame:
+    order_types = sources.lookup("site", "ordertype").groupBy("ordertype")
+    return order_types.agg(F.max("sitename").alias("sitename"))
+
+
 def _countries(sources: Sources) -> DataFrame:
     greatest = F.max(F.struct("countrycode", "us"))
     spellings = sources.lookup("country", "customercountry").groupBy("customercountry")

@@ -47,7 +47,9 @@ from recoup.sources.stored import Warehouse
 PULL = Pull(Period.quarter(2023, 4), date(2024, 5, 1))
 PREVIOUS_PULL_DATE = date(2024, 4, 11)
 PULLS_OF_THE_YEAR = (
-    Pull(Period.quarter(2023, 1), date(2023, 8, 30), Destinations.excluding("CA", "CL", "MX", "PR")),
+    Pull(
+        Period.quarter(2023, 1), date(2023, 8, 30), Destinations.excluding("CA", "CL", "MX", "PR")
+    ),
     Pull(Period.quarter(2023, 2), date(2023, 10, 25)),
     Pull(Period.quarter(2023, 3), date(2024, 2, 22)),
     PULL,

@@ -21,6 +21,8 @@ fourth_pull AS (
     WHERE date_trunc('quarter', exportdate) = DATE '2023-10-01'
 )
 SELECT *
-FROM (FROM first_pull UNION ALL FROM second_pull UNION ALL FROM third_pull UNION ALL FROM fourth_pull)
+FROM (
+    FROM first_pull UNION ALL FROM second_pull UNION ALL FROM third_pull UNION ALL FROM fourth_pull
+)
 WHERE destination NOT IN ('CA', 'CL', 'MX')
 QUALIFY pull_date = min(pull_date) OVER (PARTITION BY serialnumber)

@@ -2,7 +2,7 @@
 WITH waits AS (
     SELECT
         CAST(year(firstintlshipmentdate) AS INTEGER) AS export_year,
-        CAST(CAST(firstintlshipmentdate AS DATE) - CAST(max(receivedate) AS DATE) AS INTEGER) AS wait
+        CAST(date_diff('day', max(receivedate), firstintlshipmentdate) AS INTEGER) AS wait
     FROM ${serial_shipment_history} AS history
     JOIN ${serial_origin} AS origin ON origin.serialnumber = substr(history.serialnumber, 2)
     WHERE firstintlshipmentdate IS NOT NULL

@@ -84,8 +84,8 @@ def export_waits(first_trips: DataFrame, receipts: DataFrame) -> DataFrame:
     )
     overdue = F.when(F.col("wait") > MAX_DAYS_TO_EXPORT, F.col("count")).otherwise(0)
     percentiles = [
-        F.min(F.when(F.col("up_to") * 100 >= F.col("all") * level, F.col("wait"))).alias(f"p{level}")
-        for level in WAIT_PERCENTILES
+        F.min(F.when(F.col("up_to") * 100 >= F.col("all") * p, F.col("wait"))).alias(f"p{p}")
+        for p in WAIT_PERCENTILES
     ]
     return ranked.groupBy("export_year").agg(
         F.sum("count").alias("serials"),

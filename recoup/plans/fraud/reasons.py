@@ -23,7 +23,7 @@ _WORDS = "reason_word_model"
 
 
 def labelled_notices(sources: Sources, first_test_day: date = FIRST_TEST_DAY) -> DataFrame:
-    """Every notice with its ``split`` and ``label``: 1 for a fraud code, null for an unknown one."""
+    """Every notice with its ``split`` and ``label``: 1 for a fraud code, null for no known one."""
     known_codes = sources.lookup("reason", "reasoncode")
     notices = flag_members(sources["chargebacks"], known_codes, "reasoncode", "known")
     label = F.when(F.col("known"), (F.substring("reasoncode", 3, 1) == "F").cast("int"))

@@ -10,14 +10,15 @@ from recoup.functions.amounts import money_total, share
 from recoup.operators.ordering import running_totals
 from recoup.plans.fraud.outcomes import orders_with_fraud
 from recoup.plans.orders.facts import order_scores
+from recoup.runtime.scratch import materialize
 from recoup.sources.catalog import Sources
 from recoup.sources.schemas import MONEY_TOTAL
-from recoup.runtime.scratch import materialize
 
 
 def scored_orders(sources: Sources) -> DataFrame:
     """Every order once, with ``fraud`` and, where it has one, its score and score bucket."""
-    return orders_with_fraud(sources).join(order_scores(sources["order_log"]), "transactionid", "left")
+    scores = order_scores(sources["order_log"])
+    return orders_with_fraud(sources).join(scores, "transactionid", "left")
 
 
 def bucket_calibration(orders: DataFrame) -> DataFrame:

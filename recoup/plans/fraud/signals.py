@@ -13,8 +13,8 @@ from recoup.plans.fraud.outcomes import orders_with_fraud
 from recoup.plans.orders.facts import address_labels, moved_orders, payment_labels
 from recoup.plans.orders.outcomes import is_shipped
 from recoup.plans.orders.staff import order_verifiers
-from recoup.sources.catalog import Sources
 from recoup.runtime.scratch import materialize
+from recoup.sources.catalog import Sources
 
 SIGNALS = ("address_changed", "billingshippingmatch", "region", "payment", "avs")
 
@@ -22,8 +22,9 @@ SIGNALS = ("address_changed", "billingshippingmatch", "region", "payment", "avs"
 def signal_lift(sources: Sources) -> DataFrame:
     """Per value of each of ``SIGNALS``: its fraud rate, and that as a multiple of the overall."""
     moved = moved_orders(sources["order_log"], sources["shipments"])
+    check = F.col("avsresult").alias("avs")
     labelled = orders_with_fraud(sources).select(
-        "transactionid", "fraud", F.col("avsresult").alias("avs"), *address_labels(), *payment_labels()
+        "transactionid", "fraud", check, *address_labels(), *payment_labels()
     )
     # Counting combinations first leaves a few thousand rows, not every order, to be unpivoted.
     combinations = (

@@ -1,7 +1,7 @@
 -- Each street takes the least name among its neighbours until nothing changes.
 WITH RECURSIVE links AS ${street_links},
 mentions AS (
-    SELECT * FROM (SELECT transactionid, unnest([ship_to, paid_from]) AS street FROM ${orders_with_fraud})
+    FROM (SELECT transactionid, unnest([ship_to, paid_from]) AS street FROM ${orders_with_fraud})
     WHERE street IS NOT NULL
 ),
 named (street, ring) USING KEY (street) AS (
@@ -15,7 +15,8 @@ named (street, ring) USING KEY (street) AS (
     GROUP BY links.neighbour
 ),
 rings AS (
-    SELECT ring, count(DISTINCT street) AS ring_streets, count(DISTINCT transactionid) AS ring_orders
+    SELECT
+        ring, count(DISTINCT street) AS ring_streets, count(DISTINCT transactionid) AS ring_orders
     FROM named JOIN mentions USING (street)
     GROUP BY ring
 )

@@ -36,12 +36,12 @@ def order_velocity(order_headers: DataFrame, shipments: DataFrame) -> DataFrame:
     else:
         ordinary, busy = split_crowded(materialize(orders), crowded)
         counted = _counted_by_order(ordinary).unionByName(_counted_by_day(busy))
-    other_cards = F.when(F.isnull("paid_from"), 0).otherwise(F.col("known_card") - F.col("own_card"))
+    other_cards = F.when(F.isnotnull("paid_from"), F.col("known_card") - F.col("own_card"))
     return counted.select(
         "transactionid",
         "orderdate",
         (F.col("any_card") - 1).alias("recent_orders"),
-        other_cards.alias("other_card_orders"),
+        other_cards.otherwise(0).alias("other_card_orders"),
     )
 
 

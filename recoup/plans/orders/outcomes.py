@@ -13,6 +13,9 @@ from recoup.operators.joins import attach
 from recoup.plans.orders.facts import FIRST_ORDER_DATE, edited_orders
 from recoup.sources.catalog import Sources
 
+# How a parcel's free-text status begins, in any case, for plain fraud and a taken-over account.
+FRAUD_STATUSES = ("Fraud", "ATO Fraud")
+
 _ORDER_COLUMNS = (
     "transactionid",
     "invoice",
@@ -68,10 +71,10 @@ def _parcel_facts(sources: Sources, since: date) -> DataFrame:
     ``has_tracking`` is false if the only tracking number is the empty one, and null without any.
     """
     status = F.max("extrastatus")
-    fraud_kind = F.when(status.ilike("fraud%"), "Fraud").when(status.ilike("ato fraud%"), "ATO Fraud")
+    kinds = [F.when(status.ilike(f"{kind}%"), kind) for kind in FRAUD_STATUSES]
     parcels = sources["shipments"].groupBy("transactionid")
     facts = parcels.agg(
-        fraud_kind.alias("fraud_kind"),
+        F.coalesce(*kinds).alias("fraud_kind"),
         F.bool_or(F.col("returndate") > SHIPPING_PLACEHOLDER).alias("came_back"),
         F.bool_or(F.col("refunddate") > SHIPPING_PLACEHOLDER).alias("paid_back"),
         F.bool_or(F.col("trackingnumber") != "").alias("has_tracking"),

@@ -2,7 +2,9 @@
 WITH addresses AS (
     SELECT verifiedby AS address FROM shipments UNION SELECT entryby FROM chargebacks
 ),
-spelt AS (SELECT address, string_split(lower(split_part(address, '@', 1)), '') AS letters FROM addresses),
+spelt AS (
+    SELECT address, string_split(lower(split_part(address, '@', 1)), '') AS letters FROM addresses
+),
 capitalised AS (
     SELECT
         address,

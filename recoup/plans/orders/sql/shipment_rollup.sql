@@ -1,6 +1,7 @@
 -- Parcels per order; a tracking number is listed where it first appears.
 WITH parcels AS (
-    SELECT *, shipmentid = min(shipmentid) OVER (PARTITION BY transactionid, trackingnumber) AS is_new
+    SELECT
+        *, shipmentid = min(shipmentid) OVER (PARTITION BY transactionid, trackingnumber) AS is_new
     FROM shipments
     WHERE transactionid IS NOT NULL
 )

@@ -15,7 +15,8 @@ from recoup.sources.catalog import Sources
 def check_sources(sources: Sources) -> DataFrame:
     """One row for each of the joins that the drawback and calibration runs rely on."""
     sources.require(*HISTORY_TABLES, "inventory_items", "chargebacks", "order_reviews")
-    units, parcels, orders = sources["shipped_units"], sources["shipments"], sources["order_headers"]
+    units, parcels = sources["shipped_units"], sources["shipments"]
+    orders = sources["order_headers"]
     stock = sources["inventory_items"].select(stock_serial("serialnumber"))
     disputed = sources["chargebacks"].select(folded("invoice"))
     links = {

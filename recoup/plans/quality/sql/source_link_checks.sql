@@ -20,7 +20,8 @@ right_keys (link, key) AS (
 classed AS (
     SELECT link, if(key <> '', coalesce(partners, 0), -1) AS partners
     FROM left_keys
-    LEFT JOIN (SELECT link, key, count(*) AS partners FROM right_keys GROUP BY ALL) USING (link, key)
+    LEFT JOIN (SELECT link, key, count(*) AS partners FROM right_keys GROUP BY ALL)
+        USING (link, key)
 )
 SELECT
     link, count(partners) AS total_rows, count(*) FILTER (partners = -1) AS no_key,

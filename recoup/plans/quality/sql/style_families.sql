@@ -15,7 +15,8 @@ product_uses AS (SELECT DISTINCT product, style FROM uses),
 links AS (
     SELECT one.style, other.style AS neighbour FROM uses AS one JOIN uses AS other USING (id)
     UNION
-    SELECT one.style, other.style FROM product_uses AS one JOIN product_uses AS other USING (product)
+    SELECT one.style, other.style
+    FROM product_uses AS one JOIN product_uses AS other USING (product)
 ),
 kin (style, relative) AS (
     FROM links

@@ -24,7 +24,7 @@ def near_matches(stocked_styles: DataFrame, import_lines: DataFrame) -> DataFram
 
 def tariff_conflicts(import_lines: DataFrame) -> DataFrame:
     """The styles imported under several tariff codes, whose substituted claims would repeat."""
-    lines = styled_lines(import_lines).where((F.col("stylecode") != "") & F.col("hs_code").isNotNull())
+    lines = styled_lines(import_lines).where((F.col("stylecode") != "") & F.isnotnull("hs_code"))
     codes = lines.groupBy("stylecode", "hs_code").agg(
         F.count("*").alias("lines"),
         F.min("adv_rate").alias("min_rate"),
@@ -52,8 +52,9 @@ def families(po_lines: DataFrame) -> DataFrame:
         F.when(nameless, F.col("id")).alias("line"),
     )
     factory_styles = F.coalesce("factory_pos.stylecode", F.array().cast("array<string>"))
+    spellings = F.array_append(factory_styles, F.col("stylecode"))
     uses = materialize(
-        po_lines.withColumn("spelling", F.explode(F.array_append(factory_styles, F.col("stylecode"))))
+        po_lines.withColumn("spelling", F.explode(spellings))
         .select(goods.alias("goods"), style_key("spelling").alias("stylecode"))
         .where(F.col("stylecode").isNotNull())
         .distinct()

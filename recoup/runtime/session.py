@@ -21,6 +21,10 @@ PREFERRED_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+# The same, of those that can't be changed once the application has started.
+STARTUP_SETTINGS = {
     # One run compiles several hundred classes, many of them more than once.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
@@ -39,13 +43,13 @@ def build_session(
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
-    merged = {**REQUIRED_SETTINGS, **PREFERRED_SETTINGS, **(settings or {})}
-    return builder.config(map=merged).getOrCreate()
+    spark = builder.config(map={**STARTUP_SETTINGS, **(settings or {})}).getOrCreate()
+    return prepare(spark, REQUIRED_SETTINGS | PREFERRED_SETTINGS)
 
 
-def prepare(spark: SparkSession) -> SparkSession:
-    """Fill in the required settings on a caller's session, keeping any it has set itself."""
-    for key, value in REQUIRED_SETTINGS.items():
+def prepare(spark: SparkSession, settings: Mapping[str, str] = REQUIRED_SETTINGS) -> SparkSession:
+    """Fill in settings on a running session, keeping any that its owner has set."""
+    for key, value in settings.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
     return spark

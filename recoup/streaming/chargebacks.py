@@ -9,8 +9,8 @@ from recoup.functions.amounts import money_total
 from recoup.operators import union_all
 from recoup.operators.picking import greatest_per_key
 from recoup.plans.disputes.notices import invoiced_notices, notice_rank
-from recoup.sources.schemas import BIGINT, MONEY, MONEY_TOTAL, TEXT, TIMESTAMP, record
 from recoup.runtime.scratch import materialized
+from recoup.sources.schemas import BIGINT, MONEY, MONEY_TOTAL, TEXT, TIMESTAMP, record
 from recoup.sources.stored import Warehouse
 from recoup.streaming.job import StreamJob, batch_mark, holds_batch
 
@@ -28,6 +28,7 @@ class StatusTotals(StreamJob):
     """
 
     name = "chargeback_status_totals"
+    reads = "chargebacks"
 
     def __init__(self, warehouse: Warehouse) -> None:
         super().__init__(warehouse)

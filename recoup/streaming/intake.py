@@ -6,9 +6,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recoup.functions.text import is_blank
+from recoup.runtime.scratch import materialized
 from recoup.sources.delimited import reader_options
 from recoup.sources.schemas import BIGINT, TABLES, TEXT, extended
-from recoup.runtime.scratch import materialized
 from recoup.sources.stored import Warehouse
 from recoup.streaming.job import FILES_PER_BATCH, StreamJob, batch_mark, holds_batch
 
@@ -52,6 +52,7 @@ class ImportIntake(StreamJob):
     """Sort every arriving line into an accepted table or a quarantine; a file is read once."""
 
     name = "import_intake"
+    reads = "import_lines"
 
     def __init__(self, warehouse: Warehouse) -> None:
         super().__init__(warehouse)

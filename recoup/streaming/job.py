@@ -7,7 +7,6 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from recoup.runtime.session import prepare
 from recoup.sources.schemas import TABLES
 from recoup.sources.stored import Marks, StoredTable, Warehouse
 
@@ -34,9 +33,10 @@ def holds_batch(table: StoredTable, batch_id: int) -> bool:
 
 
 class StreamJob(ABC):
-    """A stream whose batches are stored in the tables of a warehouse."""
+    """A stream over the source table ``reads`` whose batches are stored in a warehouse."""
 
     name: str
+    reads: str
     output_mode = "append"
 
     def __init__(self, warehouse: Warehouse) -> None:
@@ -56,7 +56,6 @@ class StreamJob(ABC):
 
     def start(self, rows: DataFrame, every: str | None = None) -> StreamingQuery:
         """Look for new rows at an interval such as ``"1 minute"``, or else until none are left."""
-        prepare(rows.sparkSession)
         trigger = {"processingTime": every} if every else {"availableNow": True}
         return (
             self.transform(rows)
@@ -67,9 +66,9 @@ class StreamJob(ABC):
             .start()
         )
 
-    def catch_up(self, rows: DataFrame) -> DataFrame:
-        """Process all that has arrived and return the result."""
-        self.start(rows).awaitTermination()
+    def run(self, rows: DataFrame, every: str | None = None) -> DataFrame:
+        """``start`` the job, wait for it to end and return the result."""
+        self.start(rows, every).awaitTermination()
         return self.result()
 
 

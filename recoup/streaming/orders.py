@@ -11,8 +11,8 @@ from recoup.functions.amounts import money_total, share
 from recoup.operators.joins import join_many
 from recoup.plans.orders.facts import is_address_edit, is_score
 from recoup.plans.orders.outcomes import decided_orders, is_shipped
-from recoup.sources.schemas import BIGINT, DATE, DOUBLE, TEXT, TIMESTAMP, record
 from recoup.runtime.scratch import materialized
+from recoup.sources.schemas import BIGINT, DATE, DOUBLE, TEXT, TIMESTAMP, record
 from recoup.sources.stored import Warehouse
 from recoup.streaming.dated_log import DatedLog, days_of
 from recoup.streaming.job import AggregateJob, StreamJob, batch_mark, holds_batch
@@ -48,6 +48,7 @@ class DailyAcceptance(AggregateJob):
     """
 
     name = "daily_acceptance"
+    reads = "order_reviews"
     keys = ("orderdate", "site", "region")
 
     def transform(self, rows: DataFrame) -> DataFrame:
@@ -67,6 +68,7 @@ class AddressChangeAlerts(StreamJob):
     """
 
     name = "address_change_alerts"
+    reads = "order_log"
 
     def __init__(self, warehouse: Warehouse) -> None:
         super().__init__(warehouse)

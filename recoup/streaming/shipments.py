@@ -24,11 +24,14 @@ EXPORT = record(
     exportprice=MONEY,
 )
 
+_SALTS = 1024
+
 
 class ExportFeed(StreamJob):
     """Append every own-brand unit shipped abroad to a table, once however often it is sent."""
 
     name = "export_feed"
+    reads = "shipped_units"
 
     def __init__(self, warehouse: Warehouse, sources: Sources) -> None:
         super().__init__(warehouse)
@@ -70,6 +73,7 @@ class SerialState(AggregateJob):
     """
 
     name = "serial_state"
+    reads = "shipped_units"
     keys = ("serialnumber",)
 
     def __init__(self, warehouse: Warehouse, sources: Sources) -> None:
@@ -77,7 +81,10 @@ class SerialState(AggregateJob):
         self._home = sources.lookup("country", "shippingcountry").where(F.col("us") == 1)
 
     def transform(self, rows: DataFrame) -> DataFrame:
-        units = flag_members(dispatched_units(rows), self._home, "shippingcountry", "at_home")
+        # Most units go to one country, and Spark splits no skewed join in a stateful stream.
+        units = dispatched_units(rows).withColumn("salt", F.spark_partition_id() % _SALTS)
+        home = self._home.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1))))
+        units = flag_members(units, home, ["shippingcountry", "salt"], "at_home")
         latest = F.max(F.struct("rdate", "shipmentid", "shippingcountry"))
         return units.groupBy(serial_label("serial").alias("serialnumber")).agg(
             F.min("rdate").alias("first_rdate"),

@@ -1,3 +1,5 @@
+"""The Spark session and the data folders that the tests share."""
+
 from __future__ import annotations
 
 import os
@@ -9,13 +11,32 @@ from pyspark.sql import SparkSession
 
 from recoup.runtime.session import build_session
 from recoup.sources.stored import Warehouse
-from tests.tables import awkward_tables, write_tables
+from tests.support.awkward import awkward_tables
+from tests.support.cluster import AS_IF_LARGE, EventLog
+from tests.support.tables import write_tables
+
+SETTINGS = {
+    "spark.driver.memory": "6g",
+    "spark.sql.shuffle.partitions": "4",
+    # Tasks here see a few rows each, so set-up is all that they cost.
+    "spark.driver.extraJavaOptions": (
+        "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+    ),
+    "spark.buffer.pageSize": "256k",
+    "spark.shuffle.sort.bypassMergeThreshold": "1",
+    # Skew is found by bytes, and a few thousand copies of a row would compress to almost none.
+    "spark.shuffle.compress": "false",
+}
+
+
+@pytest.fixture(scope="session")
+def event_log(tmp_path_factory: pytest.TempPathFactory) -> EventLog:
+    return EventLog(tmp_path_factory.mktemp("events"))
 
 
 @pytest.fixture(scope="session")
-def spark() -> SparkSession:
-    settings = {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "6g"}
-    session = build_session("recoup-tests", "local[*]", settings)
+def spark(event_log: EventLog) -> SparkSession:
+    session = build_session("recoup-tests", "local[*]", SETTINGS | event_log.settings())
     session.sparkContext.setLogLevel("ERROR")
     return session
 
@@ -38,6 +59,13 @@ def configure(spark: SparkSession) -> Iterator[Callable[[dict[str, str]], None]]
             spark.conf.set(key, value)
 
 
+@pytest.fixture(params=["small plans", "cluster plans"])
+def either_plan(request: pytest.FixtureRequest, configure) -> None:
+    """Run a test twice: as Spark plans small data, and as it would plan large, skewed data."""
+    if request.param == "cluster plans":
+        configure(AS_IF_LARGE)
+
+
 @pytest.fixture(scope="session")
 def small_dir() -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")

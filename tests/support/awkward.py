@@ -1,50 +1,12 @@
-"""Build source tables for tests. All names, addresses and codes here are made up."""
+"""Source tables full of nulls, ties and copies. All names, addresses and codes are made up."""
 
 from __future__ import annotations
 
 import random
-from datetime import date, datetime, timedelta
-from decimal import Decimal
-from pathlib import Path
-
-import pyarrow as pa
-import pyarrow.parquet as pq
-from pyspark.sql import types as T
-from pyspark.sql.pandas.types import to_arrow_schema
+from datetime import datetime, timedelta
 
 from recoup.sources.schemas import TABLES
 
-
-def write_rows(path: Path, table: str, rows: list[dict]) -> None:
-    """Write rows of a source table. Missing columns are null; dates and amounts may be text."""
-    schema = TABLES[table]
-    typed = [{name: _typed(cell, schema[name].dataType) for name, cell in row.items()} for row in rows]
-    path.parent.mkdir(parents=True, exist_ok=True)
-    pq.write_table(pa.Table.from_pylist(typed, to_arrow_schema(schema)), path)
-
-
-def write_tables(folder: Path, **tables: list[dict]) -> str:
-    for name in TABLES:
-        write_rows(folder / f"{name}.parquet", name, tables.get(name, []))
-    return str(folder)
-
-
-def _typed(cell: object, kind: T.DataType) -> object:
-    if cell is not None and isinstance(kind, T.DecimalType):
-        return Decimal(str(cell))
-    if isinstance(cell, str) and isinstance(kind, T.DateType):
-        return date.fromisoformat(cell)
-    if isinstance(cell, str) and isinstance(kind, T.TimestampNTZType):
-        return datetime.fromisoformat(cell)
-    return cell
-
-
-def awkward_tables(seed: int) -> dict[str, list[dict]]:
-    """Tables drawn from few values, so that keys collide, orders tie and borders are hit."""
-    draw = _Draw(seed)
-    return {name: getattr(draw, name)() for name in TABLES}
-
-
 _LONG_SERIAL = "9" * 30
 _TARIFF_CODES = ("6104.10.0001", "6104.10.0002", "6204.20.0003")
 _STYLES = ("AB-1RED", "AB-1 RED", "AB1RED", "ab-1red", "AB-2RED", "CD-É", "CD-E", "EF-7", "GH-9")
@@ -87,6 +49,12 @@ _CARDS = (
 _TEXTS = ("knit top", "Knit Top ", 'dress, 22" drop', "two\nlines", "crème brûlée", "", "—")
 
 
+def awkward_tables(seed: int) -> dict[str, list[dict]]:
+    """Tables drawn from few values, so that keys collide, orders tie and borders are hit."""
+    draw = _Draw(seed)
+    return {name: getattr(draw, name)() for name in TABLES}
+
+
 class _Draw:
     def __init__(self, seed: int) -> None:
         self.random = random.Random(seed)
@@ -233,7 +201,7 @@ class _Draw:
             *("2023-10-02 09:30", "2023-10-30", "2024-04-30 23:00", "2024-05-01"),
         )
         unset = ("1970-01-01", "1970-01-01 00:00:01", "1971-01-01", "2023-11-01 12:00")
-        return [
+        rows = [
             {
                 "id": number,
                 "invoice": self.one(self.invoice(), self.invoice(), f"UNKNOWN{number}", nulls=0),
@@ -252,6 +220,12 @@ class _Draw:
             }
             for number in range(260)
         ]
+        # Spelt like no other notice, so that each of these fraud disputes stays current.
+        current_fraud = {"reasoncode": "R_F01", "receivedate": "2023-10-02"}
+        return rows + [
+            {**row, **current_fraud, "id": 1000 + number, "invoice": f"Inv{number}"}
+            for number, row in enumerate(rows[:15])
+        ]
 
     def products(self) -> list[dict]:
         return [
@@ -367,7 +341,8 @@ class _Draw:
             *listed(
                 "site",
                 "sitename report_siteflag",
-                *[("web", "Shop", "R"), ("web", "Outlet", None), ("app", None, "F"), (None, "X", "X")],
+                *[("web", "Shop", "R"), ("web", "Outlet", None)],
+                *[("app", None, "F"), (None, "X", "X")],
             ),
             *listed(
                 "country",

@@ -5,9 +5,10 @@ from __future__ import annotations
 import math
 from collections import Counter
 from pathlib import Path
+from typing import NamedTuple
 
 import duckdb
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 
 from recoup.sources.schemas import TABLES
 
@@ -19,6 +20,17 @@ _DUCKDB_TYPES = {
 }
 
 
+class Fetched(NamedTuple):
+    """A computed result: its column names and types, and its rows."""
+
+    dtypes: list[tuple[str, str]]
+    rows: list[Row]
+
+
+def fetch(result: DataFrame) -> Fetched:
+    return Fetched(result.dtypes, result.collect())
+
+
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB with the source tables of ``data_dir`` as views."""
     connection = duckdb.connect()
@@ -34,7 +46,20 @@ def bag(rows: DataFrame, *columns: str) -> Counter:
     return Counter(tuple(row) for row in (rows.select(*columns) if columns else rows).collect())
 
 
-def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> int:
+def by_key(rows: DataFrame, key: str, *columns: str) -> dict:
+    """One column, or a tuple of several, by a key that must be unique."""
+    found = rows.select(key, *columns).collect()
+    keyed = {row[0]: row[1] if len(columns) == 1 else row[1:] for row in found}
+    assert len(keyed) == len(found), f"{key} is not unique"
+    return keyed
+
+
+def stated_rows(sql: str, data_dir: str) -> list[tuple]:
+    with duck(data_dir) as connection:
+        return connection.sql(sql).fetchall()
+
+
+def assert_matches_sql(result: Fetched, sql: str, data_dir: str) -> int:
     """Assert equal column names, types and rows, in any order; return the number of rows."""
     with duck(data_dir) as connection:
         stated = connection.sql(sql)
@@ -42,7 +67,7 @@ def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> int:
         expected = stated.fetchall()
     types = [(name, _DUCKDB_TYPES.get(kind, kind.upper())) for name, kind in result.dtypes]
     assert types == stated_types, f"{types} != {stated_types}"
-    assert_same_rows(result.collect(), expected)
+    assert_same_rows(result.rows, expected)
     return len(expected)
 
 

@@ -2,35 +2,68 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
 from recoup.plans.catalogue import QUERIES
 from recoup.plans.definitions import defined_results, definition
-from tests.cluster import AS_IF_LARGE
-from tests.comparing import assert_matches_sql
+from recoup.runtime.session import PREFERRED_SETTINGS
+from tests.support.cluster import AS_IF_LARGE
+from tests.support.comparing import assert_matches_sql
+from tests.support.sweep import Sweep
 
 STATED = [name for name in defined_results() if name in QUERIES]
 UNSTATED = [name for name in QUERIES if name not in STATED]
 
+# Broadcasts that no size check allowed, all-pairs joins, rows through Python, global windows.
+UNSCALABLE = re.compile(
+    r"Broadcast|CartesianProduct|EvalPython|InPandas|InArrow"
+    r"|Window .*\n.*Sort .*\n.*Exchange SinglePartition"
+)
+
+
+@pytest.fixture(scope="module")
+def realistic(request, medium_dir):
+    return Sweep(request, QUERIES, medium_dir, PREFERRED_SETTINGS)
+
+
+@pytest.fixture(scope="module")
+def awkward(request, awkward_dir):
+    settings = {**AS_IF_LARGE, "spark.sql.session.timeZone": "Pacific/Auckland"}
+    return Sweep(request, QUERIES, awkward_dir, settings)
+
+
+@pytest.fixture(scope="module")
+def empty(request, empty_dir):
+    return Sweep(request, QUERIES, empty_dir)
+
 
 @pytest.mark.parametrize("name", STATED)
-def test_on_realistic_tables(spark, medium_dir, name):
-    assert assert_matches_sql(QUERIES[name](spark, medium_dir), definition(name), medium_dir) > 0
+def test_on_realistic_tables(realistic, name):
+    assert assert_matches_sql(realistic[name], definition(name), realistic.data_dir) > 0
 
 
 @pytest.mark.parametrize("name", STATED)
-def test_on_awkward_tables_with_cluster_plans(spark, configure, awkward_dir, name):
-    configure({**AS_IF_LARGE, "spark.sql.session.timeZone": "Pacific/Auckland"})
-    assert assert_matches_sql(QUERIES[name](spark, awkward_dir), definition(name), awkward_dir) > 0
+def test_on_awkward_tables_with_cluster_plans(awkward, name):
+    assert assert_matches_sql(awkward[name], definition(name), awkward.data_dir) > 0
 
 
 @pytest.mark.parametrize("name", STATED)
-def test_on_empty_tables(spark, empty_dir, name):
-    assert_matches_sql(QUERIES[name](spark, empty_dir), definition(name), empty_dir)
+def test_on_empty_tables(empty, name):
+    assert_matches_sql(empty[name], definition(name), empty.data_dir)
 
 
 @pytest.mark.parametrize("name", UNSTATED)
-def test_other_queries_cope_with_awkward_and_empty_tables(spark, awkward_dir, empty_dir, name):
-    filled, empty = QUERIES[name](spark, awkward_dir), QUERIES[name](spark, empty_dir)
-    assert filled.dtypes == empty.dtypes
-    assert len(filled.collect()) > 1 >= len(empty.collect())
+def test_other_queries_cope_with_awkward_and_empty_tables(awkward, empty, name):
+    assert awkward[name].dtypes == empty[name].dtypes
+    assert len(awkward[name].rows) > 1 >= len(empty[name].rows)
+
+
+@pytest.mark.parametrize("name", QUERIES)
+def test_no_step_has_a_plan_that_fails_at_scale(spark, event_log, awkward, name):
+    if awkward.group(name) not in event_log.plans:
+        event_log.catch_up(spark)
+    plans = event_log.plans[awkward.group(name)]
+    assert plans
+    assert not UNSCALABLE.findall("\n".join(plans))
