@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from recoup.operators import Keys, key_list
-from recoup.operators.skew import crowded_keys
+from recoup.operators.skew import crowded_keys, split_crowded
 
 
 def rollup_with_total(rows: DataFrame, keys: Keys, measures: Mapping[str, Column]) -> DataFrame:
@@ -41,15 +41,30 @@ def ordered_distinct_list(
 ) -> DataFrame:
     """Per key, join the distinct non-null values, each at the place of its least ``order``.
 
-    The list is null when all values are. If any key is crowded, repeats are first reduced in a
-    grouping spread over key and value, so that no task gets more of it than ends up in its list.
-    The columns in ``greatest_of`` come along as their maximum per key.
+    The list is null when all values are. The columns in ``greatest_of`` come along as their
+    maximum per key. A crowded key's values are made distinct, sorted and joined into pieces by
+    many tasks, so that its own task only has to put the pieces together.
     """
     keys = key_list(keys)
     maxima = [F.max(column).alias(column) for column in greatest_of]
-    if crowded_keys(rows, keys) is not None:
-        rows = rows.groupBy(*keys, value).agg(F.min(order).alias(order), *maxima)
+    place = F.min(order).alias(order)
     present = F.when(F.col(value).isNotNull(), F.struct(order, value))
-    in_order = F.array_distinct(F.sort_array(F.collect_list(present))[value])
-    listed = F.when(F.count(value) > 0, F.array_join(in_order, separator))
-    return rows.groupBy(*keys).agg(listed.alias(name), *maxima)
+    in_order = F.sort_array(F.collect_list(present))[value]
+
+    def joined(values: Column) -> Column:
+        return F.when(F.count(value) > 0, F.array_join(values, separator))
+
+    crowded = crowded_keys(rows, keys)
+    short, long = (rows, None) if crowded is None else split_crowded(rows, crowded)
+    lists = short.groupBy(*keys).agg(joined(F.array_distinct(in_order)).alias(name), *maxima)
+    if long is None:
+        return lists
+    pieces = (
+        long.groupBy(*keys, value)
+        .agg(place, *maxima)
+        .repartitionByRange(*keys, order)
+        .withColumn("_piece", F.spark_partition_id())
+        .groupBy(*keys, "_piece")
+        .agg(joined(in_order).alias(value), place, *maxima)
+    )
+    return lists.union(pieces.groupBy(*keys).agg(joined(in_order).alias(name), *maxima))

@@ -16,6 +16,7 @@ from recoup.plans.drawback.tariffs import (
     styled_lines,
     substitute_lines,
 )
+from recoup.runtime.parallel import concurrently
 from recoup.runtime.scratch import materialize
 from recoup.sources.catalog import Sources
 from recoup.sources.schemas import CLAIM
@@ -52,14 +53,19 @@ def match_claims(exports: DataFrame, sources: Sources) -> DataFrame:
     lines = allowed_lines(sources)
     named = exports.withColumnsRenamed(_EXPORT_NAMES)
     claimed = named.select(*[name for name in CLAIM.names if name in named.columns], "masterfponum")
-    newest = _import_side(newest_lines(lines), *_DIRECT_KEY)
-    paired = materialize(attach(claimed, newest, _DIRECT_KEY))
 
+    def pair_directly() -> DataFrame:
+        newest = _import_side(newest_lines(lines), *_DIRECT_KEY)
+        return materialize(attach(claimed, newest, _DIRECT_KEY))
+
+    def list_substitutes() -> DataFrame:
+        return materialize(_import_side(substitute_lines(lines), "stylecode"))
+
+    paired, substitutes = concurrently(sources.spark, pair_directly, list_substitutes)
     # An allowed line always has a tariff code.
     direct = paired.where(F.col("hs_code").isNotNull())
     unpaired = paired.where(F.col("hs_code").isNull()).drop(*_IMPORT_COLUMNS)
     unclaimed = drop_members(unpaired, direct, ["pull_date", "serialnumber"])
-    substitutes = _import_side(substitute_lines(lines), "stylecode")
     by_style = attach(unclaimed, substitutes, "stylecode", "inner")
     return _as_claims(direct, substituted=0).union(_as_claims(by_style, substituted=1).distinct())
 

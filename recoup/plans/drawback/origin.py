@@ -20,15 +20,14 @@ _ORDER_KEY = ("order_key", "product_key", "for_mexico")
 
 
 def received_units(inventory_items: DataFrame, since: date = FIRST_RECEIPT) -> DataFrame:
-    """The single units booked in from ``since`` on, with the keys that lead to their order."""
+    """The single units booked in from ``since`` on, with their bare ``serial``."""
     booked = inventory_items.where((F.col("receivedate") >= since) & (F.col("qtyreceived") == 1))
     return booked.select(
         stock_serial("serialnumber").alias("serial"),
         F.col("cost").alias("unit_cost"),
         "ponum",
+        "product",
         "receivedate",
-        code_key("ponum").alias("order_key"),
-        code_key("product").alias("product_key"),
         F.col("ismexicoserial").eqNullSafe(1).alias("for_mexico"),
     )
 
@@ -43,7 +42,7 @@ def with_factory_orders(
     units: DataFrame, po_lines: DataFrame, *, keep_untraced: bool = True
 ) -> DataFrame:
     """Give received ``units`` a row for each ``fponum``, ``masterfponum`` and ``stylecode``."""
-    orders = _factory_orders(po_lines)
+    units, orders = _with_order_key(units), _factory_orders(po_lines)
     if keep_untraced:
         return left_join_many(units, orders, _ORDER_KEY, distinct=True)
     return join_many(units, orders.distinct(), _ORDER_KEY)
@@ -59,8 +58,12 @@ def serial_origins(inventory_items: DataFrame, po_lines: DataFrame) -> DataFrame
 
 def stocked_styles(inventory_items: DataFrame, po_lines: DataFrame) -> DataFrame:
     """The distinct ``stylecode`` values of received serials, found without listing the serials."""
-    stocked = keep_members(_factory_orders(po_lines), received_units(inventory_items), _ORDER_KEY)
-    return stocked.select("stylecode").distinct()
+    units = _with_order_key(received_units(inventory_items))
+    return keep_members(_factory_orders(po_lines), units, _ORDER_KEY).select("stylecode").distinct()
+
+
+def _with_order_key(units: DataFrame) -> DataFrame:
+    return units.withColumns({"order_key": code_key("ponum"), "product_key": code_key("product")})
 
 
 def _factory_orders(po_lines: DataFrame) -> DataFrame:

@@ -1,7 +1,8 @@
 """The comma-separated format exchanged with the customs broker.
 
-Files are UTF-8 with a header. Text is quoted where needed, with inner quotes doubled. An empty
-field is null and a quoted empty field is the empty text. Nothing is trimmed.
+Files are UTF-8 with a header, and lines end in a line feed. Text is quoted where needed, with
+inner quotes doubled. An empty field is null and a quoted empty field is the empty text. Nothing
+is trimmed.
 """
 
 from __future__ import annotations

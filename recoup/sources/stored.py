@@ -12,8 +12,8 @@ from __future__ import annotations
 import uuid
 from collections import Counter
 from collections.abc import Iterable, Mapping, Sequence
-from dataclasses import dataclass, field
 from datetime import date
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -41,19 +41,21 @@ def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.range(0).select(*blanks).limit(0)
 
 
-@dataclass(frozen=True)
-class _Manifest:
+class _Manifest(NamedTuple):
     """One state of a table. Number 0 is the state before it exists."""
 
     number: int
-    schema: dict = field(default_factory=dict)
+    schema: Mapping = {}
+    keys: Sequence[str] = ()
     folders: Sequence[str] = ()
-    marks: Marks = field(default_factory=dict)
+    marks: Marks = {}
 
 
 class StoredTable:
     """A table that can be rebuilt, appended to, or have slices of one date column replaced."""
 
+    keys: Sequence[str] = ()
+
     def __init__(
         self,
         spark: SparkSession,
@@ -76,8 +78,7 @@ class StoredTable:
 
     def read(self) -> DataFrame:
         """The table as it is now; later changes don't affect the DataFrame."""
-        manifest = self._manifest()
-        return self._visible(self._scan(manifest, manifest.folders), manifest.folders)
+        return self._read(self._manifest())
 
     def create(self, schema: StructType) -> None:
         """Make the table, without rows, unless it exists."""
@@ -116,30 +117,33 @@ class StoredTable:
             if name not in live and name < _next_version(manifest)
         ]
 
-    def _visible(self, scanned: DataFrame, folders: Sequence[str]) -> DataFrame:
-        """What readers see of the rows scanned from ``folders``."""
-        return scanned.drop(_VERSION)
-
     def _manifest(self) -> _Manifest:
         number, entry = self._manifests.latest()
         return _Manifest(number, **entry)
 
-    def _scan(self, manifest: _Manifest, folders: Sequence[str]) -> DataFrame:
+    def _read(self, manifest: _Manifest, wanted: DataFrame | None = None) -> DataFrame:
         if not manifest.number:
             raise FileNotFoundError(f"no table is stored at {self.path}")
-        schema = extended(StructType.fromJson(manifest.schema), **{_VERSION: TEXT})
-        if not folders:
+        schema = StructType.fromJson(manifest.schema)
+        if not manifest.folders:
             return no_rows(self.spark, schema)
-        reader = self.spark.read.schema(schema).option("basePath", self.path)
-        return reader.parquet(*[f"{self.path}/{folder}" for folder in folders]).to(schema)
+        rows = (
+            self.spark.read.schema(extended(schema, **{_VERSION: TEXT}))
+            .option("basePath", self.path)
+            .parquet(*[f"{self.path}/{folder}" for folder in manifest.folders])
+        )
+        if wanted is not None:
+            rows = keep_members(rows, wanted, manifest.keys)
+        if manifest.keys and len(manifest.folders) > 1:
+            rows = greatest_per_key(rows, manifest.keys, [_VERSION])
+        return rows.to(schema)
 
     def _gather_scattered_slices(self) -> None:
         manifest = self._manifest()
         spread = Counter(map(_slice_of, manifest.folders))
         kept = [name for name in manifest.folders if spread[_slice_of(name)] < self.max_folders]
         if scattered := sorted(set(manifest.folders) - set(kept)):
-            rows = self._visible(self._scan(manifest, scattered), scattered)
-            self._add(manifest, kept, rows, None)
+            self._add(manifest, kept, self._read(manifest._replace(folders=scattered)), None)
 
     def _add(
         self, manifest: _Manifest, kept: Sequence[str], rows: DataFrame, marks: Marks | None
@@ -161,6 +165,7 @@ class StoredTable:
     ) -> None:
         entry = {
             "schema": schema.toNullable().jsonValue(),
+            "keys": self.keys or previous.keys,
             "folders": folders,
             "marks": {**previous.marks, **(marks or {})},
         }
@@ -186,13 +191,7 @@ class KeyedTable(StoredTable):
 
     def look_up(self, wanted: DataFrame) -> DataFrame:
         """The current rows of the non-null keys that occur in ``wanted``."""
-        manifest = self._manifest()
-        found = keep_members(self._scan(manifest, manifest.folders), wanted, self.keys)
-        return self._visible(found, manifest.folders)
-
-    def _visible(self, scanned: DataFrame, folders: Sequence[str]) -> DataFrame:
-        newest = greatest_per_key(scanned, self.keys, [_VERSION]) if len(folders) > 1 else scanned
-        return newest.select(*[name for name in scanned.columns if name != _VERSION])
+        return self._read(self._manifest(), wanted)
 
 
 class Warehouse:

@@ -95,5 +95,6 @@ def test_the_last_upsert_of_a_key_wins_also_across_gatherings(spark, tmp_path, r
     table = KeyedTable(spark, str(tmp_path), ["day"], max_folders=2)
     for changed in ([(MAY, 9), (JUNE, 9), (None, 9)], [(MAY, 5), (None, 5)], [(MAY, 1)], []):
         table.upsert(rows(*changed))
-    assert by_key(table.read(), "day", "n") == {MAY: 1, JUNE: 9, None: 5}
+    for reader in (table, StoredTable(spark, table.path)):
+        assert by_key(reader.read(), "day", "n") == {MAY: 1, JUNE: 9, None: 5}
     assert by_key(table.look_up(rows((MAY, 0), (MAY, 0))), "day", "n") == {MAY: 1}
