@@ -49,8 +49,8 @@ def entry_balances(sources: Sources, filed: DataFrame) -> DataFrame:
 
     Substitution puts all of a style's unmatched exports on its first entry, which can overdraw
     it. Import lines state no quantity, so ``imported_units`` counts the serials received under
-    the entry's factory orders. An order split over entries counts in full for each, which makes
-    ``excess`` a lower bound.
+    the entry's factory orders: 0 if the entry doesn't list the style, and null, as is ``excess``,
+    if one of its orders can't be traced. An order split over entries counts in full for each.
     """
     stock = received_units(sources["inventory_items"])
     received = (
@@ -62,12 +62,14 @@ def entry_balances(sources: Sources, filed: DataFrame) -> DataFrame:
     imported = (
         attach(lines.select("entry_no", *_STYLE_ON_ORDER).distinct(), received, _STYLE_ON_ORDER)
         .groupBy(*_STYLE_ON_ENTRY)
-        .agg(F.sum("units").alias("imported_units"))
+        .agg(F.sum("units").alias("units"), F.bool_or(F.isnull("units")).alias("untraced"))
     )
     claimed = filed.groupBy(*_STYLE_ON_ENTRY).agg(
         F.count("*").alias("claims"),
         F.count_if(F.col("substituted") == 1).alias("substituted_claims"),
     )
-    balances = claimed.join(imported, _STYLE_ON_ENTRY, "left").fillna({"imported_units": 0})
-    excess = F.greatest(F.col("claims") - F.col("imported_units"), F.lit(0))
-    return balances.withColumn("excess", excess)
+    units = F.when(F.col("untraced"), None).otherwise(F.coalesce("units", F.lit(0)))
+    excess = F.greatest("claims", units) - units
+    return claimed.join(imported, _STYLE_ON_ENTRY, "left").select(
+        *claimed.columns, units.alias("imported_units"), excess.alias("excess")
+    )

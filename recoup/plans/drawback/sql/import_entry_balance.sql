@@ -1,8 +1,10 @@
 -- Filed claims per entry and style, against the serials received under that entry's orders.
 WITH imported AS (
-    SELECT DISTINCT line.entry_no, origin.stylecode, origin.masterfponum, origin.serialnumber
+    SELECT DISTINCT
+        line.entry_no, replace(line.stylecode, ' ', '') AS stylecode, origin.masterfponum,
+        origin.serialnumber, origin.masterfponum IS NULL AS untraced
     FROM import_lines AS line
-    JOIN ${serial_origin} AS origin
+    LEFT JOIN ${serial_origin} AS origin
         ON origin.masterfponum = line.po_numbers
         AND origin.stylecode = replace(line.stylecode, ' ', '')
 ),
@@ -14,8 +16,8 @@ claimed AS (
     GROUP BY ALL
 ),
 balances AS (
-    SELECT claimed.*, count(imported.serialnumber) AS imported_units
+    SELECT claimed.*, if(bool_or(untraced), NULL, count(imported.serialnumber)) AS imported_units
     FROM claimed LEFT JOIN imported USING (entry_no, stylecode)
     GROUP BY ALL
 )
-SELECT *, greatest(claims - imported_units, 0) AS excess FROM balances
+SELECT *, if(claims < imported_units, 0, claims - imported_units) AS excess FROM balances

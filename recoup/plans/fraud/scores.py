@@ -7,10 +7,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from recoup.functions.amounts import money_total, share
-from recoup.operators.ordering import running_totals
+from recoup.operators.ordering import number_lines, running_totals
 from recoup.plans.fraud.outcomes import orders_with_fraud
 from recoup.plans.orders.facts import order_scores
-from recoup.runtime.scratch import materialize
 from recoup.sources.catalog import Sources
 from recoup.sources.schemas import MONEY_TOTAL
 
@@ -58,16 +57,18 @@ def threshold_sweep(orders: DataFrame) -> DataFrame:
 def isotonic_calibration(orders: DataFrame) -> DataFrame:
     """Per score: ``calibrated``, the never-falling least-squares estimate of the fraud rate.
 
-    Orders are reduced to one weighted point per score. Spark ML pools each range of scores in
-    its own task and merges only the pooled steps, of which 0/1 outcomes on n orders can form no
-    more than about n^(2/3).
+    Orders are reduced to one weighted point per score, placed by its rank, which is all that
+    matters and is finite whatever the score. Spark ML pools each range of points in its own task
+    and merges only the pooled steps, of which 0/1 outcomes on n orders form at most about n^(2/3).
     """
-    scores = materialize(_per_score(orders).select("pfraud", "orders", "fraud_orders"))
-    points = scores.withColumn("fraud_rate", share("fraud_orders", "orders"))
+    scores = _per_score(orders).select("pfraud", "orders", "fraud_orders")
+    points = number_lines(scores, ["pfraud"], "rank").withColumns(
+        {"rank": F.col("rank").cast("double"), "fraud_rate": share("fraud_orders", "orders")}
+    )
     steps = IsotonicRegression(
-        featuresCol="pfraud", labelCol="fraud_rate", weightCol="orders", predictionCol="calibrated"
+        featuresCol="rank", labelCol="fraud_rate", weightCol="orders", predictionCol="calibrated"
     ).fit(points)
-    return steps.transform(scores)
+    return steps.transform(points).select(*scores.columns, "calibrated")
 
 
 def _per_score(orders: DataFrame) -> DataFrame:

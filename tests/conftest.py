@@ -26,6 +26,8 @@ SETTINGS = {
     "spark.shuffle.sort.bypassMergeThreshold": "1",
     # Skew is found by bytes, and a few thousand copies of a row would compress to almost none.
     "spark.shuffle.compress": "false",
+    # Executors are lost far more often in the tests than Spark expects of a cluster.
+    "spark.stage.maxConsecutiveAttempts": "1000",
 }
 
 

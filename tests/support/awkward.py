@@ -179,7 +179,7 @@ class _Draw:
     def order_log(self) -> list[dict]:
         # Half-day steps over the night in which Los Angeles leaves daylight saving time.
         times = [datetime(2023, 11, 4, 7, 30) + timedelta(hours=12 * step) for step in range(6)]
-        scores = (0.0, 0.05, 0.15, 0.2, 0.31, 0.5, 1.0, 1.5, -0.2, float("nan"))
+        scores = (0.0, 0.05, 0.15, 0.2, 0.31, 0.5, 1.0, 1.5, -0.2, float("inf"), float("nan"))
         rows = [
             {
                 "log_id": number,

@@ -42,6 +42,7 @@ class EventLog:
         self._folder = folder
         self._read_up_to = 0
         self._groups: dict[int, str | None] = {}
+        self.failed_fetches = 0
         self.plans: dict[str, list[str]] = defaultdict(list)
         self.shuffled_rows: dict[str, dict[int, list[int]]] = defaultdict(lambda: defaultdict(list))
 
@@ -79,6 +80,8 @@ class EventLog:
         elif event["Event"] == "SparkListenerJobStart":
             group = event["Properties"].get("spark.jobGroup.id")
             self._groups.update(dict.fromkeys(event["Stage IDs"], group))
+        elif event.get("Task End Reason", {}).get("Reason") == "FetchFailed":
+            self.failed_fetches += 1
         elif event["Event"] == "SparkListenerTaskEnd" and "Task Metrics" in event:
             rows = event["Task Metrics"]["Shuffle Read Metrics"]["Total Records Read"]
             self.shuffled_rows[self._groups[event["Stage ID"]]][event["Stage ID"]].append(rows)

@@ -1,13 +1,15 @@
-"""Stop a job at a chosen moment, as a lost machine would."""
+"""Get in a job's way as a lost machine would."""
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from contextlib import contextmanager
 from itertools import count
+from threading import Event, Thread
 from unittest.mock import patch
 
 import pytest
+from pyspark.sql import SparkSession
 
 from recoup.runtime.files import Folder
 
@@ -28,3 +30,24 @@ def stopped_before_change(table: str, skip: int = 0) -> Iterator[None]:
     with patch.object(Folder, "publish_text", publish_or_stop):
         with pytest.raises(Exception, match="stopped by the test"):
             yield
+
+
+@contextmanager
+def losing_executors(spark: SparkSession, seconds_apart: float, times: int) -> Iterator[None]:
+    """Have Spark lose all shuffle files again and again while the block runs."""
+    environment = spark.sparkContext._jsc.sc().env()
+    finished = Event()
+
+    def lose() -> None:
+        for _ in range(times):
+            if finished.wait(seconds_apart):
+                return
+            environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+
+    saboteur = Thread(target=lose)
+    saboteur.start()
+    try:
+        yield
+    finally:
+        finished.set()
+        saboteur.join()
