@@ -28,23 +28,25 @@ def join_many(rows: DataFrame, partners: DataFrame, on: Keys) -> DataFrame:
 
 
 def left_join_many(
-    rows: DataFrame, partners: DataFrame, on: Keys, *, distinct: bool = False
+    rows: DataFrame, partners: DataFrame, on: Keys, *, keep_copies: bool = True
 ) -> DataFrame:
     """Left join in which a row may have any number of partners.
 
     Spark can split only the preserved side of an outer join. Keys crowded with partners are
-    known to match, so they go through an inner join, where it splits both. With ``distinct``,
-    identical partners count once.
+    known to match, so they go through an inner join, where it splits both. Without
+    ``keep_copies``, identical rows are dropped where they would multiply; others may remain.
     """
+
+    def thinned(side: DataFrame) -> DataFrame:
+        return side if keep_copies else side.distinct()
+
     crowded = crowded_keys(partners, on, skip_nulls=True)
-    if distinct:
-        partners = partners.distinct()
     if crowded is None:
-        return attach(rows, partners, on)
+        return attach(rows, thinned(partners), on)
     ordinary_rows, crowded_rows = split_crowded(materialize(rows), crowded)
-    ordinary_partners, crowded_partners = split_crowded(partners, crowded)
+    ordinary_partners, crowded_partners = split_crowded(thinned(partners), crowded)
     return attach(ordinary_rows, ordinary_partners, on).unionByName(
-        join_many(crowded_rows, crowded_partners, on)
+        join_many(thinned(crowded_rows), crowded_partners, on)
     )
 
 

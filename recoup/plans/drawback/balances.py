@@ -54,7 +54,7 @@ def entry_balances(sources: Sources, filed: DataFrame) -> DataFrame:
     """
     stock = received_units(sources["inventory_items"])
     received = (
-        with_factory_orders(stock, sources["po_lines"], keep_untraced=False)
+        with_factory_orders(stock, sources["po_lines"])
         .groupBy(*_STYLE_ON_ORDER)
         .agg(F.count_distinct("serial").alias("units"))
     )

@@ -27,7 +27,8 @@ class ClaimBook:
     def open(self) -> None:
         """Store the history, unless the book is stored already. Every change begins with this."""
         if not self._table.exists():
-            self._table.replace(self._as_stored(self._history))
+            # Without the rebalance, every task would write a small file to every slice.
+            self._table.replace(self._as_stored(self._history).hint("rebalance", self.slice_by))
 
     def _rows(self) -> DataFrame:
         return self._table.read() if self._table.exists() else self._as_stored(self._history)

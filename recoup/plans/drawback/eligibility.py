@@ -41,8 +41,8 @@ def find_eligible_exports(
     """Own-brand units whose latest shipment left the country in ``window``, once per origin.
 
     A unit whose first shipment was not known to be abroad must have gone abroad within
-    ``max_days`` of its receipt. Without ``keep_untraced``, units that lead to no purchase line
-    are left out; they have no style and so can never be claimed.
+    ``max_days`` of its receipt. Without ``keep_untraced``, units that were never booked in are
+    left out; they have no style and so can never be claimed.
     """
     sources.require(*EXPORT_TABLES)
     units = outlined_outside(dispatched_units(sources["shipped_units"]), window)
@@ -64,10 +64,8 @@ def qualify(
     """Keep the eligible rows of a serial history and add their price and origins."""
     exported = history.where(reduce(and_, _shipment_tests(in_window).values()))
     join = left_join_many if keep_untraced else join_many
-    stocked = join(exported, received_units(sources["inventory_items"]), "serial")
-    traced = with_factory_orders(
-        stocked.where(_left_in_time(max_days)), sources["po_lines"], keep_untraced=keep_untraced
-    )
+    stocked = join(exported, received_units(sources["inventory_items"]).drop("unit_cost"), "serial")
+    traced = with_factory_orders(stocked.where(_left_in_time(max_days)), sources["po_lines"])
     kept = [name for name in history.columns if name != "serial"]
     return traced.select(*kept, F.col("ssales").alias("exportprice"), *ORIGIN_COLUMNS).distinct()
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from recoup.functions.goods import is_mexican_order, purchase_style, stock_serial, style_key
 from recoup.functions.text import code_key
-from recoup.operators.joins import join_many, keep_members, left_join_many
+from recoup.operators.joins import keep_members, left_join_many
 
 # Older stock can't be tied to an import entry.
 FIRST_RECEIPT = date(2014, 5, 1)
@@ -38,14 +38,13 @@ def latest_receipts(inventory_items: DataFrame) -> DataFrame:
     return units.groupBy("serial").agg(F.max("receivedate").alias("receivedate"))
 
 
-def with_factory_orders(
-    units: DataFrame, po_lines: DataFrame, *, keep_untraced: bool = True
-) -> DataFrame:
-    """Give received ``units`` a row for each ``fponum``, ``masterfponum`` and ``stylecode``."""
-    units, orders = _with_order_key(units), _factory_orders(po_lines)
-    if keep_untraced:
-        return left_join_many(units, orders, _ORDER_KEY, distinct=True)
-    return join_many(units, orders.distinct(), _ORDER_KEY)
+def with_factory_orders(units: DataFrame, po_lines: DataFrame) -> DataFrame:
+    """Give received ``units`` a row for each ``fponum``, ``masterfponum`` and ``stylecode``.
+
+    Copies of a unit may or may not be kept.
+    """
+    orders = _factory_orders(po_lines)
+    return left_join_many(_with_order_key(units), orders, _ORDER_KEY, keep_copies=False)
 
 
 def serial_origins(inventory_items: DataFrame, po_lines: DataFrame) -> DataFrame:

@@ -2,15 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection
-from datetime import date, timedelta
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from recoup.functions.dates import quarter_start
-from recoup.periods import Period
 from recoup.sources.schemas import DATE, extended
 from recoup.sources.stored import Warehouse
 from recoup.streaming.job import batch_mark, holds_batch
@@ -18,12 +14,6 @@ from recoup.streaming.job import batch_mark, holds_batch
 _SLICE = "quarter"
 
 
-def days_of(rows: DataFrame, day: Column, margin: int = 0) -> set[date]:
-    """The days that occur in ``rows``, and ``margin`` days to each side; a calendar-sized set."""
-    found = [row[0] for row in rows.select(day).distinct().collect()]
-    return {day + timedelta(days=shift) for day in found for shift in range(-margin, margin + 1)}
-
-
 class DatedLog:
     """A stream's memory of what it has seen, stored by the quarter of the column ``day``.
 
@@ -36,13 +26,21 @@ class DatedLog:
         self._table = warehouse.table(name, slice_by=_SLICE)
         self._table.create(extended(schema, **{_SLICE: DATE}))
 
-    def read(self, days: Collection[date] | None = None) -> DataFrame:
-        """All rows, or those of ``days``."""
-        rows = self._table.read()
-        if days is not None:
-            quarters = {Period.quarter_of(day).start for day in days}
-            rows = rows.where(_one_of(_SLICE, quarters) & _one_of(self._day, days))
-        return rows.drop(_SLICE)
+    def read(self) -> DataFrame:
+        return self._table.read().drop(_SLICE)
+
+    def around(self, batch: DataFrame, margin: int = 0) -> DataFrame:
+        """The rows dated at most ``margin`` days from any day of the batch, none of them null.
+
+        The days, which the calendar bounds, are fetched so that they can prune the scan.
+        """
+        day = F.col(self._day)
+        near = F.explode(F.array(*[F.date_add(day, shift) for shift in range(-margin, margin + 1)]))
+        days = batch.select(near.alias(self._day)).distinct()
+        found = days.select(F.unix_date(day), F.unix_date(quarter_start(day))).collect()
+        on_those_days = _one_of(self._day, {number for number, _ in found})
+        in_their_slices = _one_of(_SLICE, {number for _, number in found})
+        return self._table.read().where(in_their_slices & on_those_days).drop(_SLICE)
 
     def holds(self, batch_id: int) -> bool:
         return holds_batch(self._table, batch_id)
@@ -51,7 +49,7 @@ class DatedLog:
         self._table.append(rows.withColumn(_SLICE, quarter_start(self._day)), batch_mark(batch_id))
 
 
-def _one_of(column: str, days: Collection[date]) -> Column:
+def _one_of(column: str, day_numbers: set[int]) -> Column:
     """``isin``, in one call to the JVM instead of one per day."""
-    listed = ", ".join(f"DATE '{day}'" for day in sorted(days))
-    return F.expr(f"{column} IN ({listed})") if days else F.lit(False)
+    listed = ", ".join(f"date_from_unix_date({number})" for number in sorted(day_numbers))
+    return F.expr(f"{column} IN ({listed})") if listed else F.lit(False)

@@ -14,7 +14,7 @@ from recoup.plans.orders.outcomes import decided_orders, is_shipped
 from recoup.runtime.scratch import materialized
 from recoup.sources.schemas import BIGINT, DATE, DOUBLE, TEXT, TIMESTAMP, record
 from recoup.sources.stored import Warehouse
-from recoup.streaming.dated_log import DatedLog, days_of
+from recoup.streaming.dated_log import DatedLog
 from recoup.streaming.job import AggregateJob, StreamJob, batch_mark, holds_batch
 
 # An edit is suspicious up to this long after a score of at least this.
@@ -88,7 +88,7 @@ class AddressChangeAlerts(StreamJob):
     def store(self, batch: DataFrame, batch_id: int) -> None:
         if self._events.holds(batch_id):
             return
-        known = self._events.read(days_of(batch, F.col("day"), margin=ALERT_DELAY.days))
+        known = self._events.around(batch, margin=ALERT_DELAY.days)
         with materialized(batch.distinct().join(known, "log_id", "left_anti")) as fresh:
             # Alerts go first: until the events are stored, a repeat finds the same ones.
             if not holds_batch(self._alerts, batch_id):

@@ -12,7 +12,7 @@ from recoup.plans.drawback.history import dispatched_units
 from recoup.sources.catalog import Sources
 from recoup.sources.schemas import BIGINT, DATE, MONEY, TEXT, record
 from recoup.sources.stored import Warehouse
-from recoup.streaming.dated_log import DatedLog, days_of
+from recoup.streaming.dated_log import DatedLog
 from recoup.streaming.job import AggregateJob, StreamJob
 
 EXPORT = record(
@@ -58,8 +58,7 @@ class ExportFeed(StreamJob):
             return
         exports = attach(batch, self._destinations, "shippingcountry", "inner")
         exports = keep_members(exports, self._own_brands, "productcode").select(*EXPORT.names)
-        known = self._exports.read(days_of(batch, F.col("exportdate")))
-        self._exports.append(exports.distinct().subtract(known), batch_id)
+        self._exports.append(exports.distinct().subtract(self._exports.around(batch)), batch_id)
 
     def result(self) -> DataFrame:
         return self._exports.read()

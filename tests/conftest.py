@@ -37,8 +37,9 @@ def event_log(tmp_path_factory: pytest.TempPathFactory) -> EventLog:
 
 
 @pytest.fixture(scope="session")
-def spark(event_log: EventLog) -> SparkSession:
-    session = build_session("recoup-tests", "local[*]", SETTINGS | event_log.settings())
+def spark(event_log: EventLog, tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
+    catalog = {"spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog"))}
+    session = build_session("recoup-tests", "local[*]", SETTINGS | catalog | event_log.settings())
     session.sparkContext.setLogLevel("ERROR")
     return session
 

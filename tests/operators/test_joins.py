@@ -32,15 +32,19 @@ def hot_rows(spark, configure):
     return spark.range(0, 9000, 1, 12).select(key.alias("k"), "id")
 
 
-@pytest.mark.parametrize("distinct", [False, True])
-def test_left_join_keeps_every_pair_and_every_lonely_row(either_plan, sides, distinct):
-    partners = set(RIGHT) if distinct else RIGHT
+def test_left_join_keeps_every_pair_and_every_lonely_row(either_plan, sides):
     expected = Counter(
         (key, a, b)
         for key, a in LEFT
-        for b in [b for other, b in partners if key is not None and key == other] or [None]
+        for b in [b for other, b in RIGHT if key is not None and key == other] or [None]
     )
-    assert bag(joins.left_join_many(*sides, "k", distinct=distinct)) == expected
+    assert bag(joins.left_join_many(*sides, "k")) == expected
+    assert bag(joins.left_join_many(*sides, "k", keep_copies=False)).keys() == expected.keys()
+
+
+def test_copies_need_not_multiply_with_a_crowd_of_partners(hot_rows):
+    joined = joins.left_join_many(hot_rows.select("k"), hot_rows, "k", keep_copies=False)
+    assert joined.count() == hot_rows.count()
 
 
 def test_membership_neither_multiplies_rows_nor_matches_null(either_plan, sides):

@@ -139,6 +139,17 @@ def test_address_change_alerts(warehouse, stream):
     assert_same_rows(found, list(expected))
 
 
+def test_an_edit_may_arrive_before_its_score_on_the_last_day_there_is(spark, warehouse, tmp_path):
+    inbox = tmp_path / "inbox"
+    edit = {"log_id": 1, "feed": "field", "fieldname": "shipping.name"}
+    score = {"log_id": 2, "feed": "score_old", "pfraud": 0.2}
+    for entry in (edit, score):
+        logged = {**entry, "objectid": 7, "logged_at": datetime.max}
+        write_rows(inbox / f"{entry['log_id']}.parquet", "order_log", [logged])
+        alerts = AddressChangeAlerts(warehouse).run(arriving_rows(spark, str(inbox), "order_log"))
+    assert bag(alerts, "score_id", "change_id") == Counter([(2, 1)])
+
+
 def test_status_totals(warehouse, stream):
     tables = ("chargeback_status_totals", "chargeback_status_notices")
     notices, found = stream(lambda: StatusTotals(warehouse), *tables)
