@@ -25,6 +25,9 @@ JOBS = {
     "merge-chargebacks": jobs.merge_chargebacks,
     "take-in-imports": jobs.take_in_imports,
     "stream": jobs.stream,
+    "score-orders": jobs.score_orders,
+    "classify-notices": jobs.classify_notices,
+    "suggest-tariffs": jobs.suggest_tariffs,
 }
 
 # How the text of an option is read, by the type of its parameter, and what that text looks like.

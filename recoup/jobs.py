@@ -1,4 +1,4 @@
-"""What a scheduler runs: each job takes folders, updates a warehouse and returns a summary.
+"""What a scheduler runs: each job takes folders, works with a warehouse and returns rows.
 
 Dates default to today at head office. Every job may simply be started again after a stop.
 """
@@ -23,8 +23,12 @@ from recoup.plans.drawback.parameters import (
     Pull,
 )
 from recoup.plans.drawback.runs import backfill, run_quarter
+from recoup.plans.fraud import risk_model
+from recoup.plans.fraud.reasons import ReasonModel
+from recoup.plans.quality import tariff_codes
 from recoup.sources.catalog import Sources, read_table
 from recoup.sources.delimited import write_delimited
+from recoup.sources.models import load_model
 from recoup.sources.stored import Warehouse
 from recoup.streaming.chargebacks import StatusTotals
 from recoup.streaming.intake import ImportIntake, arriving_lines
@@ -126,3 +130,23 @@ def stream(
         Stream.STATUS_TOTALS: lambda: StatusTotals(tables),
     }[name]()
     return job.run(arriving_rows(spark, inbox, job.reads), every)
+
+
+def score_orders(spark: SparkSession, data_dir: str, warehouse: str) -> DataFrame:
+    """Give orders their chance of a chargeback, by the model that chargeback_risk_model saved."""
+    sources = Sources(spark, data_dir)
+    model = load_model(Warehouse(spark, warehouse), risk_model.MODEL_NAME)
+    orders = risk_model.order_features(sources["order_headers"], sources["order_log"])
+    return risk_model.with_probability(model, orders).select("transactionid", "probability")
+
+
+def classify_notices(spark: SparkSession, data_dir: str, warehouse: str) -> DataFrame:
+    """Tell which notices are about fraud, by the model that reason_family_from_text saved."""
+    notices = Sources(spark, data_dir)["chargebacks"].select("id", "reason")
+    return ReasonModel.load(Warehouse(spark, warehouse)).classify(notices)
+
+
+def suggest_tariffs(spark: SparkSession, data_dir: str, warehouse: str) -> DataFrame:
+    """Suggest a code per import description, by the model that tariff_code_suggestion saved."""
+    model = load_model(Warehouse(spark, warehouse), tariff_codes.MODEL_NAME)
+    return tariff_codes.suggest_codes(model, Sources(spark, data_dir)["import_lines"])

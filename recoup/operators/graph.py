@@ -15,6 +15,9 @@ from pyspark.sql import functions as F
 from recoup.operators.joins import attach, drop_members
 from recoup.runtime.scratch import materialize
 
+# Passes of plain search after which it pays to shorten the chains once more.
+_FIRST_PATIENCE = 6
+
 
 def connected_components(links: DataFrame) -> DataFrame:
     """One row per ``node`` that is linked to another, with one member's name as ``component``.
@@ -50,29 +53,10 @@ def nearest_sources(links: DataFrame, sources: DataFrame) -> DataFrame:
     over in logarithmically many passes, and distances spread only between the *junctions*: the
     sources and the nodes with three or more neighbours.
     """
-    arcs = _both_ways(materialize(_simple_edges(links)))
+    edges = materialize(_simple_edges(links))
+    routes = _both_ways(edges).withColumn("length", F.lit(1).cast("bigint"))
     starts = materialize(sources.toDF("node").dropna().distinct())
-    sides = arcs.groupBy("node").agg(
-        F.count("*").alias("degree"),
-        F.min("neighbour").alias("one_side"),
-        F.max("neighbour").alias("other_side"),
-    )
-    chain_nodes = materialize(drop_members(sides.where(F.col("degree") <= 2), starts, "node"))
-    walks = _walk_to_chain_ends(chain_nodes)
-
-    chains = walks.groupBy("node").agg(
-        F.min("end").alias("a"), F.max("end").alias("b"), F.sum("length").alias("length")
-    )
-    routes = _both_ways(chains.where(F.col("a") != F.col("b")), "length").unionByName(
-        arcs.withColumn("length", F.lit(1))
-    )
-    for end in ("node", "neighbour"):
-        routes = drop_members(routes, chain_nodes.select(F.col("node").alias(end)), end)
-    junctions = _spread_distances(materialize(routes.distinct()), starts)
-
-    from_ends = attach(walks, junctions.withColumnRenamed("node", "end"), "end", "inner")
-    on_chains = from_ends.groupBy("node").agg(F.min(_extended_by("length")).alias("nearest"))
-    reached = junctions.unionByName(on_chains)
+    reached = _distances(routes, starts, _FIRST_PATIENCE)
     return reached.select("node", F.col("nearest.hops").cast("int").alias("hops"), "nearest.source")
 
 
@@ -96,6 +80,34 @@ def _first_in_neighbourhood(edges: DataFrame, seed: int) -> DataFrame:
     return _both_ways(edges).groupBy("node").agg(first["name"].alias("component"))
 
 
+def _distances(routes: DataFrame, starts: DataFrame, patience: int) -> DataFrame:
+    """Each reachable ``node`` with its ``nearest`` (hops, source); a route is listed both ways.
+
+    Replacing chains by single routes also removes dead ends, which can turn junctions into new
+    chains. So if the search among the junctions runs out of ``patience``, this starts over on them.
+    """
+    way = F.struct("neighbour", "length")
+    sides = routes.groupBy("node").agg(
+        F.count("*").alias("degree"), F.min(way).alias("one_side"), F.max(way).alias("other_side")
+    )
+    chain_nodes = materialize(drop_members(sides.where(F.col("degree") <= 2), starts, "node"))
+    walks = _walk_to_chain_ends(chain_nodes)
+
+    chains = walks.groupBy("node").agg(
+        F.min("end").alias("a"), F.max("end").alias("b"), F.sum("length").alias("length")
+    )
+    routes = routes.union(_both_ways(chains.where(F.col("a") != F.col("b")), "length"))
+    for end in ("node", "neighbour"):
+        routes = drop_members(routes, chain_nodes.select(F.col("node").alias(end)), end)
+    routes = materialize(routes.groupBy("node", "neighbour").agg(F.min("length").alias("length")))
+    junctions = _spread_distances(routes, starts, patience)
+    if junctions is None:
+        junctions = materialize(_distances(routes, starts, 2 * patience))
+
+    from_ends = attach(walks, junctions.withColumnRenamed("node", "end"), "end", "inner")
+    return junctions.union(from_ends.groupBy("node").agg(F.min(_extended_by("length"))))
+
+
 def _walk_to_chain_ends(chain_nodes: DataFrame) -> DataFrame:
     """From every chain node, in each of its directions: the chain's ``end`` and its ``length``.
 
@@ -103,19 +115,14 @@ def _walk_to_chain_ends(chain_nodes: DataFrame) -> DataFrame:
     the walk that begins with that step doubles it. Walks on a closed loop never end, and are
     left out once a pass finishes no other.
     """
-    steps = chain_nodes.select(
-        "node", F.explode(F.array_distinct(F.array("one_side", "other_side"))).alias("end")
-    )
+    ways = F.array_distinct(F.array("one_side", "other_side"))
+    steps = chain_nodes.select("node", F.inline(ways).alias("end", "length"))
     through = chain_nodes.where(F.col("degree") == 2).withColumnRenamed("node", "end")
-    came_from_one_side = F.col("one_side") == F.col("node")
-    way_on = F.when(came_from_one_side, F.col("other_side")).otherwise(F.col("one_side"))
+    one, other = F.col("one_side.neighbour"), F.col("other_side.neighbour")
+    way_on = F.when(one == F.col("node"), other).otherwise(one)
     walks = materialize(
         attach(steps, through, "end").select(
-            "node",
-            F.col("end").alias("first_step"),
-            "end",
-            way_on.alias("next_step"),
-            F.lit(1).cast("bigint").alias("length"),
+            "node", F.col("end").alias("first_step"), "end", way_on.alias("next_step"), "length"
         )
     )
     unfinished = F.col("next_step").isNotNull()
@@ -130,11 +137,11 @@ def _walk_to_chain_ends(chain_nodes: DataFrame) -> DataFrame:
     return walks.where(~unfinished).select("node", "end", "length")
 
 
-def _spread_distances(routes: DataFrame, starts: DataFrame) -> DataFrame:
-    """Each reachable ``node`` with its ``nearest`` (hops, source), over routes of any length."""
+def _spread_distances(routes: DataFrame, starts: DataFrame, passes: int) -> DataFrame | None:
+    """``_distances`` by plain search, one route further per pass; None if that isn't enough."""
     at_home = F.struct(F.lit(0).cast("bigint").alias("hops"), F.col("node").alias("source"))
     known = starts.select("node", at_home.alias("nearest"), F.lit(True).alias("improved"))
-    while True:
+    for _ in range(passes):
         offers = attach(routes, known.where("improved"), "node", "inner").select(
             "neighbour", _extended_by("length"), "improved"
         )
@@ -148,6 +155,7 @@ def _spread_distances(routes: DataFrame, starts: DataFrame) -> DataFrame:
         known = materialize(best.select("node", "best.*"))
         if known.where("improved").isEmpty():
             return known.drop("improved")
+    return None
 
 
 def _extended_by(length: str) -> Column:

@@ -81,7 +81,7 @@ def chargeback_risk_model(
     """Learn from earlier orders the chance of a chargeback, and score all shipped orders."""
     orders = materialize(risk_model.labelled_orders(Sources(spark, data_dir), first_test_day))
     model = risk_model.fit_risk_model(orders.where(F.col("split") == "train"))
-    save_model(Warehouse(spark, warehouse), "chargeback_risk_model", model)
+    save_model(Warehouse(spark, warehouse), risk_model.MODEL_NAME, model)
     scored = risk_model.with_probability(model, orders)
     return scored.select("transactionid", "split", "label", "probability")
 

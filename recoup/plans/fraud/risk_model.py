@@ -17,6 +17,8 @@ from recoup.plans.orders.outcomes import is_shipped
 from recoup.runtime.scratch import materialize
 from recoup.sources.catalog import Sources
 
+MODEL_NAME = "chargeback_risk_model"
+
 # Orders from this day on are held out to test the model.
 FIRST_TEST_DAY = date(2023, 10, 1)
 

@@ -45,5 +45,5 @@ def tariff_code_suggestion(
     """Learn tariff codes from earlier descriptions, save the model, and suggest one for each."""
     lines = Sources(spark, data_dir)["import_lines"]
     model = tariff_codes.fit_tariff_model(lines, first_test_day)
-    save_model(Warehouse(spark, warehouse), "tariff_code_model", model)
+    save_model(Warehouse(spark, warehouse), tariff_codes.MODEL_NAME, model)
     return tariff_codes.suggest_codes(model, lines)

@@ -12,6 +12,8 @@ from recoup.functions.text import folded, is_blank
 from recoup.operators.text_model import fit_word_model, predict
 from recoup.runtime.scratch import materialize
 
+MODEL_NAME = "tariff_code_model"
+
 # Lines imported from this day on are held out to test the model.
 FIRST_TEST_DAY = date(2023, 7, 1)
 

@@ -77,3 +77,14 @@ def test_distances_take_few_passes_however_long_the_chains(spark, stored_tables)
     found = graph.nearest_sources(frame(spark, "a string, b string", LINKS), sources)
     assert by_key(found, "node", "hops", "source") == search(LINKS, SOURCES)
     assert stored_tables.call_count < 30
+
+
+def test_side_branches_dont_make_a_chain_cost_a_pass_per_link(spark, stored_tables):
+    teeth = [(f"comb{number}", f"tooth{number}") for number in range(0, 200, 2)]
+    detours = [("comb20", "bypass"), ("bypass", "comb30"), ("comb150", "comb152")]
+    links, sources = [*path("comb", 200), *teeth, *detours], ["tooth0", "tooth60"]
+    found = graph.nearest_sources(
+        frame(spark, "a string, b string", links), frame(spark, "s string", list(zip(sources)))
+    )
+    assert by_key(found, "node", "hops", "source") == search(links, sources)
+    assert stored_tables.call_count < 30

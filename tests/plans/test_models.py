@@ -12,18 +12,15 @@ import numpy as np
 import pytest
 from pytest import approx
 
+from recoup import jobs
 from recoup.plans.disputes.queries import acceptance_target_tuning
 from recoup.plans.disputes.targets import Economics
 from recoup.plans.fraud import queries as fraud
-from recoup.plans.fraud import risk_model
-from recoup.plans.fraud.reasons import ReasonModel
 from recoup.plans.orders.queries import fraud_scores
 from recoup.plans.quality import tariff_codes
 from recoup.plans.quality.queries import tariff_code_suggestion
-from recoup.sources.catalog import Sources
-from recoup.sources.models import load_model
 from tests.support.comparing import by_key
-from tests.support.tables import frame, read_rows
+from tests.support.tables import read_rows
 
 
 def area_under_curve(scores: list[float], labels: list[int]) -> float:
@@ -63,9 +60,7 @@ def test_the_risk_model_is_calibrated_and_ranks_as_well_as_the_score(spark, ware
     baseline = area_under_curve([scores.get(row.transactionid) or 0 for row in test], labels)
     assert area_under_curve([row.probability for row in test], labels) >= baseline - 0.02
 
-    sources = Sources(spark, large_dir)
-    features = risk_model.order_features(sources["order_headers"], sources["order_log"])
-    rescored = risk_model.with_probability(load_model(warehouse, "chargeback_risk_model"), features)
+    rescored = jobs.score_orders(spark, large_dir, warehouse.path)
     probabilities = by_key(rescored, "transactionid", "probability")
     assert all(probabilities[row.transactionid] == row.probability for row in orders)
 
@@ -118,8 +113,9 @@ def test_a_saved_reason_model_judges_new_texts_by_training_words(spark, warehous
     )
     fraud.reason_family_from_text(spark, data_dir, warehouse=warehouse.path)
     expected = {"CARD STOLEN": 1, "my wallet was stolen": 1, "very late": 0}
-    new = frame(spark, "reason string", list(zip(expected)))
-    assert by_key(ReasonModel.load(warehouse).classify(new), "reason", "predicted") == expected
+    new = data_folder(chargebacks=[{"id": n, "reason": text} for n, text in enumerate(expected)])
+    classified = jobs.classify_notices(spark, new, warehouse.path)
+    assert by_key(classified, "reason", "predicted") == expected
 
 
 def test_tariff_suggestions_are_as_good_as_naive_bayes(spark, large_dir):
@@ -145,8 +141,8 @@ def test_a_saved_tariff_model_knows_only_training_codes(spark, warehouse, data_f
     rows = [dict(zip(("description", "hs_code", "import_date"), line)) for line in lines]
     tariff_code_suggestion(spark, data_folder(import_lines=rows), warehouse=warehouse.path)
     expected = {"wool top": "TOP", f"{'filler ' * 2000}dress": "DRESS"}
-    new = frame(spark, "description string", list(zip(expected)))
-    suggestions = tariff_codes.suggest_codes(load_model(warehouse, "tariff_code_model"), new)
+    new = data_folder(import_lines=[{"description": text} for text in expected])
+    suggestions = jobs.suggest_tariffs(spark, new, warehouse.path)
     assert by_key(suggestions, "description", "suggested_hs_code") == expected
 
 
