@@ -11,9 +11,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from recoup.operators import Keys, key_list
-from recoup.operators.skew import crowded_keys, split_crowded
+from recoup.operators.skew import crowded_keys, max_group_rows, split_crowded
 from recoup.runtime.scratch import materialize
 
+# Salts are hashed to tasks, so it takes several per task to load them evenly.
+_SALTS_PER_TASK = 16
+
 
 def attach(rows: DataFrame, facts: DataFrame, on: Keys, how: str = "left") -> DataFrame:
     """Add the columns of ``facts``, which has one row or a bounded few per key, to ``rows``."""
@@ -32,9 +35,9 @@ def left_join_many(
 ) -> DataFrame:
     """Left join in which a row may have any number of partners.
 
-    Spark can split only the preserved side of an outer join. Keys crowded with partners are
-    known to match, so they go through an inner join, where it splits both. Without
-    ``keep_copies``, identical rows are dropped where they would multiply; others may remain.
+    Spark can split only the preserved side of an outer join, and it goes by bytes, of which a
+    crowd of similar partners has few. So crowded keys, which are known to match, are salted.
+    Without ``keep_copies``, identical rows are dropped where they would multiply.
     """
 
     def thinned(side: DataFrame) -> DataFrame:
@@ -46,7 +49,7 @@ def left_join_many(
     ordinary_rows, crowded_rows = split_crowded(materialize(rows), crowded)
     ordinary_partners, crowded_partners = split_crowded(thinned(partners), crowded)
     return attach(ordinary_rows, ordinary_partners, on).unionByName(
-        join_many(thinned(crowded_rows), crowded_partners, on)
+        _salted_join(thinned(crowded_rows), crowded_partners, key_list(on))
     )
 
 
@@ -82,6 +85,24 @@ def not_in(rows: DataFrame, key: str, listed: DataFrame) -> DataFrame:
     return drop_members(rows.where(F.col(key).isNotNull()), listed, key).select(*rows.columns)
 
 
+def _salted_join(rows: DataFrame, partners: DataFrame, on: list[str]) -> DataFrame:
+    """Deal the partners out over all tasks, and send each task a copy of the rows.
+
+    The deal goes by position after a local sort, so it parts identical rows and is the same when
+    a lost task is run again. A row gets no more copies than it has partners.
+    """
+    spark = rows.sparkSession
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    salts = F.lit(min(_SALTS_PER_TASK * tasks, max_group_rows(spark))).cast("bigint")
+    dealt = partners.sortWithinPartitions(*partners.columns).withColumn(
+        "_salt", F.pmod(F.xxhash64(F.monotonically_increasing_id()), salts)
+    )
+    copied = rows.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    salted = [*on, "_salt"]
+    pairs = copied.repartition(tasks, *salted).join(dealt.repartition(tasks, *salted), salted)
+    return pairs.drop("_salt")
+
+
 def _distinct_keys(rows: DataFrame, on: Keys) -> DataFrame:
     return rows.select(*key_list(on)).distinct()
 

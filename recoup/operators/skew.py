@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recoup.operators import Keys, key_list
 from recoup.runtime.scratch import materialize
 
 MAX_GROUP_ROWS_SETTING = "spark.recoup.maxGroupRows"
-DEFAULT_MAX_GROUP_ROWS = 500_000
+DEFAULT_MAX_GROUP_ROWS = 100_000
 
 # How often a key at the limit is expected in the sample. A key of twice that size is then
 # overlooked with a chance below 1e-14.
@@ -18,6 +18,10 @@ _EXPECTED_HITS = 100
 _CROWDED_KEY = "_crowded_key"
 
 
+def max_group_rows(spark: SparkSession) -> int:
+    return int(spark.conf.get(MAX_GROUP_ROWS_SETTING, str(DEFAULT_MAX_GROUP_ROWS)))
+
+
 def crowded_keys(rows: DataFrame, keys: Keys, *, skip_nulls: bool = False) -> DataFrame | None:
     """The keys with more than about ``spark.recoup.maxGroupRows`` rows, or None without any.
 
@@ -25,7 +29,7 @@ def crowded_keys(rows: DataFrame, keys: Keys, *, skip_nulls: bool = False) -> Da
     plan a key's rows take, never which rows are processed or what the result is.
     """
     keys = key_list(keys)
-    limit = int(rows.sparkSession.conf.get(MAX_GROUP_ROWS_SETTING, str(DEFAULT_MAX_GROUP_ROWS)))
+    limit = max_group_rows(rows.sparkSession)
     fraction = min(1.0, _EXPECTED_HITS / limit)
     drawn = rows.select(*keys).sample(fraction, seed=0)
     hits = (drawn.dropna() if skip_nulls else drawn).groupBy(*keys).count()

@@ -26,7 +26,7 @@ def unfiled_serials(sources: Sources, ledger: DataFrame, filed: DataFrame, pull:
     is the last day on which the serial's import entry can be drawn on, and ``obstacle`` is what
     keeps it out of the file on the day of the pull, or null if it could be filed at once.
     """
-    eligible = find_eligible_exports(sources, pull.export_window, keep_untraced=False)
+    eligible = find_eligible_exports(sources, pull.export_window)
     unfiled = drop_members(eligible, filed, "serialnumber")
     claims = match_claims(unfiled.withColumn("pull_date", F.lit(pull.pull_date)), sources)
     export = ["serialnumber", "exportdate", "destination", "trackingnumber", "exportprice"]

@@ -39,7 +39,7 @@ def pull_candidates(sources: Sources, pull: Pull, eligible: DataFrame | None = N
     """The candidate claims of one pull, from ``eligible`` exports if they are already at hand."""
     if eligible is None:
         sources.require(*CANDIDATE_TABLES)
-        eligible = find_eligible_exports(sources, pull.quarter, keep_untraced=False)
+        eligible = find_eligible_exports(sources, pull.quarter)
     exports = eligible.where(pull.quarter.contains("exportdate"))
     return match_claims(exports.withColumn("pull_date", F.lit(pull.pull_date)), sources)
 

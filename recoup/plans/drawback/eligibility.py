@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from recoup.functions.amounts import money_total
 from recoup.functions.dates import days_between, quarter_start
-from recoup.operators.joins import join_many, keep_members, left_join_many
+from recoup.operators.joins import keep_members, left_join_many
 from recoup.periods import Period
 from recoup.plans.drawback.history import (
     HISTORY_TABLES,
@@ -32,23 +32,18 @@ EXPORT_TABLES = (*HISTORY_TABLES, "inventory_items", "po_lines")
 
 
 def find_eligible_exports(
-    sources: Sources,
-    window: Period,
-    max_days: int = MAX_DAYS_TO_EXPORT,
-    *,
-    keep_untraced: bool = True,
+    sources: Sources, window: Period, max_days: int = MAX_DAYS_TO_EXPORT
 ) -> DataFrame:
     """Own-brand units whose latest shipment left the country in ``window``, once per origin.
 
     A unit whose first shipment was not known to be abroad must have gone abroad within
-    ``max_days`` of its receipt. Without ``keep_untraced``, units that were never booked in are
-    left out; they have no style and so can never be claimed.
+    ``max_days`` of its receipt.
     """
     sources.require(*EXPORT_TABLES)
     units = outlined_outside(dispatched_units(sources["shipped_units"]), window)
     concerned = keep_members(units, exported_units(sources, window), "serial")
     history = serial_history(concerned, sources)
-    return qualify(history, window.contains("exportdate"), sources, max_days, keep_untraced)
+    return qualify(history, window.contains("exportdate"), sources, max_days)
 
 
 def exported_units(sources: Sources, window: Period) -> DataFrame:
@@ -58,13 +53,11 @@ def exported_units(sources: Sources, window: Period) -> DataFrame:
     return units.join(abroad, "shippingcountry", "left_semi")
 
 
-def qualify(
-    history: DataFrame, in_window: Column, sources: Sources, max_days: int, keep_untraced: bool
-) -> DataFrame:
+def qualify(history: DataFrame, in_window: Column, sources: Sources, max_days: int) -> DataFrame:
     """Keep the eligible rows of a serial history and add their price and origins."""
     exported = history.where(reduce(and_, _shipment_tests(in_window).values()))
-    join = left_join_many if keep_untraced else join_many
-    stocked = join(exported, received_units(sources["inventory_items"]).drop("unit_cost"), "serial")
+    receipts = received_units(sources["inventory_items"]).drop("unit_cost")
+    stocked = left_join_many(exported, receipts, "serial")
     traced = with_factory_orders(stocked.where(_left_in_time(max_days)), sources["po_lines"])
     kept = [name for name in history.columns if name != "serial"]
     return traced.select(*kept, F.col("ssales").alias("exportprice"), *ORIGIN_COLUMNS).distinct()

@@ -122,5 +122,4 @@ def _replayed_candidates(sources: Sources, pulls: Sequence[Pull], max_days: int)
     units = outlined_outside(dispatched_units(sources["shipped_units"]), span)
     seen = attach(units, concerned, "serial", "inner").where(F.col("rdate") < F.col("pull_date"))
     history = serial_history(seen, sources, per=["pull_date"])
-    eligible = qualify(history, in_own_quarter, sources, max_days, keep_untraced=False)
-    return match_claims(eligible, sources)
+    return match_claims(qualify(history, in_own_quarter, sources, max_days), sources)

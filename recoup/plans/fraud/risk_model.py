@@ -38,6 +38,7 @@ def order_features(order_headers: DataFrame, order_log: DataFrame) -> DataFrame:
 
 def labelled_orders(sources: Sources, first_test_day: date = FIRST_TEST_DAY) -> DataFrame:
     """Shipped orders with their features, ``split`` and ``label``: 1 if disputed in any way."""
+    sources.require("order_headers", "chargebacks", "order_reviews", "order_log")
     reviews = sources["order_reviews"].where(is_shipped() & F.col("orderdate").isNotNull())
     split = F.when(F.min("orderdate") < first_test_day, "train").otherwise("test")
     shipped = reviews.groupBy("transactionid").agg(split.alias("split"))

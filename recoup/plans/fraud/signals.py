@@ -21,6 +21,7 @@ SIGNALS = ("address_changed", "billingshippingmatch", "region", "payment", "avs"
 
 def signal_lift(sources: Sources) -> DataFrame:
     """Per value of each of ``SIGNALS``: its fraud rate, and that as a multiple of the overall."""
+    sources.require("order_headers", "chargebacks", "shipments", "order_log")
     moved = moved_orders(sources["order_log"], sources["shipments"])
     check = F.col("avsresult").alias("avs")
     labelled = orders_with_fraud(sources).select(
@@ -43,6 +44,7 @@ def signal_lift(sources: Sources) -> DataFrame:
 
 def staff_scorecard(sources: Sources) -> DataFrame:
     """Per verifier: the share of orders they passed that drew a fraud dispute, and their place."""
+    sources.require("order_headers", "chargebacks", "shipments", "order_reviews", "lookups")
     names = order_verifiers(sources["shipments"], sources.lookup("alias"))
     names = names.select("transactionid", F.trim("verifiedby").alias("reviewer"))
     shipped = sources["order_reviews"].where(is_shipped())

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import re
 from collections import Counter
 
 import pytest
@@ -76,6 +77,14 @@ def test_a_row_with_thousands_of_partners_is_spread(spark, hot_rows):
     assert largest_partition_share(joined) < 0.1
 
 
+def test_identical_partners_are_spread_however_few_bytes_they_are(spark, configure):
+    configure({"spark.sql.shuffle.partitions": "16", MAX_GROUP_ROWS_SETTING: "500"})
+    partners = spark.range(0, 5000, 1, 1).select((F.col("id") / 5000).cast("bigint").alias("k"))
+    joined = joins.left_join_many(spark.range(3).toDF("k"), partners, "k")
+    assert largest_partition_share(joined) < 0.15
+    assert re.search(r"monotonically_increasing_id.*\n.*Sort ", executed_plan(joined))
+
+
 def test_only_crowded_keys_are_reported(hot_rows):
     assert bag(crowded_keys(hot_rows, "k")) == Counter([(0,)])
     assert crowded_keys(hot_rows, "id") is None

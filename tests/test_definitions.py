@@ -9,7 +9,7 @@ import pytest
 from recoup.plans.catalogue import QUERIES
 from recoup.plans.definitions import defined_results, definition
 from recoup.runtime.session import PREFERRED_SETTINGS
-from tests.support.cluster import AS_IF_LARGE
+from tests.support.cluster import AS_IF_LARGE, executed_plan
 from tests.support.comparing import assert_matches_sql
 from tests.support.sweep import Sweep
 
@@ -67,3 +67,16 @@ def test_no_step_has_a_plan_that_fails_at_scale(spark, event_log, awkward, name)
     plans = event_log.plans[awkward.group(name)]
     assert plans
     assert not UNSCALABLE.findall("\n".join(plans))
+
+
+@pytest.mark.parametrize(
+    "sql",
+    [
+        "SELECT rank() OVER (ORDER BY -id) FROM range(9)",
+        "SELECT * FROM range(9) a JOIN range(9) b ON a.id < b.id",
+        "SELECT * FROM range(9) WHERE id NOT IN (SELECT nullif(id, 99) FROM range(5))",
+    ],
+)
+def test_unscalable_plans_would_be_noticed(spark, configure, sql):
+    configure(AS_IF_LARGE)
+    assert UNSCALABLE.search(executed_plan(spark.sql(sql)))
