@@ -19,7 +19,7 @@ UNSTATED = [name for name in QUERIES if name not in STATED]
 # Broadcasts that no size check allowed, all-pairs joins, rows through Python, global windows.
 UNSCALABLE = re.compile(
     r"Broadcast|CartesianProduct|EvalPython|InPandas|InArrow"
-    r"|Window .*\n.*Sort .*\n.*Exchange SinglePartition"
+    r"|windowspecdefinition\((?:specifiedwindowframe|[^,]* (?:ASC|DESC) )"
 )
 
 
