@@ -81,11 +81,21 @@ def copies(request, sweep_with):
     return sweep_with(request, {name: TABLES[name].names for name in WITHOUT_UNIQUE_KEY})
 
 
+def is_lopsided(tasks: list[int]) -> bool:
+    """Whether one of a stage's tasks has far more than its even share of a sixteenth.
+
+    A third of one side of a join is only a sixth of both sides. A small task is allowed a
+    quarter, because the rows of a single input file are never split and can be that many.
+    """
+    allowed_share = 0.15 if max(tasks) >= TELLING_ROWS else 0.25
+    return sum(tasks) >= TELLING_ROWS and max(tasks) > allowed_share * sum(tasks)
+
+
 def assert_whole_and_spread(event_log, sweep, name):
     assert_matches_sql(sweep[name], definition(name), sweep.data_dir)
     stages = event_log.shuffled_rows[sweep.group(name)].values()
     assert stages
-    assert not [tasks for tasks in stages if 4 * max(tasks) > sum(tasks) >= TELLING_ROWS]
+    assert not list(filter(is_lopsided, stages))
 
 
 @pytest.mark.parametrize(
