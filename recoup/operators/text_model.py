@@ -1,54 +1,100 @@
-"""A word-based classifier for short texts, as a standard Spark ML pipeline."""
+"""Multinomial naive Bayes on the distinct words of short texts, kept as a sparse table.
+
+No task holds the model, so it has room for any number of labels and words.
+"""
 
 from __future__ import annotations
 
-from pyspark.ml import PipelineModel
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer, IndexToString, RegexTokenizer, StringIndexerModel
-from pyspark.sql import DataFrame
+from dataclasses import dataclass
+
+import numpy as np
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from recoup.functions.text import NON_WORD_CHARACTER, WORD_CHARACTER
-
-# Every task holds the model, one weight per label and word, so its size is fixed here: 128 MB at
-# most. It knows the commonest labels and words that fit; all texts are classified regardless.
-MAX_LABELS = 1 << 14
-MAX_WEIGHTS = 1 << 24
+from recoup.operators.joins import attach, join_many, keep_members
+from recoup.runtime.scratch import materialize
+from recoup.sources.stored import Warehouse
 
 # A text without any word is one token, so that even empty texts can be learned from.
 _TOKEN = rf"{WORD_CHARACTER}+|\A{NON_WORD_CHARACTER}*\z"
 
 
-def fit_word_model(examples: DataFrame) -> PipelineModel | None:
-    """Fit multinomial naive Bayes on each text's distinct words; None without examples.
+@dataclass(frozen=True)
+class WordModel:
+    """``counts`` has the ``cases`` of each ``label`` and ``word``; a null word counts them all."""
+
+    counts: DataFrame
+
+    @classmethod
+    def fit(cls, examples: DataFrame, warehouse: Warehouse, name: str) -> WordModel:
+        """Learn from rows of ``text``, ``label`` and their number of ``cases``; save the model."""
+        worded = examples.withColumn("word", F.explode(F.array_append(_words(), None)))
+        counts = worded.groupBy("word", "label").agg(F.sum("cases").alias("cases"))
+        return cls(warehouse.rebuild(name, counts))
+
+    @classmethod
+    def load(cls, warehouse: Warehouse, name: str) -> WordModel:
+        return cls(warehouse.table(name).read())
+
+    def predict(self, rows: DataFrame) -> DataFrame:
+        """Add ``predicted``, the likeliest label of each ``text``; null if none was learned.
+
+        Counts are smoothed by adding one and unseen words are ignored. A text is joined only to
+        the labels that share a word with it. The others' scores depend on nothing but its number
+        of known words, so the best of them is found without pairing texts and labels.
+        """
+        uses = self.counts.where(F.col("word").isNotNull())
+        labels = materialize(self._labels(uses.select("word").distinct().count()))
+        keyed = rows.withColumn("digest", F.unhex(F.md5("text")))
+        worded = keyed.select("digest", F.explode(_words()).alias("word")).distinct()
+        known = materialize(keep_members(worded, uses, "word"))
+        lengths = known.groupBy("digest").agg(F.count("*").alias("n_known"))
+
+        # Decimals add up alike in any order, so ties always fall the same way.
+        evidence = F.sum(F.log1p("cases").cast("decimal(18,12)")).alias("evidence")
+        shared = join_many(known, uses, "word").groupBy("digest", "label").agg(evidence)
+        cost = F.col("n_known") * F.col("word_cost") - F.col("prior") - F.col("evidence")
+        scored = attach(attach(shared, labels, "label"), lengths, "digest").groupBy("digest")
+        best = scored.agg(F.min(_choice(cost, "label")).alias("best"), F.max("n_known").alias("n"))
+
+        n_known = F.coalesce("n", F.lit(0))
+        others = [
+            _choice(n_known * row.word_cost - row.prior, F.lit(row.label))
+            for row in _best_without_evidence(labels)
+        ]
+        predicted = F.array_min(F.array("best", *others))["label"].alias("predicted")
+        return attach(keyed, best, "digest").select(*rows.columns, predicted)
+
+    def _labels(self, n_words: int) -> DataFrame:
+        """Per label: its log ``prior``, and the ``word_cost`` of a word that it never had."""
+        cases = F.sum(F.when(F.isnull("word"), F.col("cases")))
+        return self.counts.groupBy("label").agg(
+            F.log(cases).alias("prior"), F.log(F.sum("cases") - cases + n_words).alias("word_cost")
+        )
+
+
+def _words() -> Column:
+    return F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(_TOKEN), 0))
+
+
+def _choice(cost: Column, label: Column | str) -> Column:
+    return F.struct(cost, label).cast("struct<cost: double, label: string>")
+
+
+def _best_without_evidence(labels: DataFrame) -> list:
+    """The few labels whose score, a line in the number of known words, is ever the highest.
 
-    ``examples`` has a ``text``, a ``label`` (both strings) and their number of ``cases``, and is
-    read several times. The model adds ``predicted`` to any DataFrame with a ``text``.
+    Fetches one label per distinct prior, and n cases can have at most sqrt(2n) of those.
     """
-    common = examples.groupBy("label").agg(F.sum("cases").alias("cases"))
-    labels = [row.label for row in common.orderBy(F.desc("cases"), "label").take(MAX_LABELS)]
-    if not labels:
-        return None
-    tokenizer = RegexTokenizer(
-        inputCol="text", outputCol="words", pattern=_TOKEN, gaps=False, minTokenLength=0
-    )
-    indexer = StringIndexerModel.from_labels(labels, "label", "label_index", handleInvalid="skip")
-    worded = tokenizer.transform(indexer.transform(examples))
-    vectorizer = CountVectorizer(
-        inputCol="words",
-        outputCol="features",
-        binary=True,
-        vocabSize=min(1 << 18, MAX_WEIGHTS // len(labels)),
-    ).fit(worded)
-    bayes = NaiveBayes(
-        labelCol="label_index", weightCol="cases", rawPredictionCol="", probabilityCol=""
-    ).fit(vectorizer.transform(worded))
-    namer = IndexToString(inputCol="prediction", outputCol="predicted", labels=labels)
-    return PipelineModel([tokenizer, vectorizer, bayes, namer])
-
-
-def predict(model: PipelineModel | None, rows: DataFrame) -> DataFrame:
-    """Add ``predicted``, the label for each row's ``text``; null without a model."""
-    if model is None:
-        return rows.withColumn("predicted", F.lit(None).cast("string"))
-    return model.transform(rows).select(*rows.columns, "predicted")
+    cheapest = labels.groupBy("prior").agg(F.min(F.struct("word_cost", "label")).alias("line"))
+    lines = sorted(cheapest.select("line.*", "prior").collect())
+    slope, height = (np.array([row[name] for row in lines]) for name in ("word_cost", "prior"))
+    winners, n_known = [], 0
+    while lines and n_known < np.inf:
+        top = np.argmax(height - n_known * slope)
+        winners.append(lines[top])
+        flatter = slope < slope[top]
+        overtaken = (height[top] - height[flatter]) / (slope[top] - slope[flatter])
+        n_known = max(np.ceil(overtaken.min(initial=np.inf)), n_known + 1)
+    return winners

@@ -5,14 +5,12 @@ from __future__ import annotations
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from recoup.operators.joins import attach, flag_members
-from recoup.operators.text_model import fit_word_model, predict
+from recoup.operators.text_model import WordModel
 from recoup.sources.catalog import Sources
-from recoup.sources.models import load_model, save_model
 from recoup.sources.stored import Warehouse
 
 # Notices from this day on are held out to test the model.
@@ -43,27 +41,25 @@ class ReasonModel:
     """
 
     phrases: DataFrame
-    words: PipelineModel | None
+    words: WordModel
 
     @classmethod
     def fit(cls, training: DataFrame, warehouse: Warehouse) -> ReasonModel:
         """Learn from notices with a ``reason`` and a ``label``, and save the model."""
         cases = _with_text(training).groupBy("text", F.col("label").cast("string").alias("label"))
         phrases = warehouse.rebuild(_PHRASES, cases.agg(F.count("*").alias("cases")))
-        words = fit_word_model(phrases)
-        save_model(warehouse, _WORDS, words)
-        return cls(phrases, words)
+        return cls(phrases, WordModel.fit(phrases, warehouse, _WORDS))
 
     @classmethod
     def load(cls, warehouse: Warehouse) -> ReasonModel:
-        return cls(warehouse.table(_PHRASES).read(), load_model(warehouse, _WORDS))
+        return cls(warehouse.table(_PHRASES).read(), WordModel.load(warehouse, _WORDS))
 
     def classify(self, notices: DataFrame) -> DataFrame:
         """Add ``predicted``, 1 for fraud and else 0, judging each distinct ``reason`` once."""
         lead = F.sum(F.when(F.col("label") == "1", F.col("cases")).otherwise(-F.col("cases")))
         usual = self.phrases.groupBy("text").agg((lead > 0).cast("int").alias("usual"))
         worded = _with_text(notices)
-        texts = predict(self.words, worded.select("text").distinct().join(usual, "text", "left"))
+        texts = self.words.predict(worded.select("text").distinct().join(usual, "text", "left"))
         verdict = F.coalesce("usual", F.col("predicted").cast("int"), F.lit(0))
         verdicts = texts.select("text", verdict.alias("predicted"))
         return attach(worded, verdicts, "text").select(*notices.columns, "predicted")

@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame, SparkSession
 from recoup.plans.drawback.origin import stocked_styles
 from recoup.plans.quality import links, styles, tariff_codes
 from recoup.sources.catalog import Sources
-from recoup.sources.models import save_model
 from recoup.sources.stored import Warehouse
 
 
@@ -44,6 +43,5 @@ def tariff_code_suggestion(
 ) -> DataFrame:
     """Learn tariff codes from earlier descriptions, save the model, and suggest one for each."""
     lines = Sources(spark, data_dir)["import_lines"]
-    model = tariff_codes.fit_tariff_model(lines, first_test_day)
-    save_model(Warehouse(spark, warehouse), tariff_codes.MODEL_NAME, model)
+    model = tariff_codes.fit_tariff_model(lines, Warehouse(spark, warehouse), first_test_day)
     return tariff_codes.suggest_codes(model, lines)

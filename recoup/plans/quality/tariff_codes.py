@@ -4,13 +4,12 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from recoup.functions.text import folded, is_blank
-from recoup.operators.text_model import fit_word_model, predict
-from recoup.runtime.scratch import materialize
+from recoup.operators.text_model import WordModel
+from recoup.sources.stored import Warehouse
 
 MODEL_NAME = "tariff_code_model"
 
@@ -19,20 +18,20 @@ FIRST_TEST_DAY = date(2023, 7, 1)
 
 
 def fit_tariff_model(
-    import_lines: DataFrame, first_test_day: date = FIRST_TEST_DAY
-) -> PipelineModel | None:
-    """Learn the codes of the lines imported before ``first_test_day``; None without any."""
+    import_lines: DataFrame, warehouse: Warehouse, first_test_day: date = FIRST_TEST_DAY
+) -> WordModel:
+    """Learn the codes of the lines imported before ``first_test_day``, and save the model."""
     training = _described(import_lines).where(
         F.col("hs_code").isNotNull() & (F.col("import_date") < first_test_day)
     )
     examples = training.groupBy("text", F.col("hs_code").alias("label"))
-    return fit_word_model(materialize(examples.agg(F.count("*").alias("cases"))))
+    return WordModel.fit(examples.agg(F.count("*").alias("cases")), warehouse, MODEL_NAME)
 
 
-def suggest_codes(model: PipelineModel | None, import_lines: DataFrame) -> DataFrame:
+def suggest_codes(model: WordModel, import_lines: DataFrame) -> DataFrame:
     """One suggestion per distinct description, with the number of lines that bear it."""
     texts = _described(import_lines).groupBy("text").count()
-    return predict(model, texts).toDF("description", "line_count", "suggested_hs_code")
+    return model.predict(texts).toDF("description", "line_count", "suggested_hs_code")
 
 
 def _described(import_lines: DataFrame) -> DataFrame:

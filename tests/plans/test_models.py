@@ -6,6 +6,7 @@ import math
 import re
 from collections import Counter, defaultdict
 from datetime import datetime
+from itertools import combinations
 from statistics import mean
 
 import numpy as np
@@ -13,6 +14,7 @@ import pytest
 from pytest import approx
 
 from recoup import jobs
+from recoup.operators.text_model import WordModel
 from recoup.plans.disputes.queries import acceptance_target_tuning
 from recoup.plans.disputes.targets import Economics
 from recoup.plans.fraud import queries as fraud
@@ -20,7 +22,7 @@ from recoup.plans.orders.queries import fraud_scores
 from recoup.plans.quality import tariff_codes
 from recoup.plans.quality.queries import tariff_code_suggestion
 from tests.support.comparing import by_key
-from tests.support.tables import read_rows
+from tests.support.tables import frame, read_rows
 
 
 def area_under_curve(scores: list[float], labels: list[int]) -> float:
@@ -135,6 +137,29 @@ def test_tariff_suggestions_are_as_good_as_naive_bayes(spark, large_dir):
     assert mean(suggested[text] == code for text, code in test) >= baseline - 0.01
 
 
+def test_every_one_of_thousands_of_codes_and_words_is_used(spark, data_folder):
+    codes = {f"word{number}": f"code{number}" for number in range(20_000)}
+    lines = [
+        {"description": text, "hs_code": code, "import_date": "2023-01-01"}
+        for text, code in codes.items()
+    ]
+    result = tariff_code_suggestion(spark, data_folder(import_lines=lines))
+    assert by_key(result, "description", "suggested_hs_code") == codes
+
+
+def test_labels_that_share_no_word_with_a_text_still_compete(spark, warehouse):
+    examples = [("a", "common", 41), ("b c d e f g h", "wordy", 43), ("i", "brief", 11)]
+    examples += [(word, word, 1) for word in "jklmnop"]
+    texts = [" ".join(words) for size in range(1, 6) for words in combinations("abjklmnz", size)]
+    training = frame(spark, "text string, label string, cases bigint", examples)
+    model = WordModel.fit(training, warehouse, "model")
+    predicted = model.predict(frame(spark, "text string", list(zip(texts))))
+    found = by_key(predicted, "text", "predicted")
+    guess = naive_bayes([(text, label) for text, label, cases in examples for _ in range(cases)])
+    assert found == {text: guess(text) for text in texts}
+    assert (found["z"], found["j"]) == ("wordy", "common")
+
+
 def test_a_saved_tariff_model_knows_only_training_codes(spark, warehouse, data_folder):
     lines = [("knit top", "TOP", "2023-06-30"), ("silk dress", "DRESS", "2023-06-30")]
     lines += [("knit top", "HELD OUT", "2023-07-01"), ("silk dress", "UNDATED", None)] * 5
