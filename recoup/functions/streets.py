@@ -1,4 +1,4 @@
-"""Reduce a typed street address to the words that identify it, and compare two of those."""
+"""Take a typed street address apart into what identifies it, and compare two of those."""
 
 from __future__ import annotations
 
@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 from recoup.functions import ColumnOrName
 from recoup.functions.text import WORD_CHARACTER
 
-# Usual postal abbreviations and the words they stand for.
-ABBREVIATIONS = {
-    "street": ("st", "str"),
+# Words of an address and their usual postal abbreviations. "St" is both street and saint.
+WAYS = {
+    "street": ("st", "str", "saint"),
     "avenue": ("ave", "av"),
     "boulevard": ("blvd",),
     "circle": ("cir",),
@@ -24,8 +24,10 @@ ABBREVIATIONS = {
     "place": ("pl",),
     "road": ("rd",),
     "square": ("sq",),
-    "terrace": ("ter",),
+    "terrace": ("ter", "terr"),
     "way": ("wy",),
+}
+COMPASS_POINTS = {
     "north": ("n",),
     "east": ("e",),
     "south": ("s",),
@@ -34,15 +36,28 @@ ABBREVIATIONS = {
     "southeast": ("se",),
     "southwest": ("sw",),
     "northwest": ("nw",),
-    "unit": ("#", "apartment", "apt", "flat", "suite", "ste"),
 }
+TITLES = {"fort": ("ft",), "mount": ("mt",)}
+ORDINALS = """first second third fourth fifth sixth seventh eighth ninth tenth eleventh twelfth
+    thirteenth fourteenth fifteenth sixteenth seventeenth eighteenth nineteenth twentieth""".split()
+
+# Words that come before the number or letter of a part of a house.
+UNIT_WORDS = ("apartment", "apt", "building", "flat", "floor", "room", "ste", "suite", "unit")
+
+# Words with which a delivery note begins, where no kind of way shows the end of the address.
+NOTE_OPENERS = ("attn", "buzz", "c o", "call", "deliver", "knock", "leave", "please", "ring")
 
-# Words with which a delivery note begins, after a comma, semicolon, dash or line break.
-NOTE_OPENERS = ("attn", "buzz", "c/o", "call", "deliver", "knock", "leave", "please", "ring")
+# The shortest names in which a slip is likelier than another street, as Hill is beside Hall.
+MIN_LETTERS_WITH_SLIP = 4
+MIN_LETTERS_WITH_WRONG_LETTER = 5
 
-_NOTES = (
-    r"\([^)]*\)?|\[[^\]]*\]?"
-    rf"|(?:[,;\n]| - )\s*(?:{'|'.join(NOTE_OPENERS)})\b(?! (?:road|rd)\b)[\s\S]*"
+_UNIT = rf"(?:\b(?:{'|'.join(UNIT_WORDS)})(?![a-z])[\s.#]*|#\s*)(\d+-?[a-z]?|[a-z]\d*)\b"
+_BRACKETED = r"\([^)]*\)?|\[[^\]]*\]?"
+_NUMBER = r"\d+[a-z]?"
+_WAY, _POINT = (f"(?:{'|'.join(words)})" for words in (WAYS, COMPASS_POINTS))
+_ADDRESS = (
+    rf"^(?:(?:{_NUMBER} )?(?:{_POINT} )?\S++.*? {_WAY}(?: {_WAY}| {_POINT}){{0,3}}(?: {_NUMBER})?"
+    rf"(?= |$)|\S++ \S++.*?(?= (?:{'|'.join(NOTE_OPENERS)}) )|.*)"
 )
 
 # Latin letters without their accents; the stroked ones have no decomposition.
@@ -53,30 +68,59 @@ _PLAIN_LETTERS = {"ø": "o", "ł": "l", "đ": "d"} | {
 }
 _SILENT_MARKS = "'’" + "".join(map(chr, range(0x300, 0x370)))
 
+_SPELT_OUT = {
+    short: word for word, shorts in (WAYS | COMPASS_POINTS | TITLES).items() for short in shorts
+} | {f"{number}{word[-2:]}": word for number, word in enumerate(ORDINALS, start=1)}
+
 
 def address_words(street: ColumnOrName) -> Column:
-    """The street's words: lower-cased, spelt out, and without accents or delivery notes."""
-    bare = F.regexp_replace(F.lower(street), _NOTES, " ")
+    """The street's words: lower-cased, spelt out, and without accents or delivery notes.
+
+    A flat is taken out first, wherever it stands, and comes last as "unit" and its number. The
+    address ends with its kind of way and any compass point or house number right after that.
+    """
     accented, unaccented = "".join(_PLAIN_LETTERS), "".join(_PLAIN_LETTERS.values())
-    plain = F.translate(bare, accented + _SILENT_MARKS, unaccented)
-    words = F.regexp_extract_all(plain, F.lit(f"{WORD_CHARACTER}+|#"), 0)
-    spelt_out = {short: word for word, shorts in ABBREVIATIONS.items() for short in shorts}
-    spellings = F.map_from_arrays(F.lit(list(spelt_out)), F.lit(list(spelt_out.values())))
-    return F.transform(words, lambda word: F.coalesce(F.try_element_at(spellings, word), word))
+    plain = F.translate(F.lower(street), accented + _SILENT_MARKS, unaccented)
+    units = F.transform(
+        F.regexp_extract_all(F.lower(street), F.lit(_UNIT), 1),
+        lambda unit: F.array(F.lit("unit"), F.replace(unit, F.lit("-"))),
+    )
+    bare = F.regexp_replace(plain, f"{_BRACKETED}|{_UNIT}", " ")
+    words = F.regexp_extract_all(bare, F.lit(f"{WORD_CHARACTER}+"), 0)
+    spellings = F.map_from_arrays(F.lit(list(_SPELT_OUT)), F.lit(list(_SPELT_OUT.values())))
+    spelt = F.transform(words, lambda word: F.coalesce(F.try_element_at(spellings, word), word))
+    address = F.regexp_extract(F.array_join(spelt, " "), _ADDRESS, 0)
+    return F.concat(F.array_remove(F.split(address, " "), ""), F.flatten(units))
 
 
-def differ_by_a_slip(words: str, other_words: str) -> Column:
-    """Whether two ``address_words`` differ at most in spacing and one wrong or swapped letter.
+def address_parts(words: str) -> Column:
+    """Sort ``address_words`` into the ``name`` and what must agree ``exactly``.
 
-    Numbers and single letters name the house or the door, so they must be the same.
+    The latter are the numbers of house and flat, and apart from them the kind of way, compass
+    points, titles and single letters, so the house number may stand first or last.
     """
 
-    def doors(name: str) -> Column:
-        return F.filter(name, lambda word: word.rlike(r"\p{N}") | (F.length(word) == 1))
+    def is_number(word: Column) -> Column:
+        return word.rlike(f"^{_NUMBER}$")
+
+    def is_name(word: Column) -> Column:
+        return ~word.isin(*WAYS, *COMPASS_POINTS, *TITLES, "unit") & word.rlike(r"^\D\D+$")
+
+    marks = F.filter(words, lambda word: ~is_name(word) & ~is_number(word))
+    return F.struct(
+        F.array_join(F.filter(words, is_name), "").alias("name"),
+        F.concat(F.filter(words, is_number), marks).alias("exactly"),
+    )
+
 
-    text, other = F.array_join(words, ""), F.array_join(other_words, "")
-    distance = F.levenshtein(text, other, 2)
-    same_letters = F.sort_array(F.split(text, "")) == F.sort_array(F.split(other, ""))
-    return (doors(words) == doors(other_words)) & (
-        distance.between(0, 1) | ((distance == 2) & same_letters)
+def differ_by_a_slip(name: Column, other: Column) -> Column:
+    """Whether two names begin alike and differ by one missing, wrong or swapped letter."""
+    distance = F.levenshtein(name, other, 2)
+    swapped = F.sort_array(F.split(name, "")) == F.sort_array(F.split(other, ""))
+    wrong_letter = (distance == 1) & (F.length(name) == F.length(other))
+    needed = F.when(wrong_letter, MIN_LETTERS_WITH_WRONG_LETTER).otherwise(MIN_LETTERS_WITH_SLIP)
+    return (
+        (name.substr(1, 1) == other.substr(1, 1))
+        & (F.greatest(F.length(name), F.length(other)) >= needed)
+        & ((distance == 1) | ((distance == 2) & swapped))
     )

@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from recoup.functions.streets import address_words, differ_by_a_slip
+from recoup.functions.streets import address_parts, address_words, differ_by_a_slip
 from recoup.functions.text import empty_to_null
 from recoup.operators.graph import connected_components, nearest_sources
 from recoup.operators.joins import attach
@@ -62,8 +62,8 @@ def compare_streets(order_headers: DataFrame) -> DataFrame:
     """Per order: a ``verdict`` on its two streets, and whether they are the ``same_address``.
 
     The verdict is 'missing', 'identical' (but for case and outer spaces), 'same_words' (but for
-    abbreviations, accents, punctuation and delivery notes), 'typing_slip' or 'different'. Only
-    streets that differ as typed are taken apart.
+    abbreviations, accents, punctuation, delivery notes and the place of house number and flat),
+    'typing_slip' or 'different'. Only streets that differ as typed are taken apart.
     """
     differ = F.col("ship_to") != F.col("paid_from")
     orders = order_headers.select("*", *street_keys()).withColumns(
@@ -72,12 +72,14 @@ def compare_streets(order_headers: DataFrame) -> DataFrame:
             "card_words": F.when(differ, address_words("paid_from")),
         }
     )
+    orders = orders.withColumns({side: address_parts(f"{side}_words") for side in ("ship", "card")})
     verdict = (
         F.when(differ.isNull(), "missing")
         .when(~differ, "identical")
         .when(F.least(F.array_size("ship_words"), F.array_size("card_words")) == 0, "missing")
-        .when(F.col("ship_words") == F.col("card_words"), "same_words")
-        .when(differ_by_a_slip("ship_words", "card_words"), "typing_slip")
+        .when(F.col("ship.exactly") != F.col("card.exactly"), "different")
+        .when(F.col("ship.name") == F.col("card.name"), "same_words")
+        .when(differ_by_a_slip(F.col("ship.name"), F.col("card.name")), "typing_slip")
         .otherwise("different")
     )
     judged = orders.select("transactionid", "shippingstreet", "ccstreet", verdict.alias("verdict"))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from recoup.plans.fraud import queries
+from recoup.plans.fraud.streets import compare_streets
 from tests.support.comparing import by_key
 
 
@@ -20,8 +21,18 @@ def test_one_address_is_recognised_however_it_was_typed(spark, data_folder):
         ("12 Señwick Rd Apt 4", "12 Senwick Road #4", "same_words"),
         (f"12 Oakfield St ({'ring twice, ' * 500})", "12 Oakfield St", "same_words"),
         ("12 Oakfield St; leave with porter", "12 Oakfield St", "same_words"),
+        ("12 Saint Marks Pl", "12 St Marks Pl", "same_words"),
+        ("12 First Ave", "12 1st Ave", "same_words"),
+        ("Apt 4, 12 Oak St", "12 Oak St Apt 4", "same_words"),
+        ("12 Oak St leave at door", "Oak St 12", "same_words"),
+        ("Lindenallee 5, please knock", "5 Lindenallee", "same_words"),
         ("12 Oakfeild St", "12 Oakfield Street", "typing_slip"),
         ("12 Oakfeld St", "12 Oak Field St", "typing_slip"),
+        ("12 Oak St (Apt 4)", "12 Oak St (Apt 9)", "different"),
+        ("12 Oak St Apt 4", "Apt 12, 4 Oak St", "different"),
+        ("Unit 5, Ring Lane", "Unit 5, Call Lane", "different"),
+        ("12 Hill St", "12 Mill St", "different"),
+        ("3 Pine St", "3 Vine St", "different"),
         ("13 Oakfield St", "12 Oakfield St", "different"),
         ("21 Oakfield St", "12 Oakfield St", "different"),
         ("12 Oakfield St Unit A", "12 Oakfield St Unit B", "different"),
@@ -34,7 +45,17 @@ def test_one_address_is_recognised_however_it_was_typed(spark, data_folder):
     data_dir = data_folder(order_headers=orders(*[case[:2] for case in cases]))
     found = sorted(queries.street_fuzzy_match(spark, data_dir).collect())
     assert [(row.shippingstreet, row.ccstreet, row.verdict) for row in found] == cases
-    assert [row.same_address for row in found] == [True] * 7 + [False] * 8
+    assert [row.same_address for row in found] == [True] * 12 + [False] * 13
+
+
+def test_precision_and_recall_against_the_clerks_verdicts(spark, large_dir):
+    pairs = spark.read.parquet(f"{large_dir}/street_pairs.parquet").where("verdict != ''")
+    pairs = pairs.withColumnRenamed("pair_id", "transactionid").repartition(8)
+    same = {row.transactionid for row in pairs.where("verdict = 'same'").collect()}
+    found = {row.transactionid for row in compare_streets(pairs).collect() if row.same_address}
+    precision, recall = len(same & found) / len(found), len(same & found) / len(same)
+    # Of a hundred pairs, about one has a wrong verdict, one a blank street and one two slips.
+    assert precision >= 0.98 and recall >= 0.96
 
 
 def test_velocity_looks_back_29_days_and_counts_known_other_cards(spark, either_plan, data_folder):
