@@ -7,11 +7,14 @@ hub is no larger a group than any other node, and every pass is stored in the sh
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from itertools import count
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from recoup.operators import union_all
 from recoup.operators.joins import attach, drop_members
 from recoup.runtime.scratch import materialize
 
@@ -19,6 +22,14 @@ from recoup.runtime.scratch import materialize
 _FIRST_PATIENCE = 6
 
 
+class _Wave(NamedTuple):
+    """The nodes whose distance one pass improved, and the least and greatest of those."""
+
+    nodes: DataFrame
+    nearest: int
+    farthest: int
+
+
 def connected_components(links: DataFrame) -> DataFrame:
     """One row per ``node`` that is linked to another, with one member's name as ``component``.
 
@@ -55,8 +66,9 @@ def nearest_sources(links: DataFrame, sources: DataFrame) -> DataFrame:
     """
     edges = materialize(_simple_edges(links))
     routes = _both_ways(edges).withColumn("length", F.lit(1).cast("bigint"))
-    starts = materialize(sources.toDF("node").dropna().distinct())
-    reached = _distances(routes, starts, _FIRST_PATIENCE)
+    at_home = F.struct(F.lit(0).cast("bigint").alias("hops"), F.col("node").alias("source"))
+    starts = materialize(sources.toDF("node").dropna().distinct().withColumn("nearest", at_home))
+    reached = _distances(routes, [_Wave(starts, 0, 0)], _FIRST_PATIENCE)
     return reached.select("node", F.col("nearest.hops").cast("int").alias("hops"), "nearest.source")
 
 
@@ -80,29 +92,33 @@ def _first_in_neighbourhood(edges: DataFrame, seed: int) -> DataFrame:
     return _both_ways(edges).groupBy("node").agg(first["name"].alias("component"))
 
 
-def _distances(routes: DataFrame, starts: DataFrame, patience: int) -> DataFrame:
+def _distances(routes: DataFrame, waves: list[_Wave], patience: int) -> DataFrame:
     """Each reachable ``node`` with its ``nearest`` (hops, source); a route is listed both ways.
 
     Replacing chains by single routes also removes dead ends, which can turn junctions into new
-    chains. So if the search among the junctions runs out of ``patience``, this starts over on them.
+    chains. So whenever the search runs out of ``patience``, the part that its ``waves`` have not
+    reached is shortened again, the routes behind them are dropped, and it goes on where it was.
     """
     way = F.struct("neighbour", "length")
     sides = routes.groupBy("node").agg(
         F.count("*").alias("degree"), F.min(way).alias("one_side"), F.max(way).alias("other_side")
     )
-    chain_nodes = materialize(drop_members(sides.where(F.col("degree") <= 2), starts, "node"))
+    chain_nodes = materialize(drop_members(sides.where(F.col("degree") <= 2), _all(waves), "node"))
     walks = _walk_to_chain_ends(chain_nodes)
 
     chains = walks.groupBy("node").agg(
         F.min("end").alias("a"), F.max("end").alias("b"), F.sum("length").alias("length")
     )
     routes = routes.union(_both_ways(chains.where(F.col("a") != F.col("b")), "length"))
+    settled = _all(waves).where(F.col("nearest.hops") < waves[-1].nearest)
+    passed = chain_nodes.select("node").union(settled.select("node"))
     for end in ("node", "neighbour"):
-        routes = drop_members(routes, chain_nodes.select(F.col("node").alias(end)), end)
+        routes = drop_members(routes, passed.toDF(end), end)
     routes = materialize(routes.groupBy("node", "neighbour").agg(F.min("length").alias("length")))
-    junctions = _spread_distances(routes, starts, patience)
-    if junctions is None:
-        junctions = materialize(_distances(routes, starts, 2 * patience))
+    if _spread(routes, waves, patience):
+        junctions = _all(waves).groupBy("node").agg(F.min("nearest").alias("nearest"))
+    else:
+        junctions = materialize(_distances(routes, waves, 2 * patience))
 
     from_ends = attach(walks, junctions.withColumnRenamed("node", "end"), "end", "inner")
     return junctions.union(from_ends.groupBy("node").agg(F.min(_extended_by("length"))))
@@ -137,25 +153,28 @@ def _walk_to_chain_ends(chain_nodes: DataFrame) -> DataFrame:
     return walks.where(~unfinished).select("node", "end", "length")
 
 
-def _spread_distances(routes: DataFrame, starts: DataFrame, passes: int) -> DataFrame | None:
-    """``_distances`` by plain search, one route further per pass; None if that isn't enough."""
-    at_home = F.struct(F.lit(0).cast("bigint").alias("hops"), F.col("node").alias("source"))
-    known = starts.select("node", at_home.alias("nearest"), F.lit(True).alias("improved"))
+def _spread(routes: DataFrame, waves: list[_Wave], passes: int) -> bool:
+    """Add waves, each one route beyond the last; tell whether the search came to its end.
+
+    A pass writes only the nodes that it improves. It reads only the waves within the longest
+    route of the last one, since no earlier node can be a neighbour of that.
+    """
+    longest = routes.agg(F.max("length")).first()[0] or 0
     for _ in range(passes):
-        offers = attach(routes, known.where("improved"), "node", "inner").select(
-            "neighbour", _extended_by("length"), "improved"
-        )
-        # An offer that only equals what is known loses, because false sorts before true.
-        best = (
-            known.withColumn("improved", F.lit(False))
-            .union(offers)
-            .groupBy("node")
-            .agg(F.min(F.struct("nearest", "improved")).alias("best"))
-        )
-        known = materialize(best.select("node", "best.*"))
-        if known.where("improved").isEmpty():
-            return known.drop("improved")
-    return None
+        offers = attach(routes, waves[-1].nodes, "node", "inner").groupBy("neighbour")
+        offers = offers.agg(F.min(_extended_by("length"))).toDF("node", "nearest")
+        known = _all(wave for wave in waves if wave.farthest >= waves[-1].nearest - longest)
+        no_better = (F.col("node") == F.col("known")) & (F.col("nearest") >= F.col("before"))
+        improved = materialize(offers.join(known.toDF("known", "before"), no_better, "left_anti"))
+        nearest, farthest = improved.agg(F.min("nearest.hops"), F.max("nearest.hops")).first()
+        if nearest is None:
+            return True
+        waves.append(_Wave(improved, nearest, farthest))
+    return False
+
+
+def _all(waves: Iterable[_Wave]) -> DataFrame:
+    return union_all(wave.nodes for wave in waves)
 
 
 def _extended_by(length: str) -> Column:

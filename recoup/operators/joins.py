@@ -37,7 +37,7 @@ def left_join_many(
 
     Spark can split only the preserved side of an outer join, and it goes by bytes, of which a
     crowd of similar partners has few. So crowded keys, which are known to match, are salted.
-    Without ``keep_copies``, identical rows are dropped where they would multiply.
+    Without ``keep_copies`` the result has no two identical rows, and copies never multiply.
     """
 
     def thinned(side: DataFrame) -> DataFrame:
@@ -45,12 +45,11 @@ def left_join_many(
 
     crowded = crowded_keys(partners, on, skip_nulls=True)
     if crowded is None:
-        return attach(rows, thinned(partners), on)
+        return thinned(attach(rows, thinned(partners), on))
     ordinary_rows, crowded_rows = split_crowded(materialize(rows), crowded)
     ordinary_partners, crowded_partners = split_crowded(thinned(partners), crowded)
-    return attach(ordinary_rows, ordinary_partners, on).unionByName(
-        _salted_join(thinned(crowded_rows), crowded_partners, key_list(on))
-    )
+    salted = _salted_join(thinned(crowded_rows), crowded_partners, key_list(on))
+    return thinned(attach(ordinary_rows, ordinary_partners, on).unionByName(salted))
 
 
 def keep_members(rows: DataFrame, members: DataFrame, on: Keys) -> DataFrame:

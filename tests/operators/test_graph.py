@@ -88,3 +88,17 @@ def test_side_branches_dont_make_a_chain_cost_a_pass_per_link(spark, stored_tabl
     )
     assert by_key(found, "node", "hops", "source") == search(links, sources)
     assert stored_tables.call_count < 30
+
+
+@pytest.mark.parametrize(("width", "length"), [(2, 24), (7, 7)], ids=["ladder", "grid"])
+def test_a_mesh_is_searched_once_and_each_pass_writes_its_frontier(spark, width, length):
+    rows = [path(f"{row}/", length) for row in range(width)]
+    rungs = [(f"{row - 1}/{n}", f"{row}/{n}") for row in range(1, width) for n in range(length)]
+    links = [*(link for row in rows for link in row), *rungs]
+    with patch.object(graph, "_Wave", wraps=graph._Wave) as waves:
+        found = graph.nearest_sources(
+            frame(spark, "a string, b string", links), frame(spark, "s string", [("0/0",)])
+        )
+    assert by_key(found, "node", "hops", "source") == search(links, ["0/0"])
+    assert waves.call_count < width + length
+    assert sum(wave.args[0].count() for wave in waves.call_args_list) <= width * length

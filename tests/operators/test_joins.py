@@ -40,7 +40,7 @@ def test_left_join_keeps_every_pair_and_every_lonely_row(either_plan, sides):
         for b in [b for other, b in RIGHT if key is not None and key == other] or [None]
     )
     assert bag(joins.left_join_many(*sides, "k")) == expected
-    assert bag(joins.left_join_many(*sides, "k", keep_copies=False)).keys() == expected.keys()
+    assert bag(joins.left_join_many(*sides, "k", keep_copies=False)) == Counter(set(expected))
 
 
 def test_copies_need_not_multiply_with_a_crowd_of_partners(hot_rows):
