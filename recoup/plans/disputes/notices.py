@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from recoup.functions.text import folded, is_blank
-from recoup.operators.joins import keep_members
 from recoup.operators.picking import Order, greatest_per_key, nulls_last
 from recoup.plans.disputes.currency import converted_on_the_day
+from recoup.runtime.scratch import materialized
 from recoup.sources.catalog import Sources
 from recoup.sources.stored import Warehouse
 
@@ -41,32 +41,36 @@ def by_sale(rows: DataFrame) -> DataFrame:
     return rows.where(~is_blank("invoice")).withColumn("sale", folded("invoice"))
 
 
-def current_chargebacks(
-    sources: Sources, as_of: date, since: date = FIRST_NOTICE_DATE
-) -> DataFrame:
-    """Each invoice's highest-ranking notice, in dollars, if it came from ``since`` to ``as_of``.
+def current_notices(sources: Sources, as_of: date, since: date = FIRST_NOTICE_DATE) -> DataFrame:
+    """Each invoice's highest-ranking notice, if it came from ``since`` to ``as_of``.
 
     The dates are tested after the choice, so an invoice with an undated or future notice is left
     out rather than reported in an outdated state.
     """
-    notices = sources["chargebacks"]
-    current = greatest_per_key(invoiced_notices(notices), "invoice", notice_rank())
-    in_range = current.where(F.col("receivedate").between(since, as_of))
-    columns = notices.columns
+    current = greatest_per_key(invoiced_notices(sources["chargebacks"]), "invoice", notice_rank())
+    return current.where(F.col("receivedate").between(since, as_of))
+
+
+def current_chargebacks(
+    sources: Sources, as_of: date, since: date = FIRST_NOTICE_DATE
+) -> DataFrame:
+    """The ``current_notices`` as the chargeback tables show them: at the rate of their day."""
+    columns = list(sources["chargebacks"].columns)
     columns.insert(columns.index("currency") + 1, "converted")
-    return converted_on_the_day(in_range, sources.lookup("fx")).select(*columns)
+    current = current_notices(sources, as_of, since)
+    return converted_on_the_day(current, sources.lookup("fx")).select(*columns)
 
 
 class ChargebackRegister:
     """A stored table of each invoice's current notice, kept up to date batch by batch.
 
-    A second table logs the notices as they are delivered. An invoice's row is always worked out
+    A second table logs each notice once, sorted by invoice. An invoice's row is always worked out
     from that log and never incremented, so batches may overlap, repeat, come in any order or be
     merged again after a stop.
     """
 
     def __init__(self, warehouse: Warehouse) -> None:
-        self._log = warehouse.table("chargeback_notices")
+        self._log = warehouse.table("chargeback_notices", sort_by="invoice")
         self._current = warehouse.keyed_table("current_chargebacks", ["invoice"])
 
     def current(self) -> DataFrame:
@@ -76,10 +80,14 @@ class ChargebackRegister:
     def merge(self, batch: DataFrame) -> None:
         """Insert the batch's new invoices and update its known ones; others are not rewritten."""
         notices = invoiced_notices(batch).select("invoice", *_REGISTERED)
-        self._log.append(notices)
-        touched = keep_members(self._log.read(), notices, "invoice").distinct()
-        changed = touched.groupBy("invoice").agg(
-            F.max_by(F.struct(*_REGISTERED), F.struct(*notice_rank())).alias("notice"),
-            F.count("*").alias("versions"),
-        )
-        self._current.upsert(changed.select("invoice", "notice.*", "versions"))
+        self._log.create(notices.schema)
+        known = self._log.look_up(notices).withColumn("logged", F.lit(True))
+        mentions = known.unionByName(notices.withColumn("logged", F.lit(False)))
+        distinct = mentions.groupBy(*notices.columns).agg(F.bool_or("logged").alias("logged"))
+        with materialized(distinct) as touched:
+            self._log.append(touched.where(~F.col("logged")))
+            changed = touched.groupBy("invoice").agg(
+                F.max_by(F.struct(*_REGISTERED), F.struct(*notice_rank())).alias("notice"),
+                F.count("*").alias("versions"),
+            )
+            self._current.upsert(changed.select("invoice", "notice.*", "versions"))

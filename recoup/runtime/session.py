@@ -16,7 +16,10 @@ REQUIRED_SETTINGS = {
 PREFERRED_SETTINGS = {
     # Hash instead of sort a join side whose partitions were all measured to be this small.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
-    # A stream keeps a row per serial, which is more than the executors' heaps would hold.
+}
+
+# A stream keeps a row per serial, which is more than the executors' heaps would hold.
+STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -44,7 +47,7 @@ def build_session(
     if master:
         builder = builder.master(master)
     spark = builder.config(map={**STARTUP_SETTINGS, **(settings or {})}).getOrCreate()
-    return prepare(spark, REQUIRED_SETTINGS | PREFERRED_SETTINGS)
+    return prepare(spark, REQUIRED_SETTINGS | PREFERRED_SETTINGS | STATE_SETTINGS)
 
 
 def prepare(spark: SparkSession, settings: Mapping[str, str] = REQUIRED_SETTINGS) -> SparkSession:

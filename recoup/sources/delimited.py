@@ -1,8 +1,8 @@
 """The comma-separated format exchanged with the customs broker.
 
-Files are UTF-8 with a header, and lines end in a line feed. Text is quoted where needed, with
-inner quotes doubled. An empty field is null and a quoted empty field is the empty text. Nothing
-is trimmed.
+Files are UTF-8 with a header. Lines are written with a line feed, and read with whichever line
+end the header has. Text is quoted where needed, with inner quotes doubled. An empty field is null
+and a quoted empty field is the empty text. Nothing is trimmed.
 """
 
 from __future__ import annotations
@@ -16,7 +16,6 @@ _FORMAT = {
     "header": "true",
     "encoding": "UTF-8",
     "escape": '"',
-    "lineSep": "\n",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
@@ -36,7 +35,7 @@ def reader_options() -> dict[str, str]:
 
 def write_delimited(rows: DataFrame, folder: str) -> None:
     """Write one file per partition, named in partition order, to a folder that must be new."""
-    rows.write.options(**_FORMAT).csv(folder)
+    rows.write.options(**_FORMAT, lineSep="\n").csv(folder)
 
 
 def read_delimited(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:

@@ -20,19 +20,26 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from recoup.operators.joins import keep_members
+from recoup.operators.ordering import sort_rows
 from recoup.operators.picking import greatest_per_key
+from recoup.operators.ranges import key_ranges
 from recoup.runtime.files import Folder, Journal
 from recoup.runtime.scratch import new_folder
 from recoup.runtime.session import prepare
 from recoup.sources.schemas import TEXT, check_schema, extended
 
-# Rows that are spread over this many folders are rewritten into one before more are added.
-MAX_FOLDERS = 24
+# This many folders of one tier are merged into one of the next tier. So n appends leave each row
+# rewritten, and the table spread over folders, a number of times that grows as log n.
+MAX_FOLDERS = 8
+
+# A lookup in a sorted table reads whole pages, and skips the others by their least and last key.
+_SORTED_LAYOUT = {"parquet.page.row.count.limit": "2000"}
 
 # Progress notes published together with a change, such as the last batch that a stream stored.
 Marks = Mapping[str, int | str]
 
 _VERSION = "version"
+_TIER = "-tier"
 
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
@@ -52,7 +59,10 @@ class _Manifest(NamedTuple):
 
 
 class StoredTable:
-    """A table that can be rebuilt, appended to, or have slices of one date column replaced."""
+    """A table that can be rebuilt, appended to, or have slices of one date column replaced.
+
+    With ``sort_by`` its files are sorted by that column, and ``look_up`` reads little of them.
+    """
 
     keys: Sequence[str] = ()
 
@@ -62,11 +72,13 @@ class StoredTable:
         path: str,
         slice_by: str | None = None,
         max_folders: int = MAX_FOLDERS,
+        sort_by: str | None = None,
     ) -> None:
         self.spark = spark
         self.path = path
         self.slice_by = slice_by
         self.max_folders = max_folders
+        self.sort_by = sort_by
         self._folder = Folder(spark, path)
         self._manifests = Journal(spark, f"{path}/_manifests")
 
@@ -80,6 +92,10 @@ class StoredTable:
         """The table as it is now; later changes don't affect the DataFrame."""
         return self._read(self._manifest())
 
+    def look_up(self, wanted: DataFrame) -> DataFrame:
+        """The rows whose key, or else ``sort_by`` value, is not null and occurs in ``wanted``."""
+        return self._read(self._manifest(), wanted)
+
     def create(self, schema: StructType) -> None:
         """Make the table, without rows, unless it exists."""
         manifest = self._manifest()
@@ -92,9 +108,9 @@ class StoredTable:
         self._publish(manifest, rows.schema, self._write(manifest, rows), marks)
 
     def append(self, rows: DataFrame, marks: Marks | None = None) -> None:
-        self._gather_scattered_slices()
         manifest = self._manifest()
         self._add(manifest, manifest.folders, rows, marks)
+        self._merge_full_tiers()
 
     def replace_slices(
         self, days: Iterable[date], rows: DataFrame, marks: Marks | None = None
@@ -133,29 +149,48 @@ class StoredTable:
             .parquet(*[f"{self.path}/{folder}" for folder in manifest.folders])
         )
         if wanted is not None:
-            rows = keep_members(rows, wanted, manifest.keys)
+            near = rows.where(key_ranges(wanted, self.sort_by))
+            rows = keep_members(near, wanted, manifest.keys or self.sort_by)
         if manifest.keys and len(manifest.folders) > 1:
             rows = greatest_per_key(rows, manifest.keys, [_VERSION])
         return rows.to(schema)
 
-    def _gather_scattered_slices(self) -> None:
-        manifest = self._manifest()
-        spread = Counter(map(_slice_of, manifest.folders))
-        kept = [name for name in manifest.folders if spread[_slice_of(name)] < self.max_folders]
-        if scattered := sorted(set(manifest.folders) - set(kept)):
-            self._add(manifest, kept, self._read(manifest._replace(folders=scattered)), None)
+    def _merge_full_tiers(self) -> None:
+        """A merge takes in a slice's lower tiers too, so it is newer than all that it leaves."""
+        while True:
+            manifest = self._manifest()
+            spread = Counter((_tier_of(name), _slice_of(name)) for name in manifest.folders)
+            full = {place for place, folders in spread.items() if folders >= self.max_folders}
+            if not full:
+                return
+            tier, merged, kept = min(full)[0], [], []
+            for name in manifest.folders:
+                due = (tier, _slice_of(name)) in full and _tier_of(name) <= tier
+                (merged if due else kept).append(name)
+            rows = self._read(manifest._replace(folders=merged))
+            rows = sort_rows(rows, [self.sort_by]) if self.sort_by else rows
+            self._add(manifest, kept, rows, None, tier + 1)
 
     def _add(
-        self, manifest: _Manifest, kept: Sequence[str], rows: DataFrame, marks: Marks | None
+        self,
+        manifest: _Manifest,
+        kept: Sequence[str],
+        rows: DataFrame,
+        marks: Marks | None,
+        tier: int = 0,
     ) -> None:
         schema = StructType.fromJson(manifest.schema) if manifest.number else rows.schema
         check_schema(self.path, rows.schema, schema)
-        self._publish(manifest, schema, [*kept, *self._write(manifest, rows.to(schema))], marks)
+        written = self._write(manifest, rows.to(schema), tier)
+        self._publish(manifest, schema, [*kept, *written], marks)
 
-    def _write(self, manifest: _Manifest, rows: DataFrame) -> list[str]:
+    def _write(self, manifest: _Manifest, rows: DataFrame, tier: int = 0) -> list[str]:
         """Write to a folder that no earlier attempt has used; return the folders with rows."""
-        version = f"{_next_version(manifest)}-{uuid.uuid4().hex[:12]}"
-        rows.write.parquet(f"{self.path}/{version}", partitionBy=self.slice_by)
+        version = f"{_next_version(manifest)}-{uuid.uuid4().hex[:12]}{_TIER}{tier}"
+        writer = rows.write
+        if self.sort_by:
+            writer = rows.sortWithinPartitions(self.sort_by).write.options(**_SORTED_LAYOUT)
+        writer.parquet(f"{self.path}/{version}", partitionBy=self.slice_by)
         if self.slice_by is None:
             return [version]
         return [f"{version}/{name}" for name in self._folder.names(f"{version}/{self.slice_by}=*")]
@@ -176,23 +211,19 @@ class KeyedTable(StoredTable):
     """A stored table with one row per key, changed by upserts.
 
     An upsert writes only the changed rows and readers take each key's newest. A key has at most
-    one row per folder, and the older ones fall away whenever the folders are gathered into one.
+    one row per folder, and the older ones fall away whenever their folders are merged.
     """
 
     def __init__(
         self, spark: SparkSession, path: str, keys: Sequence[str], max_folders: int = MAX_FOLDERS
     ) -> None:
-        super().__init__(spark, path, max_folders=max_folders)
+        super().__init__(spark, path, max_folders=max_folders, sort_by=keys[0])
         self.keys = list(keys)
 
     def upsert(self, changed: DataFrame, marks: Marks | None = None) -> None:
         """Insert or replace rows; ``changed`` holds each key at most once."""
         self.append(changed, marks)
 
-    def look_up(self, wanted: DataFrame) -> DataFrame:
-        """The current rows of the non-null keys that occur in ``wanted``."""
-        return self._read(self._manifest(), wanted)
-
 
 class Warehouse:
     """A folder of stored tables. Without a path it is a new one in the shared folder."""
@@ -204,8 +235,10 @@ class Warehouse:
     def location(self, name: str) -> str:
         return f"{self.path}/{name}"
 
-    def table(self, name: str, slice_by: str | None = None) -> StoredTable:
-        return StoredTable(self.spark, self.location(name), slice_by)
+    def table(
+        self, name: str, slice_by: str | None = None, sort_by: str | None = None
+    ) -> StoredTable:
+        return StoredTable(self.spark, self.location(name), slice_by, sort_by=sort_by)
 
     def keyed_table(self, name: str, keys: Sequence[str]) -> KeyedTable:
         return KeyedTable(self.spark, self.location(name), keys)
@@ -221,6 +254,11 @@ def _next_version(manifest: _Manifest) -> str:
     return f"{_VERSION}={manifest.number + 1:010d}"
 
 
+def _tier_of(folder: str) -> int:
+    """How many merges lie behind a folder."""
+    return int(folder.partition("/")[0].partition(_TIER)[2] or 0)
+
+
 def _slice_of(folder: str) -> str:
     """``column=value`` for a folder of a sliced table, and empty for any other."""
     return folder.partition("/")[2]

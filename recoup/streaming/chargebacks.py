@@ -24,7 +24,7 @@ class StatusTotals(StreamJob):
     """Keep the totals per status and currency current while notices supersede each other.
 
     A batch takes the former notices of its invoices out of the totals and puts the present ones
-    in, so it shuffles only what it touches.
+    in, so it reads, shuffles and writes only around the invoices that it touches.
     """
 
     name = "chargeback_status_totals"
@@ -43,8 +43,19 @@ class StatusTotals(StreamJob):
     def store(self, batch: DataFrame, batch_id: int) -> None:
         if holds_batch(self._notices, batch_id):
             return
-        with materialized(self._notices.look_up(batch)) as former:
-            present = greatest_per_key(former.unionByName(batch), "invoice", notice_rank())
+        stored = self._notices.look_up(batch).withColumn("stored", F.lit(True))
+        notice, rank = F.struct(*_NOTICE.names), F.struct(*notice_rank())
+        invoices = (
+            stored.unionByName(batch, allowMissingColumns=True)
+            .groupBy("invoice")
+            .agg(
+                F.max(F.when(F.col("stored"), notice)).alias("former"),
+                F.max_by(notice, rank).alias("present"),
+            )
+        )
+        with materialized(invoices.where(~F.equal_null("former", "present"))) as changes:
+            former = changes.where(F.col("former").isNotNull()).select("former.*")
+            present = changes.select("present.*")
             # Totals go first: until the notices are stored, a repeat sees the same change.
             if not holds_batch(self._totals, batch_id):
                 totals = _revised(self._totals.read(), former, present)

@@ -5,7 +5,9 @@ from __future__ import annotations
 from abc import ABC, abstractmethod
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from recoup.sources.schemas import TABLES
 from recoup.sources.stored import Marks, StoredTable, Warehouse
@@ -13,13 +15,42 @@ from recoup.sources.stored import Marks, StoredTable, Warehouse
 # Keeps the first batch after a long pause from taking the whole backlog at once.
 FILES_PER_BATCH = 1000
 
+# By type, a value that no source holds.
+_MARKERS = {
+    "string": "'missing column 5f0c9d7e41b2'",
+    "integer": "-2147480317",
+    "long": "-9223372036854770317",
+    "double": "-1.7031e307",
+    "decimal": "-9999999999990317.31",
+    "date": "DATE '1600-03-17'",
+    "timestamp_ntz": "TIMESTAMP_NTZ '1600-03-17 03:17:31.170317'",
+}
+_FILE = "_metadata.file_path"
+
+# Takes the place of the markers in the columns' metadata, so that no stored table inherits them.
+_CHECKED = {"checked": True}
+
 
 def arriving_rows(
     spark: SparkSession, folder: str, table: str, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
-    """The Parquet files that arrive in ``folder``, as a stream with the schema of ``table``."""
-    reader = spark.readStream.schema(TABLES[table]).option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(folder)
+    """The Parquet files that arrive in ``folder``, as a stream with the schema of ``table``.
+
+    Spark would read a column that a file lacks as nulls, and the rows would be lost unnoticed.
+    Here it is read as a marker value, which fails the batch before anything of it is stored.
+    """
+    markers = {field.name: _MARKERS[field.dataType.typeName()] for field in TABLES[table]}
+    schema = StructType()
+    for field in TABLES[table]:
+        schema.add(field.name, field.dataType, metadata={"EXISTS_DEFAULT": markers[field.name]})
+    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
+    lacking = [F.when(F.col(name) == F.expr(marker), name) for name, marker in markers.items()]
+    missing = F.coalesce(*lacking)
+    complaint = F.concat(F.lit(f"table {table}: "), missing, F.lit(" is missing from "), _FILE)
+    checked = reader.parquet(folder).where(F.isnull(F.assert_true(F.isnull(missing), complaint)))
+    row = F.struct(*[F.col(name).alias(name, metadata=_CHECKED) for name in markers])
+    # Through a generator, or the optimizer would fold a job's own filters into the check.
+    return checked.select(F.inline(F.array(row)))
 
 
 def batch_mark(batch_id: int) -> Marks:

@@ -9,6 +9,7 @@ from recoup.functions.goods import export_date, serial_label
 from recoup.functions.text import code_key
 from recoup.operators.joins import attach, flag_members, keep_members
 from recoup.plans.drawback.history import dispatched_units
+from recoup.runtime.session import STATE_SETTINGS, prepare
 from recoup.sources.catalog import Sources
 from recoup.sources.schemas import BIGINT, DATE, MONEY, TEXT, record
 from recoup.sources.stored import Warehouse
@@ -77,6 +78,7 @@ class SerialState(AggregateJob):
 
     def __init__(self, warehouse: Warehouse, sources: Sources) -> None:
         super().__init__(warehouse)
+        prepare(warehouse.spark, STATE_SETTINGS)
         self._home = sources.lookup("country", "shippingcountry").where(F.col("us") == 1)
 
     def transform(self, rows: DataFrame) -> DataFrame:

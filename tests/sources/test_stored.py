@@ -6,11 +6,13 @@ from collections import Counter
 from datetime import date
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from recoup.sources.schemas import SchemaError
 from recoup.sources.stored import KeyedTable, StoredTable
+from tests.support.cluster import rows_scanned
 from tests.support.comparing import bag, by_key
 from tests.support.stops import stopped_before_change
 from tests.support.tables import frame
@@ -98,3 +100,23 @@ def test_the_last_upsert_of_a_key_wins_also_across_gatherings(spark, tmp_path, r
     for reader in (table, StoredTable(spark, table.path)):
         assert by_key(reader.read(), "day", "n") == {MAY: 1, JUNE: 9, None: 5}
     assert by_key(table.look_up(rows((MAY, 0), (MAY, 0))), "day", "n") == {MAY: 1}
+
+
+def test_a_row_is_rewritten_once_per_tier_not_once_per_few_appends(spark, tmp_path, rows):
+    table = StoredTable(spark, str(tmp_path), max_folders=4)
+    for number in range(4**3 + 4 + 1):
+        table.append(rows((MAY, number)))
+    assert bag(table.read(), "n") == Counter((number,) for number in range(69))
+    assert len({Path(file).parent for file in table.read().inputFiles()}) == 3
+    written = sum(pq.read_metadata(file).num_rows for file in tmp_path.rglob("*.parquet"))
+    assert written == 64 * 4 + 4 * 2 + 1
+
+
+def test_a_small_lookup_reads_a_small_part_of_a_large_table(spark, configure, warehouse):
+    configure({"spark.sql.adaptive.enabled": "false"})
+    invoices = spark.range(400_000).select(F.concat(F.lit("I"), "id").alias("invoice"), "id")
+    table = warehouse.keyed_table("invoices", ["invoice"])
+    table.upsert(invoices.repartition(2))
+    found = table.look_up(frame(spark, "invoice string", [("I11",), ("I234567",), ("I99999",)]))
+    assert sorted(row.id for row in found.collect()) == [11, 99_999, 234_567]
+    assert 0 < rows_scanned(found) < 20_000

@@ -29,6 +29,14 @@ def executed_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def rows_scanned(rows: DataFrame) -> int:
+    """How many rows a query that has run, without adaptive execution, decoded from its files."""
+    leaves = rows._jdf.queryExecution().executedPlan().collectLeaves()
+    scans = [leaves.apply(number) for number in range(leaves.size())]
+    from_files = [scan for scan in scans if "parquet" in scan.nodeName()]
+    return sum(scan.metrics().apply("numOutputRows").value() for scan in from_files)
+
+
 def largest_partition_share(rows: DataFrame) -> float:
     """The share of the rows that the busiest task of the last stage puts out."""
     tasks = [row[0] for row in rows.select(F.spark_partition_id(), "*").collect()]

@@ -7,7 +7,9 @@ from collections import Counter, defaultdict
 from datetime import date, datetime, timedelta
 from decimal import Decimal
 
+import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from recoup.sources.catalog import Sources
 from recoup.sources.schemas import TABLES
@@ -201,3 +203,29 @@ def test_every_import_line_is_accepted_or_quarantined_once(spark, warehouse, tmp
     assert accepted.keys() == {("", None, ' two\n"lines", padded ')}
     kept_texts = by_key(intake.quarantine.read(), "problem", "unreadable_text")
     assert "yesterday" in kept_texts["unreadable"]
+
+
+@pytest.mark.parametrize("column", ["sstatus", "rdate", "ssales", "shipmentid"])
+def test_a_file_without_a_column_stops_the_stream(spark, warehouse, awkward_dir, tmp_path, column):
+    def run():
+        return feed.run(arriving_rows(spark, str(tmp_path / "inbox"), "shipped_units"))
+
+    feed, units = ExportFeed(warehouse, Sources(spark, awkward_dir)), "shipped_units"
+    write_rows(tmp_path / "inbox/0.parquet", units, read_rows(awkward_dir, units)[::2])
+    stored = bag(run())
+    late = pq.read_table(f"{awkward_dir}/{units}.parquet")
+    pq.write_table(late.drop_columns(column), tmp_path / "inbox/1.parquet")
+    with pytest.raises(StreamingQueryException, match=f"{column} is missing from .*1.parquet"):
+        run()
+    assert stored and bag(feed.result()) == stored
+
+
+def test_broker_files_may_have_either_line_end(spark, warehouse, tmp_path):
+    header = ",".join(TABLES["import_lines"].names)
+    (tmp_path / "inbox").mkdir()
+    for entry, end in {"unix": "\n", "dos": "\r\n"}.items():
+        line = f'{entry},M,A,2023-01-01,6104.10.0001,,0.1,,NO,"knit\rtop"'
+        (tmp_path / f"inbox/{entry}.csv").write_bytes(f"{header}{end}{line}{end}".encode())
+    lines = ImportIntake(warehouse).run(arriving_lines(spark, str(tmp_path / "inbox")))
+    expected = dict.fromkeys(["unix", "dos"], ("knit\rtop", None))
+    assert by_key(lines, "entry_no", "description", "problem") == expected
