@@ -1,42 +1,66 @@
-"""Chargebacks in the books: what to set aside for open ones, and whether lost ones were booked."""
+"""Chargebacks in the books: the open balance, what to set aside, and whether losses were booked.
+
+Money is in dollars at the last rate known when a notice came in. An amount without any rate is
+*unpriced*: it adds nothing to the dollar totals and is shown apart.
+"""
 
 from __future__ import annotations
 
-from datetime import date
+from collections.abc import Sequence
+from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from recoup.functions.amounts import dollar_total, money_total
 from recoup.functions.dates import first_of_month, month_start, unless_placeholder
 from recoup.functions.labels import is_fraud_reason
-from recoup.plans.disputes.notices import LOST, NOT_CHARGED_BACK, WON, current_chargebacks
+from recoup.operators.picking import greatest_per_key
+from recoup.plans.disputes.currency import converted_at_last_rate
+from recoup.plans.disputes.notices import (
+    FIRST_NOTICE_DATE,
+    LOST,
+    NOT_CHARGED_BACK,
+    WON,
+    current_notices,
+)
 from recoup.plans.orders.facts import payment_labels
 from recoup.sources.catalog import Sources
 
 # Decided disputes at which a gateway's own record weighs as much as that of all gateways.
 CREDIBLE_CASES = 20
 
+# An open dispute older than this many days is reported as aged.
+AGED_DAYS = 90
+
+
+def priced_chargebacks(sources: Sources, as_of: date) -> DataFrame:
+    """Each invoice's current notice with its ``amount`` in dollars, or null if it is unpriced."""
+    return converted_at_last_rate(current_notices(sources, as_of), sources.lookup("fx"))
+
 
 def loss_reserve(disputed: DataFrame, credible_cases: int = CREDIBLE_CASES) -> DataFrame:
     """Per gateway and kind of dispute: the amount at risk times the chance of losing it.
 
-    The chance is the lost share of the decided ``disputed_orders``, drawn towards the share of
+    ``disputed`` are ``priced_chargebacks`` with their orders; one with several counts once, under
+    the last. The chance is the lost share of the decided disputes, drawn towards the share of
     that kind over all gateways, so that a small gateway doesn't swing with every verdict. It is
     null while no dispute of the kind is decided.
     """
     fraud = is_fraud_reason("reasoncode").eqNullSafe(True).alias("fraud")
-    labelled = disputed.select("*", fraud, *payment_labels())
-    groups = (
-        labelled.select("gateway", "fraud", "id", "status", "cb_at_risk")
-        .distinct()
-        .groupBy("gateway", "fraud")
-        .agg(
-            F.count("*").alias("cases"),
-            F.count_if(F.col("status") == WON).alias("won"),
-            F.count_if(F.col("status") == LOST).alias("lost"),
-            dollar_total("cb_at_risk").alias("at_risk"),
-        )
+    safe = F.col("insured") | F.col("status").isin(WON, LOST)
+    labelled = disputed.select("*", fraud, *payment_labels()).withColumn(
+        "source_amount", F.when(safe, None).otherwise(F.col("source_amount"))
+    )
+    money = ["cb_at_risk", "source_amount", "currency", "converted"]
+    cases = labelled.select("id", "transactionid", "gateway", "fraud", "status", *money)
+    groups = _totals(
+        greatest_per_key(cases, "id", ["transactionid"]),
+        ["gateway", "fraud"],
+        cases=F.count("*"),
+        won=F.count_if(F.col("status") == WON),
+        lost=F.count_if(F.col("status") == LOST),
+        at_risk=dollar_total("cb_at_risk"),
     )
     decided = F.col("won") + F.col("lost")
     all_gateways = Window.partitionBy("fraud")
@@ -57,19 +81,70 @@ def reconcile_costs(sources: Sources, as_of: date, first_month: date) -> DataFra
         first_of_month("yr", "mo").alias("month"), "site", "cb_count", "cb_cost"
     )
     lost_on = F.coalesce(unless_placeholder("chargebackdate", NOT_CHARGED_BACK), "receivedate")
-    lost = current_chargebacks(sources, as_of).where(F.col("status") == LOST)
-    entries = booked.unionByName(
-        lost.select(month_start(lost_on).alias("month"), "site", "id", "amount"),
-        allowMissingColumns=True,
+    lost = priced_chargebacks(sources, as_of).where(F.col("status") == LOST)
+    lost = lost.withColumn("month", month_start(lost_on))
+    entries = booked.unionByName(lost, allowMissingColumns=True)
+    return _totals(
+        entries.where(F.col("month").between(first_month, as_of)),
+        ["month", "site"],
+        booked_cases=F.coalesce(F.sum("cb_count"), F.lit(0)),
+        booked_cost=money_total("cb_cost"),
+        lost_cases=F.count("id"),
+        lost_amount=dollar_total("amount"),
+    ).withColumn("gap", F.col("booked_cost") - F.col("lost_amount"))
+
+
+def roll_forward(sources: Sources, as_of: date) -> DataFrame:
+    """For every month that ended before ``as_of``: the open balance and what moved it.
+
+    A case opens with its invoice's first notice. If its current notice is won or lost, it closes
+    on the latest of that notice's dates. Cases with the same months are summed before they are
+    spread over the calendar.
+    """
+    first_notices = (
+        sources["chargebacks"]
+        .where(F.col("receivedate") >= FIRST_NOTICE_DATE)
+        .groupBy("invoice")
+        .agg(F.to_date(F.min("receivedate")).alias("opened_on"))
+    )
+    outcome = F.when(F.col("status").isin(WON, LOST), F.col("status"))
+    ended = month_start(F.greatest("receivedate", "chargebackdate", "settledate"))
+    cases = priced_chargebacks(sources, as_of).join(first_notices, "invoice")
+    cohorts = cases.groupBy(
+        month_start("opened_on").alias("opens"),
+        month_start(F.date_add("opened_on", AGED_DAYS + 1)).alias("ages"),
+        F.when(outcome.isNotNull(), ended).alias("closes"),
+        outcome.alias("outcome"),
+    ).agg(
+        F.sum(F.round(F.col("source_amount") / F.col("rate"), 2)).alias("value"),
+        F.count("*").alias("cases"),
+        F.count_if(F.isnull("amount")).alias("unpriced"),
+    )
+    last_month = F.lit((as_of.replace(day=1) - timedelta(days=1)).replace(day=1))
+    months = F.sequence("opens", last_month, F.expr("INTERVAL 1 MONTH"))
+    month, opens, closes = F.col("close_month"), F.col("opens"), F.col("closes")
+    stays = F.isnull(closes) | (closes > month)
+    spread = cohorts.where(opens <= last_month).withColumn("close_month", F.explode(months))
+    return spread.groupBy(month).agg(
+        money_total("value", (opens < month) & (stays | (closes == month))).alias("opening"),
+        money_total("value", opens == month).alias("opened"),
+        money_total("value", (closes == month) & (F.col("outcome") == WON)).alias("dropped"),
+        money_total("value", (closes == month) & (F.col("outcome") == LOST)).alias("chargedback"),
+        money_total("value", stays).alias("closing"),
+        money_total("value", stays & (F.col("ages") <= month)).alias(f"over_{AGED_DAYS}"),
+        F.sum(F.when(stays, F.col("cases")).otherwise(0)).alias("open_cases"),
+        F.sum(F.when(stays, F.col("unpriced")).otherwise(0)).alias("unpriced_cases"),
+    )
+
+
+def _totals(rows: DataFrame, keys: Sequence[str], **sums: Column) -> DataFrame:
+    """Additive ``sums`` per key, and the ``unpriced`` amounts by currency, as in "JPY 900.00"."""
+    by_currency = rows.groupBy(*keys, "currency").agg(
+        *[total.alias(name) for name, total in sums.items()],
+        F.sum(F.when(~F.col("converted"), F.col("source_amount"))).alias("unpriced"),
     )
-    return (
-        entries.where(F.col("month").between(first_month, as_of))
-        .groupBy("month", "site")
-        .agg(
-            F.coalesce(F.sum("cb_count"), F.lit(0)).alias("booked_cases"),
-            money_total("cb_cost").alias("booked_cost"),
-            F.count("id").alias("lost_cases"),
-            dollar_total("amount").alias("lost_amount"),
-        )
-        .withColumn("gap", F.col("booked_cost") - F.col("lost_amount"))
+    written = F.concat(F.coalesce("currency", F.lit("?")), F.lit(" "), "unpriced")
+    return by_currency.groupBy(*keys).agg(
+        *[F.sum(name).cast(by_currency.schema[name].dataType).alias(name) for name in sums],
+        F.sort_array(F.collect_list(written)).alias("unpriced"),
     )

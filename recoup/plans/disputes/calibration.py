@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
 from datetime import date
 from functools import partial
 
@@ -12,7 +13,9 @@ from recoup.functions.dates import first_of_month
 from recoup.operators import union_all
 from recoup.periods import business_today
 from recoup.plans.disputes.details import DETAIL_TABLES, describe_chargebacks
-from recoup.plans.orders.acceptance import acceptance_by_outcome, order_volume
+from recoup.plans.disputes.notices import FIRST_NOTICE_DATE
+from recoup.plans.orders.acceptance import CHARGEBACK_REPORT, acceptance_by_outcome, order_volume
+from recoup.plans.orders.facts import FIRST_ORDER_DATE
 from recoup.runtime.parallel import concurrently
 from recoup.sources.catalog import Sources
 from recoup.sources.stored import Warehouse
@@ -32,9 +35,17 @@ _SAME_SEGMENT = {
 }
 
 
-def cost_beside_volume(
-    sources: Sources, as_of: date, first_month: date = FIRST_COST_MONTH
-) -> DataFrame:
+@dataclass(frozen=True)
+class Coverage:
+    """From when the tables count orders, booked costs and notices, and whose targets they show."""
+
+    first_order_date: date = FIRST_ORDER_DATE
+    first_cost_month: date = FIRST_COST_MONTH
+    first_notice_date: date = FIRST_NOTICE_DATE
+    report: str = CHARGEBACK_REPORT
+
+
+def cost_beside_volume(sources: Sources, as_of: date, coverage: Coverage = Coverage()) -> DataFrame:
     """Each booked chargeback cost with the orders of the same month and segment, or nulls.
 
     This is the accountant's rate: costs count in the month they were booked, not ordered.
@@ -42,14 +53,20 @@ def cost_beside_volume(
     costs = (
         sources.lookup("cost", "site")
         .withColumnRenamed("pfraudrange", "pfraud_bucket")
-        .where(first_of_month("yr", "mo").between(first_month, as_of))
+        .where(first_of_month("yr", "mo").between(coverage.first_cost_month, as_of))
         .select(*_SAME_SEGMENT, "cb_count", "cb_cost")
     )
     same_segment = [F.col(cost) == F.col(volume) for cost, volume in _SAME_SEGMENT.items()]
-    return costs.join(order_volume(sources), same_segment, "left")
+    volumes = order_volume(sources, coverage.first_order_date, coverage.report)
+    return costs.join(volumes, same_segment, "left")
 
 
-def run_calibration(sources: Sources, warehouse: Warehouse, as_of: date | None = None) -> DataFrame:
+def run_calibration(
+    sources: Sources,
+    warehouse: Warehouse,
+    as_of: date | None = None,
+    coverage: Coverage = Coverage(),
+) -> DataFrame:
     """Rebuild the three tables as of a day, by default today; report what each now holds.
 
     All sources are checked before the first table is touched, and each table changes all at
@@ -57,10 +74,11 @@ def run_calibration(sources: Sources, warehouse: Warehouse, as_of: date | None =
     """
     as_of = as_of or business_today()
     sources.require(*DETAIL_TABLES)
+    first_order, first_notice = coverage.first_order_date, coverage.first_notice_date
     tables = {
-        "acceptance_rate": partial(acceptance_by_outcome, sources),
-        "monthly_chargeback_rate": partial(cost_beside_volume, sources, as_of),
-        "chargeback_details": partial(describe_chargebacks, sources, as_of),
+        "acceptance_rate": partial(acceptance_by_outcome, sources, first_order, coverage.report),
+        "monthly_chargeback_rate": partial(cost_beside_volume, sources, as_of, coverage),
+        "chargeback_details": partial(describe_chargebacks, sources, as_of, since=first_notice),
     }
 
     def rebuild(name: str) -> DataFrame:

@@ -55,3 +55,13 @@ def valued_at_last_rate(chargebacks: DataFrame, fx: DataFrame) -> DataFrame:
         )
         .drop("received_on")
     )
+
+
+def converted_at_last_rate(chargebacks: DataFrame, fx: DataFrame) -> DataFrame:
+    """Put ``amount`` in dollars at the last known ``rate``, keeping it as ``source_amount``.
+
+    Without a rate the amount is null and ``converted`` is false.
+    """
+    valued = valued_at_last_rate(chargebacks, fx).withColumnRenamed("amount", "source_amount")
+    dollars = valued.withColumnRenamed("amount_usd", "amount")
+    return dollars.withColumn("converted", F.col("rate").isNotNull())

@@ -12,7 +12,7 @@ from recoup.functions.labels import streets_match, typed_region
 from recoup.functions.text import folded
 from recoup.operators.joins import attach, keep_members, left_join_many
 from recoup.plans.disputes.exposure import EXPOSURE_COLUMNS, EXPOSURE_TABLES, disputed_orders
-from recoup.plans.disputes.notices import NOT_CHARGED_BACK, UNSETTLED
+from recoup.plans.disputes.notices import FIRST_NOTICE_DATE, NOT_CHARGED_BACK, UNSETTLED
 from recoup.plans.orders.facts import order_scores, payment_labels
 from recoup.plans.orders.staff import order_verifiers, with_display_name
 from recoup.runtime.scratch import materialize
@@ -26,6 +26,7 @@ def describe_chargebacks(
     as_of: date,
     aliases: DataFrame | None = None,
     reasons: DataFrame | None = None,
+    since: date = FIRST_NOTICE_DATE,
 ) -> DataFrame:
     """Chargebacks with their order, score, staff, standard reason, labels and exposure.
 
@@ -41,7 +42,7 @@ def describe_chargebacks(
     codes = reasons.groupBy(F.col("code").alias("reasoncode"))
 
     # Few orders are disputed, and only their scores and staff names are worked out.
-    disputed = materialize(disputed_orders(sources, as_of))
+    disputed = materialize(disputed_orders(sources, as_of, since))
     parcels = keep_members(sources["shipments"], disputed, "transactionid")
     objects = disputed.select(F.col("transactionid").alias("objectid"))
     log = keep_members(sources["order_log"], objects, "objectid")

@@ -12,7 +12,7 @@ from recoup.functions.dates import month_start
 from recoup.functions.labels import is_fraud_reason
 from recoup.functions.text import folded, yes_no
 from recoup.operators.joins import flag_members, left_join_many
-from recoup.plans.disputes.notices import LOST, WON, current_chargebacks
+from recoup.plans.disputes.notices import FIRST_NOTICE_DATE, LOST, WON, current_chargebacks
 from recoup.plans.orders.facts import address_labels, payment_labels
 from recoup.sources.catalog import Sources
 
@@ -31,17 +31,22 @@ EXPOSURE_COLUMNS = (
 )
 
 
-def disputed_orders(
-    sources: Sources, as_of: date, guarantee_action: str = GUARANTEE_ACTION
+def disputed_orders(sources: Sources, as_of: date, since: date = FIRST_NOTICE_DATE) -> DataFrame:
+    """The ``current_chargebacks`` beside their orders."""
+    sources.require(*EXPOSURE_TABLES)
+    return beside_orders(current_chargebacks(sources, as_of, since), sources)
+
+
+def beside_orders(
+    chargebacks: DataFrame, sources: Sources, guarantee_action: str = GUARANTEE_ACTION
 ) -> DataFrame:
-    """Every current chargeback beside each order of its invoice, with ``EXPOSURE_COLUMNS``.
+    """Every chargeback beside each order of its invoice, with ``EXPOSURE_COLUMNS``.
 
     The guarantor pays for fraud disputes on orders it approved. Those are ``insured`` and carry
     no risk, whether or not the notice is ``marked_covered``; nor do disputes that are already won
     or lost. A chargeback without an order stays, unapproved.
     """
-    sources.require(*EXPOSURE_TABLES)
-    chargebacks = current_chargebacks(sources, as_of).withColumnRenamed("amount", "cb_received")
+    chargebacks = chargebacks.withColumnRenamed("amount", "cb_received")
     approvals = sources["order_log"].where(
         (F.col("feed") == "action") & (F.col("action_name") == guarantee_action)
     )

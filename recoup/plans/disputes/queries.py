@@ -51,7 +51,8 @@ def monthly_chargeback_rate(
     warehouse: str | None = None,
 ) -> DataFrame:
     """Rebuild the table of booked chargeback costs beside the same segment's order volume."""
-    table = calibration.cost_beside_volume(Sources(spark, data_dir), as_of, first_month)
+    coverage = calibration.Coverage(first_cost_month=first_month)
+    table = calibration.cost_beside_volume(Sources(spark, data_dir), as_of, coverage)
     return Warehouse(spark, warehouse).rebuild("monthly_chargeback_rate", table)
 
 
@@ -83,20 +84,23 @@ def exposure_by_gateway_month(
 
 def guarantee_recoveries(spark: SparkSession, data_dir: str, *, as_of: date = AS_OF) -> DataFrame:
     """List the chargebacks that the fraud guarantor owes for but that nobody marked as covered."""
-    disputed = exposure.disputed_orders(Sources(spark, data_dir), as_of)
-    return recoveries.unclaimed_guarantees(disputed)
+    return recoveries.unclaimed_guarantees(_priced_disputes(Sources(spark, data_dir), as_of))
 
 
 def refunded_chargebacks(spark: SparkSession, data_dir: str, *, as_of: date = AS_OF) -> DataFrame:
     """Find the disputed orders that were also refunded, and so are or may be paid back twice."""
     sources = Sources(spark, data_dir)
-    disputed = exposure.disputed_orders(sources, as_of)
-    return recoveries.refunded_disputes(disputed, sources["shipments"])
+    return recoveries.refunded_disputes(_priced_disputes(sources, as_of), sources["shipments"])
 
 
 def dispute_reserve(spark: SparkSession, data_dir: str, *, as_of: date = AS_OF) -> DataFrame:
     """Estimate per gateway and kind of dispute how much of the open amount will be lost."""
-    return accounting.loss_reserve(exposure.disputed_orders(Sources(spark, data_dir), as_of))
+    return accounting.loss_reserve(_priced_disputes(Sources(spark, data_dir), as_of))
+
+
+def dispute_rollforward(spark: SparkSession, data_dir: str, *, as_of: date = AS_OF) -> DataFrame:
+    """Close each month: roll the open balance through new, dropped and lost disputes."""
+    return accounting.roll_forward(Sources(spark, data_dir), as_of)
 
 
 def booked_cost_reconciliation(
@@ -173,3 +177,8 @@ def null_aware_exclusion(spark: SparkSession, data_dir: str) -> DataFrame:
         )
         for name, listed in lists.items()
     )
+
+
+def _priced_disputes(sources: Sources, as_of: date) -> DataFrame:
+    sources.require(*exposure.EXPOSURE_TABLES)
+    return exposure.beside_orders(accounting.priced_chargebacks(sources, as_of), sources)

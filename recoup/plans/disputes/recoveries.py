@@ -9,20 +9,20 @@ from recoup.functions.dates import SHIPPING_PLACEHOLDER, days_between
 from recoup.operators.joins import attach
 from recoup.plans.disputes.notices import LOST, WON
 
-_CASE = ("id", "invoice", "casenum", "status", "reasoncode", "receivedate", "cb_received")
+_NOTICE = ("id", "invoice", "casenum", "status", "reasoncode", "receivedate")
 
 
 def unclaimed_guarantees(disputed: DataFrame) -> DataFrame:
-    """The insured chargebacks among ``disputed_orders`` that are neither won nor marked covered.
+    """The insured chargebacks among the ``disputed`` that are neither won nor marked covered.
 
     The reports count these as covered, but only a marked one has been put to the guarantor.
     """
     owed = disputed.where(F.col("insured") & ~F.col("marked_covered") & _not_won())
-    return owed.select(*_CASE).distinct()
+    return owed.select(*_case()).distinct()
 
 
 def refunded_disputes(disputed: DataFrame, shipments: DataFrame) -> DataFrame:
-    """The ``disputed_orders`` that are not won and have a refund, with its earliest date.
+    """The ``disputed`` orders that are not won and have a refund, with its earliest date.
 
     A lost dispute was 'paid_twice'. An open one is 'contestable', with the refund as evidence.
     ``days_after_refund`` is negative if the refund was made after the notice came in.
@@ -33,7 +33,7 @@ def refunded_disputes(disputed: DataFrame, shipments: DataFrame) -> DataFrame:
         .agg(F.min("refunddate").alias("refunddate"))
     )
     return attach(disputed.where(_not_won()), refunds, "transactionid", "inner").select(
-        *_CASE,
+        *_case(),
         "transactionid",
         "refunddate",
         days_between("refunddate", "receivedate").alias("days_after_refund"),
@@ -41,5 +41,10 @@ def refunded_disputes(disputed: DataFrame, shipments: DataFrame) -> DataFrame:
     )
 
 
+def _case() -> list[Column | str]:
+    """The notice, with its amount as notified and in dollars; null dollars without a rate."""
+    return [*_NOTICE, "currency", "source_amount", F.col("cb_received").alias("amount_usd")]
+
+
 def _not_won() -> Column:
     return ~F.col("status").eqNullSafe(WON)

@@ -7,16 +7,22 @@ WITH booked AS (
     WHERE kind = 'cost'
     GROUP BY ALL
 ),
-lost AS (
+losses AS (
     SELECT
         CAST(
             date_trunc('month', if(chargebackdate > DATE '1971-01-01', chargebackdate, receivedate))
             AS DATE
         ) AS month,
-        site, count(*) AS cases, sum(amount) AS amount
-    FROM ${latest_chargebacks}
+        site, currency, source_amount, amount_usd
+    FROM ${priced_chargebacks}
     WHERE status = 'Charged back'
-    GROUP BY ALL
+),
+lost AS (SELECT month, site, count(*) AS cases, sum(amount_usd) AS amount FROM losses GROUP BY ALL),
+rateless AS (
+    SELECT month, site, coalesce(currency, '?') || ' ' || sum(source_amount) AS written
+    FROM losses
+    WHERE amount_usd IS NULL AND source_amount IS NOT NULL
+    GROUP BY month, site, currency
 ),
 paired AS (
     SELECT
@@ -27,6 +33,13 @@ paired AS (
     FROM booked
     FULL JOIN lost ON lost.month = booked.month AND lost.site IS NOT DISTINCT FROM booked.site
 )
-SELECT *, booked_cost - lost_amount AS gap
+SELECT
+    *,
+    ARRAY(
+        SELECT written FROM rateless
+        WHERE rateless.month = paired.month AND rateless.site IS NOT DISTINCT FROM paired.site
+        ORDER BY written
+    ) AS unpriced,
+    booked_cost - lost_amount AS gap
 FROM paired
 WHERE month BETWEEN DATE '2017-07-01' AND DATE '2024-05-01'

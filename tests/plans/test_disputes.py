@@ -9,6 +9,7 @@ from datetime import date, datetime
 import pytest
 from pytest import approx
 
+from recoup import jobs
 from recoup.plans.definitions import definition
 from recoup.plans.disputes import queries
 from recoup.plans.disputes.calibration import run_calibration
@@ -141,3 +142,73 @@ def test_the_register_ignores_batch_order_overlap_and_stops(
         ranks[row["invoice"]].append((row["receivedate"] or datetime.max, row["id"]))
     expected = {invoice: (max(found)[1], len(found)) for invoice, found in ranks.items()}
     assert by_key(ChargebackRegister(warehouse).current(), "invoice", "id", "versions") == expected
+
+
+@pytest.fixture
+def yen_dir(data_folder):
+    """15,000 yen at 150 a dollar: one open on two orders and one lost. Two crowns have no rate."""
+    yen = {"amount": 15_000, "currency": "JPY", "receivedate": "2023-03-01 09:00", "site": "R"}
+    crowns, lost = {"amount": 900, "currency": "SEK", "site": "R"}, {"status": "Charged back"}
+    return data_folder(
+        chargebacks=notices(yen, yen | lost, crowns, crowns | lost),
+        order_headers=[
+            {"transactionid": 1, "invoicenum": "I1", "cctype": "Visa"},
+            {"transactionid": 2, "invoicenum": "I1", "cctype": "PayPal"},
+        ],
+        lookups=[
+            rate("2023-03-01", 150) | {"code": "JPY"},
+            {"kind": "cost", "code": "R", "yr": 2023, "mo": 3, "cb_count": 1, "cb_cost": 100},
+        ],
+    )
+
+
+def test_the_reserve_is_in_dollars_and_counts_a_case_once(spark, yen_dir):
+    rows = queries.dispute_reserve(spark, yen_dir).collect()
+    assert [sum(row[name] for row in rows) for name in ("cases", "reserve")] == [4, 100]
+    assert [amount for row in rows for amount in row.unpriced] == ["SEK 900.00"]
+
+
+def test_a_loss_in_yen_that_was_booked_in_dollars_leaves_no_gap(spark, yen_dir):
+    (row,) = queries.booked_cost_reconciliation(spark, yen_dir).collect()
+    assert (row.lost_cases, row.lost_amount, row.gap, row.unpriced) == (2, 100, 0, ["SEK 900.00"])
+
+
+def test_the_balance_rolls_from_first_notice_to_last_date(spark, data_folder):
+    cases = notices(
+        {"receivedate": "2023-01-30"},
+        {"receivedate": "2023-01-29", "amount": 7},
+        {"receivedate": "2023-01-05", "invoice": "X"},
+        {"invoice": "X", "status": "Dropped", "amount": 20, "settledate": "2023-04-02"},
+        {"currency": "SEK"},
+    )
+    data_dir = data_folder(chargebacks=cases)
+    months = queries.dispute_rollforward(spark, data_dir, as_of=date(2023, 5, 9))
+    assert sorted((row.close_month.month, *row[1:]) for row in months.collect()) == [
+        (1, 0, 127, 0, 0, 127, 0, 3, 0),
+        (2, 127, 0, 0, 0, 127, 0, 3, 0),
+        (3, 127, 0, 0, 0, 127, 0, 4, 1),
+        (4, 127, 0, 20, 0, 107, 7, 3, 1),
+    ]
+
+
+def test_calibration_covers_what_it_is_told_to(spark, data_folder, warehouse):
+    order = {"cancelcategory": "Shipped", "pfraudrange": 1}
+    data_dir = data_folder(
+        order_reviews=[order | {"orderdate": f"2015-0{month}-01"} for month in range(1, 5)],
+        chargebacks=notices(*[{"receivedate": f"2015-0{month}-01"} for month in range(1, 5)]),
+        lookups=[
+            {"kind": "target", "code": "OPS", "pfraudrange": 1},
+            *[{"kind": "cost", "yr": 2015, "mo": month} for month in range(1, 5)],
+        ],
+    )
+    stored = jobs.calibrate(
+        spark,
+        data_dir,
+        warehouse.path,
+        first_order_date=date(2015, 2, 1),
+        first_cost_month=date(2015, 3, 1),
+        first_notice_date=date(2015, 4, 1),
+        report="OPS",
+    )
+    expected = {"acceptance_rate": 3, "monthly_chargeback_rate": 2, "chargeback_details": 1}
+    assert by_key(stored, "table_name", "row_count") == expected
