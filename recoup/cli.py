@@ -15,7 +15,7 @@ from recoup import jobs
 from recoup.periods import Period
 from recoup.plans.catalogue import QUERIES
 from recoup.plans.disputes.targets import Economics
-from recoup.plans.drawback.parameters import Destinations, Pull
+from recoup.plans.drawback.parameters import Destinations, Pull, Scope
 from recoup.runtime.session import build_session
 
 JOBS = {
@@ -38,6 +38,7 @@ _OPTION_TYPES = {
     Period: (Period.parse, "YYYYQn|FROM..UNTIL"),
     Destinations: (Destinations.parse, "only:XX,YY|except:XX,YY"),
     Pull: (Pull.parse, "PERIOD@DAY@DESTINATIONS"),
+    Scope: (Scope.parse, "PERIOD@DESTINATIONS"),
     Economics: (lambda text: Economics(**json.loads(text)), "JSON"),
     jobs.Stream: (jobs.Stream, "|".join(jobs.Stream)),
 }
@@ -100,7 +101,7 @@ def _add_command(commands, name: str, function: Callable[..., DataFrame]) -> Non
 
 def _default_help(default: object) -> str | None:
     values = default if isinstance(default, tuple) else [default]
-    return None if default is None else f"default: {' '.join(map(str, values))}"
+    return None if default in (None, ()) else f"default: {' '.join(map(str, values))}"
 
 
 def _setting(text: str) -> tuple[str, str]:

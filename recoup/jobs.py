@@ -11,8 +11,9 @@ from enum import StrEnum
 
 from pyspark.sql import DataFrame, SparkSession
 
+from recoup.operators.text_model import WordModel
 from recoup.periods import Period, business_today
-from recoup.plans.disputes.calibration import run_calibration
+from recoup.plans.disputes.calibration import Coverage, run_calibration
 from recoup.plans.disputes.notices import ChargebackRegister
 from recoup.plans.drawback.ledger import Ledger
 from recoup.plans.drawback.parameters import (
@@ -21,6 +22,8 @@ from recoup.plans.drawback.parameters import (
     SPECIAL_DESTINATIONS,
     Destinations,
     Pull,
+    Scope,
+    Terms,
 )
 from recoup.plans.drawback.runs import backfill, run_quarter
 from recoup.plans.fraud import risk_model
@@ -58,16 +61,23 @@ def claim_quarter(
     special: Destinations = SPECIAL_DESTINATIONS,
     max_days: int = MAX_DAYS_TO_EXPORT,
     broker_folder: str | None = None,
+    backlog: Sequence[Scope] = (),
+    export_window: Period | None = None,
+    first_receipt: date = Terms.first_receipt,
+    carrier: str = Terms.carrier,
+    unit: str = Terms.unit,
 ) -> DataFrame:
     """Claim a quarter's duty, from raw tables to the claim file, and show the ledger's audit.
 
     Claims for the destinations in 'load' go into the ledger; those in 'general' are filed from
     this pull and those in 'special' from any. With a broker folder, which must be new, the
-    quarter is also written there as text files.
+    quarter is also written there as text files. Each scope of a backlog is loaded under the same
+    pull date and filed in place of the special destinations.
     """
-    pull = Pull(quarter, pull_date or business_today(), load)
+    pull = Pull(quarter, pull_date or business_today(), load, tuple(backlog))
+    terms = Terms(export_window, max_days, first_receipt, carrier, unit)
     sources, tables = Sources(spark, data_dir), Warehouse(spark, warehouse)
-    result = run_quarter(sources, tables, pull, general, special, max_days)
+    result = run_quarter(sources, tables, pull, general, special, terms)
     if broker_folder:
         write_delimited(result.claim_lines, broker_folder)
     return result.audit
@@ -83,10 +93,18 @@ def replay_pulls(
 
 
 def calibrate(
-    spark: SparkSession, data_dir: str, warehouse: str, as_of: date | None = None
+    spark: SparkSession,
+    data_dir: str,
+    warehouse: str,
+    as_of: date | None = None,
+    first_order_date: date = Coverage.first_order_date,
+    first_cost_month: date = Coverage.first_cost_month,
+    first_notice_date: date = Coverage.first_notice_date,
+    report: str = Coverage.report,
 ) -> DataFrame:
     """Rebuild the three chargeback calibration tables, and show what each holds."""
-    return run_calibration(Sources(spark, data_dir), Warehouse(spark, warehouse), as_of)
+    coverage = Coverage(first_order_date, first_cost_month, first_notice_date, report)
+    return run_calibration(Sources(spark, data_dir), Warehouse(spark, warehouse), as_of, coverage)
 
 
 def merge_chargebacks(spark: SparkSession, warehouse: str, batches: Sequence[str]) -> DataFrame:
@@ -148,5 +166,5 @@ def classify_notices(spark: SparkSession, data_dir: str, warehouse: str) -> Data
 
 def suggest_tariffs(spark: SparkSession, data_dir: str, warehouse: str) -> DataFrame:
     """Suggest a code per import description, by the model that tariff_code_suggestion saved."""
-    model = load_model(Warehouse(spark, warehouse), tariff_codes.MODEL_NAME)
+    model = WordModel.load(Warehouse(spark, warehouse), tariff_codes.MODEL_NAME)
     return tariff_codes.suggest_codes(model, Sources(spark, data_dir)["import_lines"])

@@ -90,23 +90,28 @@ def double_filings(filed: DataFrame) -> DataFrame:
     )
 
 
-def entry_dates(import_lines: DataFrame) -> DataFrame:
-    """Per ``entry_no``: its earliest ``import_date`` and the ``deadline`` for drawing on it."""
-    entries = import_lines.groupBy("entry_no").agg(F.min("import_date").alias("import_date"))
-    return entries.withColumn("deadline", F.add_months("import_date", 12 * CLAIM_LIMIT_YEARS))
+def claim_deadline() -> Column:
+    """The last day on which an import of ``import_date`` can be drawn on."""
+    return F.add_months("import_date", 12 * CLAIM_LIMIT_YEARS)
 
 
-def entry_findings(filed: DataFrame, import_lines: DataFrame) -> DataFrame:
-    """Filed claims whose import entry is unknown, undated, after the export or too old."""
-    entries = entry_dates(import_lines).withColumn("known", F.lit(True))
+def with_entry_finding(claims: DataFrame, import_lines: DataFrame) -> DataFrame:
+    """Add the earliest ``import_date`` of each claim's entry, and any ``finding`` against it."""
+    entries = import_lines.groupBy("entry_no").agg(F.min("import_date").alias("import_date"))
     finding = (
         F.when(F.isnull("known"), "unknown_entry")
         .when(F.isnull("import_date"), "undated_entry")
         .when(F.col("exportdate") < F.col("import_date"), "export_before_import")
-        .when(F.col("exportdate") > F.col("deadline"), "over_five_years")
+        .when(F.col("exportdate") > claim_deadline(), "over_five_years")
     )
-    checked = attach(filed, entries, "entry_no").select(
-        "serialnumber", "exportdate", "entry_no", "import_date", finding.alias("finding")
+    dated = attach(claims, entries.withColumn("known", F.lit(True)), "entry_no")
+    return dated.withColumn("finding", finding).drop("known")
+
+
+def entry_findings(filed: DataFrame, import_lines: DataFrame) -> DataFrame:
+    """Filed claims whose import entry is unknown, undated, after the export or too old."""
+    checked = with_entry_finding(filed, import_lines).select(
+        "serialnumber", "exportdate", "entry_no", "import_date", "finding"
     )
     return checked.where(F.col("finding").isNotNull()).distinct()
 

@@ -5,18 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from recoup.operators.joins import attach, drop_members, flag_members
-from recoup.plans.drawback.audits import entry_dates
+from recoup.functions.text import is_blank
+from recoup.operators.joins import drop_members, flag_members
+from recoup.plans.drawback.audits import claim_deadline, with_entry_finding
 from recoup.plans.drawback.candidates import match_claims
 from recoup.plans.drawback.claim_file import claim_defect
 from recoup.plans.drawback.eligibility import find_eligible_exports
-from recoup.plans.drawback.origin import received_units, with_factory_orders
 from recoup.plans.drawback.parameters import Pull
 from recoup.plans.drawback.tariffs import styled_lines
 from recoup.sources.catalog import Sources
 
-_STYLE_ON_ENTRY = ["entry_no", "stylecode"]
-_STYLE_ON_ORDER = ["masterfponum", "stylecode"]
+LOT = ["entry_no", "stylecode"]
 
 
 def unfiled_serials(sources: Sources, ledger: DataFrame, filed: DataFrame, pull: Pull) -> DataFrame:
@@ -24,52 +23,68 @@ def unfiled_serials(sources: Sources, ledger: DataFrame, filed: DataFrame, pull:
 
     A pull claims only its own quarter, so what an earlier one missed stays unclaimed. ``deadline``
     is the last day on which the serial's import entry can be drawn on, and ``obstacle`` is what
-    keeps it out of the file on the day of the pull, or null if it could be filed at once.
+    keeps it out of the file on the day of the pull or would be held against its entry in an audit.
+    It is null if the serial could be filed at once.
     """
     eligible = find_eligible_exports(sources, pull.export_window)
     unfiled = drop_members(eligible, filed, "serialnumber")
     claims = match_claims(unfiled.withColumn("pull_date", F.lit(pull.pull_date)), sources)
     export = ["serialnumber", "exportdate", "destination", "trackingnumber", "exportprice"]
     serials = (
-        attach(claims, entry_dates(sources["import_lines"]), "entry_no")
+        with_entry_finding(claims, sources["import_lines"])
         .groupBy(*export)
-        .agg(F.count("*").alias("claims"), F.min("deadline").alias("deadline"))
+        .agg(
+            F.count("*").alias("claims"),
+            F.min(claim_deadline()).alias("deadline"),
+            F.min("finding").alias("obstacle"),
+        )
     )
     obstacle = (
         F.when(F.col("deadline") < pull.pull_date, "expired")
         .when(F.col("claims") > 1, "repeated_serial")
         .when(F.isnull("destination"), "no_destination")
-        .otherwise(claim_defect())
+        .otherwise(F.coalesce(claim_defect(), "obstacle"))
     )
     return flag_members(serials.withColumn("obstacle", obstacle), ledger, "serialnumber", "loaded")
 
 
+def declared_pieces(import_quantities: DataFrame) -> DataFrame:
+    """Per entry and style: the ``pieces`` on its packing lists, and their ``counted_lines``."""
+    lines = styled_lines(import_quantities).select("line_id", *LOT, "pieces").distinct()
+    counted = lines.where(F.col("pieces") > 0).groupBy(*LOT)
+    return counted.agg(F.sum("pieces").alias("pieces"), F.count("*").alias("counted_lines"))
+
+
 def entry_balances(sources: Sources, filed: DataFrame) -> DataFrame:
     """Per import entry and style with filed claims: the units claimed against those imported.
 
     Substitution puts all of a style's unmatched exports on its first entry, which can overdraw
-    it. Import lines state no quantity, so ``imported_units`` counts the serials received under
-    the entry's factory orders: 0 if the entry doesn't list the style, and null, as is ``excess``,
-    if one of its orders can't be traced. An order split over entries counts in full for each.
+    it. ``imported_units`` are the pieces on the entry's own packing lists, so an order that came
+    in on several entries counts once. ``status`` is 'no_entry', 'unknown_entry',
+    'style_not_on_entry', 'within', 'overdrawn', or 'quantity_unknown' if lines without a count
+    could make up the difference. Only 'within' and 'overdrawn' have an ``excess``.
     """
-    stock = received_units(sources["inventory_items"])
-    received = (
-        with_factory_orders(stock, sources["po_lines"])
-        .groupBy(*_STYLE_ON_ORDER)
-        .agg(F.count_distinct("serial").alias("units"))
-    )
-    lines = styled_lines(sources["import_lines"]).withColumnRenamed("po_numbers", "masterfponum")
-    imported = (
-        attach(lines.select("entry_no", *_STYLE_ON_ORDER).distinct(), received, _STYLE_ON_ORDER)
-        .groupBy(*_STYLE_ON_ENTRY)
-        .agg(F.sum("units").alias("units"), F.bool_or(F.isnull("units")).alias("untraced"))
-    )
-    claimed = filed.groupBy(*_STYLE_ON_ENTRY).agg(
+    lines = styled_lines(sources["import_lines"])
+    listed = lines.distinct().groupBy(*LOT).agg(F.count("*").alias("lines"))
+    claims = styled_lines(filed).groupBy(*LOT)
+    claimed = claims.agg(
         F.count("*").alias("claims"),
         F.count_if(F.col("substituted") == 1).alias("substituted_claims"),
     )
-    units = F.when(F.col("untraced"), None).otherwise(F.coalesce("units", F.lit(0)))
-    excess = F.greatest("claims", units) - units
-    return claimed.join(imported, _STYLE_ON_ENTRY, "left").select(
-        *claimed.columns, units.alias("imported_units"), excess.alias("excess")
+    declared = declared_pieces(sources["import_quantities"])
+    balances = claimed.join(listed, LOT, "left").join(declared, LOT, "left")
+    status = (
+        F.when(is_blank("entry_no"), "no_entry")
+        .when(~F.col("known"), "unknown_entry")
+        .when(F.isnull("lines"), "style_not_on_entry")
+        .when(F.col("claims") <= F.col("pieces"), "within")
+        .when(F.col("counted_lines") >= F.col("lines"), "overdrawn")
+        .otherwise("quantity_unknown")
+    )
+    excess = F.greatest("claims", "pieces") - F.col("pieces")
+    return flag_members(balances, lines, "entry_no", "known").select(
+        *claimed.columns,
+        F.col("pieces").alias("imported_units"),
+        status.alias("status"),
+        F.when(status.isin("within", "overdrawn"), excess).alias("excess"),
     )

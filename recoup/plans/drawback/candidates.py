@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from recoup.functions.amounts import money_total
 from recoup.operators.joins import attach, drop_members, flag_members
 from recoup.plans.drawback.eligibility import EXPORT_TABLES, find_eligible_exports
-from recoup.plans.drawback.parameters import Pull
+from recoup.plans.drawback.parameters import Pull, Terms
 from recoup.plans.drawback.tariffs import (
     allowed_lines,
     first_dutiable_entries,
@@ -23,8 +23,8 @@ from recoup.sources.schemas import CLAIM
 
 CANDIDATE_TABLES = (*EXPORT_TABLES, "import_lines")
 
-# What every claim states: one piece, sent by air, under a single tracking number.
-CLAIM_CONSTANTS = {"carrier": "Air", "tracking2": "", "qty": 1, "unitofmeasure": "PCS"}
+# What every claim states: one piece under a single tracking number.
+CLAIM_CONSTANTS = {"tracking2": "", "qty": 1}
 
 _EXPORT_NAMES = {
     "sitename": "exporter",
@@ -35,16 +35,18 @@ _IMPORT_COLUMNS = ("hs_code", "hs_code2", "unit_1", "entry_no", "importdescripti
 _DIRECT_KEY = ("stylecode", "masterfponum")
 
 
-def pull_candidates(sources: Sources, pull: Pull, eligible: DataFrame | None = None) -> DataFrame:
+def pull_candidates(
+    sources: Sources, pull: Pull, eligible: DataFrame | None = None, terms: Terms = Terms()
+) -> DataFrame:
     """The candidate claims of one pull, from ``eligible`` exports if they are already at hand."""
     if eligible is None:
         sources.require(*CANDIDATE_TABLES)
-        eligible = find_eligible_exports(sources, pull.quarter)
-    exports = eligible.where(pull.quarter.contains("exportdate"))
-    return match_claims(exports.withColumn("pull_date", F.lit(pull.pull_date)), sources)
+        eligible = find_eligible_exports(sources, pull.span, terms)
+    exports = eligible.where(pull.span.contains("exportdate"))
+    return match_claims(exports.withColumn("pull_date", F.lit(pull.pull_date)), sources, terms)
 
 
-def match_claims(exports: DataFrame, sources: Sources) -> DataFrame:
+def match_claims(exports: DataFrame, sources: Sources, terms: Terms = Terms()) -> DataFrame:
     """Turn eligible exports, each marked with its ``pull_date``, into claims.
 
     An export is claimed directly against the newest line of its own style and factory order. A
@@ -67,7 +69,8 @@ def match_claims(exports: DataFrame, sources: Sources) -> DataFrame:
     unpaired = paired.where(F.col("hs_code").isNull()).drop(*_IMPORT_COLUMNS)
     unclaimed = drop_members(unpaired, direct, ["pull_date", "serialnumber"])
     by_style = attach(unclaimed, substitutes, "stylecode", "inner")
-    return _as_claims(direct, substituted=0).union(_as_claims(by_style, substituted=1).distinct())
+    substituted = _as_claims(by_style, terms, substituted=1).distinct()
+    return _as_claims(direct, terms, substituted=0).union(substituted)
 
 
 def repeat_counts(claims: DataFrame) -> DataFrame:
@@ -108,7 +111,8 @@ def _import_side(lines: DataFrame, *keys: str) -> DataFrame:
     return lines.withColumnsRenamed(names).select(*keys, *_IMPORT_COLUMNS)
 
 
-def _as_claims(pairs: DataFrame, substituted: int) -> DataFrame:
-    constants = {**CLAIM_CONSTANTS, "substituted": substituted}
+def _as_claims(pairs: DataFrame, terms: Terms, substituted: int) -> DataFrame:
+    stated = {"carrier": terms.carrier, "unitofmeasure": terms.unit, "substituted": substituted}
+    constants = CLAIM_CONSTANTS | stated
     filled = pairs.withColumns({name: F.lit(value) for name, value in constants.items()})
     return filled.select(*CLAIM.names)

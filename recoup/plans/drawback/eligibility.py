@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from recoup.functions.amounts import money_total
 from recoup.functions.dates import days_between, quarter_start
-from recoup.operators.joins import keep_members, left_join_many
+from recoup.operators.joins import left_join_many
 from recoup.periods import Period
 from recoup.plans.drawback.history import (
     HISTORY_TABLES,
@@ -25,25 +25,24 @@ from recoup.plans.drawback.origin import (
     received_units,
     with_factory_orders,
 )
-from recoup.plans.drawback.parameters import MAX_DAYS_TO_EXPORT
+from recoup.plans.drawback.parameters import MAX_DAYS_TO_EXPORT, Terms
+from recoup.runtime.scratch import materialize
 from recoup.sources.catalog import Sources
 
 EXPORT_TABLES = (*HISTORY_TABLES, "inventory_items", "po_lines")
 
 
-def find_eligible_exports(
-    sources: Sources, window: Period, max_days: int = MAX_DAYS_TO_EXPORT
-) -> DataFrame:
+def find_eligible_exports(sources: Sources, window: Period, terms: Terms = Terms()) -> DataFrame:
     """Own-brand units whose latest shipment left the country in ``window``, once per origin.
 
     A unit whose first shipment was not known to be abroad must have gone abroad within
-    ``max_days`` of its receipt.
+    ``terms.max_days`` of its receipt.
     """
     sources.require(*EXPORT_TABLES)
     units = outlined_outside(dispatched_units(sources["shipped_units"]), window)
-    concerned = keep_members(units, exported_units(sources, window), "serial")
-    history = serial_history(concerned, sources)
-    return qualify(history, window.contains("exportdate"), sources, max_days)
+    serials = materialize(exported_units(sources, window).select("serial").distinct())
+    history = serial_history(units.join(serials, "serial", "left_semi"), sources, few=True)
+    return qualify(history, window.contains("exportdate"), sources, terms)
 
 
 def exported_units(sources: Sources, window: Period) -> DataFrame:
@@ -53,12 +52,12 @@ def exported_units(sources: Sources, window: Period) -> DataFrame:
     return units.join(abroad, "shippingcountry", "left_semi")
 
 
-def qualify(history: DataFrame, in_window: Column, sources: Sources, max_days: int) -> DataFrame:
+def qualify(history: DataFrame, in_window: Column, sources: Sources, terms: Terms) -> DataFrame:
     """Keep the eligible rows of a serial history and add their price and origins."""
     exported = history.where(reduce(and_, _shipment_tests(in_window).values()))
-    receipts = received_units(sources["inventory_items"]).drop("unit_cost")
+    receipts = received_units(sources["inventory_items"], terms.first_receipt).drop("unit_cost")
     stocked = left_join_many(exported, receipts, "serial")
-    traced = with_factory_orders(stocked.where(_left_in_time(max_days)), sources["po_lines"])
+    traced = with_factory_orders(stocked.where(_left_in_time(terms.max_days)), sources["po_lines"])
     kept = [name for name in history.columns if name != "serial"]
     return traced.select(*kept, F.col("ssales").alias("exportprice"), *ORIGIN_COLUMNS).distinct()
 

@@ -54,7 +54,8 @@ _RECENCY = (
     "productcode",
     "ssales",
 )
-_PARCEL = ("trackingnumber", "deliverydate", "cost", "shippingoption")
+_SHIPPING = ("trackingnumber", "deliverydate", "cost")
+_PARCEL = (*_SHIPPING, "shippingoption")
 
 
 def dispatched_units(shipped_units: DataFrame) -> DataFrame:
@@ -80,17 +81,20 @@ def outlined_outside(units: DataFrame, window: Period) -> DataFrame:
     return units.where(inside).unionByName(outlines, allowMissingColumns=True)
 
 
-def serial_history(units: DataFrame, sources: Sources, per: Sequence[str] = ()) -> DataFrame:
+def serial_history(
+    units: DataFrame, sources: Sources, per: Sequence[str] = (), *, few: bool = False
+) -> DataFrame:
     """One row per serial of the dispatched ``units``: its latest shipment and its first ones.
 
     A returned unit is sold again, and duty comes back only if it finally stayed abroad. Units
-    whose parcel or order is unknown don't count. Columns in ``per`` extend the key.
+    whose parcel or order is unknown don't count. Columns in ``per`` extend the key. ``few`` says
+    that the units are a small part of all, which changes only the order of the joins.
 
     All three facts come from one aggregate, so a placeholder serial on millions of rows is
     reduced before the shuffle. Lookup rows listed twice are reduced to their greatest up front,
     which picks the same row as joining them all, and lets products be joined last.
     """
-    trips = attach(_traced(units, sources), _sites(sources), "ordertype")
+    trips = attach(_traced(units, sources, few), _sites(sources), "ordertype")
     earliest = F.min(F.struct("rdate", "shipmentid", *nulls_last("least_us")))
     serials = trips.groupBy(*per, "serial").agg(
         F.max(F.struct(*_RECENCY, "customercountrycode", "us")).alias("latest"),
@@ -137,12 +141,16 @@ def reshipments(units: DataFrame) -> DataFrame:
     )
 
 
-def _traced(units: DataFrame, sources: Sources) -> DataFrame:
+def _traced(units: DataFrame, sources: Sources, few: bool = False) -> DataFrame:
     """The units whose parcel and order are known, with that parcel and their country's facts."""
-    parcels = sources["shipments"].join(sources["order_headers"], "transactionid")
+    order = F.col("transactionid").alias("parcel_order")
+    parcels = sources["shipments"].select("shipmentid", order, *_SHIPPING)
+    orders = sources["order_headers"].select(order, "shippingoption")
     names = {"invoicenum": "invoice", "shippingcountry": "customercountry"}
     placed = attach(units.withColumnsRenamed(names), _countries(sources), "customercountry")
-    return placed.join(parcels.select("shipmentid", *_PARCEL), "shipmentid")
+    if few:
+        return placed.join(parcels, "shipmentid").join(orders, "parcel_order")
+    return placed.join(parcels.join(orders, "parcel_order"), "shipmentid")
 
 
 def _sites(sources: Sources) -> DataFrame:

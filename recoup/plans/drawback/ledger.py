@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -24,15 +27,13 @@ class Ledger(ClaimBook):
         """
         self.open()
         is_own = F.col("pull_date") == pull.pull_date
-        offered = candidates.where(
-            is_own & pull.quarter.contains("exportdate") & pull.destinations.admit()
-        )
+        offered = candidates.where(is_own & reduce(or_, (scope.admit() for scope in pull.scopes)))
         earlier = self.claims().where(~is_own & (F.col("exportdate") < pull.quarter.start))
         accepted = drop_members(offered, earlier, "serialnumber")
         self._table.replace_slices([pull.pull_date], accepted, _mark(pull))
 
     def has_loaded(self, pull: Pull) -> bool:
-        """Whether the latest finished load of that day had this quarter and these destinations."""
+        """Whether the latest finished load of that day had the same scopes."""
         return _mark(pull).items() <= self._table.marks().items()
 
 
@@ -51,4 +52,5 @@ def audit(claims: DataFrame, destinations: Destinations = SPECIAL_DESTINATIONS)
 
 
 def _mark(pull: Pull) -> dict[str, str]:
-    return {f"pull {pull.pull_date}": f"{pull.quarter} to {pull.destinations}"}
+    scopes = (f"{scope.period} to {scope.destinations}" for scope in pull.scopes)
+    return {f"pull {pull.pull_date}": " and ".join(scopes)}

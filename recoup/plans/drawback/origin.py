@@ -10,9 +10,7 @@ from pyspark.sql import functions as F
 from recoup.functions.goods import is_mexican_order, purchase_style, stock_serial, style_key
 from recoup.functions.text import code_key
 from recoup.operators.joins import keep_members, left_join_many
-
-# Older stock can't be tied to an import entry.
-FIRST_RECEIPT = date(2014, 5, 1)
+from recoup.plans.drawback.parameters import FIRST_RECEIPT
 
 ORIGIN_COLUMNS = ("ponum", "fponum", "masterfponum", "receivedate", "stylecode")
 
@@ -41,7 +39,7 @@ def latest_receipts(inventory_items: DataFrame) -> DataFrame:
 def with_factory_orders(units: DataFrame, po_lines: DataFrame) -> DataFrame:
     """Give received ``units`` a row for each ``fponum``, ``masterfponum`` and ``stylecode``.
 
-    Copies of a unit may or may not be kept.
+    Copies of a unit count once.
     """
     orders = _factory_orders(po_lines)
     return left_join_many(_with_order_key(units), orders, _ORDER_KEY, keep_copies=False)

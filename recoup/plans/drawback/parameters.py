@@ -16,6 +16,20 @@ MAX_DAYS_TO_EXPORT = 365
 # Calendar years that the table of eligible exports covers, the pull's own included.
 EXPORT_WINDOW_YEARS = 3
 
+# Older stock can't be tied to an import entry.
+FIRST_RECEIPT = date(2014, 5, 1)
+
+
+@dataclass(frozen=True)
+class Terms:
+    """Which exports are eligible and what every claim states. The default window is the pull's."""
+
+    export_window: Period | None = None
+    max_days: int = MAX_DAYS_TO_EXPORT
+    first_receipt: date = FIRST_RECEIPT
+    carrier: str = "Air"
+    unit: str = "PCS"
+
 
 @dataclass(frozen=True)
 class Destinations:
@@ -54,13 +68,37 @@ GENERAL_DESTINATIONS = Destinations.excluding("CA", "CL", "MX")
 SPECIAL_DESTINATIONS = Destinations.only("CA", "CL", "MX", "PR")
 
 
+@dataclass(frozen=True)
+class Scope:
+    """The exports of one period to a choice of destinations."""
+
+    period: Period
+    destinations: Destinations
+
+    @classmethod
+    def parse(cls, text: str) -> Scope:
+        """Read ``2020-01-01..2023-07-01@only:CA,MX``."""
+        period, _, destinations = text.partition("@")
+        return cls(Period.parse(period), Destinations.parse(destinations))
+
+    def __str__(self) -> str:
+        return f"{self.period}@{self.destinations}"
+
+    def admit(self) -> Column:
+        return self.period.contains("exportdate") & self.destinations.admit()
+
+
 @dataclass(frozen=True)
 class Pull:
-    """One run: the exports it claims, the day it is booked under, the destinations it loads."""
+    """One run: the exports it claims, the day it is booked under, the destinations it loads.
+
+    A catch-up pull loads the scopes of its ``backlog`` as well.
+    """
 
     quarter: Period
     pull_date: date = field(default_factory=business_today)
     destinations: Destinations = GENERAL_DESTINATIONS
+    backlog: tuple[Scope, ...] = ()
 
     @classmethod
     def parse(cls, text: str) -> Pull:
@@ -72,8 +110,16 @@ class Pull:
     def __str__(self) -> str:
         return f"{self.quarter}@{self.pull_date}@{self.destinations}"
 
+    @property
+    def scopes(self) -> tuple[Scope, ...]:
+        return (Scope(self.quarter, self.destinations), *self.backlog)
+
+    @property
+    def span(self) -> Period:
+        return Period.spanning(scope.period for scope in self.scopes)
+
     @property
     def export_window(self) -> Period:
-        """The exports that the run lists as eligible, of which it claims the quarter's."""
+        """The exports that the run lists as eligible, of which it claims those in its scopes."""
         first_year = self.quarter.last_day.year - EXPORT_WINDOW_YEARS + 1
-        return Period(min(date(first_year, 1, 1), self.quarter.start), self.quarter.end)
+        return Period(min(date(first_year, 1, 1), self.span.start), self.span.end)

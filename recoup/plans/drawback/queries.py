@@ -8,16 +8,20 @@ file are those stored there; until they are, they are the books in ``claim_histo
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from recoup.periods import Period
 from recoup.plans.drawback import (
     audits,
     balances,
     candidates,
+    designation,
     eligibility,
+    evidence,
     history,
     origin,
     refunds,
@@ -38,6 +42,8 @@ from recoup.plans.drawback.parameters import (
     SPECIAL_DESTINATIONS,
     Destinations,
     Pull,
+    Scope,
+    Terms,
 )
 from recoup.runtime.scratch import new_folder
 from recoup.sources.catalog import Sources
@@ -54,6 +60,10 @@ PULLS_OF_THE_YEAR = (
     Pull(Period.quarter(2023, 3), date(2024, 2, 22)),
     PULL,
 )
+CATCH_UP = Pull(
+    Period.quarter(2023, 2), date(2023, 10, 25), Destinations.excluding(*SPECIAL_DESTINATIONS.codes)
+)
+BACKLOG = (Scope(Period(date(2020, 1, 1), CATCH_UP.quarter.end), SPECIAL_DESTINATIONS),)
 
 
 def drawback_quarter_run(
@@ -70,6 +80,27 @@ def drawback_quarter_run(
     return runs.run_quarter(sources, tables, pull, general, special).claim_lines
 
 
+def drawback_catchup_run(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    pull: Pull = CATCH_UP,
+    backlog: Sequence[Scope] = BACKLOG,
+    export_window: Period | None = None,
+    first_receipt: date = Terms.first_receipt,
+    carrier: str = Terms.carrier,
+    unit: str = Terms.unit,
+    warehouse: str | None = None,
+) -> DataFrame:
+    """Load and file a quarter and a longer backlog under one pull date; return both books."""
+    sources, tables = Sources(spark, data_dir), Warehouse(spark, warehouse)
+    terms = Terms(export_window, first_receipt=first_receipt, carrier=carrier, unit=unit)
+    pull = replace(pull, backlog=tuple(backlog))
+    runs.run_quarter(sources, tables, pull, general=pull.destinations, terms=terms)
+    ledger = Ledger(tables).claims().select(F.lit("ledger").alias("book"), "*")
+    return ledger.union(ClaimFile(tables).claims().select(F.lit("filed"), "*"))
+
+
 def eligible_exports(
     spark: SparkSession,
     data_dir: str,
@@ -79,7 +110,8 @@ def eligible_exports(
     warehouse: str | None = None,
 ) -> DataFrame:
     """Rebuild the table of own-brand units that ended up abroad and qualify for a refund."""
-    exports = eligibility.find_eligible_exports(Sources(spark, data_dir), window, max_days)
+    terms = Terms(max_days=max_days)
+    exports = eligibility.find_eligible_exports(Sources(spark, data_dir), window, terms)
     return Warehouse(spark, warehouse).rebuild("eligible_exports", exports)
 
 
@@ -248,6 +280,23 @@ def import_entry_balance(
     return balances.entry_balances(sources, _filed(sources, warehouse))
 
 
+def fifo_entry_designation(
+    spark: SparkSession, data_dir: str, *, pull: Pull = PULL, warehouse: str | None = None
+) -> DataFrame:
+    """Spread each style's substituted claims over its entries, oldest first, overdrawing none."""
+    sources = Sources(spark, data_dir)
+    filed = _claim_file(sources, warehouse).claims_before(pull.quarter.start)
+    return designation.designate_entries(sources, candidates.pull_candidates(sources, pull), filed)
+
+
+def claim_evidence_trail(
+    spark: SparkSession, data_dir: str, *, warehouse: str | None = None
+) -> DataFrame:
+    """Trace every filed claim from parcel to import line, and name the first record missing."""
+    sources = Sources(spark, data_dir)
+    return evidence.evidence_trail(sources, _filed(sources, warehouse))
+
+
 def claims_pull_diff(
     spark: SparkSession,
     data_dir: str,

@@ -20,10 +20,11 @@ from recoup.plans.drawback.history import dispatched_units, outlined_outside, se
 from recoup.plans.drawback.ledger import Ledger, audit
 from recoup.plans.drawback.parameters import (
     GENERAL_DESTINATIONS,
-    MAX_DAYS_TO_EXPORT,
     SPECIAL_DESTINATIONS,
     Destinations,
     Pull,
+    Scope,
+    Terms,
 )
 from recoup.runtime.parallel import concurrently
 from recoup.runtime.scratch import materialize
@@ -45,12 +46,13 @@ def run_quarter(
     pull: Pull,
     general: Destinations = GENERAL_DESTINATIONS,
     special: Destinations = SPECIAL_DESTINATIONS,
-    max_days: int = MAX_DAYS_TO_EXPORT,
+    terms: Terms = Terms(),
 ) -> QuarterResult:
     """Claim one quarter: rebuild the working tables, load the ledger and replace it in the file.
 
     The ``general`` destinations are filed from this pull, then the ``special`` ones from any
-    pull. Every step replaces what it wrote before, so after a stop simply run it again.
+    pull; a catch-up pull files its backlog in their place. Every step replaces what it wrote
+    before or adds only what is missing, so after a stop simply run it again.
     """
     sources.require(*CANDIDATE_TABLES, "claim_history")
     ledger = Ledger(warehouse, sources.claim_book("ledger"))
@@ -58,13 +60,15 @@ def run_quarter(
     quarter = pull.quarter
 
     def rebuild_candidates() -> DataFrame:
-        eligible = find_eligible_exports(sources, pull.export_window, max_days)
+        eligible = find_eligible_exports(sources, terms.export_window or pull.export_window, terms)
         eligible = warehouse.rebuild("eligible_exports", eligible)
-        return warehouse.rebuild("claim_candidates", pull_candidates(sources, pull, eligible))
+        claims = pull_candidates(sources, pull, eligible, terms)
+        return warehouse.rebuild("claim_candidates", claims)
 
     def file_quarter() -> DataFrame:
         claim_file.replace_period(quarter, offered_claims(loaded, quarter, general, pull.pull_date))
-        claim_file.append(offered_claims(loaded, quarter, special))
+        for scope in pull.backlog or [Scope(quarter, special)]:
+            claim_file.append(offered_claims(loaded, scope.period, scope.destinations))
         return in_filing_order(claim_file.claims_in(quarter))
 
     def audit_ledger() -> DataFrame:
@@ -84,7 +88,7 @@ def load_pull(sources: Sources, ledger: Ledger, pull: Pull) -> None:
 
 
 def backfill(
-    sources: Sources, ledger: Ledger, pulls: Sequence[Pull], max_days: int = MAX_DAYS_TO_EXPORT
+    sources: Sources, ledger: Ledger, pulls: Sequence[Pull], terms: Terms = Terms()
 ) -> None:
     """Replay past pulls in order, each seeing only the units dispatched before its day.
 
@@ -96,12 +100,12 @@ def backfill(
     finished = next((i for i, pull in enumerate(pulls) if not ledger.has_loaded(pull)), len(pulls))
     pending = pulls[finished:]
     if pending:
-        candidates = materialize(_replayed_candidates(sources, pending, max_days))
+        candidates = materialize(_replayed_candidates(sources, pending, terms))
         for pull in pending:
             ledger.load(candidates, pull)
 
 
-def _replayed_candidates(sources: Sources, pulls: Sequence[Pull], max_days: int) -> DataFrame:
+def _replayed_candidates(sources: Sources, pulls: Sequence[Pull], terms: Terms) -> DataFrame:
     """The candidates of all ``pulls``. They don't depend on the ledger, so one pass finds them.
 
     A serial gets a history of its own for each pull in whose quarter it was exported.
@@ -121,5 +125,5 @@ def _replayed_candidates(sources: Sources, pulls: Sequence[Pull], max_days: int)
     concerned = exports.where(in_own_quarter).select("serial", "pull_date").distinct()
     units = outlined_outside(dispatched_units(sources["shipped_units"]), span)
     seen = attach(units, concerned, "serial", "inner").where(F.col("rdate") < F.col("pull_date"))
-    history = serial_history(seen, sources, per=["pull_date"])
-    return match_claims(qualify(history, in_own_quarter, sources, max_days), sources)
+    history = serial_history(seen, sources, per=["pull_date"], few=True)
+    return match_claims(qualify(history, in_own_quarter, sources, terms), sources, terms)

@@ -209,6 +209,9 @@ TABLES = {
         cb_count=INT,
         cb_cost=MONEY,
     ),
+    "import_quantities": record(
+        line_id=BIGINT, entry_no=TEXT, po_numbers=TEXT, stylecode=TEXT, hs_code=TEXT, pieces=INT
+    ),
 }
 
 # The small tables that share the lookups table, and the columns each uses besides its code.

@@ -301,6 +301,18 @@ class _Draw:
         disallowed = {**rows[0], "stylecode": "CD-E", "hs_code": "0000.00.0000"}
         return self.with_copies([*rows, duty_free, disallowed])
 
+    def import_quantities(self) -> list[dict]:
+        rows = [
+            {
+                "line_id": number,
+                "entry_no": self.one("E1", "E2", "E3", " "),
+                "stylecode": self.one(*_STYLES),
+                "pieces": self.one(-1, 0, 1, 2, 3),
+            }
+            for number in range(150)
+        ]
+        return self.with_copies(rows)
+
     def claim_history(self) -> list[dict]:
         days = ("2021-02-28", "2021-03-01", "2023-09-30", "2023-10-01", "2023-12-31", "2024-01-01")
         rows = [

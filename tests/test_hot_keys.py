@@ -111,6 +111,7 @@ def assert_whole_and_spread(event_log, sweep, name):
         "double_filed_serials",
         "ledger_file_reconciliation",
         "duty_refund_estimate",
+        "claim_evidence_trail",
         "shipment_rollup",
         "chargeback_vintage_curve",
         "reviewer_scorecard",
