@@ -1,32 +1,34 @@
-"""Exact byte-pair encoding of one word in linear time, by longest matches and backtracking.
+"""Exact byte-pair encoding of words in linear time, by longest matches and backtracking.
 
 A sequence of tokens is what the merges make of its text exactly if each neighbouring pair is
 (Berglund and van der Merwe, 2023). So the encoder takes the longest token that an Aho-Corasick
 automaton matches, tries shorter ones while the pair is incompatible, and steps back if none is
 left. A text has only one such sequence, so a place that led nowhere is never tried again.
+
+The words of a batch take these steps together, as arrays. The last few, which are the long ones,
+are finished one by one.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Hashable, Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
+from itertools import chain, islice
 from math import inf
 
 import ahocorasick
+import numpy as np
+import pandas as pd
+import pyarrow as pa
 
 _NONE = -1
+_NEVER = np.iinfo(np.int64).max
 
+# Closes each word of a batch. It is in no alphabet, so no token starts at it or reaches over it.
+_WORD_BREAK = "\uffff"
 
-class Memo(dict):
-    """A table that fills itself from a function, and starts afresh when it is full."""
-
-    def __init__(self, compute: Callable, capacity: int = 400_000) -> None:
-        self._compute, self._capacity = compute, capacity
-
-    def __missing__(self, key: Hashable) -> object:
-        if len(self) >= self._capacity:
-            self.clear()
-        value = self[key] = self._compute(key)
-        return value
+# With fewer unfinished words than this, a step on arrays costs more than it saves.
+_FEW_WORDS = 64
+_MATCHES_AT_ONCE = 1 << 18
 
 
 class Merges:
@@ -38,13 +40,13 @@ class Merges:
 
     def __init__(self, alphabet: Mapping[int, str], merges: Iterable[tuple[int, int, int]]) -> None:
         self.spelling = dict(alphabet)
-        self._made = dict.fromkeys(alphabet, (_NONE, _NONE, _NONE))
-        self._rank: dict[tuple[int, int], int] = {}
+        self.made = dict.fromkeys(alphabet, (_NONE, _NONE, _NONE))
+        self.rank: dict[tuple[int, int], int] = {}
         for rank, (left, right, merged) in enumerate(merges):
-            if left in self._made and right in self._made and self.compatible((left, right)):
+            if left in self.made and right in self.made and self.compatible((left, right)):
                 self.spelling[merged] = self.spelling[left] + self.spelling[right]
-                self._made[merged] = (rank, left, right)
-                self._rank[left, right] = rank
+                self.made[merged] = (rank, left, right)
+                self.rank[left, right] = rank
 
     def compatible(self, pair: tuple[int, int]) -> bool:
         """Whether the merges turn the two tokens' joined text into just these two.
@@ -53,8 +55,8 @@ class Merges:
         have come before the one just undone. Of equal merges the left one comes first.
         """
         (left, right), undone = pair, inf
-        while self._rank.get((left, right), inf) >= undone:
-            left_made, right_made = self._made[left], self._made[right]
+        while self.rank.get((left, right), inf) >= undone:
+            left_made, right_made = self.made[left], self.made[right]
             if left_made[0] > right_made[0]:
                 undone, left = left_made[0], left_made[2]
             elif right_made[0] != _NONE:
@@ -64,38 +66,104 @@ class Merges:
         return False
 
 
-def word_encoder(merges: Merges) -> Callable[[str], list[int]]:
-    """A function from one or more symbols to their tokens."""
-    automaton = ahocorasick.Automaton()
-    length, shorter = ([_NONE] * (max(merges.spelling) + 1) for _ in range(2))
-    by_spelling = {symbols: token for token, symbols in merges.spelling.items()}
-    for symbols, token in by_spelling.items():
-        automaton.add_word(symbols, (token, len(symbols) - 1))
-        prefix = symbols[:-1]
-        while prefix and prefix not in by_spelling:
-            prefix = prefix[:-1]
-        length[token], shorter[token] = len(symbols), by_spelling.get(prefix, _NONE)
-    automaton.make_automaton()
-    compatible = Memo(merges.compatible)
-
-    def encode(symbols: str) -> list[int]:
-        size = len(symbols)
-        longest = [_NONE] * size
-        for last, (token, back) in automaton.iter(symbols):
-            longest[last - back] = token
-        tokens, dead_ends, place, token = [], set(), 0, longest[0]
-        while True:
-            end = place + length[token]
-            if end not in dead_ends and (not tokens or compatible[tokens[-1], token]):
-                tokens.append(token)
-                if end == size:
-                    return tokens
+class PairTable:
+    """``Merges.compatible`` for arrays of pairs."""
+
+    def __init__(self, merges: Merges) -> None:
+        made = np.full((3, max(merges.made) + 1), _NONE)
+        made[:, list(merges.made)] = np.array(list(merges.made.values())).T
+        self._made_at, self._left_part, self._right_part = made
+        self._pairs = pd.Index([left << 32 | right for left, right in merges.rank], dtype="int64")
+        self._ranks = np.array([*merges.rank.values(), _NEVER])
+
+    def compatible(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        verdicts = np.zeros(len(left), bool)
+        pair, undone = np.arange(len(left)), np.full(len(left), _NEVER)
+        while len(pair):
+            apart = self._ranks[self._pairs.get_indexer(left << 32 | right)] >= undone
+            left_made, right_made = self._made_at[left], self._made_at[right]
+            on_left = left_made > right_made
+            basic = ~on_left & (right_made == _NONE)
+            verdicts[pair[apart & basic]] = True
+            going = np.flatnonzero(apart & ~basic)
+            pair, undone = pair[going], np.where(on_left, left_made, right_made + 1)[going]
+            left = np.where(on_left, self._right_part[left], left)[going]
+            right = np.where(on_left, right, self._left_part[right])[going]
+        return verdicts
+
+
+class WordEncoder:
+    """Turns words, each of one or more symbols, into their tokens.
+
+    The search keeps three things per place in the joined words: the ``longest`` token that starts
+    there, the ``chosen`` one that ends there, and whether the place is a ``dead_end``.
+    """
+
+    def __init__(self, merges: Merges) -> None:
+        self._merges, self._table = merges, PairTable(merges)
+        self._automaton = ahocorasick.Automaton(ahocorasick.STORE_INTS)
+        self._length, self._shorter = np.full((2, max(merges.spelling) + 1), _NONE)
+        by_spelling = {symbols: token for token, symbols in merges.spelling.items()}
+        self._basic = np.full(ord(_WORD_BREAK) + 1, _NONE)
+        for symbols, token in by_spelling.items():
+            if len(symbols) == 1:
+                self._basic[ord(symbols)] = token
+            else:
+                self._automaton.add_word(symbols, token)
+            prefix = symbols[:-1]
+            while prefix and prefix not in by_spelling:
+                prefix = prefix[:-1]
+            self._length[token], self._shorter[token] = len(symbols), by_spelling.get(prefix, _NONE)
+        self._automaton.make_automaton()
+
+    def __call__(self, words: Sequence[str]) -> pa.ListArray:
+        longest = self._longest_matches(_WORD_BREAK.join([*words, ""]))
+        chosen, dead_end = np.full(len(longest), _NONE), np.zeros(len(longest), bool)
+        starts = np.append(0, np.flatnonzero(longest == _NONE) + 1)
+        search = (longest, chosen, dead_end)
+        places, tokens = starts[:-1], longest[starts[:-1]]
+        while len(places) >= _FEW_WORDS:
+            places, tokens = self._step_together(places, tokens, *search)
+        for place, token in zip(places.tolist(), tokens.tolist()):
+            self._finish_alone(place, token, *map(memoryview, search))
+        ends = np.flatnonzero(chosen != _NONE)
+        return pa.ListArray.from_arrays(ends.searchsorted(starts), chosen[ends].astype(np.int32))
+
+    def _longest_matches(self, symbols: str) -> np.ndarray:
+        """Matches come in the order of their ends, so the last to start at a place is longest."""
+        longest = self._basic[np.frombuffer(symbols.encode("utf-16-le"), np.uint16)]
+        matches = chain.from_iterable(self._automaton.iter(symbols) if self._automaton else ())
+        while len(some := np.fromiter(islice(matches, 2 * _MATCHES_AT_ONCE), np.int64)):
+            last, token = some[0::2], some[1::2]
+            longest[last + 1 - self._length[token]] = token
+        return longest
+
+    def _step_together(
+        self, place: np.ndarray, token: np.ndarray, *search: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """Try each ``token`` at its ``place``; return what the unfinished words try next."""
+        longest, chosen, dead_end = search
+        end, before, shorter = place + self._length[token], chosen[place], self._shorter[token]
+        fits = ~dead_end[end]
+        paired = np.flatnonzero(fits & (before != _NONE))
+        fits[paired] = self._table.compatible(before[paired], token[paired])
+        stuck = ~fits & (shorter == _NONE)
+        chosen[end[fits]] = token[fits]
+        chosen[place[stuck]], dead_end[place[stuck]] = _NONE, True
+        token = np.select([fits, stuck], [longest[end], before], shorter)
+        place = np.select([fits, stuck], [end, place - self._length[before]], place)
+        return place[token != _NONE], token[token != _NONE]
+
+    def _finish_alone(self, place: int, token: int, *search: memoryview) -> None:
+        longest, chosen, dead_end = search
+        length, shorter = memoryview(self._length), memoryview(self._shorter)
+        while token != _NONE:
+            end, before = place + length[token], chosen[place]
+            if not dead_end[end] and (before == _NONE or self._merges.compatible((before, token))):
+                chosen[end] = token
                 place, token = end, longest[end]
             elif shorter[token] != _NONE:
                 token = shorter[token]
             else:
-                dead_ends.add(place)
-                token = tokens.pop()
-                place -= length[token]
-
-    return encode
+                chosen[place], dead_end[place] = _NONE, True
+                place, token = place - length[before], before

@@ -3,8 +3,7 @@
 from __future__ import annotations
 
 import re
-from array import array
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Mapping
 
 import numpy as np
 import pyarrow as pa
@@ -12,14 +11,20 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from recoup.llm.backtracking import Memo, word_encoder
+from recoup.llm.backtracking import WordEncoder
 from recoup.llm.batches import in_small_batches
 from recoup.llm.rows import whole_text
-from recoup.llm.tokenizer_file import WORD_END_SHIFT, Vocabulary, piece_splitter
+from recoup.llm.tokenizer_file import ASCII_WORDS, WORD_END_SHIFT, Vocabulary, piece_splitter
 
 # No piece reaches across the start of a space that follows a visible character.
 _BEFORE_SPACE = re.compile(rb"(?<=[!-~])(?= )")
 
+# No UTF-8 has this byte, so it tells a special token from a piece with the same spelling.
+_SPECIAL = b"\xff"
+
+# How much spelling a lexicon carries from one batch to the next.
+_LEXICON_BYTES = 4 << 20
+
 
 def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Add ``token_ids``, an array of ints. Nothing is truncated, padded or added.
@@ -30,10 +35,7 @@ def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
     @F.arrow_udf("array<int>")
     def token_ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encoded = text_encoder(vocabulary)
-        for texts in batches:
-            ids = [encoded(text) for text in texts.to_pylist()]
-            yield pa.array(ids, pa.list_(pa.int32()))
+        yield from map(batch_encoder(vocabulary), batches)
 
     return in_small_batches(docs).withColumn("token_ids", token_ids(whole_text().cast("binary")))
 
@@ -55,31 +57,69 @@ def decode(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     return in_small_batches(rows).withColumn("decoded", decoded("token_ids"))
 
 
-def text_encoder(vocabulary: Vocabulary) -> Callable[[bytes], np.ndarray]:
-    """A function from UTF-8 to ids, which remembers the words that it has met."""
-    encode_word, split = word_encoder(vocabulary.merges), piece_splitter(vocabulary)
+def batch_encoder(vocabulary: Vocabulary) -> Callable[[pa.Array], pa.ListArray]:
+    """A function from an array of UTF-8 without nulls to ids, which remembers the words it met.
+
+    Texts are cut at white space into chunks, and only new chunks are normalised and cut into
+    pieces. Only new pieces reach the encoder.
+    """
+    encode_words, split = WordEncoder(vocabulary.merges), piece_splitter(vocabulary)
     special, bare_words = vocabulary.special, vocabulary.bare_words
-    longest_first = "|".join(map(re.escape, sorted(special, key=len, reverse=True)))
-    around_special = re.compile(f"({longest_first or '(?!)'})").split
+    longest_first = "|".join(map(re.escape, sorted(special, key=len, reverse=True))) or "(?!)"
+    around_special = re.compile(f"({longest_first})").split
+    has_special = re.compile(longest_first.encode()).search
+    nested = pa.list_(pa.binary())
+
+    def symbols_of(piece: bytes) -> str:
+        symbols = piece.decode("latin-1")
+        return symbols[:-1] + chr(piece[-1] + WORD_END_SHIFT) if bare_words else symbols
+
+    def pieces_of(chunk: bytes) -> list[bytes | str]:
+        if bare_words and chunk.isascii() and not has_special(chunk):
+            return [chunk.lower()] if chunk.isalpha() else ASCII_WORDS.findall(chunk.lower())
+        found = []
+        for part in around_special(chunk.decode(errors="replace")):
+            found += [_SPECIAL + part.encode()] if part in special else split(part)
+        return found
 
-    def encode_piece(piece: str) -> bytes:
-        symbols = piece.encode().decode("latin-1")
+    def chunks_of(texts: pa.Array) -> pa.ListArray:
         if bare_words:
-            symbols = symbols[:-1] + chr(ord(symbols[-1]) + WORD_END_SHIFT)
-        return array("i", encode_word(symbols)).tobytes()
+            return pc.ascii_split_whitespace(texts.cast(pa.binary()).view(pa.string())).view(nested)
+        return pa.array(map(_BEFORE_SPACE.split, texts.to_pylist()), nested)
 
-    def encode_chunk(chunk: bytes) -> bytes:
-        parts = []
-        for part in around_special(chunk.decode(errors="replace")):
-            if part in special:
-                parts.append(array("i", [special[part]]))
-            else:
-                parts += map(pieces.__getitem__, split(part))
-        return b"".join(parts)
-
-    pieces, chunks = Memo(encode_piece), Memo(encode_chunk)
-    cut = bytes.split if bare_words else _BEFORE_SPACE.split
-    return lambda text: np.frombuffer(b"".join(map(chunks.__getitem__, cut(text))), np.int32)
+    marked = {_SPECIAL + token.encode(): [number] for token, number in special.items()}
+    pieces = Lexicon(lambda new: encode_words(list(map(symbols_of, new))), marked)
+    chunks = Lexicon(lambda new: pieces.joined_ids(pa.array(map(pieces_of, new), nested)), {})
+    return lambda texts: chunks.joined_ids(chunks_of(texts))
+
+
+class Lexicon:
+    """The ids of byte strings: the ``fixed`` ones, and others from ``encode`` when first met.
+
+    When it outgrows ``capacity`` bytes, it forgets its later half; common words are met early.
+    """
+
+    def __init__(
+        self,
+        encode: Callable[[list[bytes]], pa.ListArray],
+        fixed: Mapping[bytes, list[int]],
+        capacity: int = _LEXICON_BYTES,
+    ) -> None:
+        self._encode, self._n_fixed, self._capacity = encode, len(fixed), capacity
+        self._words = pa.array(fixed.keys(), pa.binary())
+        self._ids = pa.array(fixed.values(), pa.list_(pa.int32()))
+
+    def joined_ids(self, lists: pa.ListArray) -> pa.ListArray:
+        """Per list of byte strings, the ids of one after the other."""
+        known = len(self._words)
+        coded = pa.concat_arrays([self._words, lists.values]).dictionary_encode()
+        words = coded.dictionary
+        ids = pa.concat_arrays([self._ids, self._encode(words[known:].to_numpy(False).tolist())])
+        found = ids.take(coded.indices[known:])
+        while words.nbytes > self._capacity and len(words) > self._n_fixed:
+            words = words[: max(len(words) // 2, self._n_fixed)]
+        self._words, self._ids = words, ids[: len(words)]
+        return pa.ListArray.from_arrays(found.offsets.take(lists.offsets), found.values)
 
 
 def offset_table(vocabulary: Vocabulary) -> pa.BinaryArray:

@@ -34,6 +34,9 @@ _LOWER_CASING = {
 _BARE_WORDS = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 _SPACED_WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
+# The first of them for lower-cased ASCII, which needs no other normalising.
+ASCII_WORDS = re.compile(rb"'s|'t|'re|'ve|'m|'ll|'d|[a-z]+|[0-9]|[^\sa-z0-9]+")
+
 
 class Vocabulary(NamedTuple):
     """All that encoding and decoding need. ``spellings`` holds the decoded bytes of each id."""
@@ -78,14 +81,15 @@ def piece_splitter(vocabulary: Vocabulary) -> Callable[[str], list[str]]:
     """
     pieces = regex.compile(_BARE_WORDS if vocabulary.bare_words else _SPACED_WORDS).findall
     library = Tokenizer.from_str(vocabulary.splitter_json)
-    settled = frozenset(
+    settled = "".join(
         character
         for character in map(chr, range(0x10000))
         if unicodedata.ucd_3_2_0.category(character) == unicodedata.category(character) != "Cn"
     )
+    has_unsettled = re.compile(f"[^{re.escape(settled)}]").search
 
     def split(text: str) -> list[str]:
-        if not settled.issuperset(text):
+        if has_unsettled(text):
             text = library.normalizer.normalize_str(text) if vocabulary.bare_words else text
             return [text[a:b] for _, (a, b) in library.pre_tokenizer.pre_tokenize_str(text)]
         if vocabulary.bare_words:

@@ -9,11 +9,12 @@ import random
 from itertools import pairwise
 from pathlib import Path
 
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
-from recoup.llm.backtracking import Memo, Merges, word_encoder
-from recoup.llm.bpe import decode, encode, text_encoder
+from recoup.llm.backtracking import Merges, WordEncoder
+from recoup.llm.bpe import Lexicon, batch_encoder, decode, encode
 from recoup.llm.queries import TOKENIZER_FILE, bpe_round_trip
 from recoup.llm.tokenizer_file import read_vocabulary
 from tests.llm.corpus import ODD_TEXTS, documents
@@ -40,13 +41,16 @@ def test_backtracking_equals_merging_by_rank_for_random_vocabularies():
                 merges.append(pair)
                 tokens.append("".join(pair))
         numbered = [tuple(map(tokens.index, (*pair, "".join(pair)))) for pair in merges]
-        encode_word = word_encoder(Merges({0: "a", 1: "b"}, numbered))
+        encode_words, expected = WordEncoder(Merges({0: "a", 1: "b"}, numbered)), {}
         for _ in range(30):
             parts = list(word := "".join(chance.choices(tokens, k=chance.randint(1, 6))))
             while due := [pair for pair in merges if pair in pairwise(parts)]:
                 place = list(pairwise(parts)).index(due[0])
                 parts[place : place + 2] = [parts[place] + parts[place + 1]]
-            assert [tokens[token] for token in encode_word(word)] == parts
+            expected[word] = list(map(tokens.index, parts))
+        # A few words are encoded one by one, and many in step.
+        for copies in (1, 64):
+            assert encode_words([*expected] * copies).to_pylist() == [*expected.values()] * copies
 
 
 def test_tricky_texts_match_the_library(spark, both):
@@ -68,8 +72,8 @@ def test_every_character_of_the_first_two_planes_matches_the_library(both):
     characters = [chr(point) for point in range(0x20000) if not 0xD800 <= point < 0xE000]
     texts = [f"A{character}b {character}!" for character in characters]
     expected = library.encode_batch_fast(texts, add_special_tokens=False)
-    found = map(text_encoder(vocabulary), map(str.encode, texts))
-    assert [text for text, a, b in zip(texts, found, expected) if a.tolist() != b.ids] == []
+    found = batch_encoder(vocabulary)(pa.array(texts, pa.binary())).to_pylist()
+    assert [text for text, a, b in zip(texts, found, expected) if a != b.ids] == []
 
 
 def test_odd_ids_decode_to_something_defined(spark, both):
@@ -87,10 +91,18 @@ def test_an_unsupported_tokenizer_is_refused(tmp_path):
         read_vocabulary(str(tmp_path / "other.json"))
 
 
-def test_a_memo_never_outgrows_its_capacity():
-    squares = Memo(lambda number: number**2, capacity=3)
-    assert [squares[number] for number in range(10)] == [number**2 for number in range(10)]
-    assert len(squares) <= 3
+def test_a_full_lexicon_forgets_its_latest_words_but_never_the_fixed_ones():
+    asked = []
+
+    def sizes(words):
+        asked.append(words)
+        return pa.array([[len(word)] for word in words], pa.list_(pa.int32()))
+
+    lexicon, long = Lexicon(sizes, {b"end": [0, 0]}, capacity=30), b"x" * 40
+    batch = pa.array([[b"a", b"end"], [], [b"bb", long, b"a"]])
+    for _ in range(2):
+        assert lexicon.joined_ids(batch).to_pylist() == [[1, 0, 0], [], [2, 40, 1]]
+    assert asked == [[b"a", b"bb", long], [b"bb", long]]
 
 
 def test_the_query_digests_what_the_library_gives(spark, small_dir):

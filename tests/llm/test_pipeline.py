@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections import Counter
 from functools import partial
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -83,10 +84,10 @@ def test_every_stage_takes_effect(spark):
     assert sorted(row.doc_id for row in after["simhash_near_dedup"]) == sorted(texts)
     by_source = Counter(row.source for row in after["source_mix"])
     assert by_source["site03"] > 10 > by_source["site05"] > 0
-    encoded = bpe.text_encoder(word_vocabulary())
+    encoded = bpe.batch_encoder(word_vocabulary())
     assert len(after["bpe"]) == len(after["source_mix"])
     for row in after["bpe"]:
-        assert row.token_ids == encoded(texts[row.doc_id].encode()).tolist()
+        assert [row.token_ids] == encoded(pa.array([texts[row.doc_id]], pa.binary())).to_pylist()
 
 
 def test_the_pipeline_gives_the_same_rows_when_executors_are_lost(spark, small_dir):
