@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from recoup.functions.amounts import money_total, share
 from recoup.functions.dates import month_start
+from recoup.operators.joins import attach
 from recoup.plans.orders.facts import FIRST_ORDER_DATE
 from recoup.plans.orders.outcomes import decided_orders, is_shipped, label_outcomes
 from recoup.sources.catalog import Sources
@@ -111,7 +112,10 @@ def _cents(amount: str) -> Column:
 
 
 def _monthly_totals(orders: DataFrame, targets: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The measures of both acceptance tables. An order counts once per target row of its band."""
+    """The measures of both acceptance tables. An order counts once per target row of its band.
+
+    Orders are totalled before they meet the targets, so none is shuffled by its band alone.
+    """
 
     def value(test: Column) -> Column:
         return F.sum(F.when(test, F.col("amount")).otherwise(0)).cast(MONEY_TOTAL)
@@ -120,11 +124,11 @@ def _monthly_totals(orders: DataFrame, targets: DataFrame, keys: Sequence[str])
         return F.count(F.when(test, F.col("invoice")))
 
     cancelled = F.col("cancelcategory").isin(*FRAUD_CANCELLATIONS)
-    month = [F.year("orderdate").alias("orderyr"), F.month("orderdate").alias("ordermon")]
-    return (
-        orders.withColumn("segment", segment())
-        .join(targets, "pfraudrange")
-        .groupBy(*month, *keys, "pfraudrange")
+    cell = ["orderyr", "ordermon", *keys, "pfraudrange"]
+    totals = (
+        orders.withColumns({"orderyr": F.year("orderdate"), "ordermon": F.month("orderdate")})
+        .withColumn("segment", segment())
+        .groupBy(*cell)
         .agg(
             F.sum("amount").alias("amount"),
             F.count("invoice").alias("orders"),
@@ -133,6 +137,14 @@ def _monthly_totals(orders: DataFrame, targets: DataFrame, keys: Sequence[str])
             value(cancelled).alias("cancelfraudamount"),
             number(cancelled).alias("cancelfraudorders"),
             *[value(F.col("segment") == name).alias(f"{name}_amt") for name in SEGMENTS],
-            *[F.max(f"{name}_target").alias(f"{name}_target") for name in SEGMENTS],
         )
     )
+    rates = [f"{name}_target" for name in SEGMENTS]
+    bands = targets.groupBy("pfraudrange").agg(
+        F.count("*").alias("listings"), *[F.max(rate).alias(rate) for rate in rates]
+    )
+    measures = [
+        (F.col(name) * F.col("listings")).cast(kind).alias(name)
+        for name, kind in totals.drop(*cell).dtypes
+    ]
+    return attach(totals, bands, "pfraudrange", "inner").select(*cell, *measures, *rates)
