@@ -24,6 +24,15 @@ def attach(rows: DataFrame, facts: DataFrame, on: Keys, how: str = "left") -> Da
     return rows.join(_splittable(facts, on), on, how)
 
 
+def attach_to_table(table: DataFrame, facts: DataFrame, on: Keys) -> DataFrame:
+    """``attach`` for the rows of a source table, which may be bucketed by the key.
+
+    Adaptive execution can't split a bucket, so such a table is joined where it lies.
+    """
+    on = key_list(on)
+    return table.join(facts, on, "left") if _lies_by(table, on) else attach(table, facts, on)
+
+
 def join_many(rows: DataFrame, partners: DataFrame, on: Keys) -> DataFrame:
     """Inner join in which either side may have any number of rows per key."""
     on = key_list(on)
@@ -106,6 +115,12 @@ def _distinct_keys(rows: DataFrame, on: Keys) -> DataFrame:
     return rows.select(*key_list(on)).distinct()
 
 
+def _lies_by(rows: DataFrame, on: list[str]) -> bool:
+    """Whether Spark would group the rows by the key without a shuffle. Nothing is run."""
+    plan = _distinct_keys(rows, on)._jdf.queryExecution().executedPlan()
+    return "Exchange" not in plan.toString()
+
+
 def _splittable(side: DataFrame, on: list[str]) -> DataFrame:
     """Give a join side a shuffle of its own, by passing its keys through an identity function.
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from recoup.functions.dates import SHIPPING_PLACEHOLDER
 from recoup.functions.labels import coded_region
-from recoup.operators.joins import attach
+from recoup.operators.joins import attach_to_table
 from recoup.plans.orders.facts import FIRST_ORDER_DATE, edited_orders
 from recoup.sources.catalog import Sources
 
@@ -52,7 +52,7 @@ def label_outcomes(sources: Sources, since: date = FIRST_ORDER_DATE) -> DataFram
     orders = decided_orders(sources["order_reviews"], since)
     returned, refunded = F.col("came_back"), F.col("paid_back")
     tracked = is_shipped() & F.col("has_tracking")
-    return attach(orders, _parcel_facts(sources, since), "transactionid").select(
+    return attach_to_table(orders, _parcel_facts(sources, since), "transactionid").select(
         *orders.columns,
         F.coalesce("fraud_kind", F.lit("Others")).alias("extrastatus"),
         _outcome("Shipped", is_shipped()),

@@ -9,9 +9,11 @@ import pytest
 
 from recoup.plans.catalogue import QUERIES
 from recoup.plans.orders.facts import moved_orders, parcel_rollup
+from recoup.plans.orders.outcomes import label_outcomes
 from recoup.sources.catalog import Sources
 from recoup.sources.schemas import TABLES, SchemaError
 from tests.support.cluster import executed_plan
+from tests.support.comparing import bag
 from tests.support.tables import frame
 
 
@@ -64,10 +66,16 @@ def test_filters_and_columns_reach_the_scan(spark, small_dir, name, pushed, colu
 def test_tables_bucketed_by_order_are_grouped_and_joined_in_place(spark, small_dir, tmp_path):
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    order_ids = {"shipments": "transactionid", "order_log": "objectid"}
+    order_ids = {
+        "shipments": "transactionid",
+        "order_reviews": "transactionid",
+        "order_log": "objectid",
+    }
     for name, key in order_ids.items():
         writer = Sources(session, small_dir)[name].write.bucketBy(4, key)
         writer.saveAsTable(name, path=str(tmp_path / name))
     sources = Sources(session, tables={name: session.table(name) for name in order_ids})
     assert "Exchange" not in executed_plan(parcel_rollup(sources["shipments"]))
     assert "Exchange" not in executed_plan(moved_orders(sources["order_log"], sources["shipments"]))
+    assert "Exchange" not in executed_plan(label_outcomes(sources))
+    assert bag(label_outcomes(sources)) == bag(label_outcomes(Sources(spark, small_dir)))
