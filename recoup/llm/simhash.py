@@ -77,14 +77,20 @@ def near_duplicate_groups(docs: DataFrame, method: SimHash = SimHash()) -> DataF
 def drop_near_duplicates(docs: DataFrame, method: SimHash = SimHash()) -> DataFrame:
     """One row of each group of near duplicates: the one with the smallest ``doc_id``.
 
-    Rows without an id come last. Between rows that share an id, their content decides.
+    Rows without an id come last. Between rows that share an id, their content decides. Texts are
+    shuffled once; only those of repeated rows may be shuffled again, to be reduced to one.
     """
-    groups = near_duplicate_groups(docs, method).select("group", "doc_id", "text_hash")
+    groups = near_duplicate_groups(docs, method).groupBy("group", "doc_id", "text_hash").count()
     heads = least_per_key(groups, "group", [*nulls_last("doc_id"), "text_hash"])
-    chosen = heads.select(F.struct("doc_id", "text_hash").alias("key"))
-    other_columns = F.to_json(F.col("row").dropFields("text"))
-    rows = least_per_key(packed(docs, key=document_key()), "key", [other_columns])
-    return unpacked(rows.join(chosen, "key", "left_semi"))
+    chosen = materialize(heads.select(F.struct("doc_id", "text_hash").alias("key"), "count"))
+    single, repeated = chosen.where(F.col("count") == 1), chosen.where(F.col("count") > 1)
+    rows = packed(docs, key=document_key())
+    kept = attach(rows, single, "key", "left_semi")
+    if not repeated.isEmpty():
+        other_columns = F.to_json(F.col("row").dropFields("text"))
+        copies = attach(rows, repeated, "key", "left_semi")
+        kept = kept.unionByName(least_per_key(copies, "key", [other_columns]))
+    return unpacked(kept)
 
 
 def link_fingerprints(printed: DataFrame, method: SimHash = SimHash()) -> DataFrame:
