@@ -5,6 +5,9 @@ quota of blocks: all of them for each whole epoch, then as many as fill the rest
 over the shards splits the quotas at every node by a multivariate hypergeometric draw, which is
 how a full shuffle of all blocks would fall. Each shard walks its own path down that tree, so no
 task waits for another, and takes its own range of a permutation of each source's quota.
+
+The number of blocks is bounded, and with it the directory that tells each block's shards. Every
+task is sent that directory, so a text is shuffled just once, straight into its shards.
 """
 
 from __future__ import annotations
@@ -14,6 +17,7 @@ from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from fractions import Fraction
 from itertools import accumulate, cycle
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -33,16 +37,21 @@ Weights = Mapping[Source, float] | Callable[[Sequence[Source]], Mapping[Source,
 # Sources are what a person gives weights to. More than this are refused, not cut.
 MAX_SOURCES = 100_000
 
-# NumPy draws from fewer than 10^9 blocks, so a larger mix gets larger blocks.
-_MAX_BLOCKS = 500_000_000
+# NumPy draws from fewer than 10^9 blocks.
+_DRAWABLE_BLOCKS = 500_000_000
+
+# A row of the directory lists the shards of this many blocks, at four bytes each.
+_PAGE_BLOCKS = 256
 
 
 @dataclass(frozen=True)
 class Recipe:
     """The mix has ``total_share`` times the corpus's words, and no text over ``max_epochs`` times.
 
-    Blocks and shards hold about ``block_words`` and ``shard_words``. The result depends on the
-    rows, the weights and this recipe only, not on how the rows are partitioned.
+    Blocks and shards hold about ``block_words`` and ``shard_words``, and grow in step where that
+    would make over ``max_blocks`` blocks. The result depends on the rows, the weights and this
+    recipe only, not on how the rows are partitioned. ``broadcast_rows`` never changes it: up to
+    so many documents left out of the sources' last blocks are sent to all tasks, more are joined.
     """
 
     total_share: float = 1.0
@@ -50,12 +59,24 @@ class Recipe:
     block_words: int = 1 << 15
     shard_words: int = 1 << 21
     seed: int = 0
+    max_blocks: int = 1 << 24
+    broadcast_rows: int = 1 << 20
 
     def __post_init__(self) -> None:
-        if min(self.max_epochs, self.block_words, self.shard_words) < 1 or self.total_share < 0:
+        counts = (self.max_epochs, self.block_words, self.shard_words, self.max_blocks)
+        if min(counts) < 1 or self.total_share < 0 or self.max_blocks > _DRAWABLE_BLOCKS:
             raise ValueError(f"impossible settings: {self}")
 
 
+class _Deal(NamedTuple):
+    """The distinct documents, and the small tables from which any document finds its draws."""
+
+    units: DataFrame
+    sources: pa.Table
+    surplus: DataFrame
+    directory: DataFrame
+
+
 def in_turn(*weights: float) -> Weights:
     """Give the sources these weights one after the other, starting over when they run out."""
     return lambda sources: dict(zip(sources, cycle(weights)))
@@ -66,9 +87,9 @@ def mix(docs: DataFrame, weights: Weights, recipe: Recipe = Recipe()) -> DataFra
 
     A shard lies in one partition, its rows in random order.
     """
-    plan = plan_mix(docs, weights, recipe).select("key", "draws")
-    rows = attach(packed(docs, key=_mix_key()), plan, "key", "inner")
-    drawn = rows.select("row", "key", F.inline("draws")).repartition("shard")
+    drawn = _with_draws(packed(docs, key=_mix_key()), _deal(docs, weights, recipe), recipe.seed)
+    drawn = drawn.where(F.col("shard").isNotNull()).select("row", "key", "epoch", "shard")
+    drawn = drawn.repartition("shard")
     shuffled = drawn.sortWithinPartitions("shard", F.xxhash64("epoch", "key", F.lit(recipe.seed)))
     return unpacked(shuffled, shard=F.col("shard"), epoch=F.col("epoch"))
 
@@ -84,34 +105,11 @@ def plan_mix(docs: DataFrame, weights: Weights, recipe: Recipe = Recipe()) -> Da
     Null is a source like any other. A source without a weight or without words gives nothing;
     elsewhere a text without words is taken with its block.
     """
-    spark = docs.sparkSession
-    size = F.regexp_count(whole_text(), F.lit(WORD)).cast("bigint")
-    counted = docs.select(_mix_key().alias("key"), size.alias("size")).groupBy("key", "size")
-    units = materialize(counted.agg(F.count("*").alias("copies")))
-    sources = _source_table(units, weights, recipe)
-
-    listed = F.broadcast(spark.createDataFrame(sources))
-    units = units.join(listed, F.col("key.source").eqNullSafe(F.col("source"))).withColumns(
-        {
-            "block": F.pmod(F.xxhash64(F.lit(recipe.seed), "key"), F.col("n_blocks")),
-            "words": F.col("size") * F.col("copies"),
-        }
-    )
-    ends = _last_blocks(units)
-    n_blocks = sources["n_blocks"].to_numpy()
-    quotas = sources["epochs"].to_numpy() * n_blocks
-    quotas[ends["source_no"].to_numpy()] += ends["block"].to_numpy() + 1
-    n_shards = math.ceil(sum(sources["target"].to_pylist()) / recipe.shard_words)
-    draws = _draw_blocks(spark, quotas, n_blocks, n_shards, recipe.seed)
-
-    last = units.join(F.broadcast(spark.createDataFrame(ends)), ["source_no", "block"])
-    surplus = last.select("source_no", "key", "words", "room", F.xxhash64("key").alias("lot"))
-    surplus = surplus.groupBy("source_no").applyInArrow(_surplus, units.select("key").schema)
-    planned = attach(units, draws, ["source_no", "block"])
-    planned = attach(planned, surplus.withColumn("surplus", F.lit(True)), "key")
-    taken = F.filter("draws", lambda draw: F.isnull("surplus") | (draw["epoch"] < F.col("epochs")))
-    planned = planned.withColumn("draws", F.coalesce(taken, F.array()))
-    return planned.select("key", "copies", "size", "source_size", "target", "draws")
+    deal = _deal(docs, weights, recipe)
+    drawn = _with_draws(deal.units, deal, recipe.seed)
+    draw = F.when(F.col("shard").isNotNull(), F.struct("epoch", "shard"))
+    by_key = drawn.groupBy("key", "copies", "size", "source_size", "target")
+    return by_key.agg(F.sort_array(F.collect_list(draw)).alias("draws"))
 
 
 def capped_targets(sizes: list[int], weights: list[float], recipe: Recipe) -> list[Fraction]:
@@ -153,8 +151,59 @@ def _mix_key() -> Column:
     return document_key().withField("source", F.col("source").cast("string"))
 
 
-def _source_table(units: DataFrame, weights: Weights, recipe: Recipe) -> pa.Table:
-    """A row per source. With all sources' words in a line, its last epoch ends at ``stop``."""
+def _deal(docs: DataFrame, weights: Weights, recipe: Recipe) -> _Deal:
+    """Measure the sources, turn their targets into quotas of blocks and split those by the tree."""
+    spark = docs.sparkSession
+    size = F.regexp_count(whole_text(), F.lit(WORD)).cast("bigint")
+    counted = docs.select(_mix_key().alias("key"), size.alias("size")).groupBy("key", "size")
+    units = materialize(counted.agg(F.count("*").alias("copies")))
+    sources, n_shards = _source_table(units, weights, recipe)
+
+    # Any number of texts without words may share a block. They take no room, so need no place.
+    worded = _in_blocks(units.where(F.col("size") > 0), sources, recipe.seed)
+    worded = worded.withColumn("words", F.col("size") * F.col("copies"))
+    ends = _last_blocks(worded)
+    n_blocks = sources["n_blocks"].to_numpy()
+    quotas = sources["epochs"].to_numpy() * n_blocks
+    quotas[ends["source_no"].to_numpy()] += ends["block"].to_numpy() + 1
+    sources = sources.append_column("quota", pa.array(quotas))
+    sources = sources.append_column("first_slot", pa.array(np.cumsum(quotas) - quotas))
+
+    last = worded.join(F.broadcast(spark.createDataFrame(ends)), ["source_no", "block"])
+    last = last.select("source_no", "lot", "words", "room").groupBy("source_no")
+    surplus = materialize(last.applyInArrow(_surplus, "source_no bigint, lot bigint"))
+    if surplus.count() <= recipe.broadcast_rows:
+        surplus = F.broadcast(surplus)
+    directory = _directory(spark, quotas, n_shards, recipe.seed)
+    return _Deal(units, sources, surplus, F.broadcast(directory))
+
+
+def _in_blocks(rows: DataFrame, sources: pa.Table, seed: int) -> DataFrame:
+    """Add to each ``key`` the columns of its source, its ``block`` and its ``lot`` within that."""
+    listed = F.broadcast(rows.sparkSession.createDataFrame(sources))
+    block = F.pmod(F.xxhash64(F.lit(seed), "key"), F.col("n_blocks"))
+    rows = rows.join(listed, F.col("key.source").eqNullSafe(F.col("source")))
+    return rows.withColumns({"block": block, "lot": F.xxhash64("key")})
+
+
+def _with_draws(rows: DataFrame, deal: _Deal, seed: int) -> DataFrame:
+    """Each row once per ``epoch`` that takes it, with its ``shard``; both null if none does."""
+    left_out = deal.surplus.withColumn("left_out", F.lit(1))
+    rows = attach(_in_blocks(rows, deal.sources, seed), left_out, ["source_no", "lot"])
+    times = F.ceil((F.col("quota") - F.col("block")) / F.col("n_blocks")) - F.zeroifnull("left_out")
+    epochs = F.when(times > 0, F.sequence(F.lit(0), times - 1))
+    slot = F.col("first_slot") + F.col("epoch") * F.col("n_blocks") + F.col("block")
+    rows = rows.withColumn("epoch", F.explode_outer(epochs))
+    rows = rows.withColumn("page", F.floor(slot / _PAGE_BLOCKS))
+    shard = F.col("shards")[(slot % _PAGE_BLOCKS).cast("int")].cast("bigint")
+    return rows.join(deal.directory, "page", "left").withColumn("shard", shard).drop("shards")
+
+
+def _source_table(units: DataFrame, weights: Weights, recipe: Recipe) -> tuple[pa.Table, int]:
+    """A row per source, and the number of shards.
+
+    With all sources' words in a line, a source's last epoch ends at ``stop``.
+    """
     totals = units.groupBy("key.source").agg(F.sum(F.col("size") * F.col("copies")))
     found = sorted(totals.take(MAX_SOURCES + 1), key=lambda row: (row[0] is None, row[0]))
     if len(found) > MAX_SOURCES:
@@ -163,7 +212,9 @@ def _source_table(units: DataFrame, weights: Weights, recipe: Recipe) -> pa.Tabl
     by_name = weights(names) if callable(weights) else weights
     targets = capped_targets(sizes, [by_name.get(name, 0) for name in names], recipe)
     laps = [divmod(round(target), max(size, 1)) for target, size in zip(targets, sizes)]
-    block_words = max(recipe.block_words, sum(targets) // _MAX_BLOCKS)
+    begun = sum((epochs + (rest > 0)) * size for (epochs, rest), size in zip(laps, sizes))
+    block_words = max(recipe.block_words, math.ceil(Fraction(begun, recipe.max_blocks)))
+    shard_words = recipe.shard_words * Fraction(block_words, recipe.block_words)
     counts = {
         "source_no": range(len(names)),
         "source_size": sizes,
@@ -171,13 +222,14 @@ def _source_table(units: DataFrame, weights: Weights, recipe: Recipe) -> pa.Tabl
         "epochs": [epochs for epochs, _ in laps],
         "stop": [start + rest for start, (_, rest) in zip(accumulate(sizes, initial=0), laps)],
     }
-    return pa.table(
+    sources = pa.table(
         {
             "source": pa.array(names, pa.string()),
             "target": pa.array(map(float, targets), pa.float64()),
             **{name: pa.array(values, pa.int64()) for name, values in counts.items()},
         }
     )
+    return sources, math.ceil(sum(targets) / shard_words)
 
 
 def _last_blocks(units: DataFrame) -> pa.Table:
@@ -200,29 +252,31 @@ def _surplus(block: pa.Table) -> pa.Table:
             left_out.append(place)
     if left_out and words[left_out[-1]] < 2 * room:
         left_out.pop()
-    return block.select(["key"]).take(pa.array(left_out, pa.int64()))
+    return block.select(["source_no", "lot"]).take(pa.array(left_out, pa.int64()))
 
 
-def _draw_blocks(
-    spark: SparkSession, quotas: np.ndarray, n_blocks: np.ndarray, n_shards: int, seed: int
-) -> DataFrame:
-    """The ``draws`` of each ``source_no`` and ``block``, at most one per epoch."""
+def _directory(spark: SparkSession, quotas: np.ndarray, n_shards: int, seed: int) -> DataFrame:
+    """By ``page``, the ``shards`` that draw the slots. A slot is one block in one epoch.
+
+    Slots are numbered by source, epoch and block. There are at most ``max_blocks`` of them, and
+    one more per epoch of each source that is smaller than a block.
+    """
     # Blocks are random samples already, so an affine permutation scatters them well enough.
     moduli, chance = np.maximum(quotas, 1), np.random.default_rng(seed)
     strides, shifts = chance.integers(moduli), chance.integers(moduli)
     while (unfit := np.gcd(strides, moduli) != 1).any():
         strides += unfit
+    first_slots = np.cumsum(quotas) - quotas
 
     def drawn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for shard in (shard for batch in batches for shard in batch["id"].to_pylist()):
             first, counts = shard_share(quotas, n_shards, shard, seed)
             source = np.repeat(np.arange(len(quotas)), counts)
             draw = np.arange(len(source)) + (first + counts - np.cumsum(counts))[source]
-            slot = (draw * strides[source] + shifts[source]) % quotas[source]
-            epoch, block = np.divmod(slot, n_blocks[source])
-            columns = [source, block, epoch, np.full(len(source), shard)]
-            yield pa.record_batch(columns, ["source_no", "block", "epoch", "shard"])
-
-    schema = "source_no bigint, block bigint, epoch bigint, shard bigint"
-    by_block = spark.range(n_shards).mapInArrow(drawn, schema).groupBy("source_no", "block")
-    return by_block.agg(F.sort_array(F.collect_list(F.struct("epoch", "shard"))).alias("draws"))
+            slot = first_slots[source] + (draw * strides[source] + shifts[source]) % quotas[source]
+            yield pa.record_batch({"slot": slot, "shard": np.full(len(slot), shard, np.int32)})
+
+    slots = spark.range(n_shards).mapInArrow(drawn, "slot bigint, shard int")
+    pages = slots.groupBy(F.floor(F.col("slot") / _PAGE_BLOCKS).alias("page"))
+    in_order = F.sort_array(F.collect_list(F.struct("slot", "shard")))
+    return pages.agg(in_order["shard"].alias("shards"))

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import random
+import re
 from collections import Counter
+from dataclasses import replace
 
 import numpy as np
 import pytest
@@ -12,6 +14,7 @@ from pyspark.sql import functions as F
 from recoup.llm.mixing import Recipe, capped_targets, in_turn, mix, plan_mix, shard_share
 from recoup.llm.queries import source_mix
 from tests.llm.corpus import ODD_TEXTS, documents, words_of
+from tests.support.cluster import executed_plan
 from tests.support.comparing import bag
 from tests.support.tables import read_rows
 
@@ -58,6 +61,29 @@ def test_the_mix_meets_its_targets_in_mixed_shards_however_it_is_partitioned(spa
     assert bag(again) == Counter(row[:-1] for row in mixed)
 
 
+def test_a_large_mix_gets_larger_blocks_and_shards_and_still_shuffles_once(spark, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"})
+    docs = documents(spark, [(n, "w " * 10, "ab"[n % 3 == 0]) for n in range(3000)])
+    weights, recipe = {"a": 1, "b": 3}, Recipe(block_words=5, shard_words=500, max_blocks=1000)
+    mixed = mix(docs, weights, recipe)
+    rows = mixed.collect()
+    assert Counter(row.source for row in rows) == {"a": 750, "b": 2250}
+    # The four epochs that are begun hold 50,000 words, so blocks and shards grow tenfold.
+    assert {row.shard for row in rows} == set(range(6))
+    shuffled_by = re.findall(r"Exchange hashpartitioning\((\w+)", executed_plan(mixed))
+    assert [key for key in shuffled_by if key != "_groupingexpression"] == ["shard"]
+
+    assert bag(mix(docs, weights, replace(recipe, broadcast_rows=0))) == bag(mixed)
+    planned = plan_mix(docs, weights, recipe).select("key.doc_id", F.inline("draws"))
+    assert bag(planned) == bag(mixed, "doc_id", "epoch", "shard")
+
+
+def test_texts_without_words_go_with_their_block_and_take_no_room(spark):
+    rows = [(n, "w", "ab"[n % 2]) for n in range(8)] + [(n, "", "a") for n in range(8, 500)]
+    mixed = mix(documents(spark, rows), {"a": 1, "b": 3})
+    assert bag(mixed, "source", "text") == {("a", "w"): 2, ("b", "w"): 6, ("a", ""): 492}
+
+
 def test_odd_and_repeated_rows_are_all_taken_from_a_single_source(spark):
     docs = documents(spark, [*enumerate(ODD_TEXTS), (3, "one"), (3, "other"), (None, "nameless")])
     assert bag(mix(docs, {"web": 1}), *docs.columns) == bag(docs)
