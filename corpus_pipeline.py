@@ -53,10 +53,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace each text by its ``token_ids``, their number and the text that they decode to."""
-    vocabulary = word_vocabulary()
-    encoded = bpe.encode(docs, vocabulary).drop("text")
-    counted = encoded.withColumn("n_tokens", F.size("token_ids").cast("bigint"))
-    return bpe.decode(counted, vocabulary)
+    encoded = bpe.round_trip(docs, word_vocabulary()).drop("text")
+    return encoded.withColumn("n_tokens", F.size("token_ids").cast("bigint"))
 
 
 STAGES = [

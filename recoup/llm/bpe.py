@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from recoup.llm.backtracking import WordEncoder
 from recoup.llm.batches import in_small_batches
-from recoup.llm.rows import whole_text
+from recoup.llm.rows import packed, unpacked_with, whole_text
 from recoup.llm.tokenizer_file import ASCII_WORDS, WORD_END_SHIFT, Vocabulary, piece_splitter
 
 # No piece reaches across the start of a space that follows a visible character.
@@ -57,6 +57,20 @@ def decode(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     return in_small_batches(rows).withColumn("decoded", decoded("token_ids"))
 
 
+def round_trip(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """``encode`` and then ``decode``, with one Python worker per task instead of two."""
+
+    @F.arrow_udf("token_ids array<int>, decoded string")
+    def there_and_back(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        table = offset_table(vocabulary)
+        for ids in map(batch_encoder(vocabulary), batches):
+            decoded = decode_batch(ids, table, vocabulary.separator)
+            yield pa.StructArray.from_arrays([ids, decoded], ["token_ids", "decoded"])
+
+    text = F.coalesce("row.text", F.lit("")).cast("binary")
+    return unpacked_with(packed(in_small_batches(docs)), there_and_back(text))
+
+
 def batch_encoder(vocabulary: Vocabulary) -> Callable[[pa.Array], pa.ListArray]:
     """A function from an array of UTF-8 without nulls to ids, which remembers the words it met.
 

@@ -106,7 +106,7 @@ def bpe_round_trip(
 ) -> DataFrame:
     """Per document: its number of tokens, and digests of their ids and of their decoded text."""
     vocabulary = word_vocabulary(tokenizer_dir)
-    return bpe.decode(bpe.encode(_texts(spark, data_dir), vocabulary), vocabulary).select(
+    return bpe.round_trip(_texts(spark, data_dir), vocabulary).select(
         "doc_id",
         F.size("token_ids").cast("bigint").alias("n_tokens"),
         F.sha2(F.concat_ws(" ", F.col("token_ids").cast("array<string>")), 256).alias("ids_sha256"),

@@ -14,7 +14,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from recoup.llm.backtracking import Merges, WordEncoder
-from recoup.llm.bpe import Lexicon, batch_encoder, decode, encode
+from recoup.llm.bpe import Lexicon, batch_encoder, decode, encode, round_trip
 from recoup.llm.queries import TOKENIZER_FILE, bpe_round_trip
 from recoup.llm.tokenizer_file import read_vocabulary
 from tests.llm.corpus import ODD_TEXTS, documents
@@ -60,8 +60,9 @@ def test_tricky_texts_match_the_library(spark, both):
     parts += ["<|startoftext|>", "<|endoftext|>", "<|ENDOFTEXT|>", *"Ɤ᷹가"]
     texts = ["".join(chance.choices(parts, k=chance.randrange(30))) for _ in range(3000)]
     texts += ODD_TEXTS
-    result = decode(encode(documents(spark, list(enumerate(texts))), vocabulary), vocabulary)
-    found = by_key(result, "doc_id", "token_ids", "decoded")
+    docs = documents(spark, list(enumerate(texts)))
+    found = by_key(decode(encode(docs, vocabulary), vocabulary), "doc_id", "token_ids", "decoded")
+    assert by_key(round_trip(docs, vocabulary), "doc_id", "token_ids", "decoded") == found
     for doc_id, text in enumerate(texts):
         ids = library.encode(text or "", add_special_tokens=False).ids
         assert found[doc_id] == (ids, library.decode(ids, skip_special_tokens=False)), repr(text)
