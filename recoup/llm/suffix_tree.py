@@ -1,107 +1,111 @@
 """Score texts with a probabilistic suffix tree over words (Ron, Singer and Tishby, 1996).
 
 Tokens are the words with A-Z lower-cased, then one end token. The root's distribution is the
-smoothed count of every word in the corpus, and stays a distributed table. Deeper states are
-contexts that are frequent and predict the next token differently from their suffix. Each lists
-its frequent successors and shares the rest of its mass out as its suffix does.
+smoothed count of every word in the corpus. Deeper states are contexts that are frequent and
+predict the next token differently from their suffix. Each lists its frequent successors and shares
+the rest of its mass out as its suffix does.
 
-"Frequent" is a share of all tokens, as in the paper. All candidates are counted exactly, and at
-most ``1 / min_share`` of one length can pass, which bounds what tasks are sent.
+"Frequent" is a fixed count, so the tree grows with the corpus and stays a distributed table, keyed
+by sequences of tokens with spaces between them. Tasks hold its commonest entries and join the rest.
+Bloom filters spare the shuffles most sequences that can't match, and change no result.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+import xxhash
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from recoup.llm.batches import in_small_batches
 from recoup.llm.rows import whole_text
-from recoup.operators.joins import attach
+from recoup.operators.joins import attach, keep_members
 from recoup.runtime.scratch import materialize
 
 # How many values a task gathers before it counts them and hands the counts to Spark.
-_TALLY_VALUES = 2_000_000
+_TALLY_VALUES = 1_000_000
+
+# Filled like this, a filter lets through about one in a hundred of the sequences that it lacks.
+_SEQUENCES_PER_CELL = 4
+_ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
 @dataclass(frozen=True)
 class TreeSettings:
     """How a tree is grown.
 
-    A context or successor needs ``min_count`` occurrences and ``min_share`` of all tokens. A
-    context is retained if its count times its Kullback-Leibler divergence from its suffix is at
-    least ``min_gain`` nats per successor that it lists. ``root_prior`` is added to every word's
-    count, and ``prior`` tokens drawn from its suffix to every context's. ``cached_words`` bounds
-    the further words that tasks look up without a join, and changes no score.
+    A context or successor needs ``min_count`` occurrences. A context is retained if its count
+    times its Kullback-Leibler divergence from its suffix is at least ``min_gain`` nats per
+    successor that it lists. ``root_prior`` is added to every word's count, and ``prior`` tokens
+    drawn from its suffix to every context's.
+
+    ``cached_words`` and ``cached_sequences`` bound what tasks look up without a join, and
+    ``filter_cells`` the 64-bit cells of a Bloom filter. These three change no score.
     """
 
     max_depth: int = 3
     min_count: int = 5
-    min_share: float = 1e-6
     min_gain: float = 2.0
     root_prior: float = 0.1
     prior: float = 20.0
     cached_words: int = 500_000
+    cached_sequences: int = 250_000
+    filter_cells: int = 1 << 22
 
 
-class Level(NamedTuple):
-    """The frequent sequences of one length, each a shorter one (its context) and a word.
+class SuffixTree(NamedTuple):
+    """A fitted model: all its ``entries``, the commonest of them, and a filter of the longer ones.
 
-    ``keys`` holds ``context * words + word``, sorted, and ``lift`` the log10 of the word's
-    probability after that context over its probability at the root. By context, ``retained``
-    marks the tree's states, and ``back_off`` is the log10 factor on the words they don't list.
+    An entry is a ``sequence`` with its ``word_count``, which is 0 unless it is a single word, and
+    its ``lift``: what each occurrence adds to a text's log10 probability beyond the root's.
     """
 
-    keys: np.ndarray
-    lift: np.ndarray
-    retained: np.ndarray
-    back_off: np.ndarray
-
-
-class SuffixTree(NamedTuple):
-    """A fitted model: every ``word`` with its ``count``, the commonest of them, and the levels."""
-
-    vocabulary: DataFrame
+    entries: DataFrame
     common: pa.Table
-    levels: list[Level]
+    longer: np.ndarray
     n_tokens: int
     n_words: int
-    root_prior: float
+    settings: TreeSettings
 
 
 def grow_tree(docs: DataFrame, settings: TreeSettings = TreeSettings()) -> SuffixTree:
     """Learn from all texts, in one pass per depth. Without any, every token is equally unknown."""
     texts = in_small_batches(docs).select(whole_text().alias("text"))
-    vocabulary = materialize(_counted(texts, lambda tokens: tokens.flatten(), "word", "string"))
-    magnitude = F.length(F.bin("count")).alias("bits")
-    bands = vocabulary.groupBy(magnitude).agg(F.count("*"), F.sum("count")).collect()
-    n_words, n_tokens = sum(band[1] for band in bands), sum(band[2] for band in bands)
-    support = max(settings.min_count, math.ceil(n_tokens * settings.min_share))
-
-    floor = 1
-    while sum(words for bits, words, _ in bands if 1 << bits > floor) > settings.cached_words:
-        floor *= 2
-    common = vocabulary.where(F.col("count") >= min(floor, support)).toArrow()
-    common = common.sort_by([("count", "descending"), ("word", "ascending")])
-
-    word_counts = common["count"].to_numpy()
-    frequent = common["word"][: np.count_nonzero(word_counts >= support)].combine_chunks()
-    keys, counts = [], [word_counts]
-    while len(keys) < settings.max_depth and (counts[-1] >= support).any():
-        found = _extensions(texts, frequent, len(common), keys).where(F.col("count") >= support)
-        found = found.toArrow().sort_by("key")
-        keys, counts = [*keys, found["key"].to_numpy()], [*counts, found["count"].to_numpy()]
-
-    root = (word_counts + settings.root_prior) / (n_tokens + settings.root_prior * (n_words + 1))
-    levels = _estimate(keys, counts, root, settings)
-    return SuffixTree(vocabulary, common, levels, n_tokens, n_words, settings.root_prior)
+    vocabulary = materialize(_counted(texts, lambda tokens: tokens.flatten()))
+    n_words, n_tokens = vocabulary.agg(F.count("*"), F.coalesce(F.sum("count"), F.lit(0))).first()
+
+    count, mass = F.col("count"), n_tokens + settings.root_prior * (n_words + 1)
+    root = vocabulary.withColumn("chance", (count + settings.root_prior) / mass)
+    levels = [root.where(count >= settings.min_count)]
+    for depth in range(1, settings.max_depth + 1):
+        levels.append(_next_level(texts, levels[-1], depth, settings))
+
+    terms = vocabulary.withColumn("lift", F.lit(0.0))
+    if levels[1:]:
+        terms = terms.unionByName(_lifts(reduce(DataFrame.unionByName, levels[1:]), settings))
+    summed = terms.groupBy("sequence").agg(F.max(count).alias("count"), F.sum("lift").alias("lift"))
+    single = ~F.col("sequence").contains(" ")
+    entries = materialize(summed.withColumn("word_count", F.when(single, count).otherwise(0)))
+
+    words, longer = entries.where(single), entries.where(~single)
+    common = _commonest(words, settings.cached_words)
+    common = common.unionByName(_commonest(longer, settings.cached_sequences))
+    return SuffixTree(
+        entries.drop("count"),
+        common.drop("count").toArrow().combine_chunks(),
+        _bloom_filter(longer, settings.filter_cells),
+        n_tokens,
+        n_words,
+        settings,
+    )
 
 
 def score_texts(docs: DataFrame, tree: SuffixTree) -> DataFrame:
@@ -112,28 +116,31 @@ def score_texts(docs: DataFrame, tree: SuffixTree) -> DataFrame:
     counts the tokens seen in training. A null or empty text is just the end token. Ids are only
     carried along, so they may be null or repeated.
     """
-    common, levels, prior = tree.common, tree.levels, tree.root_prior
+    common, longer, settings = tree.common, tree.longer, tree.settings
+    prior = settings.root_prior
 
     @F.arrow_udf("n_tokens long, n_common long, log_counts double, lift double, rare array<string>")
     def partly_scored(texts: pa.Array) -> pa.Array:
-        return _score_batch(_tokens(texts), common, levels, prior)
+        return _score_batch(_tokens(texts), common, longer, settings)
 
     scored = in_small_batches(docs).select("doc_id", partly_scored(whole_text()).alias("part"))
     row_number = F.monotonically_increasing_id().alias("n")
     parts = materialize(scored.select(row_number, "doc_id", "part.*"))
-    asked = parts.select("n", F.explode("rare").alias("word"))
-    rare = attach(asked, tree.vocabulary, "word", "inner")
-    # Decimals add up alike in any order, so a rerun gives the same digits.
-    above_unknown = F.log10(F.col("count") / prior + 1).cast("decimal(18,12)")
-    known = rare.groupBy("n").agg(F.count("*").alias("found"), F.sum(above_unknown).alias("above"))
+    asked = parts.select("n", F.explode("rare").alias("sequence"))
+    rare = attach(asked, tree.entries, "sequence", "inner")
+    known = rare.groupBy("n").agg(
+        F.count_if(F.col("word_count") > 0).alias("found"),
+        _steady_sum(F.log10(F.col("word_count") / prior + 1)).alias("above"),
+        _steady_sum(F.col("lift")).alias("rare_lift"),
+    )
 
     n_tokens = F.col("n_tokens")
     root_score = (
         F.col("log_counts")
-        + F.coalesce(F.col("above").cast("double"), F.lit(0.0))
+        + F.coalesce("above", F.lit(0.0))
         - n_tokens * math.log10(tree.n_tokens + prior * (tree.n_words + 1))
     )
-    score = root_score + F.col("lift")
+    score = root_score + F.col("lift") + F.coalesce("rare_lift", F.lit(0.0))
     return parts.join(known, "n", "left").select(
         "doc_id",
         "n_tokens",
@@ -150,13 +157,12 @@ def _tokens(texts: pa.Array) -> pa.ListArray:
     return pc.ascii_split_whitespace(pc.ascii_ltrim_whitespace(closed))
 
 
-def _counted(
-    texts: DataFrame, values_of: Callable[[pa.ListArray], pa.Array], name: str, kind: str
-) -> DataFrame:
-    """The ``count`` of each value in the whole corpus. Tasks count before Spark shuffles."""
+def _counted(texts: DataFrame, values_of: Callable[[pa.ListArray], pa.Array]) -> DataFrame:
+    """The ``count`` of each ``sequence`` in the whole corpus. Tasks count before Spark shuffles."""
 
     def tally(values: list[pa.Array]) -> pa.RecordBatch:
-        return pa.record_batch(pa.chunked_array(values).value_counts().flatten(), [name, "count"])
+        counts = pa.chunked_array(values).value_counts()
+        return pa.record_batch(counts.flatten(), ["sequence", "count"])
 
     def tallies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pending = []
@@ -168,97 +174,159 @@ def _counted(
         if pending:
             yield tally(pending)
 
-    partial = texts.mapInArrow(tallies, f"{name} {kind}, count bigint")
-    return partial.groupBy(name).agg(F.sum("count").alias("count"))
+    partial = texts.mapInArrow(tallies, "sequence string, count bigint")
+    return partial.groupBy("sequence").agg(F.sum("count").alias("count"))
 
 
-def _extensions(texts: DataFrame, words: pa.Array, base: int, keys: list[np.ndarray]) -> DataFrame:
-    """Count the sequences one longer than the last of ``keys`` whose two ends are both frequent."""
+def _next_level(
+    texts: DataFrame, shorter: DataFrame, depth: int, settings: TreeSettings
+) -> DataFrame:
+    """Every frequent sequence of a ``context`` of ``depth`` words and its successor.
+
+    The context was ``seen`` so many times. The successor's ``chance`` after it is smoothed towards
+    the one ``inherited`` from the context's suffix.
+    """
+    frequent = _bloom_filter(shorter, settings.filter_cells)
 
     def candidates(tokens: pa.ListArray) -> pa.Array:
-        word = _places(tokens.flatten(), words)
-        sequence = [word, *(ended for _, ended in _walk(tokens, word, base, keys))][-1]
-        context = _preceding(tokens, sequence)
-        possible = (context >= 0) & (sequence >= 0)
-        return pa.array(context[possible] * base + word[possible])
-
-    return _counted(texts, candidates, "key", "bigint")
-
-
-def _walk(
-    tokens: pa.ListArray, word: np.ndarray, base: int, keys: Iterable[np.ndarray]
-) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Level by level, each token's context and the sequence that it ends; -1 if not frequent."""
-    sequence = word
-    for level in keys:
-        context = _preceding(tokens, sequence)
-        possible = np.flatnonzero((context >= 0) & (sequence >= 0))
-        sequence = np.full(len(word), -1)
-        sequence[possible] = _places(context[possible] * base + word[possible], pa.array(level))
-        yield context, sequence
-
-
-def _preceding(tokens: pa.ListArray, values: np.ndarray) -> np.ndarray:
-    """The value of the token before each one in its text, or -1."""
-    shifted = np.roll(values, 1)
-    shifted[tokens.offsets.to_numpy()[:-1]] = -1
-    return shifted
-
-
-def _places(values: pa.Array | np.ndarray, among: pa.Array) -> np.ndarray:
-    return pc.index_in(values, among).fill_null(-1).to_numpy().astype(np.int64)
-
-
-def _estimate(
-    keys: list[np.ndarray], counts: list[np.ndarray], root: np.ndarray, settings: TreeSettings
-) -> list[Level]:
-    """Smooth each context's distribution towards its suffix's and test how far they diverge."""
-    levels, suffixes, chance = [], [], root
-    for depth, level in enumerate(keys):
-        context, word = np.divmod(level, len(root))
-        suffix = word
-        if depth:
-            suffix = np.searchsorted(keys[depth - 1], suffixes[-1][context] * len(root) + word)
-        inherited, seen = chance[suffix], counts[depth]
-        chance = (counts[depth + 1] + settings.prior * inherited) / (seen[context] + settings.prior)
-
-        rest, inherited_rest = (
-            np.maximum(1 - np.bincount(context, listed, len(seen)), np.finfo(float).eps)
-            for listed in (chance, inherited)
+        flat = tokens.flatten()
+        passed = _may_start(_hashes(flat), depth, frequent)
+        both_ends = passed & np.roll(passed, -1) & (_following(tokens) >= depth)
+        return _spelled(flat, np.flatnonzero(both_ends), depth + 1)
+
+    level = _counted(texts, candidates).where(F.col("count") >= settings.min_count)
+    level = materialize(level).select(
+        "*",
+        F.substring_index("sequence", " ", depth).alias("context"),
+        F.substring_index("sequence", " ", -depth).alias("suffix"),
+    )
+    contexts = shorter.select("sequence", "count").toDF("context", "seen")
+    suffixes = shorter.select("sequence", "chance").toDF("suffix", "inherited")
+    level = attach(attach(level, contexts, "context", "inner"), suffixes, "suffix", "inner")
+    smoothed = F.col("count") + settings.prior * F.col("inherited")
+    chance = smoothed / (F.col("seen") + settings.prior)
+    return materialize(level.withColumn("chance", chance).drop("suffix"))
+
+
+def _lifts(levels: DataFrame, settings: TreeSettings) -> DataFrame:
+    """Retain the contexts that diverge from their suffix, and give what they add to a score.
+
+    A state adds the log10 factor on the words that it doesn't list. A state with a listed successor
+    takes that back and adds the successor's own factor. A sequence may have a row as each.
+    """
+    chance, inherited = F.col("chance"), F.col("inherited")
+    rest, inherited_rest = (
+        F.greatest(1 - _steady_sum(listed), F.lit(math.ulp(1.0))) for listed in (chance, inherited)
+    )
+    divergence = rest * F.ln(rest / inherited_rest) + _steady_sum(chance * F.ln(chance / inherited))
+    contexts = materialize(
+        levels.groupBy("context", "seen").agg(
+            F.log10(rest / inherited_rest).alias("back_off"),
+            (F.col("seen") * divergence >= settings.min_gain * F.count("*")).alias("diverges"),
         )
-        divergence = rest * np.log(rest / inherited_rest)
-        divergence += np.bincount(context, chance * np.log(chance / inherited), len(seen))
-        successors = np.bincount(context, minlength=len(seen))
-        retained = (successors > 0) & (seen * divergence >= settings.min_gain * successors)
-        lift, back_off = np.log10(chance / root[word]), np.log10(rest / inherited_rest)
-        levels.append(Level(level, lift, retained, back_off))
-        suffixes.append(suffix)
+    )
     # A state keeps all its suffixes, which it falls back on.
-    for depth in range(len(levels) - 1, 0, -1):
-        levels[depth - 1].retained[suffixes[depth - 1][levels[depth].retained]] = True
-    return levels
+    suffixes = [F.substring_index("context", " ", -n) for n in range(1, settings.max_depth + 1)]
+    retained = contexts.where("diverges").select(F.explode(F.array(*suffixes)).alias("context"))
+    states = materialize(keep_members(contexts, retained, "context"))
+
+    listed = attach(levels, states.select("context", "back_off"), "context", "inner")
+    own = (F.log10(chance / inherited) - F.col("back_off")).alias("lift")
+    unlisted = states.select("context", "seen", "back_off").toDF("sequence", "count", "lift")
+    return listed.select("sequence", "count", own).unionByName(unlisted)
+
+
+def _steady_sum(values: Column) -> Column:
+    """A sum to 2^-62 in whole numbers, which add up alike in any order, so a rerun agrees."""
+    scaled = values * 2.0**31
+    high = F.rint(scaled)
+    parts = (high, F.rint((scaled - high) * 2.0**31))
+    coarse, fine = (F.sum(part.cast("bigint").cast("decimal(18)")) for part in parts)
+    return (coarse.cast("double") + fine.cast("double") / 2.0**31) / 2.0**31
+
+
+def _commonest(entries: DataFrame, most: int) -> DataFrame:
+    """The entries whose ``count`` reaches the least power of two that leaves ``most`` or fewer."""
+    bands = entries.groupBy(F.length(F.bin("count"))).agg(F.count("*")).collect()
+    floor = 1
+    while sum(size for bits, size in bands if 1 << bits > floor) > most:
+        floor *= 2
+    return entries.where(F.col("count") >= floor)
+
+
+def _bloom_filter(entries: DataFrame, max_cells: int) -> np.ndarray:
+    """A filter that every ``sequence`` of ``entries`` passes; the fuller, the more others do."""
+    cells = np.zeros(min(entries.count() // _SEQUENCES_PER_CELL + 1, max_cells), np.uint64)
+    size = len(cells)
+
+    def marks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            tokens = pc.split_pattern(batch["sequence"], " ")
+            powers = _ODD_MULTIPLIER ** _following(tokens).astype(np.uint64)
+            terms = _hashes(tokens.flatten()) * powers
+            cell, bits = _marks(np.add.reduceat(terms, tokens.offsets.to_numpy()[:-1]), size)
+            yield pa.record_batch({"cell": cell, "bits": bits.view(np.int64)})
+
+    marked = entries.select("sequence").mapInArrow(marks, "cell int, bits bigint")
+    merged = marked.groupBy("cell").agg(F.bit_or("bits").alias("bits")).toArrow()
+    cells[merged["cell"].to_numpy()] = merged["bits"].to_numpy().view(np.uint64)
+    return cells
+
+
+def _may_start(hashes: np.ndarray, length: int, cells: np.ndarray) -> np.ndarray:
+    """Whether the ``length`` tokens from each one on pass a filter."""
+    digests = hashes
+    for ahead in range(1, length):
+        digests = digests * _ODD_MULTIPLIER + np.roll(hashes, -ahead)
+    cell, bits = _marks(digests, len(cells))
+    return (cells[cell] & bits) == bits
+
+
+def _marks(digests: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Each digest's cell in a filter, and its three bits there."""
+    bits = (1 << (digests & 63)) | (1 << (digests >> 6 & 63)) | (1 << (digests >> 12 & 63))
+    return ((digests >> 32) * size >> 32).astype(np.int32), bits
+
+
+def _hashes(words: pa.Array) -> np.ndarray:
+    coded = words.cast(pa.binary()).dictionary_encode()
+    distinct = map(xxhash.xxh3_64_intdigest, coded.dictionary.to_numpy(zero_copy_only=False))
+    return np.fromiter(distinct, np.uint64)[coded.indices.to_numpy()]
+
+
+def _following(tokens: pa.ListArray) -> np.ndarray:
+    """How many tokens follow each one in its text."""
+    borders = tokens.offsets.to_numpy()
+    return np.repeat(borders[1:] - 1, np.diff(borders)) - np.arange(borders[-1], dtype=np.int32)
+
+
+def _spelled(flat: pa.Array, starts: np.ndarray, length: int) -> pa.Array:
+    return pc.binary_join_element_wise(*(flat.take(starts + n) for n in range(length)), " ")
 
 
 def _score_batch(
-    tokens: pa.ListArray, common: pa.Table, levels: list[Level], prior: float
+    tokens: pa.ListArray, common: pa.Table, longer: np.ndarray, settings: TreeSettings
 ) -> pa.StructArray:
-    """All that needs no join, with the words outside ``common`` taken as unknown and listed."""
-    flat, borders = tokens.flatten(), tokens.offsets.to_numpy()
-    word = _places(flat, common["word"].combine_chunks())
-    lift = np.zeros(len(word))
-    walked = _walk(tokens, word, len(common), (level.keys for level in levels))
-    for level, (context, sequence) in zip(levels, walked):
-        in_state = np.flatnonzero(np.append(level.retained, False)[context])
-        lift[in_state] += level.back_off[context[in_state]]
-        listed = in_state[sequence[in_state] >= 0]
-        lift[listed] = level.lift[sequence[listed]]
-    log_counts = np.log10(np.append(common["count"].to_numpy(), 0) + prior)[word]
-    rare = np.flatnonzero(word < 0)
+    """All that needs no join; what the tree may hold beyond ``common`` is listed as ``rare``."""
+    flat, following = tokens.flatten(), _following(tokens)
+    hashes, text = _hashes(flat), pc.list_parent_indices(tokens).to_numpy()
+    sequences, owners = [flat], [text]
+    for depth in range(1, settings.max_depth + 1):
+        starts = np.flatnonzero(_may_start(hashes, depth + 1, longer) & (following >= depth))
+        sequences.append(_spelled(flat, starts, depth + 1))
+        owners.append(text[starts])
+    sequences, owner = pa.concat_arrays(sequences), np.concatenate(owners)
+
+    entry = pc.index_in(sequences, common["sequence"]).fill_null(-1).to_numpy()
+    counts = np.append(common["word_count"].to_numpy(), 0)[entry[: len(flat)]]
+    rare = np.flatnonzero(entry < 0)
+    rare = rare[np.argsort(owner[rare], kind="stable")]
+    borders = np.searchsorted(owner[rare], np.arange(len(tokens) + 1))
     fields = {
-        "n_tokens": np.diff(borders).astype(np.int64),
-        "n_common": np.add.reduceat(word >= 0, borders[:-1], dtype=np.int64),
-        "log_counts": np.add.reduceat(log_counts, borders[:-1]),
-        "lift": np.add.reduceat(lift, borders[:-1]),
-        "rare": pa.ListArray.from_arrays(np.searchsorted(rare, borders), flat.take(rare)),
+        "n_tokens": np.bincount(text),
+        "n_common": np.bincount(text[counts > 0], minlength=len(tokens)),
+        "log_counts": np.bincount(text, np.log10(counts + settings.root_prior)),
+        "lift": np.bincount(owner, np.append(common["lift"].to_numpy(), 0)[entry]),
+        "rare": pa.ListArray.from_arrays(borders, sequences.take(rare)),
     }
     return pa.StructArray.from_arrays(list(fields.values()), list(fields))

@@ -10,6 +10,7 @@ from collections.abc import Callable
 from functools import cache
 
 import pytest
+from pyspark.sql import functions as F
 
 from recoup.llm.queries import language_model_scores
 from recoup.llm.suffix_tree import TreeSettings, grow_tree, score_texts
@@ -69,8 +70,16 @@ def plain_scorer(texts: list[str], settings: TreeSettings) -> Callable[[str], fl
     return score
 
 
-@pytest.mark.parametrize("cached_words", [0, 1000])
-def test_matches_brute_force_whether_rare_words_are_joined_or_not(spark, cached_words):
+@pytest.mark.parametrize(
+    "settings",
+    [
+        TreeSettings(cached_words=0),
+        TreeSettings(cached_words=1000),
+        TreeSettings(cached_sequences=20),
+        TreeSettings(cached_words=0, cached_sequences=0, filter_cells=1),
+    ],
+)
+def test_matches_brute_force_whether_rare_entries_are_joined_or_not(spark, settings):
     chance = random.Random(5)
     phrases = ["a", "b", "c", "one b c then", "two b c else", "New York", "new\tideas"]
 
@@ -80,12 +89,21 @@ def test_matches_brute_force_whether_rare_words_are_joined_or_not(spark, cached_
 
     training = [text() for _ in range(150)] + ODD_TEXTS[:8]
     texts = [text() for _ in range(30)] + ODD_TEXTS
-    settings = TreeSettings(cached_words=cached_words)
     tree = grow_tree(documents(spark, [(None, own) for own in training]), settings)
     found = by_key(score_texts(documents(spark, list(enumerate(texts))), tree), "doc_id", "score")
     assert found == pytest.approx(dict(enumerate(map(plain_scorer(training, settings), texts))))
 
 
+def test_a_context_seen_five_times_counts_among_millions_of_tokens(spark):
+    filler = spark.range(60).select(F.repeat(F.lit("a "), 100_000).alias("text"))
+    phrases = documents(spark, [(None, "hocus pocus")] * 5 + [(None, "helter skelter")] * 4)
+    tree = grow_tree(filler.unionByName(phrases.select("text")))
+    scored = score_texts(documents(spark, [(5, "hocus pocus"), (4, "helter skelter")]), tree)
+    lifts = {row.doc_id: row.score - row.root_score for row in scored.collect()}
+    assert tree.n_tokens > 6_000_000
+    assert lifts[5] > 9 and lifts[4] == 0
+
+
 def test_the_query_counts_exactly_and_contexts_help_on_held_out_text(spark, medium_dir):
     tokens = {row["doc_id"]: tokens_of(row["text"]) for row in read_rows(medium_dir, "documents")}
     held_out = {doc_id for doc_id in tokens if zlib.crc32(str(doc_id).encode()) % 10 == 0}
