@@ -1,8 +1,15 @@
-"""Remove passages that occurred earlier in the corpus, by hashing sliding spans of sentences."""
+"""Remove passages that occurred earlier in the corpus, by hashing sliding spans of sentences.
+
+A long passage may also begin and end inside sentences, so sliding windows of words are compared
+too. A window's anchor is the least hash of the half windows in it, and equal windows have equal
+anchors. The neighbouring windows around one anchor form a stretch. Where an anchor has the same
+stretch throughout the corpus, the stretch's hash stands for all its windows; elsewhere each window
+is hashed. So few rows are shuffled, and no repeated window is missed.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -14,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from recoup.llm.batches import find_words, in_small_batches, text_offsets
+from recoup.llm.digests import bloom_filter, may_hold, word_digests
 from recoup.llm.rows import packed, unpacked, whole_text
 from recoup.operators.joins import attach
 from recoup.runtime.scratch import materialize
@@ -29,22 +37,30 @@ class SpanRule:
     """When a run of sentences is too long to recur by chance.
 
     It needs ``min_sentences`` sentences and ``min_words`` words, or else ``enough_words`` words.
+    A run that begins or ends inside a sentence needs ``enough_words`` and ``passage_words`` words.
     """
 
     min_sentences: int = 2
     min_words: int = 20
     enough_words: int = 40
+    passage_words: int = 51
 
     def __post_init__(self) -> None:
         if min(self.min_sentences, self.min_words, self.enough_words) < 1:
             raise ValueError("a span needs at least one sentence and one word")
 
+    @property
+    def window_words(self) -> int:
+        return max(self.enough_words, self.passage_words)
+
 
 def remove_repeated_spans(docs: DataFrame, rule: SpanRule = SpanRule()) -> DataFrame:
-    """Cut from ``text`` every sentence in a span that occurred before, and count what was cut.
+    """Cut from ``text`` every word in a span that occurred before, and count what was cut.
+
+    Adds ``n_sentences``, ``n_removed_sentences`` (those cut whole) and ``n_removed_words``. A
+    sentence ends at a line break, or at white space after ``.``, ``!`` or ``?`` and perhaps a
+    closing quote. Spans that begin in the same sentence don't cut each other.
 
-    Adds ``n_sentences``, ``n_removed_sentences`` and ``n_removed_words``. A sentence ends at a
-    line break, or at white space after ``.``, ``!`` or ``?`` and perhaps a closing quote.
     "Before" is earlier in the same text or under a smaller ``doc_id``: rows that share an id
     don't cut each other, and a row without an id is compared only with itself. A text that loses
     nothing stays as it is, null included; one that loses everything becomes empty.
@@ -67,43 +83,86 @@ def remove_repeated_spans(docs: DataFrame, rule: SpanRule = SpanRule()) -> DataF
 
 def _spans_seen_before(docs: DataFrame, rule: SpanRule) -> DataFrame:
     """Per ``doc_id``, as ``seen``, the hashes of its spans that a smaller id holds too."""
+    texts = docs.select(F.col("doc_id").cast("bigint"), whole_text().cast("binary").alias("text"))
+    texts = texts.dropna()
+    recurring, varied = _anchor_filters(texts, rule)
 
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            spans = _spans(_sentences(batch["text"].to_pylist()), rule)
+            words, sentences = _split(batch["text"].to_pylist())
+            windows, stretches, anchors = _windows(words, rule.window_words)
+            apart = may_hold(varied, anchors)
+            n_windows = stretches.stop - stretches.first - rule.window_words + 1
+            spans = _together(
+                _spans(sentences, rule),
+                stretches.where(may_hold(recurring, anchors) & ~apart),
+                windows.where(np.repeat(apart, n_windows)),
+            )
             _, once = np.unique(_within_text(spans.owner, spans.digest), return_index=True)
             once.sort()
             ids = batch["doc_id"].take(spans.owner[once])
             yield pa.record_batch({"doc_id": ids, "span": spans.digest[once]})
 
-    texts = docs.select(F.col("doc_id").cast("bigint"), whole_text().cast("binary").alias("text"))
-    spans = materialize(texts.dropna().mapInArrow(hashed, "doc_id bigint, span bigint"))
+    spans = materialize(texts.mapInArrow(hashed, "doc_id bigint, span bigint"))
     holders = spans.groupBy("span").agg(F.min("doc_id").alias("first"), F.count("*").alias("n"))
     shared = holders.where(F.col("n") > 1).drop("n")
     later = attach(spans, shared, "span", "inner").where(F.col("doc_id") > F.col("first"))
     return later.groupBy("doc_id").agg(F.collect_set("span").alias("seen"))
 
 
-class _Sentences(NamedTuple):
-    """The sentences of a batch in order: their text's number, bytes in it, words and hash."""
+def _anchor_filters(texts: DataFrame, rule: SpanRule) -> list[np.ndarray]:
+    """Filters of the anchors that recur, and of those among them whose stretches differ.
+
+    Any other anchor that passes one costs more rows and changes no result.
+    """
+
+    def anchored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            words, _ = _split(batch["text"].to_pylist())
+            _, stretches, anchors = _windows(words, rule.window_words)
+            yield pa.record_batch({"digest": anchors, "stretch": stretches.digest})
+
+    stretches = texts.mapInArrow(anchored, "digest bigint, stretch bigint")
+    differ = (F.min("stretch") != F.max("stretch")).alias("differ")
+    found = stretches.groupBy("digest").agg(differ, F.count("*").alias("n"))
+    recurring = materialize(found.where(F.col("n") > 1).drop("n"))
+    return [bloom_filter(rows, rows.count()) for rows in (recurring, recurring.where("differ"))]
+
+
+class _Words(NamedTuple):
+    """The words of a batch in order: their text's number, bytes in it and hash."""
 
     owner: np.ndarray
     start: np.ndarray
     end: np.ndarray
-    words: np.ndarray
+    digest: np.ndarray
+
+
+class _Sentences(NamedTuple):
+    """The sentences of a batch in order: their text's number, borders among the words and hash."""
+
+    owner: np.ndarray
+    borders: np.ndarray
     digest: np.ndarray
 
 
 class _Spans(NamedTuple):
-    """Runs of a batch's sentences, from ``first`` up to ``stop``, ordered by ``first``."""
+    """Runs of a batch's words, from ``first`` up to ``stop``; equal ones are in their order."""
 
     owner: np.ndarray
     first: np.ndarray
     stop: np.ndarray
     digest: np.ndarray
 
+    def where(self, chosen: np.ndarray) -> _Spans:
+        return _Spans(*(field[chosen] for field in self))
+
 
-def _sentences(texts: list[bytes]) -> _Sentences:
+def _together(*spans: _Spans) -> _Spans:
+    return _Spans(*map(np.concatenate, zip(*spans)))
+
+
+def _split(texts: list[bytes]) -> tuple[_Words, _Sentences]:
     joined = b"\n".join(texts)
     buffer = np.frombuffer(joined, np.uint8)
     words = find_words(buffer)
@@ -115,9 +174,16 @@ def _sentences(texts: list[bytes]) -> _Sentences:
     start, end = words.starts[borders[:-1]], words.ends[borders[1:] - 1]
     digests = [xxhash.xxh3_64_intdigest(joined[a:b]) for a, b in zip(start.tolist(), end.tolist())]
     offsets = text_offsets(texts)
-    owner = np.searchsorted(offsets, start, "right") - 1
-    start, end = start - offsets[owner], end - offsets[owner]
-    return _Sentences(owner, start, end, np.diff(borders), np.array(digests, np.uint64))
+    owner = np.searchsorted(offsets, words.starts, "right") - 1
+    edges = np.append(0, np.column_stack([words.starts, words.ends]))
+    gaps_and_words = pa.Array.from_buffers(
+        pa.large_binary(), len(edges) - 1, [None, pa.py_buffer(edges), pa.py_buffer(joined)]
+    )
+    hashes = word_digests(gaps_and_words.take(np.arange(1, len(gaps_and_words), 2)))
+    return (
+        _Words(owner, words.starts - offsets[owner], words.ends - offsets[owner], hashes),
+        _Sentences(owner[borders[:-1]], borders, np.array(digests, np.uint64)),
+    )
 
 
 def _spans(sentences: _Sentences, rule: SpanRule) -> _Spans:
@@ -127,7 +193,7 @@ def _spans(sentences: _Sentences, rule: SpanRule) -> _Spans:
     """
     owner, count = sentences.owner, len(sentences.owner)
     place = np.arange(count + 1)
-    words = np.append(0, np.cumsum(sentences.words))
+    words = sentences.borders
     ahead = np.minimum(
         np.maximum(place + rule.min_sentences, np.searchsorted(words, words + rule.min_words)),
         np.searchsorted(words, words + rule.enough_words),
@@ -138,13 +204,40 @@ def _spans(sentences: _Sentences, rule: SpanRule) -> _Spans:
     first, stop = pairs[fresh][np.argsort(pairs[fresh, 0], kind="stable")].T
     in_one_text = owner[first] == owner[stop - 1]
     first, stop = first[in_one_text], stop[in_one_text]
-
-    # A polynomial in the sentences' hashes modulo 2^64, from prefix sums.
-    powers = np.cumprod(np.full(count, _ODD_MULTIPLIER, np.uint64))
-    inverses = np.cumprod(np.full(count, pow(_ODD_MULTIPLIER, -1, 1 << 64), np.uint64))
-    sums = np.append(np.uint64(0), np.cumsum(sentences.digest * powers))
-    digest = (sums[stop] - sums[first]) * inverses[first]
-    return _Spans(owner[first], first, stop, digest.view(np.int64))
+    digest = _run_digests(sentences.digest)(first, stop)
+    return _Spans(owner[first], words[first], words[stop], digest)
+
+
+def _windows(words: _Words, size: int) -> tuple[_Spans, _Spans, np.ndarray]:
+    """Every run of ``size`` words in a text, the stretches that these form, and their anchors."""
+    owner, digest_of = words.owner, _run_digests(words.digest)
+    first = np.arange(len(owner) - size + 1)
+    first = first[owner[first] == owner[first + size - 1]]
+    windows = _Spans(owner[first], first, first + size, digest_of(first, first + size))
+
+    half = (size + 1) // 2
+    place = np.arange(len(owner) - half + 1)
+    halves = digest_of(place, place + half)
+    least, covered = halves, 1
+    while step := min(covered, size - half + 1 - covered):
+        least, covered = np.minimum(least[:-step], least[step:]), covered + step
+    anchor = least[first]
+
+    # A stretch also ends when its anchor slides out and an equal one takes over.
+    opens = np.diff(windows.owner, prepend=-1) != 0
+    opens[1:] |= (anchor[1:] != anchor[:-1]) | (halves[first[:-1]] == anchor[:-1])
+    start, stop = first[opens], windows.stop[np.roll(opens, -1)]
+    # Least hashes agree in their upper bits, and unmixed would crowd a few cells of a filter.
+    mixed = (anchor[opens].view(np.uint64) * _ODD_MULTIPLIER).view(np.int64)
+    return windows, _Spans(owner[start], start, stop, digest_of(start, stop)), mixed
+
+
+def _run_digests(digests: np.ndarray) -> Callable[[np.ndarray, np.ndarray], np.ndarray]:
+    """Hash runs of ``digests`` as polynomials modulo 2^64, from prefix sums."""
+    powers = np.cumprod(np.full(len(digests), _ODD_MULTIPLIER, np.uint64))
+    inverses = np.cumprod(np.full(len(digests), pow(_ODD_MULTIPLIER, -1, 1 << 64), np.uint64))
+    sums = np.append(np.uint64(0), np.cumsum(digests * powers))
+    return lambda first, stop: ((sums[stop] - sums[first]) * inverses[first]).view(np.int64)
 
 
 def _within_text(owner: np.ndarray, digest: np.ndarray) -> np.ndarray:
@@ -154,28 +247,34 @@ def _within_text(owner: np.ndarray, digest: np.ndarray) -> np.ndarray:
 
 def _cut_batch(texts: list[bytes], seen: pa.ListArray, rule: SpanRule) -> pa.StructArray:
     """Per text its counts and what is left of it, or null if that is everything."""
-    sentences = _sentences(texts)
-    spans = _spans(sentences, rule)
+    words, sentences = _split(texts)
+    lengths = np.diff(sentences.borders)
+    sentence = np.repeat(np.arange(len(lengths)), lengths)
     earlier = _within_text(pc.list_parent_indices(seen).to_numpy(), seen.flatten().to_numpy())
-    keys = np.append(earlier, _within_text(spans.owner, spans.digest))
-    repeated = np.ones(len(keys), bool)
-    repeated[np.unique(keys, return_index=True)[1]] = False
-    repeated = repeated[len(earlier) :]
-
-    size = len(sentences.owner) + 1
-    opened = np.bincount(spans.first[repeated], minlength=size)
-    closed = np.bincount(spans.stop[repeated], minlength=size)
+
+    def repeats(spans: _Spans) -> _Spans:
+        keys = pa.array(np.append(earlier, _within_text(spans.owner, spans.digest)))
+        begins = np.append(np.full(len(earlier), -1), sentence[spans.first])
+        original = pc.index_in(keys[len(earlier) :], keys).to_numpy()
+        return spans.where(begins[original] < begins[len(earlier) :])
+
+    windows, stretches, _ = _windows(words, rule.window_words)
+    repeated = _together(*map(repeats, (_spans(sentences, rule), stretches, windows)))
+    size = len(words.owner) + 1
+    opened = np.bincount(repeated.first, minlength=size)
+    closed = np.bincount(repeated.stop, minlength=size)
     removed = np.cumsum(opened - closed)[:-1] > 0
 
+    whole = np.bincount(sentence[removed], minlength=len(lengths)) == lengths
     counts = [
-        np.bincount(sentences.owner, weights, len(texts)).astype(np.int64)
-        for weights in (None, removed, removed * sentences.words)
+        np.bincount(owners, minlength=len(texts))
+        for owners in (sentences.owner, sentences.owner[whole], words.owner[removed])
     ]
-    borders = np.append(0, np.cumsum(counts[0]))
+    borders = np.searchsorted(words.owner, np.arange(len(texts) + 1))
     left = [None] * len(texts)
-    for number in np.flatnonzero(counts[1]):
+    for number in np.flatnonzero(counts[2]):
         own = slice(borders[number], borders[number + 1])
-        left[number] = _rest(texts[number], sentences.start[own], sentences.end[own], removed[own])
+        left[number] = _rest(texts[number], words.start[own], words.end[own], removed[own])
     return pa.StructArray.from_arrays([pa.array(left, pa.string()), *counts], ["text", *_COUNTS])
 
 

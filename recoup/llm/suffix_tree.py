@@ -21,11 +21,11 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from recoup.llm.batches import in_small_batches
+from recoup.llm.digests import MAX_FILTER_CELLS, bloom_filter, may_hold, word_digests
 from recoup.llm.rows import whole_text
 from recoup.operators.joins import attach, keep_members
 from recoup.runtime.scratch import materialize
@@ -33,8 +33,6 @@ from recoup.runtime.scratch import materialize
 # How many values a task gathers before it counts them and hands the counts to Spark.
 _TALLY_VALUES = 1_000_000
 
-# Filled like this, a filter lets through about one in a hundred of the sequences that it lacks.
-_SEQUENCES_PER_CELL = 4
 _ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -58,7 +56,7 @@ class TreeSettings:
     prior: float = 20.0
     cached_words: int = 500_000
     cached_sequences: int = 250_000
-    filter_cells: int = 1 << 22
+    filter_cells: int = MAX_FILTER_CELLS
 
 
 class SuffixTree(NamedTuple):
@@ -190,7 +188,7 @@ def _next_level(
 
     def candidates(tokens: pa.ListArray) -> pa.Array:
         flat = tokens.flatten()
-        passed = _may_start(_hashes(flat), depth, frequent)
+        passed = _may_start(word_digests(flat), depth, frequent)
         both_ends = passed & np.roll(passed, -1) & (_following(tokens) >= depth)
         return _spelled(flat, np.flatnonzero(both_ends), depth + 1)
 
@@ -255,22 +253,18 @@ def _commonest(entries: DataFrame, most: int) -> DataFrame:
 
 
 def _bloom_filter(entries: DataFrame, max_cells: int) -> np.ndarray:
-    """A filter that every ``sequence`` of ``entries`` passes; the fuller, the more others do."""
-    cells = np.zeros(min(entries.count() // _SEQUENCES_PER_CELL + 1, max_cells), np.uint64)
-    size = len(cells)
+    """A filter that every ``sequence`` of ``entries`` passes."""
 
-    def marks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             tokens = pc.split_pattern(batch["sequence"], " ")
             powers = _ODD_MULTIPLIER ** _following(tokens).astype(np.uint64)
-            terms = _hashes(tokens.flatten()) * powers
-            cell, bits = _marks(np.add.reduceat(terms, tokens.offsets.to_numpy()[:-1]), size)
-            yield pa.record_batch({"cell": cell, "bits": bits.view(np.int64)})
+            terms = word_digests(tokens.flatten()) * powers
+            digests = np.add.reduceat(terms, tokens.offsets.to_numpy()[:-1])
+            yield pa.record_batch({"digest": digests.view(np.int64)})
 
-    marked = entries.select("sequence").mapInArrow(marks, "cell int, bits bigint")
-    merged = marked.groupBy("cell").agg(F.bit_or("bits").alias("bits")).toArrow()
-    cells[merged["cell"].to_numpy()] = merged["bits"].to_numpy().view(np.uint64)
-    return cells
+    digests = entries.select("sequence").mapInArrow(hashed, "digest bigint")
+    return bloom_filter(digests, entries.count(), max_cells)
 
 
 def _may_start(hashes: np.ndarray, length: int, cells: np.ndarray) -> np.ndarray:
@@ -278,20 +272,7 @@ def _may_start(hashes: np.ndarray, length: int, cells: np.ndarray) -> np.ndarray
     digests = hashes
     for ahead in range(1, length):
         digests = digests * _ODD_MULTIPLIER + np.roll(hashes, -ahead)
-    cell, bits = _marks(digests, len(cells))
-    return (cells[cell] & bits) == bits
-
-
-def _marks(digests: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
-    """Each digest's cell in a filter, and its three bits there."""
-    bits = (1 << (digests & 63)) | (1 << (digests >> 6 & 63)) | (1 << (digests >> 12 & 63))
-    return ((digests >> 32) * size >> 32).astype(np.int32), bits
-
-
-def _hashes(words: pa.Array) -> np.ndarray:
-    coded = words.cast(pa.binary()).dictionary_encode()
-    distinct = map(xxhash.xxh3_64_intdigest, coded.dictionary.to_numpy(zero_copy_only=False))
-    return np.fromiter(distinct, np.uint64)[coded.indices.to_numpy()]
+    return may_hold(cells, digests)
 
 
 def _following(tokens: pa.ListArray) -> np.ndarray:
@@ -309,7 +290,7 @@ def _score_batch(
 ) -> pa.StructArray:
     """All that needs no join; what the tree may hold beyond ``common`` is listed as ``rare``."""
     flat, following = tokens.flatten(), _following(tokens)
-    hashes, text = _hashes(flat), pc.list_parent_indices(tokens).to_numpy()
+    hashes, text = word_digests(flat), pc.list_parent_indices(tokens).to_numpy()
     sequences, owners = [flat], [text]
     for depth in range(1, settings.max_depth + 1):
         starts = np.flatnonzero(_may_start(hashes, depth + 1, longer) & (following >= depth))

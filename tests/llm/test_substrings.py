@@ -56,6 +56,32 @@ def test_a_passage_in_a_third_of_the_documents_stays_only_in_the_first(spark, ei
     assert found == {n: ("\n".join(parts[n]), 60 * (n % 3 == 1)) for n in parts if n != 1}
 
 
+@pytest.mark.parametrize("lengths", [[51], [25, 26], [20, 5, 6, 20], [6, 39, 6]])
+def test_a_passage_with_both_ends_inside_sentences_goes_from_51_words_on(spark, lengths):
+    passage = " ".join(prose(n, 1, words) for n, words in enumerate(lengths)).rstrip(".")
+    shorter = passage.rpartition(" ")[0]
+    rows = [(1, f"First {passage} one."), (2, f"Second {passage} two."), (3, f"Third {shorter} 3.")]
+    result = remove_repeated_spans(documents(spark, rows))
+    found = by_key(result, "doc_id", "text", "n_removed_words")
+    assert found == {1: (rows[0][1], 0), 2: ("Second two.", 51), 3: (rows[2][1], 0)}
+
+
+def test_overlapping_excerpts_lose_exactly_their_repeated_windows(spark):
+    chance, source = random.Random(2), words_of(prose("source", 1, 9000))[:-1]
+    starts = [chance.randrange(len(source)) for _ in range(120)]
+    texts = [source[start : start + chance.randrange(30, 200)] for start in starts]
+    texts += [["to", "and", "fro"] * 30, ["and", "fro", "to"] * 40]
+    texts = [[f"open{n}", *words, f"close{n}"] for n, words in enumerate(texts)]
+    seen, expected = set(), {}
+    for doc_id, words in enumerate(texts):
+        windows = [tuple(words[n : n + 51]) for n in range(len(words) - 50)]
+        cut = {n + k for n, window in enumerate(windows) if window in seen for k in range(51)}
+        expected[doc_id] = " ".join(word for n, word in enumerate(words) if n not in cut)
+        seen.update(windows)
+    result = remove_repeated_spans(documents(spark, list(enumerate(map(" ".join, texts)))))
+    assert by_key(result, "doc_id", "text") == expected
+
+
 def test_odd_texts_stay_as_they_are(spark):
     result = remove_repeated_spans(documents(spark, list(enumerate(ODD_TEXTS))))
     assert by_key(result, "doc_id", "text") == dict(enumerate(ODD_TEXTS))
