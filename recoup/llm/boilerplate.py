@@ -1,4 +1,4 @@
-"""Remove the lines that many sites share, using built-in functions only."""
+"""Remove the lines that several sites share, using built-in functions only."""
 
 from __future__ import annotations
 
@@ -19,7 +19,7 @@ _TRUSTED_ERRORS = 6
 
 def remove_boilerplate(
     docs: DataFrame,
-    min_sites: int = 10,
+    min_sites: int = 3,
     site: str = "source",
     *,
     spare_first: bool = False,

@@ -115,9 +115,12 @@ def bpe_round_trip(
 
 
 def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every text without the lines that many sources share, and how many it lost."""
+    """Every text without the lines that several sources share, and how many it lost.
+
+    A line's first holder keeps it, so that a reprinted article survives once.
+    """
     docs = read(spark, data_dir, "documents").select("doc_id", "source", "text")
-    return remove_boilerplate(docs).drop("source")
+    return remove_boilerplate(docs, spare_first=True).drop("source")
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,9 @@ from collections import Counter, defaultdict
 
 from pyspark.sql import functions as F
 
+from corpus_pipeline import strip_shared_lines
 from recoup.llm.boilerplate import remove_boilerplate, widespread_lines
+from recoup.llm.queries import line_dedup
 from tests.llm.corpus import ODD_TEXTS, documents
 from tests.support.cluster import executed_plan
 from tests.support.comparing import bag, by_key
@@ -59,3 +61,15 @@ def test_a_reprinted_article_can_be_spared_in_its_first_holder(spark):
     docs = documents(spark, [(2, "News", "a"), (1, "News", "b"), (None, "News", "c")])
     spared = remove_boilerplate(docs, min_sites=3, spare_first=True)
     assert by_key(spared, "doc_id", "text") == {1: "News", 2: "", None: ""}
+
+
+def test_a_footer_of_three_sources_goes_and_a_reprint_survives_once(spark, tmp_path):
+    # The pages and their footers are made up for this test.
+    rows = [(n, f"Story {n}\nRun by Example Media", site) for n, site in enumerate("abc")]
+    rows += [(n, f"Story {n}\nOn two sites only", site) for n, site in enumerate("aab", 3)]
+    rows += [(n, "A reprinted article", site) for n, site in enumerate("def", 6)]
+    docs = documents(spark, rows)
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    kept = {n: text for n, text, _ in rows[:7]} | {1: "Story 1", 2: "Story 2"}
+    assert by_key(line_dedup(spark, str(tmp_path)), "doc_id", "text") == kept | {7: "", 8: ""}
+    assert by_key(strip_shared_lines(spark, docs, ""), "doc_id", "text") == kept
