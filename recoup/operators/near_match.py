@@ -22,9 +22,11 @@ def within_one_edit(left: DataFrame, right: DataFrame) -> DataFrame:
     result, however many texts have a common prefix.
     """
     (left_name,), (right_name,) = left.columns, right.columns
+    # Spark's size estimate overlooks that a text has two signatures per character, so left to
+    # itself it would broadcast a side that is dozens of times its threshold.
     pairs = join_many(
         _signatures(left, whole=_RIGHT_IS_LONGER, shortened=_LEFT_IS_LONGER),
-        _signatures(right, whole=_LEFT_IS_LONGER, shortened=_RIGHT_IS_LONGER),
+        _signatures(right, whole=_LEFT_IS_LONGER, shortened=_RIGHT_IS_LONGER).hint("merge"),
         "signature",
     )
     distance = F.levenshtein(F.upper(left_name), F.upper(right_name), 1)

@@ -18,7 +18,10 @@ def near_matches(stocked_styles: DataFrame, import_lines: DataFrame) -> DataFram
     """For stock styles that no import line has: the import styles at most one slip away."""
     named = F.col("stylecode") != ""
     imported = styled_lines(import_lines).where(named).select("stylecode").distinct()
-    orphans = stocked_styles.where(named).join(imported, "stylecode", "left_anti")
+    # Stored, or Spark would join before it drops copies, and send a common style to one task.
+    stocked = materialize(stocked_styles.where(named))
+    # Style codes compress so well that their files say little of the memory a broadcast would take.
+    orphans = stocked.join(imported.hint("merge"), "stylecode", "left_anti")
     return within_one_edit(orphans, imported.toDF("import_stylecode"))
 
 

@@ -7,6 +7,9 @@ from functools import cache
 from itertools import product
 
 from recoup.operators.near_match import within_one_edit
+from recoup.plans.quality.styles import near_matches
+from recoup.runtime.scratch import materialize
+from tests.support.cluster import executed_plan
 from tests.support.comparing import bag
 from tests.support.tables import frame
 
@@ -39,3 +42,15 @@ def test_a_slip_at_the_end_of_a_long_text_counts(spark):
     left = frame(spark, "a string", [(f"{stem}XY",)])
     right = frame(spark, "b string", [(f"{stem}XZ",), (f"{stem}YX",)])
     assert bag(within_one_edit(left, right), "b", "distance") == Counter([(f"{stem}XZ", 1)])
+
+
+def test_styles_that_are_small_only_on_disk_are_not_broadcast(spark, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "64k"})
+    numbers = spark.range(3000, numPartitions=1)
+    stocked, imported = (
+        materialize(numbers.selectExpr(f"concat('LD', id, '-S1{color}') AS stylecode"))
+        for color in ("BLACC", "BLACK")
+    )
+    pairs = near_matches(stocked, imported)
+    assert "Broadcast" not in executed_plan(pairs)
+    assert bag(pairs) == Counter((f"LD{n}-S1BLACC", f"LD{n}-S1BLACK", 1) for n in range(3000))
