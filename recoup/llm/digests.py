@@ -16,6 +16,9 @@ _DIGESTS_PER_CELL = 4
 # A digest's upper half picks its cell, and the six bits from each of these places a bit there.
 _BIT_PLACES = (0, 6, 12)
 
+_LOW_BYTES = np.array([(1 << 8 * n) - 1 for n in range(9)], np.uint64)
+_STIRRING_FACTOR = np.uint64(0xD6E8FEB86659FD93)
+
 
 def word_digests(words: pa.Array) -> np.ndarray:
     coded = words.cast(pa.binary()).dictionary_encode()
@@ -23,6 +26,26 @@ def word_digests(words: pa.Array) -> np.ndarray:
     return np.fromiter(distinct, np.uint64)[coded.indices.to_numpy()]
 
 
+def token_digests(tokens: pa.StringArray) -> np.ndarray:
+    """Other digests than ``word_digests``, and quicker: up to 16 bytes are read as two integers."""
+    _, offsets, data = tokens.buffers()
+    borders = np.frombuffer(offsets, np.int32, len(tokens) + 1, 4 * tokens.offset)
+    starts, sizes = borders[:-1].astype(np.intp), np.diff(borders).astype(np.intp)
+    padded = np.append(np.frombuffer(data or b"", np.uint8), np.zeros(16, np.uint8))
+    eight_bytes = np.ndarray(len(padded) - 7, "<u8", padded, strides=1)
+    head = eight_bytes[starts] & _LOW_BYTES.take(sizes, mode="clip")
+    tail = eight_bytes[8:][starts] & _LOW_BYTES.take(sizes - 8, mode="clip")
+    long = np.flatnonzero(sizes > 16)
+    tail[long] = word_digests(tokens.take(long))
+
+    digests = ~sizes.astype(np.uint64)
+    for part in (0, head, tail, 0):
+        digests ^= part
+        digests *= _STIRRING_FACTOR
+        digests ^= digests >> 32
+    return digests
+
+
 def bloom_filter(rows: DataFrame, count: int, max_cells: int = MAX_FILTER_CELLS) -> np.ndarray:
     """A filter that each ``digest`` of ``count`` rows passes; the fuller, the more others do."""
     cells = np.zeros(min(count // _DIGESTS_PER_CELL + 1, max_cells), np.uint64)

@@ -7,31 +7,35 @@ the rest of its mass out as its suffix does.
 
 "Frequent" is a fixed count, so the tree grows with the corpus and stays a distributed table, keyed
 by sequences of tokens with spaces between them. Tasks hold its commonest entries and join the rest.
-Bloom filters spare the shuffles most sequences that can't match, and change no result.
+Bloom filters spare the shuffles most sequences that can't match, and the others cross them in
+parcels. Neither changes a result.
 """
 
 from __future__ import annotations
 
 import math
+import uuid
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from recoup.llm import parcels
 from recoup.llm.batches import in_small_batches
-from recoup.llm.digests import MAX_FILTER_CELLS, bloom_filter, may_hold, word_digests
+from recoup.llm.digests import MAX_FILTER_CELLS, bloom_filter, may_hold, token_digests
 from recoup.llm.rows import whole_text
 from recoup.operators.joins import attach, keep_members
-from recoup.runtime.scratch import materialize
+from recoup.runtime.scratch import Store, materialize, working_tables
 
-# How many values a task gathers before it counts them and hands the counts to Spark.
-_TALLY_VALUES = 1_000_000
+# Batches look up their rare sequences in this many waves, so that fewer shuffle files are on disk.
+_WAVES = 2
 
 _ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
@@ -64,6 +68,7 @@ class SuffixTree(NamedTuple):
 
     An entry is a ``sequence`` with its ``word_count``, which is 0 unless it is a single word, and
     its ``lift``: what each occurrence adds to a text's log10 probability beyond the root's.
+    It takes ``n_buckets`` for each bucket's entries to fit in a task.
     """
 
     entries: DataFrame
@@ -71,24 +76,94 @@ class SuffixTree(NamedTuple):
     longer: np.ndarray
     n_tokens: int
     n_words: int
+    n_buckets: int
     settings: TreeSettings
 
 
+class _Cache(NamedTuple):
+    """The entries that tasks hold, indexed by digest. Of several with one digest, it keeps one."""
+
+    entries: pa.Table
+    digests: pd.Index
+
+    @classmethod
+    def of(cls, entries: pa.Table) -> _Cache:
+        digests = pd.Index(_digests(entries["sequence"].combine_chunks()))
+        first = ~digests.duplicated()
+        return cls(entries.filter(first), digests[first])
+
+    def find(self, sequences: pa.Array, digests: np.ndarray) -> np.ndarray:
+        """The number of each sequence's entry, or -1."""
+        entry = self.digests.get_indexer(digests)
+        found = self.entries["sequence"].take(pa.array(entry, mask=entry < 0))
+        return np.where(pc.equal(found, sequences).fill_null(False).to_numpy(), entry, -1)
+
+
 def grow_tree(docs: DataFrame, settings: TreeSettings = TreeSettings()) -> SuffixTree:
     """Learn from all texts, in one pass per depth. Without any, every token is equally unknown."""
     texts = in_small_batches(docs).select(whole_text().alias("text"))
-    vocabulary = materialize(_counted(texts, lambda tokens: tokens.flatten()))
+    with working_tables(docs.sparkSession) as store:
+        return _grown(texts, settings, store)
+
+
+def score_texts(docs: DataFrame, tree: SuffixTree) -> DataFrame:
+    """Per row: ``doc_id``, ``n_tokens``, ``n_known``, ``root_score``, ``score``, ``perplexity``.
+
+    ``score`` is the text's log10 probability, each token predicted by the longest state that is
+    a suffix of the text before it; ``root_score`` is the same with the root alone. ``n_known``
+    counts the tokens seen in training. A null or empty text is just the end token. Ids are only
+    carried along, so they may be null or repeated.
+    """
+    common, longer, settings = _Cache.of(tree.common), tree.longer, tree.settings
+    n_buckets = max(tree.n_buckets, parcels.bucket_count(docs))
+
+    @F.arrow_udf(
+        "n_tokens long, n_known long, log_counts double, lift double, rare array<int>,"
+        f" batch binary, asked array<struct<{parcels.PARCEL}>>"
+    )
+    def partly_scored(texts: pa.Array) -> pa.Array:
+        return _score_batch(_tokens(texts), common, longer, n_buckets, settings)
+
+    part = partly_scored.asNondeterministic()(whole_text()).alias("part")
+    with working_tables(docs.sparkSession) as store:
+        parts = store(in_small_batches(docs).select("doc_id", part).select("doc_id", "part.*"))
+        known = store(_in_parcels(tree.entries, n_buckets))
+        waves = [parts.where(F.pmod(F.xxhash64("batch"), _WAVES) == n) for n in range(_WAVES)]
+        done = [materialize(_completed(wave, known, settings.root_prior)) for wave in waves]
+    sums = reduce(DataFrame.unionByName, done)
+
+    n_tokens, mass = F.col("n_tokens"), tree.n_tokens + settings.root_prior * (tree.n_words + 1)
+    root_score = F.col("log_counts") - n_tokens * math.log10(mass)
+    score = root_score + F.col("lift")
+    return sums.select(
+        "doc_id",
+        "n_tokens",
+        "n_known",
+        root_score.alias("root_score"),
+        score.alias("score"),
+        F.pow(F.lit(10.0), -score / n_tokens).alias("perplexity"),
+    )
+
+
+def _grown(texts: DataFrame, settings: TreeSettings, store: Store) -> SuffixTree:
+    n_buckets = parcels.bucket_count(texts)
+
+    def single_words(tokens: pa.ListArray) -> tuple[pa.Array, np.ndarray]:
+        return tokens.flatten(), token_digests(tokens.flatten())
+
+    vocabulary = store(_counted(texts, single_words, n_buckets, min_count=1))
     n_words, n_tokens = vocabulary.agg(F.count("*"), F.coalesce(F.sum("count"), F.lit(0))).first()
 
     count, mass = F.col("count"), n_tokens + settings.root_prior * (n_words + 1)
     root = vocabulary.withColumn("chance", (count + settings.root_prior) / mass)
     levels = [root.where(count >= settings.min_count)]
     for depth in range(1, settings.max_depth + 1):
-        levels.append(_next_level(texts, levels[-1], depth, settings))
+        levels.append(_next_level(texts, levels[-1], depth, n_buckets, settings, store))
 
     terms = vocabulary.withColumn("lift", F.lit(0.0))
     if levels[1:]:
-        terms = terms.unionByName(_lifts(reduce(DataFrame.unionByName, levels[1:]), settings))
+        deeper = reduce(DataFrame.unionByName, levels[1:])
+        terms = terms.unionByName(_lifts(deeper, settings, store))
     summed = terms.groupBy("sequence").agg(F.max(count).alias("count"), F.sum("lift").alias("lift"))
     single = ~F.col("sequence").contains(" ")
     entries = materialize(summed.withColumn("word_count", F.when(single, count).otherwise(0)))
@@ -102,82 +177,44 @@ def grow_tree(docs: DataFrame, settings: TreeSettings = TreeSettings()) -> Suffi
         _bloom_filter(longer, settings.filter_cells),
         n_tokens,
         n_words,
+        n_buckets,
         settings,
     )
 
 
-def score_texts(docs: DataFrame, tree: SuffixTree) -> DataFrame:
-    """Per row: ``doc_id``, ``n_tokens``, ``n_known``, ``root_score``, ``score``, ``perplexity``.
-
-    ``score`` is the text's log10 probability, each token predicted by the longest state that is
-    a suffix of the text before it; ``root_score`` is the same with the root alone. ``n_known``
-    counts the tokens seen in training. A null or empty text is just the end token. Ids are only
-    carried along, so they may be null or repeated.
-    """
-    common, longer, settings = tree.common, tree.longer, tree.settings
-    prior = settings.root_prior
-
-    @F.arrow_udf("n_tokens long, n_common long, log_counts double, lift double, rare array<string>")
-    def partly_scored(texts: pa.Array) -> pa.Array:
-        return _score_batch(_tokens(texts), common, longer, settings)
-
-    scored = in_small_batches(docs).select("doc_id", partly_scored(whole_text()).alias("part"))
-    row_number = F.monotonically_increasing_id().alias("n")
-    parts = materialize(scored.select(row_number, "doc_id", "part.*"))
-    asked = parts.select("n", F.explode("rare").alias("sequence"))
-    rare = attach(asked, tree.entries, "sequence", "inner")
-    known = rare.groupBy("n").agg(
-        F.count_if(F.col("word_count") > 0).alias("found"),
-        _steady_sum(F.log10(F.col("word_count") / prior + 1)).alias("above"),
-        _steady_sum(F.col("lift")).alias("rare_lift"),
-    )
-
-    n_tokens = F.col("n_tokens")
-    root_score = (
-        F.col("log_counts")
-        + F.coalesce("above", F.lit(0.0))
-        - n_tokens * math.log10(tree.n_tokens + prior * (tree.n_words + 1))
-    )
-    score = root_score + F.col("lift") + F.coalesce("rare_lift", F.lit(0.0))
-    return parts.join(known, "n", "left").select(
-        "doc_id",
-        "n_tokens",
-        (F.col("n_common") + F.coalesce("found", F.lit(0))).alias("n_known"),
-        root_score.alias("root_score"),
-        score.alias("score"),
-        F.pow(F.lit(10.0), -score / n_tokens).alias("perplexity"),
-    )
-
-
 def _tokens(texts: pa.Array) -> pa.ListArray:
     """Each text's words, then the empty string, which no word equals, as its end token."""
     closed = pc.binary_join_element_wise(pc.ascii_lower(texts), "", " ")
     return pc.ascii_split_whitespace(pc.ascii_ltrim_whitespace(closed))
 
 
-def _counted(texts: DataFrame, values_of: Callable[[pa.ListArray], pa.Array]) -> DataFrame:
-    """The ``count`` of each ``sequence`` in the whole corpus. Tasks count before Spark shuffles."""
+def _counted(
+    texts: DataFrame,
+    sequences_of: Callable[[pa.ListArray], tuple[pa.Array, np.ndarray]],
+    n_buckets: int,
+    min_count: int,
+) -> DataFrame:
+    """Each ``sequence`` whose ``count`` in the whole corpus is at least ``min_count``.
 
-    def tally(values: list[pa.Array]) -> pa.RecordBatch:
-        counts = pa.chunked_array(values).value_counts()
-        return pa.record_batch(counts.flatten(), ["sequence", "count"])
+    ``sequences_of`` gives a batch's sequences and their digests. Tasks count before Spark shuffles.
+    """
 
     def tallies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pending = []
         for batch in batches:
-            pending.append(values_of(_tokens(batch["text"])))
-            if sum(map(len, pending)) >= _TALLY_VALUES:
-                yield tally(pending)
-                pending = []
-        if pending:
-            yield tally(pending)
+            dealt = parcels.deal(*sequences_of(_tokens(batch["text"])), n_buckets)
+            yield dealt.carrying(counts=np.bincount(dealt.places))
 
-    partial = texts.mapInArrow(tallies, "sequence string, count bigint")
-    return partial.groupBy("sequence").agg(F.sum("count").alias("count"))
+    partial = texts.mapInArrow(tallies, f"{parcels.PARCEL}, counts array<bigint>")
+    return parcels.total_counts(partial, min_count).toDF("sequence", "count")
 
 
 def _next_level(
-    texts: DataFrame, shorter: DataFrame, depth: int, settings: TreeSettings
+    texts: DataFrame,
+    shorter: DataFrame,
+    depth: int,
+    n_buckets: int,
+    settings: TreeSettings,
+    store: Store,
 ) -> DataFrame:
     """Every frequent sequence of a ``context`` of ``depth`` words and its successor.
 
@@ -186,14 +223,14 @@ def _next_level(
     """
     frequent = _bloom_filter(shorter, settings.filter_cells)
 
-    def candidates(tokens: pa.ListArray) -> pa.Array:
+    def candidates(tokens: pa.ListArray) -> tuple[pa.Array, np.ndarray]:
         flat = tokens.flatten()
-        passed = _may_start(word_digests(flat), depth, frequent)
-        both_ends = passed & np.roll(passed, -1) & (_following(tokens) >= depth)
-        return _spelled(flat, np.flatnonzero(both_ends), depth + 1)
+        hashes = token_digests(flat)
+        passed = may_hold(frequent, _window_digests(hashes, depth))
+        starts = np.flatnonzero(passed & np.roll(passed, -1) & (_following(tokens) >= depth))
+        return _spelled(flat, starts, depth + 1), _window_digests(hashes, depth + 1)[starts]
 
-    level = _counted(texts, candidates).where(F.col("count") >= settings.min_count)
-    level = materialize(level).select(
+    level = store(_counted(texts, candidates, n_buckets, settings.min_count)).select(
         "*",
         F.substring_index("sequence", " ", depth).alias("context"),
         F.substring_index("sequence", " ", -depth).alias("suffix"),
@@ -203,10 +240,10 @@ def _next_level(
     level = attach(attach(level, contexts, "context", "inner"), suffixes, "suffix", "inner")
     smoothed = F.col("count") + settings.prior * F.col("inherited")
     chance = smoothed / (F.col("seen") + settings.prior)
-    return materialize(level.withColumn("chance", chance).drop("suffix"))
+    return store(level.withColumn("chance", chance).drop("suffix"))
 
 
-def _lifts(levels: DataFrame, settings: TreeSettings) -> DataFrame:
+def _lifts(levels: DataFrame, settings: TreeSettings, store: Store) -> DataFrame:
     """Retain the contexts that diverge from their suffix, and give what they add to a score.
 
     A state adds the log10 factor on the words that it doesn't list. A state with a listed successor
@@ -217,7 +254,7 @@ def _lifts(levels: DataFrame, settings: TreeSettings) -> DataFrame:
         F.greatest(1 - _steady_sum(listed), F.lit(math.ulp(1.0))) for listed in (chance, inherited)
     )
     divergence = rest * F.ln(rest / inherited_rest) + _steady_sum(chance * F.ln(chance / inherited))
-    contexts = materialize(
+    contexts = store(
         levels.groupBy("context", "seen").agg(
             F.log10(rest / inherited_rest).alias("back_off"),
             (F.col("seen") * divergence >= settings.min_gain * F.count("*")).alias("diverges"),
@@ -226,7 +263,7 @@ def _lifts(levels: DataFrame, settings: TreeSettings) -> DataFrame:
     # A state keeps all its suffixes, which it falls back on.
     suffixes = [F.substring_index("context", " ", -n) for n in range(1, settings.max_depth + 1)]
     retained = contexts.where("diverges").select(F.explode(F.array(*suffixes)).alias("context"))
-    states = materialize(keep_members(contexts, retained, "context"))
+    states = store(keep_members(contexts, retained, "context"))
 
     listed = attach(levels, states.select("context", "back_off"), "context", "inner")
     own = (F.log10(chance / inherited) - F.col("back_off")).alias("lift")
@@ -257,22 +294,25 @@ def _bloom_filter(entries: DataFrame, max_cells: int) -> np.ndarray:
 
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            tokens = pc.split_pattern(batch["sequence"], " ")
-            powers = _ODD_MULTIPLIER ** _following(tokens).astype(np.uint64)
-            terms = word_digests(tokens.flatten()) * powers
-            digests = np.add.reduceat(terms, tokens.offsets.to_numpy()[:-1])
-            yield pa.record_batch({"digest": digests.view(np.int64)})
+            yield pa.record_batch({"digest": _digests(batch["sequence"]).view(np.int64)})
 
     digests = entries.select("sequence").mapInArrow(hashed, "digest bigint")
     return bloom_filter(digests, entries.count(), max_cells)
 
 
-def _may_start(hashes: np.ndarray, length: int, cells: np.ndarray) -> np.ndarray:
-    """Whether the ``length`` tokens from each one on pass a filter."""
+def _digests(sequences: pa.Array) -> np.ndarray:
+    """The digest of each spelled-out sequence, equal to that of its tokens in a text."""
+    tokens = pc.split_pattern(sequences, " ")
+    powers = _ODD_MULTIPLIER ** _following(tokens).astype(np.uint64)
+    return np.add.reduceat(token_digests(tokens.flatten()) * powers, tokens.offsets.to_numpy()[:-1])
+
+
+def _window_digests(hashes: np.ndarray, length: int) -> np.ndarray:
+    """The digest of the ``length`` tokens from each one on."""
     digests = hashes
     for ahead in range(1, length):
         digests = digests * _ODD_MULTIPLIER + np.roll(hashes, -ahead)
-    return may_hold(cells, digests)
+    return digests
 
 
 def _following(tokens: pa.ListArray) -> np.ndarray:
@@ -286,28 +326,78 @@ def _spelled(flat: pa.Array, starts: np.ndarray, length: int) -> pa.Array:
 
 
 def _score_batch(
-    tokens: pa.ListArray, common: pa.Table, longer: np.ndarray, settings: TreeSettings
+    tokens: pa.ListArray, common: _Cache, longer: np.ndarray, n_buckets: int, settings: TreeSettings
 ) -> pa.StructArray:
-    """All that needs no join; what the tree may hold beyond ``common`` is listed as ``rare``."""
+    """All that needs no join. What the tree may hold beyond ``common`` is ``asked`` for.
+
+    The first text carries the parcels of the whole ``batch``, and every text lists as ``rare``
+    where its own sequences stand in them.
+    """
     flat, following = tokens.flatten(), _following(tokens)
-    hashes, text = word_digests(flat), pc.list_parent_indices(tokens).to_numpy()
-    sequences, owners = [flat], [text]
+    hashes, text = token_digests(flat), pc.list_parent_indices(tokens).to_numpy()
+    sequences, digests, owners = [flat], [hashes], [text]
+    starts = np.arange(len(flat))
     for depth in range(1, settings.max_depth + 1):
-        starts = np.flatnonzero(_may_start(hashes, depth + 1, longer) & (following >= depth))
+        # An entry's suffix is an entry too, so only what passed so far is extended to the left.
+        starts = starts[following[starts - 1] > 0] - 1
+        windows = _window_digests(hashes, depth + 1)
+        starts = starts[may_hold(longer, windows[starts])]
         sequences.append(_spelled(flat, starts, depth + 1))
+        digests.append(windows[starts])
         owners.append(text[starts])
-    sequences, owner = pa.concat_arrays(sequences), np.concatenate(owners)
+    sequences = pa.concat_arrays(sequences)
+    digests, owner = np.concatenate(digests), np.concatenate(owners)
 
-    entry = pc.index_in(sequences, common["sequence"]).fill_null(-1).to_numpy()
-    counts = np.append(common["word_count"].to_numpy(), 0)[entry[: len(flat)]]
+    entry = common.find(sequences, digests)
+    counts = np.append(common.entries["word_count"].to_numpy(), 0)[entry[: len(flat)]]
     rare = np.flatnonzero(entry < 0)
     rare = rare[np.argsort(owner[rare], kind="stable")]
     borders = np.searchsorted(owner[rare], np.arange(len(tokens) + 1))
+    dealt = parcels.deal(sequences.take(rare), digests[rare], n_buckets)
+    asked = dealt.parcels.to_struct_array()
     fields = {
         "n_tokens": np.bincount(text),
-        "n_common": np.bincount(text[counts > 0], minlength=len(tokens)),
+        "n_known": np.bincount(text[counts > 0], minlength=len(tokens)),
         "log_counts": np.bincount(text, np.log10(counts + settings.root_prior)),
-        "lift": np.bincount(owner, np.append(common["lift"].to_numpy(), 0)[entry]),
-        "rare": pa.ListArray.from_arrays(borders, sequences.take(rare)),
+        "lift": np.bincount(owner, np.append(common.entries["lift"].to_numpy(), 0)[entry]),
+        "rare": pa.ListArray.from_arrays(borders, dealt.places),
+        "batch": pa.repeat(uuid.uuid4().bytes, len(tokens)),
+        "asked": pa.ListArray.from_arrays([0] + [len(asked)] * len(tokens), asked),
     }
     return pa.StructArray.from_arrays(list(fields.values()), list(fields))
+
+
+def _in_parcels(entries: DataFrame, n_buckets: int) -> DataFrame:
+    def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            dealt = parcels.deal(batch["sequence"], _digests(batch["sequence"]), n_buckets)
+            order = np.argsort(dealt.places)
+            word_count, lift = (batch[name].to_numpy()[order] for name in ("word_count", "lift"))
+            yield dealt.carrying(word_count=word_count, lift=lift)
+
+    schema = f"{parcels.PARCEL}, word_count array<bigint>, lift array<double>"
+    return entries.mapInArrow(packed, schema)
+
+
+def _completed(parts: DataFrame, known: DataFrame, root_prior: float) -> DataFrame:
+    """Add their ``rare`` sequences to the texts' sums, in an order that only the text decides."""
+
+    def added(texts: pa.Table, answered: pa.Table) -> pa.Table:
+        answered, rare = answered.sort_by("bucket"), texts["rare"].combine_chunks()
+        places, owner = rare.flatten().to_numpy(), pc.list_parent_indices(rare).to_numpy()
+        counts = parcels.carried(answered, "word_count")[places]
+        terms = {
+            "n_known": counts > 0,
+            "log_counts": np.log10(counts / root_prior + 1),
+            "lift": parcels.carried(answered, "lift")[places],
+        }
+        sums = texts.select(["doc_id", "n_tokens"])
+        for name, values in terms.items():
+            partial = texts[name].to_numpy()
+            rest = np.bincount(owner, values, len(texts)).astype(partial.dtype)
+            sums = sums.append_column(name, pa.array(partial + rest))
+        return sums
+
+    answers = parcels.look_up(parts.select("batch", F.inline("asked")), known)
+    batches = parts.drop("asked").groupBy("batch").cogroup(answers.groupBy("batch"))
+    return batches.applyInArrow(added, parts.drop("rare", "batch", "asked").schema)

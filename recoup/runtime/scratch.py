@@ -5,15 +5,23 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Iterator
+from contextlib import ExitStack, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 from recoup.runtime.files import Folder
+from recoup.runtime.session import PREFERRED_SETTINGS
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# Drop a query's shuffle files as soon as it is done, not whenever Spark next collects its garbage.
+WORKING_SETTINGS = PREFERRED_SETTINGS | {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+}
+
+Store = Callable[[DataFrame], DataFrame]
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the cluster names for checkpoints.
@@ -60,6 +68,20 @@ def materialized(rows: DataFrame) -> Iterator[DataFrame]:
         yield _stored_in(folder, rows)
 
 
+@contextmanager
+def working_tables(spark: SparkSession) -> Iterator[Store]:
+    """Give a ``materialize`` whose tables are all removed when the block ends.
+
+    Until then ``WORKING_SETTINGS`` hold, except where the session's owner has chosen otherwise.
+    """
+    with ExitStack() as stack:
+        for key, value in WORKING_SETTINGS.items():
+            if spark.conf.get(key, None) is None:
+                spark.conf.set(key, value)
+                stack.callback(spark.conf.unset, key)
+        yield lambda rows: stack.enter_context(materialized(rows))
+
+
 def _shared(spark: SparkSession) -> Folder:
     return Folder(spark, shared_folder(spark))
 

@@ -104,6 +104,17 @@ def test_a_context_seen_five_times_counts_among_millions_of_tokens(spark):
     assert lifts[5] > 9 and lifts[4] == 0
 
 
+def test_uncached_sequences_are_shuffled_many_to_a_row(spark, event_log):
+    chance = random.Random(7)
+    texts = [" ".join(f"w{chance.randrange(400)}" for _ in range(1000)) for _ in range(50)]
+    docs = documents(spark, list(enumerate(texts)))
+    spark.sparkContext.setJobGroup("suffix tree", "50,000 words, most of whose pairs occur once")
+    rows = score_texts(docs, grow_tree(docs, TreeSettings(cached_words=0))).collect()
+    event_log.catch_up(spark)
+    assert sorted(row[:3] for row in rows) == [(n, 1001, 1001) for n in range(50)]
+    assert 0 < sum(map(sum, event_log.shuffled_rows["suffix tree"].values())) < 10_000
+
+
 def test_the_query_counts_exactly_and_contexts_help_on_held_out_text(spark, medium_dir):
     tokens = {row["doc_id"]: tokens_of(row["text"]) for row in read_rows(medium_dir, "documents")}
     held_out = {doc_id for doc_id in tokens if zlib.crc32(str(doc_id).encode()) % 10 == 0}
