@@ -8,12 +8,15 @@ import zlib
 from collections import Counter, defaultdict
 from collections.abc import Callable
 from functools import cache
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
 
 from recoup.llm.queries import language_model_scores
 from recoup.llm.suffix_tree import TreeSettings, grow_tree, score_texts
+from recoup.runtime.scratch import shared_folder
 from tests.llm.corpus import ODD_TEXTS, documents, lowered_words
 from tests.support.comparing import by_key
 from tests.support.tables import read_rows
@@ -115,6 +118,15 @@ def test_uncached_sequences_are_shuffled_many_to_a_row(spark, event_log):
     assert 0 < sum(map(sum, event_log.shuffled_rows["suffix tree"].values())) < 10_000
 
 
+def test_only_the_model_and_the_scores_stay_on_disk(spark):
+    shared = Path(urlparse(shared_folder(spark)).path)
+    earlier = set(shared.glob("*/*.parquet"))
+    docs = documents(spark, [(n, "hocus pocus") for n in range(5)])
+    tree = grow_tree(docs, TreeSettings(max_depth=1))
+    needed = tree.entries.inputFiles() + score_texts(docs, tree).inputFiles()
+    assert set(shared.glob("*/*.parquet")) - earlier == {Path(urlparse(own).path) for own in needed}
+
+
 def test_the_query_counts_exactly_and_contexts_help_on_held_out_text(spark, medium_dir):
     tokens = {row["doc_id"]: tokens_of(row["text"]) for row in read_rows(medium_dir, "documents")}
     held_out = {doc_id for doc_id in tokens if zlib.crc32(str(doc_id).encode()) % 10 == 0}

@@ -11,7 +11,14 @@ import pytest
 
 from recoup.runtime.files import Journal
 from recoup.runtime.parallel import concurrently
-from recoup.runtime.scratch import checkpoint, materialize, materialized, shared_folder
+from recoup.runtime.scratch import (
+    WORKING_SETTINGS,
+    checkpoint,
+    materialize,
+    materialized,
+    shared_folder,
+    working_tables,
+)
 from recoup.runtime.session import REQUIRED_SETTINGS, prepare
 
 
@@ -59,6 +66,22 @@ def test_a_scratch_table_of_one_block_is_gone_after_it(spark):
     assert folder.parent.exists() and not folder.exists()
 
 
+def test_a_working_table_leaves_no_shuffle_files_or_settings_behind(spark):
+    def shuffle_files() -> set[Path]:
+        folders = spark.sparkContext._jsc.env().blockManager().getLocalDiskDirs()
+        return {file for folder in folders for file in Path(folder).glob("*/shuffle_*.data")}
+
+    settings = {key: spark.conf.get(key, None) for key in WORKING_SETTINGS}
+    earlier = shuffle_files()
+    with working_tables(spark) as store:
+        rows = store(spark.range(10).repartition(3))
+        assert shuffle_files() <= earlier
+        assert rows.count() == 10
+    assert {key: spark.conf.get(key, None) for key in WORKING_SETTINGS} == settings
+    shuffled = spark.range(10).repartition(3)
+    assert len(shuffled.collect()) == 10 and shuffle_files() - earlier
+
+
 def test_a_journal_is_read_to_its_last_entry(spark, tmp_path):
     writer = Journal(spark, str(tmp_path))
     assert writer.latest() == (0, {})
