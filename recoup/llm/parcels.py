@@ -8,6 +8,7 @@ break.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from typing import NamedTuple
 
 import numpy as np
@@ -53,9 +54,15 @@ def bucket_count(docs: DataFrame) -> int:
     return max(tasks, n_bytes // _TEXT_BYTES_PER_BUCKET)
 
 
-def deal(strings: pa.Array, digests: np.ndarray, n_buckets: int) -> Dealt:
-    """Pack each distinct string once, so that a common one can't crowd its bucket."""
-    buckets = ((digests >> 32) * n_buckets >> 32).astype(np.min_scalar_type(n_buckets))
+def deal(
+    strings: pa.Array, digests: np.ndarray, n_buckets: int, keys: np.ndarray | None = None
+) -> Dealt:
+    """Pack each distinct string once, so that a common one can't crowd its bucket.
+
+    A string's digest picks its bucket, unless ``keys`` gives it another digest for that.
+    """
+    keys = digests if keys is None else keys
+    buckets = ((keys >> 32) * n_buckets >> 32).astype(np.min_scalar_type(n_buckets))
     picked, places = _one_per_code(pd.factorize(digests)[0], buckets)
     distinct = strings.take(picked)
     if not distinct.take(places).equals(strings):
@@ -88,20 +95,34 @@ def total_counts(parcels: DataFrame, min_count: int) -> DataFrame:
     return parcels.groupBy("bucket").applyInArrow(totalled, "string string, count bigint")
 
 
-def look_up(asked: DataFrame, known: DataFrame) -> DataFrame:
+def _whole(strings: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    return strings, np.arange(len(strings))
+
+
+def look_up(
+    asked: DataFrame,
+    known: DataFrame,
+    parts_of: Callable[[pa.Array], tuple[pa.Array, np.ndarray]] = _whole,
+) -> DataFrame:
     """Replace the strings of the ``asked`` parcels by the numbers that ``known`` ones carry.
 
-    A string that is not known gets zeros. Other columns of ``asked`` stay.
+    A string that is not known gets zeros. Other columns of ``asked`` stay. If ``parts_of`` gives
+    parts of the strings and whose each is, a string gets the sum of its parts known in its bucket.
     """
     kept = asked.drop("n_bytes", "strings").schema
     values = known.drop("bucket", "n_bytes", "strings").schema
 
     def answered(questions: pa.Table, facts: pa.Table) -> pa.Table:
         strings = _opened(questions)
-        found = pc.index_in(strings.flatten(), _opened(facts).flatten()).fill_null(-1).to_numpy()
+        coded = strings.flatten().dictionary_encode()
+        parts, owner = parts_of(coded.dictionary)
+        found = pc.index_in(parts, _opened(facts).flatten()).fill_null(-1).to_numpy()
         answers = questions.select(kept.names)
         for name in values.names:
-            flat = np.append(carried(facts, name), 0)[found]
+            numbers = np.append(carried(facts, name), 0)
+            sums = np.zeros(len(coded.dictionary), numbers.dtype)
+            np.add.at(sums, owner, numbers[found])
+            flat = sums[coded.indices.to_numpy()]
             answers = answers.append_column(name, pa.ListArray.from_arrays(strings.offsets, flat))
         return answers
 
@@ -115,10 +136,14 @@ def carried(parcels: pa.Table, name: str) -> np.ndarray:
 
 
 def _one_per_code(codes: np.ndarray, buckets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """A position for each code, in the order of the buckets, and each one's place in that order."""
+    """A position for each code, in the order of the buckets, and each one's place in that order.
+
+    Within a bucket, equally common codes stand together, so that their counts compress well.
+    """
     picked = np.empty(codes.max(initial=-1) + 1, np.intp)
     picked[codes] = np.arange(len(codes))
-    order = np.argsort(buckets[picked], kind="stable")
+    counts = np.bincount(codes)
+    order = np.lexsort((counts.astype(np.min_scalar_type(counts.max(initial=0))), buckets[picked]))
     places = np.empty(len(order), np.int32)
     places[order] = np.arange(len(order))
     return picked[order], places[codes]

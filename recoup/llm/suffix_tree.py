@@ -8,7 +8,7 @@ the rest of its mass out as its suffix does.
 "Frequent" is a fixed count, so the tree grows with the corpus and stays a distributed table, keyed
 by sequences of tokens with spaces between them. Tasks hold its commonest entries and join the rest.
 Bloom filters spare the shuffles most sequences that can't match, and the others cross them in
-parcels. Neither changes a result.
+parcels, where one sequence stands for all that end at the same token. Neither changes a result.
 """
 
 from __future__ import annotations
@@ -127,7 +127,7 @@ def score_texts(docs: DataFrame, tree: SuffixTree) -> DataFrame:
     part = partly_scored.asNondeterministic()(whole_text()).alias("part")
     with working_tables(docs.sparkSession) as store:
         parts = store(in_small_batches(docs).select("doc_id", part).select("doc_id", "part.*"))
-        known = store(_in_parcels(tree.entries, n_buckets))
+        known = store(_in_parcels(tree.entries, common, n_buckets))
         waves = [parts.where(F.pmod(F.xxhash64("batch"), _WAVES) == n) for n in range(_WAVES)]
         done = [materialize(_completed(wave, known, settings.root_prior)) for wave in waves]
     sums = reduce(DataFrame.unionByName, done)
@@ -216,7 +216,7 @@ def _next_level(
     settings: TreeSettings,
     store: Store,
 ) -> DataFrame:
-    """Every frequent sequence of a ``context`` of ``depth`` words and its successor.
+    """Every frequent ``sequence`` of a ``context`` of ``depth`` words and its ``successor``.
 
     The context was ``seen`` so many times. The successor's ``chance`` after it is smoothed towards
     the one ``inherited`` from the context's suffix.
@@ -230,17 +230,32 @@ def _next_level(
         starts = np.flatnonzero(passed & np.roll(passed, -1) & (_following(tokens) >= depth))
         return _spelled(flat, starts, depth + 1), _window_digests(hashes, depth + 1)[starts]
 
-    level = store(_counted(texts, candidates, n_buckets, settings.min_count)).select(
-        "*",
-        F.substring_index("sequence", " ", depth).alias("context"),
-        F.substring_index("sequence", " ", -depth).alias("suffix"),
-    )
+    counted = store(_counted(texts, candidates, n_buckets, settings.min_count))
     contexts = shorter.select("sequence", "count").toDF("context", "seen")
     suffixes = shorter.select("sequence", "chance").toDF("suffix", "inherited")
-    level = attach(attach(level, contexts, "context", "inner"), suffixes, "suffix", "inner")
+
+    # A sequence enters each join as the key and the one word left over, so no word goes twice.
+    by_suffix = counted.select(
+        F.substring_index("sequence", " ", 1).alias("first"),
+        F.substring_index("sequence", " ", -depth).alias("suffix"),
+        "count",
+    )
+    sequence = F.concat_ws(" ", "first", "suffix")
+    by_context = attach(by_suffix, suffixes, "suffix", "inner").select(
+        F.substring_index(sequence, " ", depth).alias("context"),
+        F.substring_index(sequence, " ", -1).alias("successor"),
+        "count",
+        "inherited",
+    )
+    # Contexts are joined last: each is then stored in one piece and sums up before it is shuffled.
+    level = store(attach(by_context, contexts, "context", "inner"))
     smoothed = F.col("count") + settings.prior * F.col("inherited")
     chance = smoothed / (F.col("seen") + settings.prior)
-    return store(level.withColumn("chance", chance).drop("suffix"))
+    return level.withColumns({"sequence": _whole_sequence(), "chance": chance})
+
+
+def _whole_sequence() -> Column:
+    return F.concat_ws(" ", "context", "successor")
 
 
 def _lifts(levels: DataFrame, settings: TreeSettings, store: Store) -> DataFrame:
@@ -265,18 +280,23 @@ def _lifts(levels: DataFrame, settings: TreeSettings, store: Store) -> DataFrame
     retained = contexts.where("diverges").select(F.explode(F.array(*suffixes)).alias("context"))
     states = store(keep_members(contexts, retained, "context"))
 
-    listed = attach(levels, states.select("context", "back_off"), "context", "inner")
-    own = (F.log10(chance / inherited) - F.col("back_off")).alias("lift")
+    factor = F.log10(chance / inherited).alias("factor")
+    successors = levels.select("context", "successor", "count", factor)
+    listed = attach(successors, states.select("context", "back_off"), "context", "inner")
+    own = (F.col("factor") - F.col("back_off")).alias("lift")
     unlisted = states.select("context", "seen", "back_off").toDF("sequence", "count", "lift")
-    return listed.select("sequence", "count", own).unionByName(unlisted)
+    return listed.select(_whole_sequence().alias("sequence"), "count", own).unionByName(unlisted)
 
 
 def _steady_sum(values: Column) -> Column:
-    """A sum to 2^-62 in whole numbers, which add up alike in any order, so a rerun agrees."""
+    """A sum to 2^-62 in whole numbers, which add up alike in any order, so a rerun agrees.
+
+    Two 64-bit sums are enough for 2^32 values whose sizes add up to less than 2^31.
+    """
     scaled = values * 2.0**31
     high = F.rint(scaled)
     parts = (high, F.rint((scaled - high) * 2.0**31))
-    coarse, fine = (F.sum(part.cast("bigint").cast("decimal(18)")) for part in parts)
+    coarse, fine = (F.sum(part.cast("bigint")) for part in parts)
     return (coarse.cast("double") + fine.cast("double") / 2.0**31) / 2.0**31
 
 
@@ -325,18 +345,47 @@ def _spelled(flat: pa.Array, starts: np.ndarray, length: int) -> pa.Array:
     return pc.binary_join_element_wise(*(flat.take(starts + n) for n in range(length)), " ")
 
 
+def _suffixes(sequences: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The sequences and all their suffixes, shortest first, and which sequence each belongs to."""
+    tokens = pc.split_pattern(sequences, " ")
+    flat, following = tokens.flatten(), _following(tokens)
+    starts = [np.flatnonzero(following == n) for n in range(following.max(initial=0) + 1)]
+    spelled = [_spelled(flat, own, length) for length, own in enumerate(starts, 1)]
+    owner = pc.list_parent_indices(tokens).to_numpy()
+    return pa.concat_arrays(spelled), owner[np.concatenate(starts)]
+
+
+def _anchors(entry: np.ndarray, end: np.ndarray, n_ends: int) -> np.ndarray:
+    """Of the sequences with each ``end``, the first without a cached ``entry``, or ``len(entry)``.
+
+    Sequences come shortest first. All that end in the same anchor share a bucket, and as the anchor
+    is too rare to be cached, they are few.
+    """
+    anchor, missing = np.full(n_ends, len(entry)), np.flatnonzero(entry < 0)
+    np.minimum.at(anchor, end[missing], missing)
+    return anchor
+
+
+def _longest(end: np.ndarray, n_ends: int) -> np.ndarray:
+    """Of the sequences with each ``end``, the last."""
+    longest = np.zeros(n_ends, np.intp)
+    np.maximum.at(longest, end, np.arange(len(end)))
+    return longest
+
+
 def _score_batch(
     tokens: pa.ListArray, common: _Cache, longer: np.ndarray, n_buckets: int, settings: TreeSettings
 ) -> pa.StructArray:
     """All that needs no join. What the tree may hold beyond ``common`` is ``asked`` for.
 
+    A token asks only for the longest sequence that it ends, and gets the sum from its anchor up.
     The first text carries the parcels of the whole ``batch``, and every text lists as ``rare``
     where its own sequences stand in them.
     """
     flat, following = tokens.flatten(), _following(tokens)
     hashes, text = token_digests(flat), pc.list_parent_indices(tokens).to_numpy()
-    sequences, digests, owners = [flat], [hashes], [text]
     starts = np.arange(len(flat))
+    sequences, digests, ends = [flat], [hashes], [starts]
     for depth in range(1, settings.max_depth + 1):
         # An entry's suffix is an entry too, so only what passed so far is extended to the left.
         starts = starts[following[starts - 1] > 0] - 1
@@ -344,22 +393,24 @@ def _score_batch(
         starts = starts[may_hold(longer, windows[starts])]
         sequences.append(_spelled(flat, starts, depth + 1))
         digests.append(windows[starts])
-        owners.append(text[starts])
+        ends.append(starts + depth)
     sequences = pa.concat_arrays(sequences)
-    digests, owner = np.concatenate(digests), np.concatenate(owners)
+    digests, end = np.concatenate(digests), np.concatenate(ends)
 
     entry = common.find(sequences, digests)
+    anchor = _anchors(entry, end, len(flat))
+    entry[np.arange(len(entry)) >= anchor[end]] = -1
     counts = np.append(common.entries["word_count"].to_numpy(), 0)[entry[: len(flat)]]
-    rare = np.flatnonzero(entry < 0)
-    rare = rare[np.argsort(owner[rare], kind="stable")]
-    borders = np.searchsorted(owner[rare], np.arange(len(tokens) + 1))
-    dealt = parcels.deal(sequences.take(rare), digests[rare], n_buckets)
+    rare = np.flatnonzero(anchor < len(entry))
+    borders = np.searchsorted(text[rare], np.arange(len(tokens) + 1))
+    longest, keys = _longest(end, len(flat))[rare], digests[anchor[rare]]
+    dealt = parcels.deal(sequences.take(longest), digests[longest], n_buckets, keys)
     asked = dealt.parcels.to_struct_array()
     fields = {
         "n_tokens": np.bincount(text),
         "n_known": np.bincount(text[counts > 0], minlength=len(tokens)),
         "log_counts": np.bincount(text, np.log10(counts + settings.root_prior)),
-        "lift": np.bincount(owner, np.append(common.entries["lift"].to_numpy(), 0)[entry]),
+        "lift": np.bincount(text[end], np.append(common.entries["lift"].to_numpy(), 0)[entry]),
         "rare": pa.ListArray.from_arrays(borders, dealt.places),
         "batch": pa.repeat(uuid.uuid4().bytes, len(tokens)),
         "asked": pa.ListArray.from_arrays([0] + [len(asked)] * len(tokens), asked),
@@ -367,12 +418,22 @@ def _score_batch(
     return pa.StructArray.from_arrays(list(fields.values()), list(fields))
 
 
-def _in_parcels(entries: DataFrame, n_buckets: int) -> DataFrame:
+def _in_parcels(entries: DataFrame, common: _Cache, n_buckets: int) -> DataFrame:
+    """The entries that tasks may ask for, each in the bucket of its anchor."""
+
     def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            dealt = parcels.deal(batch["sequence"], _digests(batch["sequence"]), n_buckets)
+            suffixes, owner = _suffixes(batch["sequence"])
+            digests = _digests(suffixes)
+            anchor = _anchors(common.find(suffixes, digests), owner, len(batch))
+            wanted = anchor < len(suffixes)
+            rare, keys = batch.filter(wanted), digests[anchor[wanted]]
+            if not len(rare):
+                continue
+            whole = _longest(owner, len(batch))[wanted]
+            dealt = parcels.deal(rare["sequence"], digests[whole], n_buckets, keys)
             order = np.argsort(dealt.places)
-            word_count, lift = (batch[name].to_numpy()[order] for name in ("word_count", "lift"))
+            word_count, lift = (rare[name].to_numpy()[order] for name in ("word_count", "lift"))
             yield dealt.carrying(word_count=word_count, lift=lift)
 
     schema = f"{parcels.PARCEL}, word_count array<bigint>, lift array<double>"
@@ -398,6 +459,6 @@ def _completed(parts: DataFrame, known: DataFrame, root_prior: float) -> DataFra
             sums = sums.append_column(name, pa.array(partial + rest))
         return sums
 
-    answers = parcels.look_up(parts.select("batch", F.inline("asked")), known)
+    answers = parcels.look_up(parts.select("batch", F.inline("asked")), known, _suffixes)
     batches = parts.drop("asked").groupBy("batch").cogroup(answers.groupBy("batch"))
     return batches.applyInArrow(added, parts.drop("rare", "batch", "asked").schema)

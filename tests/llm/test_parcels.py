@@ -24,6 +24,12 @@ def test_a_digest_follows_every_byte_of_its_token_and_no_other():
     assert token_digests(pa.array(["lead", *WORDS[::-1]])[1:]).tolist() == digests[::-1]
 
 
+def test_equal_counts_stand_together_in_a_parcel():
+    words = pa.array("a b c d e a c e c".split())
+    dealt = parcels.deal(words, equal_digests(words), n_buckets=1)
+    assert np.bincount(dealt.places).tolist() == [1, 1, 2, 2, 3]
+
+
 @pytest.mark.parametrize("digests_of", [token_digests, equal_digests])
 def test_counts_and_lookups_are_exact(spark, digests_of):
     def dealt(words: list[str]) -> parcels.Dealt:

@@ -118,6 +118,42 @@ def test_uncached_sequences_are_shuffled_many_to_a_row(spark, event_log):
     assert 0 < sum(map(sum, event_log.shuffled_rows["suffix tree"].values())) < 10_000
 
 
+def test_sequences_that_end_at_one_token_are_asked_for_as_one(spark, event_log):
+    text = " ".join(f"w{n}" for n in range(500))
+    settings = TreeSettings(cached_words=0, cached_sequences=0)
+    tree = grow_tree(documents(spark, [(None, text)] * 5), settings)
+    spark.sparkContext.setJobGroup("nested", "200,000 tokens that each end four entries")
+    scored = score_texts(documents(spark, [(None, " ".join([text] * 400))]), tree).first()
+    event_log.catch_up(spark)
+    assert scored.n_known == 200_001 and scored.score > scored.root_score
+    # A text notes each of its questions in four bytes.
+    assert 0 < event_log.shuffled_bytes["nested"] < 2 * 4 * scored.n_tokens
+
+
+def test_a_frequent_sequence_is_spelled_once_in_each_shuffle(spark, event_log, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    words = [f"{n:0200}" for n in range(30)]
+    pairs = [f"{first} {second}" for first in words for second in words]
+    spark.sparkContext.setJobGroup("long pairs", "900 frequent pairs of 30 long words")
+    grow_tree(documents(spark, [(None, " ".join(pairs))] * 5), TreeSettings(max_depth=1))
+    event_log.catch_up(spark)
+    # A pair is joined to its suffix, to its context and to that context's state.
+    assert 0 < event_log.shuffled_bytes["long pairs"] < 5 * sum(map(len, pairs))
+
+
+def test_null_empty_and_repeated_rows_are_learnt_and_scored_each_time(spark):
+    chance = random.Random(5)
+    phrases = ["a", "b", "c", "one b c then", "two b c else"]
+    texts = [" ".join(chance.choices(phrases, k=chance.randrange(25))) for _ in range(150)]
+    odd = [(None, None), (1, ""), (1, " \n"), (2, "alone"), (2, "b c"), (None, "é\0 🙂 b c ")] * 5
+    training = [(None, text) for text in texts] + odd
+    settings = TreeSettings(cached_words=0, cached_sequences=0)
+    scored = score_texts(documents(spark, odd), grow_tree(documents(spark, training), settings))
+    score = plain_scorer([text for _, text in training], settings)
+    found = Counter((row.doc_id, round(row.score, 6)) for row in scored.collect())
+    assert found == Counter((doc_id, round(score(text), 6)) for doc_id, text in odd)
+
+
 def test_only_the_model_and_the_scores_stay_on_disk(spark):
     shared = Path(urlparse(shared_folder(spark)).path)
     earlier = set(shared.glob("*/*.parquet"))

@@ -53,6 +53,7 @@ class EventLog:
         self.failed_fetches = 0
         self.plans: dict[str, list[str]] = defaultdict(list)
         self.shuffled_rows: dict[str, dict[int, list[int]]] = defaultdict(lambda: defaultdict(list))
+        self.shuffled_bytes: dict[str, int] = defaultdict(int)
 
     def settings(self) -> dict[str, str]:
         replanning = "org.apache.spark.sql.execution.ui.SparkListenerSQLAdaptiveExecutionUpdate"
@@ -91,5 +92,7 @@ class EventLog:
         elif event.get("Task End Reason", {}).get("Reason") == "FetchFailed":
             self.failed_fetches += 1
         elif event["Event"] == "SparkListenerTaskEnd" and "Task Metrics" in event:
-            rows = event["Task Metrics"]["Shuffle Read Metrics"]["Total Records Read"]
-            self.shuffled_rows[self._groups[event["Stage ID"]]][event["Stage ID"]].append(rows)
+            group, metrics = self._groups[event["Stage ID"]], event["Task Metrics"]
+            rows = metrics["Shuffle Read Metrics"]["Total Records Read"]
+            self.shuffled_rows[group][event["Stage ID"]].append(rows)
+            self.shuffled_bytes[group] += metrics["Shuffle Write Metrics"]["Shuffle Bytes Written"]
