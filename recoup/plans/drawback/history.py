@@ -13,6 +13,7 @@ from recoup.functions.text import code_key
 from recoup.operators.joins import attach
 from recoup.operators.ordering import sequence_within
 from recoup.operators.picking import greatest_per_key, nulls_last
+from recoup.operators.skew import crowded_keys, split_crowded
 from recoup.periods import Period
 from recoup.sources.catalog import Sources
 
@@ -88,23 +89,24 @@ def serial_history(
 
     A returned unit is sold again, and duty comes back only if it finally stayed abroad. Units
     whose parcel or order is unknown don't count. Columns in ``per`` extend the key. ``few`` says
-    that the units are a small part of all, which changes only the order of the joins.
+    that the units are a small part of all, which changes only the plan.
 
-    All three facts come from one aggregate, so a placeholder serial on millions of rows is
-    reduced before the shuffle. Lookup rows listed twice are reduced to their greatest up front,
-    which picks the same row as joining them all, and lets products be joined last.
+    Few serials have several trips, so reducing them before their shuffle would only widen the rows.
+    That is kept for ``few`` units and for crowded serials, such as a placeholder on millions of
+    rows. Lookup rows listed twice are reduced to their greatest up front, which picks the same row
+    as joining them all, and lets products be joined last.
     """
-    trips = attach(_traced(units, sources, few), _sites(sources), "ordertype")
-    earliest = F.min(F.struct("rdate", "shipmentid", *nulls_last("least_us")))
-    serials = trips.groupBy(*per, "serial").agg(
-        F.max(F.struct(*_RECENCY, "customercountrycode", "us")).alias("latest"),
-        # Apart from ``latest``, so that reports which don't show the parcel don't read it.
-        F.max_by(F.struct(*_PARCEL), F.struct("rdate", "shipmentid")).alias("parcel"),
-        earliest["least_us"].alias("firstshipmentcountry_us"),
-        F.min(F.when(_may_be_abroad(), F.col("rdate"))).alias("firstintlshipmentdate"),
-    )
-    unpacked = serials.select("*", "latest.*", "parcel.*")
-    described = attach(unpacked, _catalogue(sources), "productcode")
+
+    def histories(part: DataFrame, by_serial: bool) -> DataFrame:
+        return _reduced(_traced(part, sources, few, by_serial=by_serial), sources, per)
+
+    crowded = None if few else crowded_keys(units, "serial")
+    if crowded is None:
+        serials = histories(units, by_serial=not few)
+    else:
+        ordinary, crowd = split_crowded(units, crowded)
+        serials = histories(ordinary, by_serial=True).union(histories(crowd, by_serial=False))
+    described = attach(serials, _catalogue(sources), "productcode")
     return described.withColumns(
         {
             "serialnumber": serial_label("serial"),
@@ -141,16 +143,42 @@ def reshipments(units: DataFrame) -> DataFrame:
     )
 
 
-def _traced(units: DataFrame, sources: Sources, few: bool = False) -> DataFrame:
-    """The units whose parcel and order are known, with that parcel and their country's facts."""
+def _reduced(traced: DataFrame, sources: Sources, per: Sequence[str]) -> DataFrame:
+    """Each serial's latest trip and the facts of its first ones, from one aggregate."""
+    trips = attach(traced, _sites(sources), "ordertype")
+    earliest = F.min(F.struct("rdate", "shipmentid", *nulls_last("least_us")))
+    serials = trips.groupBy(*per, "serial").agg(
+        F.max(F.struct(*_RECENCY, "customercountrycode", "us")).alias("latest"),
+        # Apart from ``latest``, so that reports which don't show the parcel don't read it.
+        F.max_by(F.struct(*_PARCEL), F.struct("rdate", "shipmentid")).alias("parcel"),
+        earliest["least_us"].alias("firstshipmentcountry_us"),
+        F.min(F.when(_may_be_abroad(), F.col("rdate"))).alias("firstintlshipmentdate"),
+    )
+    return serials.select("*", "latest.*", "parcel.*")
+
+
+def _traced(
+    units: DataFrame, sources: Sources, few: bool = False, *, by_serial: bool = False
+) -> DataFrame:
+    """The units whose parcel and order are known, with that parcel and their country's facts.
+
+    ``by_serial`` brings each serial's units together, and adds the country's facts only then.
+    """
     order = F.col("transactionid").alias("parcel_order")
     parcels = sources["shipments"].select("shipmentid", order, *_SHIPPING)
     orders = sources["order_headers"].select(order, "shippingoption")
-    names = {"invoicenum": "invoice", "shippingcountry": "customercountry"}
-    placed = attach(units.withColumnsRenamed(names), _countries(sources), "customercountry")
+    known = parcels.join(orders, "parcel_order")
+    if by_serial:
+        return _placed(units.join(known, "shipmentid").repartition("serial"), sources)
+    placed = _placed(units, sources)
     if few:
         return placed.join(parcels, "shipmentid").join(orders, "parcel_order")
-    return placed.join(parcels.join(orders, "parcel_order"), "shipmentid")
+    return placed.join(known, "shipmentid")
+
+
+def _placed(units: DataFrame, sources: Sources) -> DataFrame:
+    names = {"invoicenum": "invoice", "shippingcountry": "customercountry"}
+    return attach(units.withColumnsRenamed(names), _countries(sources), "customercountry")
 
 
 def _sites(sources: Sources) -> DataFrame:
