eligibility_funnel: shuffle each whole unit only once

Symptom: The funnel shuffled 296 MB for 0.08 GB of source tables, to return 140 rows.
Evidence: Whole units went to parcels whose columns the funnel never reads (79 MB) and then to their serials (120 MB). Every serial then went on to its product (40 MB) and its receipt (30 MB).
Fix: Only a unit's keys go to the parcels, and keys without one strike their units out after the shuffle by serial. Serials that no test can tell apart are totalled before they meet products and receipts.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 388 -> 406 s, shuffle 2.35 -> 1.54 GB, spill 0.00 -> 0.00 GB, read 0.48 -> 0.79 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 638 -> 352 MB; at 6 GB of input CPU 1446 -> 1519 s, shuffle 19.15 -> 9.65 GB, spill 0.15 -> 0.00 GB, read 2.85 -> 7.52 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 839 -> 978 MB; with hot keys, at 1 GB of input CPU 412 -> 434 s, shuffle 2.40 -> 1.52 GB, spill 0.11 -> 0.00 GB, read 0.47 -> 0.78 GB, longest task 14 -> 9 s, peak JVM execution memory of a task 1277 -> 352 MB.

@@ -8,6 +8,7 @@ from operator import and_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from recoup.functions import ColumnOrName
 from recoup.functions.amounts import money_total
 from recoup.functions.dates import days_between, quarter_start
 from recoup.operators.joins import left_join_many
@@ -31,6 +32,9 @@ from recoup.sources.catalog import Sources
 
 EXPORT_TABLES = (*HISTORY_TABLES, "inventory_items", "po_lines")
 
+# What the test of a serial's age reads from its history.
+_AGE_COLUMNS = ("serial", "firstshipmentcountry_us", "firstintlshipmentdate")
+
 
 def find_eligible_exports(sources: Sources, window: Period, terms: Terms = Terms()) -> DataFrame:
     """Own-brand units whose latest shipment left the country in ``window``, once per origin.
@@ -65,18 +69,42 @@ def qualify(history: DataFrame, in_window: Column, sources: Sources, terms: Term
 def funnel(sources: Sources, window: Period, max_days: int = MAX_DAYS_TO_EXPORT) -> DataFrame:
     """Serials and sales value per export quarter, by the first eligibility test they fail."""
     sources.require(*HISTORY_TABLES, "inventory_items")
-    history = serial_history(dispatched_units(sources["shipped_units"]), sources)
+    units = dispatched_units(sources["shipped_units"])
+    by_product = serial_history(units, sources, summary=lambda rows: _alike_serials(rows, window))
+    tests = _shipment_tests(F.col("in_window"))
+    failure = F.coalesce(*[F.when(~test.eqNullSafe(True), stage) for stage, test in tests.items()])
+    screened = _totals(by_product, "quarter", failure.alias("failure"), *_AGE_COLUMNS)
     # The latest receipt gives the shortest wait, so it passes whenever any receipt does.
-    serials = history.join(latest_receipts(sources["inventory_items"]), "serial", "left")
-    tests = {
-        **_shipment_tests(window.contains("exportdate")),
-        "age_not_proven": _left_in_time(max_days),
-    }
-    failures = [F.when(~test.eqNullSafe(True), stage) for stage, test in tests.items()]
-    return serials.groupBy(
+    received = screened.join(latest_receipts(sources["inventory_items"]), "serial", "left")
+    by_age = F.when(_left_in_time(max_days), "eligible").otherwise("age_not_proven")
+    return _totals(received, "quarter", F.coalesce("failure", by_age).alias("stage"))
+
+
+def _alike_serials(history: DataFrame, window: Period) -> DataFrame:
+    """Total the serials that no test can tell apart, so that fewer rows meet products and receipts.
+
+    A product or serial is kept only where its join may still decide the stage.
+    """
+    exported, in_window = _is_abroad() & _has_shipped(), window.contains("exportdate")
+    needs_receipt = exported & in_window & ~_first_went_abroad().eqNullSafe(True)
+    return _totals(
+        history.withColumns({"serials": F.lit(1), "sales_value": F.col("ssales")}),
         quarter_start("exportdate").alias("quarter"),
-        F.coalesce(*failures, F.lit("eligible")).alias("stage"),
-    ).agg(F.count("*").alias("serials"), money_total("ssales").alias("sales_value"))
+        "us",
+        "sstatus",
+        in_window.alias("in_window"),
+        *_only_if(exported, "productcode", "firstshipmentcountry_us"),
+        *_only_if(needs_receipt, "serial", "firstintlshipmentdate"),
+    )
+
+
+def _only_if(needed: Column, *names: str) -> list[Column]:
+    return [F.when(needed, F.col(name)).alias(name) for name in names]
+
+
+def _totals(rows: DataFrame, *keys: ColumnOrName) -> DataFrame:
+    serials = F.coalesce(F.sum("serials"), F.lit(0)).alias("serials")
+    return rows.groupBy(*keys).agg(serials, money_total("sales_value").alias("sales_value"))
 
 
 def _shipment_tests(in_window: Column) -> dict[str, Column]:
@@ -97,6 +125,10 @@ def _has_shipped() -> Column:
     return F.col("sstatus") == "shipped"
 
 
+def _first_went_abroad() -> Column:
+    return F.col("firstshipmentcountry_us") == 0
+
+
 def _left_in_time(max_days: int) -> Column:
     waited = days_between("receivedate", "firstintlshipmentdate")
-    return (F.col("firstshipmentcountry_us") == 0) | (waited <= max_days)
+    return _first_went_abroad() | (waited <= max_days)

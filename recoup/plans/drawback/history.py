@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from recoup.functions.dates import SHIPPING_PLACEHOLDER, days_between
@@ -83,7 +83,12 @@ def outlined_outside(units: DataFrame, window: Period) -> DataFrame:
 
 
 def serial_history(
-    units: DataFrame, sources: Sources, per: Sequence[str] = (), *, few: bool = False
+    units: DataFrame,
+    sources: Sources,
+    per: Sequence[str] = (),
+    *,
+    few: bool = False,
+    summary: Callable[[DataFrame], DataFrame] | None = None,
 ) -> DataFrame:
     """One row per serial of the dispatched ``units``: its latest shipment and its first ones.
 
@@ -95,10 +100,15 @@ def serial_history(
     That is kept for ``few`` units and for crowded serials, such as a placeholder on millions of
     rows. Lookup rows listed twice are reduced to their greatest up front, which picks the same row
     as joining them all, and lets products be joined last.
+
+    A report of totals passes a ``summary``. It gets the histories without the facts of parcel and
+    product, and its rows are returned instead, with the facts of their ``productcode``.
     """
+    with_parcel = summary is None
 
     def histories(part: DataFrame, by_serial: bool) -> DataFrame:
-        return _reduced(_traced(part, sources, few, by_serial=by_serial), sources, per)
+        traced = _traced(part, sources, few, by_serial=by_serial, with_parcel=with_parcel)
+        return _reduced(traced, sources, per, with_parcel)
 
     crowded = None if few else crowded_keys(units, "serial")
     if crowded is None:
@@ -106,14 +116,15 @@ def serial_history(
     else:
         ordinary, crowd = split_crowded(units, crowded)
         serials = histories(ordinary, by_serial=True).union(histories(crowd, by_serial=False))
+    shown = {
+        "serialnumber": serial_label("serial"),
+        "dispatchdate": F.to_date("rdate"),
+        "exportdate": export_date("rdate"),
+    }
+    if summary is not None:
+        return attach(summary(serials.withColumns(shown)), _catalogue(sources), "productcode")
     described = attach(serials, _catalogue(sources), "productcode")
-    return described.withColumns(
-        {
-            "serialnumber": serial_label("serial"),
-            "dispatchdate": F.to_date("rdate"),
-            "exportdate": export_date("rdate"),
-        }
-    ).select(*per, "serial", *HISTORY_COLUMNS)
+    return described.withColumns(shown).select(*per, "serial", *HISTORY_COLUMNS)
 
 
 def first_trips_abroad(units: DataFrame, sources: Sources) -> DataFrame:
@@ -143,31 +154,43 @@ def reshipments(units: DataFrame) -> DataFrame:
     )
 
 
-def _reduced(traced: DataFrame, sources: Sources, per: Sequence[str]) -> DataFrame:
+def _reduced(
+    traced: DataFrame, sources: Sources, per: Sequence[str], with_parcel: bool
+) -> DataFrame:
     """Each serial's latest trip and the facts of its first ones, from one aggregate."""
     trips = attach(traced, _sites(sources), "ordertype")
     earliest = F.min(F.struct("rdate", "shipmentid", *nulls_last("least_us")))
-    serials = trips.groupBy(*per, "serial").agg(
-        F.max(F.struct(*_RECENCY, "customercountrycode", "us")).alias("latest"),
+    picks = {"latest": F.max(F.struct(*_RECENCY, "customercountrycode", "us"))}
+    if with_parcel:
         # Apart from ``latest``, so that reports which don't show the parcel don't read it.
-        F.max_by(F.struct(*_PARCEL), F.struct("rdate", "shipmentid")).alias("parcel"),
+        picks["parcel"] = F.max_by(F.struct(*_PARCEL), F.struct("rdate", "shipmentid"))
+    serials = trips.groupBy(*per, "serial").agg(
+        *[pick.alias(name) for name, pick in picks.items()],
         earliest["least_us"].alias("firstshipmentcountry_us"),
         F.min(F.when(_may_be_abroad(), F.col("rdate"))).alias("firstintlshipmentdate"),
     )
-    return serials.select("*", "latest.*", "parcel.*")
+    return serials.select("*", *[f"{name}.*" for name in picks])
 
 
 def _traced(
-    units: DataFrame, sources: Sources, few: bool = False, *, by_serial: bool = False
+    units: DataFrame,
+    sources: Sources,
+    few: bool = False,
+    *,
+    by_serial: bool = False,
+    with_parcel: bool = True,
 ) -> DataFrame:
     """The units whose parcel and order are known, with that parcel and their country's facts.
 
     ``by_serial`` brings each serial's units together, and adds the country's facts only then.
+    Unless ``with_parcel``, the parcel's columns may be left out.
     """
     order = F.col("transactionid").alias("parcel_order")
     parcels = sources["shipments"].select("shipmentid", order, *_SHIPPING)
     orders = sources["order_headers"].select(order, "shippingoption")
     known = parcels.join(orders, "parcel_order")
+    if by_serial and not with_parcel:
+        return _placed(_without_strays(units, known), sources)
     if by_serial:
         return _placed(units.join(known, "shipmentid").repartition("serial"), sources)
     placed = _placed(units, sources)
@@ -176,6 +199,19 @@ def _traced(
     return placed.join(known, "shipmentid")
 
 
+def _without_strays(units: DataFrame, parcels: DataFrame) -> DataFrame:
+    """The units that went in one of ``parcels``, brought together by serial.
+
+    Only their keys are shuffled to the parcels. Keys that find none follow their units as marks.
+    """
+    keys = ["serial", "shipmentid"]
+    strays = units.select(*keys).join(parcels, "shipmentid", "left_anti")
+    marked = units.unionByName(strays.withColumn("stray", F.lit(True)), allowMissingColumns=True)
+    stray = F.max("stray").over(Window.partitionBy(*keys))
+    gathered = marked.repartition("serial").withColumn("stray", stray)
+    return gathered.where(F.isnull("stray")).drop("stray")
+
+
 def _placed(units: DataFrame, sources: Sources) -> DataFrame:
     names = {"invoicenum": "invoice", "shippingcountry": "customercountry"}
     return attach(units.withColumnsRenamed(names), _countries(sources), "customercountry")
